@@ -1,29 +1,16 @@
-"""Exact two-sample tests on numeric features, for any number of batches in one plan.
+"""Exact two-sample tests on numeric features, for any number of batches in one plan."""
 
-The baseline is not repeated for each batch. Its distinct values are sorted once among those of
-all batches, which tells every batch value how much of the baseline lies at and below it. Each
-statistic is then a sum or a maximum over the batch's own values.
-"""
-
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from driftgauge.config import FEATURES, DriftTestRules
 from driftgauge.functions.tails import kolmogorov_tail, normal_tails
-from driftgauge.functions.values import constant, holds
-from driftgauge.operators import categories
-from driftgauge.operators.columns import feature_name, feature_values
-from driftgauge.operators.ordering import ValueRanges, so_far
-from driftgauge.operators.skew import group_limit, join_on
-from driftgauge.session import materialize
-
-# A measure is an expression over steps, with the aggregate that combines it.
-Measure = tuple[Callable[[Column | str], Column], Column]
-
-_BY_FEATURE = ("feature_index",)
-_BASELINE_WEIGHTS = ("base", "base_sum")
+from driftgauge.functions.values import holds
+from driftgauge.operators import categories, wasserstein
+from driftgauge.operators.columns import feature_name
+from driftgauge.operators.paired import PairedSamples
 
 
 class DistributionTests:
@@ -37,41 +24,26 @@ class DistributionTests:
         keys: Sequence[str] = ("week",),
         rules: DriftTestRules = DriftTestRules(),
     ) -> None:
-        self._rows, self._features, self._keys, self._rules = rows, features, keys, rules
-        self._group = [*keys, "feature_index"]
-        both = baseline.select(*features).unionByName(rows.select(*features))
-        self._ranges = ranges = ValueRanges.plan(both, features)
-
-        values = feature_values(baseline, features).dropna().withColumn("base", F.lit(1))
-        counts = materialize(ranges.merge_ties(ranges.assign(values), _BY_FEATURE, ["base"]))
-        mean = F.sum(F.col("base") * F.col("value")) / F.sum("base")
-        totals = counts.groupBy("feature_index").agg(F.sum("base"), F.count("*"), mean)
-        found = {index: rest for index, *rest in totals.collect()}
-        sizes, distinct, means = zip(*(found.get(i, (0, 0, 0.0)) for i in range(len(features))))
-
-        index = F.col("feature_index")
-        self._n_baseline = constant(sizes, "array<bigint>")[index]
-        self._n_known = constant(distinct, "array<bigint>")[index]
-        # Areas are taken around the baseline mean, so a large common offset costs no precision.
-        self._centred = F.col("value") - constant(means, "array<double>")[index]
-        self._baseline = counts.withColumn("base_sum", F.col("base") * self._centred)
-        self._baseline_offsets = ranges.offsets(self._baseline, _BY_FEATURE, _BASELINE_WEIGHTS)
+        self._samples = PairedSamples(baseline, rows, features, keys)
+        self._keys, self._rules = keys, rules
+        self._heading = [*keys, feature_name(features)]
 
     def ks_test(self) -> DataFrame:
         """The Kolmogorov-Smirnov statistic and its asymptotic p-value."""
         return (
-            self._steps()
-            .groupBy(*self._group, "n_baseline", "n_values")
+            self._samples.steps(self._may_hold_largest_gap())
+            .groupBy(*self._samples.group, "n_baseline", "n_values")
             .agg(F.max(_cdf_gap()).alias("statistic"))
-            .select(*self._heading(), "statistic", _ks_p_value().alias("p_value"))
+            .select(*self._heading, "n_baseline", "n_values", "statistic")
+            .withColumn("p_value", _ks_p_value())
             .withColumn("drifted", holds(F.col("p_value") < self._rules.significance))
         )
 
     def wasserstein_distance(self) -> DataFrame:
         """The area between the distribution functions, also in baseline standard deviations."""
         return (
-            self._distances({})
-            .select(*self._heading(), "distance", "normed_distance")
+            self._distances(wasserstein.may_cross(), {})
+            .select(*self._heading, "n_baseline", "n_values", "distance", "normed_distance")
             .withColumn("drifted", holds(F.col("normed_distance") >= self._rules.distance))
         )
 
@@ -81,13 +53,30 @@ class DistributionTests:
         A large baseline makes every p-value tiny, so it is judged by a distance instead. A
         feature with few distinct values is treated as categorical.
         """
-        rules, n_distinct, test = self._rules, F.col("n_distinct"), F.col("test")
+        return self._fitting_tests(needs_detail=None)
+
+    def dataset_drift(self) -> DataFrame:
+        """Per group, whether enough features fail their test to call the whole batch drifted."""
+        samples, rules = self._samples, self._rules
+        # Against a large and varied baseline the test is the distance, whatever the batch holds.
+        undecided = (samples.n_known <= rules.few_values) | (samples.n_baseline <= rules.small_baseline)
+        return (
+            self._fitting_tests(undecided | wasserstein.may_cross())
+            .groupBy(*self._keys)
+            .agg(F.count("test").alias("n_tested"), F.count_if("drifted").alias("n_drifted"))
+            .withColumn("drifted_share", F.try_divide("n_drifted", "n_tested"))
+            .withColumn("drifted", holds(F.col("drifted_share") >= rules.dataset_share))
+        )
+
+    def _fitting_tests(self, needs_detail: Column | None) -> DataFrame:
+        rules, n_known = self._rules, self._samples.n_known
         is_lowest = F.col("n_through") == F.col("n")
         measures = {name: (F.sum, term) for name, term in categories.category_terms().items()}
         measures["statistic"] = (F.max, _cdf_gap())
         measures["batch_lowest"] = (F.sum, F.when(is_lowest, F.col("n")))
         measures["baseline_lowest"] = (F.sum, F.when(is_lowest, F.col("base_here")))
 
+        n_distinct, test = F.col("n_distinct"), F.col("test")
         large, numeric = F.col("n_baseline") > rules.small_baseline, n_distinct > rules.few_values
         choice = (
             F.when(~categories.comparable(), None)
@@ -101,170 +90,41 @@ class DistributionTests:
             F.when(test == "wasserstein", F.col("normed_distance"))
             .when(test == "jensen_shannon", categories.jensen_shannon())
             .when(test == "ks", _ks_p_value())
-            .when(test == "chi_square", categories.chi_square_p_value("chi", self._n_known - 1))
+            .when(test == "chi_square", categories.chi_square_p_value("chi", "dof"))
             .when(test == "z", normal_tails("z"))
         )
-        far = F.col("drift_score") >= rules.distance
-        unlikely = F.col("drift_score") < rules.significance
+        drifted = F.when(
+            test.isin("wasserstein", "jensen_shannon"), F.col("drift_score") >= rules.distance
+        ).otherwise(F.col("drift_score") < rules.significance)
         return (
-            self._distances(measures)
+            self._distances(needs_detail, measures)
             .select(
                 "*",
-                (self._n_known + F.col("n_unseen")).alias("n_distinct"),
+                (n_known + F.col("n_unseen")).alias("n_distinct"),
+                (n_known - 1).alias("dof"),
                 categories.chi_square().alias("chi"),
                 categories.proportion_z("baseline_lowest", "batch_lowest").alias("z"),
             )
             .withColumn("test", choice)
-            .withColumn("drift_score", score)
-            .select(*self._keys, feature_name(self._features), "n_distinct", "test", "drift_score")
-            .withColumn(
-                "drifted",
-                holds(F.when(test.isin("wasserstein", "jensen_shannon"), far).otherwise(unlikely)),
-            )
-        )
-
-    def _heading(self) -> list[Column | str]:
-        return [*self._keys, feature_name(self._features), "n_baseline", "n_values"]
-
-    def _steps(self) -> DataFrame:
-        """Each group's distinct values with both sides' counts at and through them.
-
-        The second window refines the partitioning of the first, so they share one shuffle.
-        """
-        ranges, from_baseline = self._ranges, F.col("base").isNotNull()
-        values = feature_values(self._rows, self._features, self._keys)
-        placed = ranges.assign(values).withColumn("n", F.col("value").isNotNull().cast("long"))
-        merged = ranges.merge_ties(placed, self._group, ["n"]).unionByName(
-            self._baseline, allowMissingColumns=True
-        )
-
-        baseline_first = F.desc_nulls_last("base")
-        earlier = so_far(ranges.window(_BY_FEATURE, baseline_first))
-        merged = merged.select(
-            "*",
-            F.last(F.when(from_baseline, F.col("value")), True).over(earlier).alias("last_value"),
-            F.last("base", True).over(earlier).alias("last_base"),
-        )
-        located = ranges.accumulate(
-            merged, _BY_FEATURE, _BASELINE_WEIGHTS, self._baseline_offsets, baseline_first
-        )
-        tied = F.col("last_value") == F.col("value")
-        own = located.where(~from_baseline).select(
-            *self._group,
-            *ranges.columns,
-            "value",
-            "n",
-            F.when(tied, F.col("last_base")).otherwise(0).alias("base_here"),
-            F.zeroifnull("base_through").alias("base_through"),
-            F.zeroifnull("base_sum_through").alias("base_sum_through"),
-        )
-        return (
-            ranges.accumulate(own, self._group, ["n"], ranges.offsets(placed, self._group, ["n"]))
-            .withColumnRenamed("n_total", "n_values")
-            .withColumn("n_baseline", self._n_baseline)
+            .select(*self._heading, "n_distinct", "test", score.alias("drift_score"))
+            .withColumn("drifted", holds(drifted))
         )
 
-    def _distances(self, extra: Mapping[str, Measure]) -> DataFrame:
-        """Per group and feature, the Wasserstein distances and any further measures.
-
-        A batch value x covers the levels from ``bottom`` to ``top``, and adds the integral of
-        |Q(u) - x| over them, where Q is the baseline's quantile function. With H the integral of
-        Q, that is a local term, plus or minus H(top), minus or plus H(bottom). The H terms of
-        neighbouring values cancel unless the distribution functions cross there, so H has to be
-        looked up at few levels.
-        """
-        x, n_values = self._centred, F.col("n_values")
-        top, bottom = F.col("n_through"), F.col("n_through") - F.col("n")
-        level = F.try_divide("base_through", "n_baseline")
-        area_below = x * level - F.try_divide("base_sum_through", "n_baseline")
-
-        def side(count: Column) -> Column:
-            return F.when(F.try_divide(count, n_values) >= level, 1.0).otherwise(-1.0)
-
-        upper, lower = F.col("upper"), F.col("lower")
-        local = (upper - lower) * area_below - x * F.try_divide(upper * top - lower * bottom, n_values)
-        in_order = self._ranges.window(self._group)
-        signed = (
-            self._steps()
-            .withColumns({"upper": side(top), "lower": side(bottom)})
-            .select(
-                "*",
-                (upper - F.lead(lower, 1, 0.0).over(in_order)).alias("top_sign"),
-                F.when(F.lag(lower).over(in_order).isNull(), -lower).alias("bottom_sign"),
-            )
-            .withColumn("top", F.when(F.col("top_sign") != 0, top))
-            .withColumn("bottom", F.when(F.col("bottom_sign").isNotNull(), bottom))
-        )
-
-        measures = {"local_area": (F.sum, local), **extra}
-        sized = [*self._group, "n_baseline", "n_values"]
-        pieces = materialize(
-            signed.groupBy(*sized, "top", "top_sign", "bottom", "bottom_sign").agg(
-                *(combine(term).alias(name) for name, (combine, term) in measures.items())
-            )
-        )
-        totals = pieces.groupBy(*sized).agg(
-            *(combine(name).alias(name) for name, (combine, _) in measures.items())
-        )
-        area = F.greatest(F.col("local_area") + F.col("integral"), F.lit(0.0))
+    def _distances(
+        self, needs_detail: Column | None, extra: Mapping[str, wasserstein.Measure]
+    ) -> DataFrame:
         scale = F.greatest("stddev", F.lit(self._rules.smallest_stddev))
         return (
-            join_on(totals, self._quantile_integrals(pieces), self._group, "left")
-            .join(self._stddevs(), "feature_index", "left")
-            .withColumn("distance", F.when(categories.comparable(), area))
+            wasserstein.distances(self._samples, self._samples.steps(needs_detail), extra)
+            .join(self._samples.baseline_stddevs(), "feature_index", "left")
             .withColumn("normed_distance", F.col("distance") / scale)
         )
 
-    def _quantile_integrals(self, pieces: DataFrame) -> DataFrame:
-        """Per group and feature, the signed sum of H over the levels that did not cancel.
-
-        H is linear along each baseline value, so this is an as-of join by rank, in blocks.
-        """
-        block_size = group_limit(pieces)
-        ends = F.stack(F.lit(2), "top", "top_sign", "bottom", "bottom_sign").alias("end", "sign")
-        asked = (
-            pieces.where(categories.comparable())
-            .select(*self._group, "n_values", ends)
-            .where(F.col("end").isNotNull())
-            .withColumn("rank", F.col("end") / F.col("n_values") * self._n_baseline)
-            .select(*self._group, "sign", "rank", F.floor(F.col("rank") / block_size).alias("block"))
-        )
-        last, first = F.col("base_through"), F.col("base_through") - F.col("base")
-        blocks = F.sequence(F.floor(first / block_size), F.floor(last / block_size))
-        lines = self._ranges.accumulate(
-            self._baseline, _BY_FEATURE, _BASELINE_WEIGHTS, self._baseline_offsets
-        ).select(
-            "feature_index",
-            F.explode(blocks).alias("block"),
-            first.cast("double").alias("rank"),
-            self._centred.alias("slope"),
-            (F.col("base_sum_through") - last * self._centred).alias("intercept"),
-        )
-        by_rank = Window.partitionBy("feature_index", "block").orderBy("rank", "sign")
-        slope, intercept = (F.last(c, True).over(so_far(by_rank)) for c in ("slope", "intercept"))
-        return (
-            lines.unionByName(asked, allowMissingColumns=True)
-            .withColumn("height", intercept + slope * F.col("rank"))
-            .where(F.col("sign").isNotNull())
-            .groupBy(*self._group)
-            .agg(F.sum(F.col("sign") * F.col("height") / self._n_baseline).alias("integral"))
-        )
-
-    def _stddevs(self) -> DataFrame:
-        variance = F.sum(F.col("base_sum") * self._centred) / F.sum("base")
-        return self._baseline.groupBy("feature_index").agg(F.sqrt(variance).alias("stddev"))
-
-
-def dataset_drift(
-    column_tests: DataFrame, keys: Sequence[str] = ("week",), rules: DriftTestRules = DriftTestRules()
-) -> DataFrame:
-    """Per group, whether enough of its features failed their test to call the batch drifted."""
-    return (
-        column_tests.groupBy(*keys)
-        .agg(F.count("test").alias("n_tested"), F.count_if("drifted").alias("n_drifted"))
-        .withColumn("drifted_share", F.try_divide("n_drifted", "n_tested"))
-        .withColumn("drifted", holds(F.col("drifted_share") >= rules.dataset_share))
-    )
+    def _may_hold_largest_gap(self) -> Column:
+        """Whether the gap inside a range could exceed the largest gap at the ends of any range."""
+        at_ends = F.expr("greatest(abs(batch_from - base_from), abs(batch_to - base_to))")
+        at_most = F.expr("greatest(batch_to - base_from, base_to - batch_from)")
+        return at_most > F.max(at_ends).over(Window.partitionBy(*self._samples.group))
 
 
 def _cdf_gap() -> Column:

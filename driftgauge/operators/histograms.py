@@ -5,38 +5,42 @@ tallies ``n_values`` (finite), ``n_missing``, ``n_below`` and ``n_above``. Histo
 days, weeks and stream deliveries are pooled without going back to the rows.
 """
 
+import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from driftgauge.functions.values import constant
 from driftgauge.operators.columns import feature_values, quoted
+from driftgauge.operators.ordering import count_cuts
 from driftgauge.operators.profile import FeatureBins, Profile
 
-# Slots of the values that fall in no bin. Bins themselves are numbered from 0.
-MISSING, UNBINNED, BELOW, ABOVE = -1, -2, -3, -4
+# A value's slot is its bin number plus one, or one of these if it falls in no bin.
+BELOW, MISSING, ABOVE = 0, -1, -2
 
 TALLIES = ("n_values", "n_missing", "n_below", "n_above")
 HISTOGRAM = """feature_index int, counts array<bigint>, n_values bigint, n_missing bigint,
     n_below bigint, n_above bigint"""
 
 
-def slot(n_bins: int) -> Column:
-    """The bin of ``value`` among ``edges``, or the reason why it has none."""
-    found = _search("value", lambda number: f"get(edges, {number})", 0, n_bins - 1)
-    return F.expr(
-        f"""CASE WHEN value IS NULL THEN {MISSING}
-                 WHEN value < get(edges, 0) THEN {BELOW}
-                 WHEN value > get(edges, size(edges) - 1) THEN {ABOVE}
-                 WHEN size(edges) > 1 THEN least({found}, size(edges) - 2)
-                 ELSE {UNBINNED} END"""
-    )
+def settle_slots(searched: DataFrame, top_edge: Column) -> DataFrame:
+    """Correct ``slot``, so far the number of lower bin edges reached, for values in no bin."""
+    value = F.col("value")
+    outside = F.when(value.isNull(), MISSING).when(value > top_edge, ABOVE)
+    return searched.withColumn("slot", outside.otherwise(F.col("slot")))
+
+
+def with_slots(values: DataFrame, profile: Profile) -> DataFrame:
+    """Add ``slot`` to the long form. Without bins, all values in range share the first slot."""
+    lower = [entry.edges[:-1] or entry.edges or [-math.inf] for entry in profile.bins]
+    tops = constant([max(entry.edges, default=None) for entry in profile.bins], "array<double>")
+    return settle_slots(count_cuts(values, lower, "slot"), tops[F.col("feature_index")])
 
 
 def slotted_values(rows: DataFrame, profile: Profile, keys: Sequence[str]) -> DataFrame:
-    """The long form with each value's ``slot``."""
-    values = profile.attach(feature_values(rows, profile.features, keys))
-    return values.select(*keys, "feature_index", slot(profile.n_bins).alias("slot"))
+    """One row per input row and feature, with ``feature_index`` and ``slot``."""
+    return with_slots(feature_values(rows, profile.features, keys), profile).drop("value")
 
 
 def tally(slots: DataFrame, keys: Sequence[str], n_bins: int, weight: str = "1") -> DataFrame:
@@ -46,7 +50,7 @@ def tally(slots: DataFrame, keys: Sequence[str], n_bins: int, weight: str = "1")
         return f"sum(if(slot {condition}, {weight}, 0))"
 
     return slots.groupBy(*keys, "feature_index").agg(
-        F.expr(f"array({', '.join(total(f'= {i}') for i in range(n_bins))}) AS counts"),
+        F.expr(f"array({', '.join(total(f'= {i}') for i in range(1, n_bins + 1))}) AS counts"),
         F.expr(f"{total(f'!= {MISSING}')} AS n_values"),
         F.expr(f"{total(f'= {MISSING}')} AS n_missing"),
         F.expr(f"{total(f'= {BELOW}')} AS n_below"),
@@ -78,15 +82,12 @@ def pool(parts: DataFrame, keys: Sequence[str], n_bins: int) -> DataFrame:
 
 def assign_bins(rows: DataFrame, profile: Profile, keys: Sequence[str]) -> DataFrame:
     """Each row's ``bins`` in feature order, null where there is none, and ``n_out_of_range``."""
-    slots = F.expr(f"array({', '.join(map(_fixed_slot, profile.bins))})")
-    outcome = F.transform(
-        F.array(slots),
-        lambda row: F.struct(
-            F.transform(row, lambda s: F.when(s >= 0, s)).alias("bins"),
-            F.size(F.filter(row, lambda s: s <= BELOW)).alias("n_out_of_range"),
-        ),
+    bins, strays = zip(*map(_wide_bin, profile.bins))
+    return rows.select(
+        *keys,
+        F.expr(f"array({', '.join(bins)}) AS bins"),
+        F.expr(f"size(filter(array({', '.join(strays)}), stray -> stray)) AS n_out_of_range"),
     )
-    return rows.select(*keys, F.inline(outcome))
 
 
 def feature_health(
@@ -120,22 +121,18 @@ def feature_health(
     )
 
 
-def _fixed_slot(bins: FeatureBins) -> str:
-    """:func:`slot` for one column of the wide form, with the edges written into the SQL."""
-    value, edges = quoted(bins.feature), [f"double('{edge!r}')" for edge in bins.edges]
+def _wide_bin(entry: FeatureBins) -> tuple[str, str]:
+    """SQL for one feature column: its bin, and whether it is finite but out of range."""
+    value, edges = quoted(entry.feature), [f"double('{edge!r}')" for edge in entry.edges]
     if not edges:
-        return str(UNBINNED)
-    found = _search(value, edges.__getitem__, 0, len(edges) - 2) if len(edges) > 1 else UNBINNED
-    return f"""CASE WHEN {value} IS NULL OR abs({value}) >= double('inf') THEN {MISSING}
-                    WHEN {value} < {edges[0]} THEN {BELOW}
-                    WHEN {value} > {edges[-1]} THEN {ABOVE}
-                    ELSE {found} END"""
-
-
-def _search(value: str, edge: Callable[[int], str], first: int, last: int) -> str:
-    """SQL that finds, by bisection, the last bin in a span whose lower edge the value reaches."""
-    if first == last:
-        return str(first)
-    middle = (first + last + 1) // 2
-    upper, lower = _search(value, edge, middle, last), _search(value, edge, first, middle - 1)
-    return f"if({value} >= {edge(middle)}, {upper}, {lower})"
+        return "int(NULL)", "false"
+
+    def bisect(first: int, last: int) -> str:
+        if first >= last:
+            return str(first) if first == last else "int(NULL)"
+        middle = (first + last + 1) // 2
+        return f"if({value} >= {edges[middle]}, {bisect(middle, last)}, {bisect(first, middle - 1)})"
+
+    in_range = f"({value} >= {edges[0]} AND {value} <= {edges[-1]})"
+    found = f"if({in_range}, {bisect(0, len(edges) - 2)}, NULL)"
+    return found, f"NOT {in_range} AND abs({value}) < double('inf')"

@@ -10,7 +10,7 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from driftgauge.config import SEED
@@ -39,20 +39,27 @@ def whole(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
 
-def count_cuts(values: DataFrame, cuts: Sequence[Sequence[float]], name: str) -> DataFrame:
-    """Add ``name``: how many of its feature's ascending ``cuts`` lie at or below each value.
+def search_cuts(values: DataFrame, most_cuts: int, name: str) -> DataFrame:
+    """Add ``name``: how many of a row's ascending ``cuts`` lie at or below its ``value``.
 
-    This is a binary search with one projection per bit, which stays in generated code.
+    The array ``cuts`` starts with an unused element. The search takes one projection per bit,
+    with no arithmetic to check, which keeps the generated code small and fast.
     """
-    table = constant([[None, *points] for points in cuts], "array<array<double>>")
-    values = values.withColumns({"cuts": table[F.col("feature_index")], name: F.lit(0)})
-    for bit in reversed(range(max(1, *map(len, cuts)).bit_length())):
+    values = values.withColumn(name, F.lit(0))
+    for bit in reversed(range(most_cuts.bit_length())):
         step = 1 << bit
         found = f"{name} | if(value >= get(cuts, {name} | {step}), {step}, 0)"
         values = values.withColumn(name, F.expr(found))
     return values.drop("cuts")
 
 
+def count_cuts(values: DataFrame, cuts: Sequence[Sequence[float]], name: str) -> DataFrame:
+    """:func:`search_cuts` with a fixed list of cuts for each ``feature_index``."""
+    table = constant([[None, *points] for points in cuts], "array<array<double>>")
+    own = values.withColumn("cuts", table[F.col("feature_index")])
+    return search_cuts(own, max(map(len, cuts)), name)
+
+
 @dataclass(frozen=True)
 class ValueRanges:
     """Where heavy groups are cut. It works on the long form: ``feature_index`` and ``value``."""
@@ -96,6 +103,12 @@ class ValueRanges:
         light = F.col(GROUP_ROWS).isNull()
         return placed.withColumn(RANGE, F.when(light, 0).otherwise(F.col(RANGE)))
 
+    def grid(self, spark: SparkSession) -> DataFrame:
+        """Every ``feature_index`` with each of its ranges, whether or not any value lies there."""
+        last_ranges = constant([len(points) for points in self.cuts], "array<int>")
+        features = spark.range(1).select(F.posexplode(last_ranges).alias("feature_index", "last"))
+        return features.select("feature_index", F.explode(F.sequence(F.lit(0), "last")).alias(RANGE))
+
     def window(self, keys: Sequence[str], *tie_breakers: Column) -> WindowSpec:
         """One range of one group, in value order."""
         ranged = Window.partitionBy(*keys, *self.columns)
@@ -137,7 +150,7 @@ class ValueRanges:
             through, total = f"{weight}_through", f"{weight}_total"
             local[through] = F.sum(weight).over(so_far(window))
             local[total] = F.sum(weight).over(whole(window))
-            shifted[through] = F.col(through) + F.zeroifnull(f"{weight}_before")
+            shifted[through] = F.zeroifnull(through) + F.zeroifnull(f"{weight}_before")
             shifted[total] = F.coalesce(f"{weight}_overall", total)
         steps = steps.withColumns(local)
         if offsets is None:

@@ -109,17 +109,20 @@ def _marks(
 ) -> Column:
     """The number of values, and each distinct quantile with the number of values below it."""
 
-    def quantile(j: Column) -> Column:
-        position = j * (n - 1)
+    def locate(position: Column) -> Column:
         rank = F.call_function("div", position, F.lit(n_bins))
-        fraction = (position % n_bins) / n_bins
+        return F.struct(rank.alias("rank"), ((position % n_bins) / n_bins).alias("fraction"))
+
+    def quantile(place: Column) -> Column:
+        rank, fraction = place["rank"], place["fraction"]
         low = value_at(rank)
         edge = F.when(fraction > 0, low + (value_at(rank + 1) - low) * fraction).otherwise(low)
         n_below = F.when(edge > low, rank + 1).otherwise(first_tied_rank(rank))
         return F.struct(edge.alias("edge"), n_below.alias("n_below"))
 
-    wanted = F.when(n > 0, F.sequence(F.lit(0), F.lit(n_bins))).otherwise(F.array())
-    return F.struct(n.alias("n"), F.array_distinct(F.transform(wanted, quantile)).alias("points"))
+    positions = F.when(n > 0, F.sequence(F.lit(0), (n - 1) * n_bins, n - 1)).otherwise(F.array())
+    points = F.array_distinct(F.transform(F.transform(positions, locate), quantile))
+    return F.struct(n.alias("n"), points.alias("points"))
 
 
 def _as_bins(marks: Column) -> Column:

@@ -2,16 +2,17 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from driftgauge.config import FEATURES, N_BINS, Thresholds
 from driftgauge.functions.status import is_drifted
 from driftgauge.operators.columns import feature_values
-from driftgauge.operators.histograms import slot, tally
+from driftgauge.operators.histograms import settle_slots, tally
+from driftgauge.operators.ordering import search_cuts
 from driftgauge.operators.psi import psi
 from driftgauge.operators.quantiles import quantile_bins
-from driftgauge.operators.skew import join_on, salted_join
+from driftgauge.operators.skew import broadcast_limit, join_on, salted_join
 from driftgauge.session import materialize
 
 
@@ -26,18 +27,22 @@ def segment_drift(
 ) -> DataFrame:
     """Per segment and batch: ``n_rows``, ``n_baseline_rows``, ``max_psi`` and ``n_drifted``.
 
-    There may be as many profiles as segments, so they stay a distributed table and meet the
-    rows in a salted join. A segment without baseline rows has no PSI and so no drift.
+    A few profiles are broadcast, and the rows are binned where they lie. Many stay a distributed
+    table and meet the rows in a salted join. A segment without baseline rows has no PSI, and so
+    no drift.
     """
     keys = [*segment_keys, *batch_keys]
     profiles = materialize(quantile_bins(baseline, features, segment_keys, n_bins))
-    edges = profiles.select(*segment_keys, F.col("bins.edges").alias("all_edges"))
-    joined = salted_join(rows.select(*keys, *features), edges, segment_keys, "left")
-    slots = (
-        feature_values(joined, features, [*keys, "all_edges"])
-        .withColumn("edges", F.col("all_edges")[F.col("feature_index")])
-        .withColumn("slot", slot(n_bins))
-    )
+    grids = profiles.select(*segment_keys, F.transform("bins.edges", _grid).alias("grids"))
+    rows = rows.select(*keys, *features)
+    if profiles.count() * len(features) * n_bins <= broadcast_limit(rows):
+        joined = join_on(rows, F.broadcast(grids), segment_keys, "left")
+    else:
+        joined = salted_join(rows, grids, segment_keys, "left")
+
+    values = feature_values(joined, features, [*keys, "grids"])
+    gridded = values.withColumn("grid", F.col("grids")[F.col("feature_index")]).select("*", "grid.*")
+    slots = settle_slots(search_cuts(gridded, n_bins, "slot"), F.col("top_edge"))
     expected = profiles.select(
         *segment_keys, "n_baseline_rows", F.posexplode("bins").alias("feature_index", "entry")
     ).select(
@@ -58,3 +63,10 @@ def segment_drift(
             F.count_if(is_drifted("psi", limits)).alias("n_drifted"),
         )
     )
+
+
+def _grid(edges: Column) -> Column:
+    """One feature's edges in the form that the bin search takes."""
+    lower = F.slice(edges, 1, F.greatest(F.size(edges) - 1, F.lit(1)))
+    cuts = F.concat(F.array(F.lit(None)), lower)
+    return F.struct(cuts.alias("cuts"), F.array_max(edges).alias("top_edge"))

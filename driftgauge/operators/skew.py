@@ -18,17 +18,24 @@ MAX_PIECES = 4096
 
 GROUP_ROWS = "heavy_group_rows"
 
+# Up to this many heavy groups are kept in the plan itself; more stay a distributed table.
+_FEW_GROUPS = 1000
+
 
 def group_limit(rows: DataFrame) -> int:
     """The most rows of one group that a single task is given in one piece."""
     return int(rows.sparkSession.conf.get(GROUP_LIMIT_SETTING, str(DEFAULT_GROUP_LIMIT)))
 
 
+def broadcast_limit(rows: DataFrame) -> int:
+    """The most rows, of a few numbers each, that are sent to every executor."""
+    return int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+
+
 def broadcast_if_small(narrow: DataFrame) -> DataFrame:
     """Compute a table of a few columns, and mark it for broadcast only if it has few rows."""
-    setting = narrow.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))
     narrow = materialize(narrow)
-    return F.broadcast(narrow) if narrow.count() <= int(setting) else narrow
+    return F.broadcast(narrow) if narrow.count() <= broadcast_limit(narrow) else narrow
 
 
 def join_on(
@@ -53,11 +60,12 @@ class HeavyGroups:
         """Count the groups of ``rows``; None if all are light."""
         sizes = rows.groupBy(*keys).agg(F.count("*").alias(GROUP_ROWS))
         sizes = sizes.where(F.col(GROUP_ROWS) > group_limit(rows))
-        first = sizes.first()
-        if first is None:
+        some = sizes.limit(_FEW_GROUPS + 1).toArrow()
+        if len(some) == 0:
             return None
-        if not keys:
-            return cls((), first[GROUP_ROWS], sizes)
+        if len(some) <= _FEW_GROUPS:
+            local = F.broadcast(rows.sparkSession.createDataFrame(some, sizes.schema))
+            return cls(tuple(keys), sum(some[GROUP_ROWS].to_pylist()), local)
         sizes = broadcast_if_small(sizes)
         return cls(tuple(keys), sizes.agg(F.sum(GROUP_ROWS)).first()[0], sizes)
 

@@ -11,7 +11,7 @@ from driftgauge.functions import status
 from driftgauge.functions.seeded import standard_normal
 from driftgauge.functions.values import constant, finite
 from driftgauge.operators.columns import feature_values
-from driftgauge.operators.histograms import slot, tally
+from driftgauge.operators.histograms import tally, with_slots
 from driftgauge.operators.monitoring import VERDICT_COLUMNS, verdicts
 from driftgauge.operators.ordering import count_cuts
 from driftgauge.operators.profile import Moments, Profile
@@ -104,12 +104,10 @@ def detectable_shift(
         .agg(F.min("value").alias("value"), F.count("*").alias("n"))
     )
     stddev, magnitude = constant(stddevs, "array<double>")[F.col("feature_index")], F.col("magnitude")
-    slots = (
-        profile.attach(cells)
-        .withColumn("magnitude", F.explode(constant(grid, "array<double>")))
-        .withColumn("value", finite(F.col("value") + magnitude * stddev))
-        .withColumn("slot", slot(profile.n_bins))
+    moved = cells.withColumn("magnitude", F.explode(constant(grid, "array<double>"))).withColumn(
+        "value", finite(F.col("value") + magnitude * stddev)
     )
+    slots = with_slots(moved, profile)
     warns, is_critical = status.drift_alerts("psi", limits), status.drift_is_critical("psi", limits)
     smallest = (
         with_psi(tally(slots, ["magnitude"], profile.n_bins, "n"), profile)

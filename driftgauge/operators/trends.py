@@ -23,8 +23,10 @@ def trailing_drift(rows: DataFrame, profile: Profile, weeks: int = TRAILING_WEEK
         total(F.col("n_values")).alias("n_trailing"),
     )
     value = F.when(F.col("n_baseline") > 0, psi("trailing_counts", "n_trailing"))
-    return profile.attach(pooled).select(
-        "week", "feature", "n_values", "n_trailing", value.alias("psi")
+    return (
+        profile.attach(pooled)
+        .withColumn("trailing_counts", F.slice("trailing_counts", 1, F.size("baseline_counts")))
+        .select("week", "feature", "n_values", "n_trailing", value.alias("psi"))
     )
 
 

@@ -1,0 +1,99 @@
+"""The exact Wasserstein distance (Ramdas, García Trillos and Cuturi, 2017) of paired samples.
+
+A batch value x covers the levels from ``bottom`` to ``top`` of its distribution function, and adds
+the integral of |Q(u) - x| over them, where Q is the baseline's quantile function. With H the
+integral of Q, that is a local term, plus or minus H(top), minus or plus H(bottom). The H terms of
+neighbouring values cancel unless the two distribution functions cross between them, so H has to
+be looked up at few levels.
+"""
+
+from collections.abc import Callable, Mapping
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from driftgauge.operators.categories import comparable
+from driftgauge.operators.ordering import so_far
+from driftgauge.operators.paired import PairedSamples
+from driftgauge.operators.skew import group_limit, join_on
+from driftgauge.session import materialize
+
+# A measure is an expression over steps, with the aggregate that combines it.
+Measure = tuple[Callable[[Column | str], Column], Column]
+
+
+def may_cross() -> Column:
+    """Whether the functions can cross in a range. If not, its area depends on the mean alone."""
+    return (F.col("batch_to") > F.col("base_from")) & (F.col("base_to") > F.col("batch_from"))
+
+
+def distances(samples: PairedSamples, steps: DataFrame, extra: Mapping[str, Measure]) -> DataFrame:
+    """Per group and feature: both totals, ``distance``, and further measures of the same pass."""
+    x, n_values = samples.centred, F.col("n_values")
+    top, bottom = F.col("n_through"), F.col("n_through") - F.col("n")
+    level = F.try_divide("base_through", "n_baseline")
+    area_below = x * level - F.try_divide("base_sum_through", "n_baseline")
+
+    def side(count: Column) -> Column:
+        return F.when(F.try_divide(count, n_values) >= level, 1.0).otherwise(-1.0)
+
+    upper, lower, in_order = F.col("upper"), F.col("lower"), samples.ranges.window(samples.group)
+    local = (upper - lower) * area_below - x * F.try_divide(upper * top - lower * bottom, n_values)
+    signed = (
+        steps.withColumns({"upper": side(top), "lower": side(bottom)})
+        .select(
+            "*",
+            (upper - F.lead(lower, 1, 0.0).over(in_order)).alias("top_sign"),
+            F.when(F.lag(lower).over(in_order).isNull(), -lower).alias("bottom_sign"),
+        )
+        .withColumn("top", F.when(F.col("top_sign") != 0, top))
+        .withColumn("bottom", F.when(F.col("bottom_sign").isNotNull(), bottom))
+    )
+
+    measures = {"local_area": (F.sum, local), **extra}
+    sized = [*samples.group, "n_baseline", "n_values"]
+    pieces = materialize(
+        signed.groupBy(*sized, "top", "top_sign", "bottom", "bottom_sign").agg(
+            *(combine(term).alias(name) for name, (combine, term) in measures.items())
+        )
+    )
+    totals = pieces.groupBy(*sized).agg(
+        *(combine(name).alias(name) for name, (combine, _) in measures.items())
+    )
+    area = F.greatest(F.col("local_area") + F.col("integral"), F.lit(0.0))
+    complete = join_on(totals, _quantile_integrals(samples, pieces), samples.group, "left")
+    return complete.withColumn("distance", F.when(comparable(), area))
+
+
+def _quantile_integrals(samples: PairedSamples, pieces: DataFrame) -> DataFrame:
+    """Per group and feature, the signed sum of H over the levels that did not cancel.
+
+    H is linear along each baseline value, so this is an as-of join by rank, done in blocks.
+    """
+    block_size = group_limit(pieces)
+    ends = F.stack(F.lit(2), "top", "top_sign", "bottom", "bottom_sign").alias("end", "sign")
+    asked = (
+        pieces.where(comparable())
+        .select(*samples.group, "n_values", ends)
+        .where(F.col("end").isNotNull())
+        .withColumn("rank", F.col("end") / F.col("n_values") * samples.n_baseline)
+        .select(*samples.group, "sign", "rank", F.floor(F.col("rank") / block_size).alias("block"))
+    )
+    last, first = F.col("base_through"), F.col("base_through") - F.col("base")
+    blocks = F.sequence(F.floor(first / block_size), F.floor(last / block_size))
+    lines = samples.baseline_steps().select(
+        "feature_index",
+        F.explode(blocks).alias("block"),
+        first.cast("double").alias("rank"),
+        samples.centred.alias("slope"),
+        (F.col("base_sum_through") - last * samples.centred).alias("intercept"),
+    )
+    by_rank = so_far(Window.partitionBy("feature_index", "block").orderBy("rank", "sign"))
+    slope, intercept = (F.last(name, True).over(by_rank) for name in ("slope", "intercept"))
+    return (
+        lines.unionByName(asked, allowMissingColumns=True)
+        .withColumn("height", intercept + slope * F.col("rank"))
+        .where(F.col("sign").isNotNull())
+        .groupBy(*samples.group)
+        .agg(F.sum(F.col("sign") * F.col("height") / samples.n_baseline).alias("integral"))
+    )

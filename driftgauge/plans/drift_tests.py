@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from driftgauge.jobs.outputs import Outputs
-from driftgauge.operators import categories, distributions
+from driftgauge.operators import categories
 from driftgauge.operators.distributions import DistributionTests
 from driftgauge.plans.tables import Tables
 from driftgauge.session import new_workspace
@@ -42,8 +42,7 @@ def column_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dataset_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per week, whether at least half of the features failed their test."""
-    tests = DistributionTests(*_both_sides(spark, data_dir)).column_drift()
-    return distributions.dataset_drift(tests)
+    return DistributionTests(*_both_sides(spark, data_dir)).dataset_drift()
 
 
 def _both_sides(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
