@@ -9,7 +9,7 @@ from driftgauge.functions.weeks import sunday_of, until, within_days
 from driftgauge.jobs.monitor import measure_model
 from driftgauge.jobs.outputs import Outputs
 from driftgauge.jobs.refresh import recent_rows
-from driftgauge.jobs.replay import until_action, weeks_of
+from driftgauge.jobs.replay import until_action
 from driftgauge.jobs.train import retrain_and_promote
 from driftgauge.models.base import Classifier
 from driftgauge.models.boosting import MissingClassError
@@ -19,6 +19,7 @@ from driftgauge.operators.labels import attach_labels
 from driftgauge.operators.monitoring import verdicts
 from driftgauge.operators.profile import Profile
 from driftgauge.operators.psi import drift_summary, psi_by_feature
+from driftgauge.operators.volume import weeks_of
 from driftgauge.sources.storage import conform, no_rows, replace_table
 
 # After a retraining, wait until most of the next training window would be new data.

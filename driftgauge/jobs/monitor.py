@@ -14,11 +14,12 @@ from driftgauge.jobs.outputs import Outputs
 from driftgauge.models.base import Classifier
 from driftgauge.models.store import load_model
 from driftgauge.operators.alerts import evaluate_alerts
-from driftgauge.operators.distributions import DistributionTests
+from driftgauge.operators.distributions import column_drift
 from driftgauge.operators.monitoring import VERDICT_COLUMNS, verdicts
 from driftgauge.operators.profile import Profile
 from driftgauge.operators.psi import drift_report, drift_summary, psi_by_feature
 from driftgauge.operators.quality import quality
+from driftgauge.operators.volume import weeks_of
 from driftgauge.session import materialize
 from driftgauge.sources.schemas import doubles
 from driftgauge.sources.storage import export_csv
@@ -105,7 +106,7 @@ def scheduled_weekly_run(
     rows = read_batches(spark, batches, _BATCH, [week_of(run_date)])
     known, outputs = read_table(spark, baseline, _BASELINE), Outputs(spark, output)
     assessment = assess(rows, Profile.fit(known), load_model(spark, model), limits)
-    tests = outputs.write_test_reports(DistributionTests(known, rows).column_drift())
+    tests = outputs.write_test_reports(column_drift(known, rows))
     assessment.publish(outputs)
 
     raised = (status.drift_alerts("max_psi", limits), status.below_floor("f1", limits))
@@ -139,7 +140,7 @@ def backfill_missed_weeks(
     outputs = Outputs(spark, output)
     rows = read_batches(spark, batches, _BATCH if model else f"{_BATCH}, score double")
     lacking = rows.select("week").distinct().join(outputs.results.read(), "week", "left_anti")
-    missed = lacking.agg(F.collect_list("week")).first()[0]
+    missed = weeks_of(lacking)
     if missed:
         profile = Profile.fit(read_table(spark, baseline, _BASELINE))
         classifier = load_model(spark, model) if model else None

@@ -10,11 +10,11 @@ from driftgauge.config import BASELINE_DAYS, SUSTAINED_WEEKS, Thresholds
 from driftgauge.functions.status import drift_is_critical
 from driftgauge.functions.weeks import sunday_of, within_days
 from driftgauge.jobs.outputs import Outputs
-from driftgauge.jobs.replay import until_action, weeks_of
+from driftgauge.jobs.replay import until_action
 from driftgauge.operators.history import with_streak
 from driftgauge.operators.profile import Profile
 from driftgauge.operators.psi import drift_summary, psi_by_feature
-from driftgauge.operators.volume import latest_event_date
+from driftgauge.operators.volume import latest_event_date, weeks_of
 from driftgauge.sources.storage import conform, no_rows, replace_table
 
 _PSI_HISTORY = "week int, feature string, baseline_date date, old_psi double, new_psi double"

@@ -12,11 +12,6 @@ from driftgauge.session import materialize
 LOOKAHEAD_WEEKS = 8
 
 
-def weeks_of(rows: DataFrame) -> list[int]:
-    """The weeks that have rows, ascending."""
-    return rows.agg(F.sort_array(F.collect_set("week"))).first()[0]
-
-
 def until_action(
     rows: DataFrame,
     weeks: Sequence[int],

@@ -1,15 +1,18 @@
 """A boosted-tree classifier stored as a table, one row per tree, whatever tool trained it."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from driftgauge.models.base import Classifier
 from driftgauge.operators.columns import quoted
+from driftgauge.session import send_with_tasks
+
+send_with_tasks(__name__)
 
 # The model is sent to every executor, so its size is checked before it is loaded.
 MAX_NODES = 2_000_000
@@ -47,8 +50,14 @@ class TreeEnsemble(Classifier):
         self._table.write.parquet(path)
 
     def _add_score(self, rows: DataFrame, name: str) -> DataFrame:
+        tests, trees = list(self._tests), self._trees
+
+        @F.arrow_udf("double")
+        def leaf_sum(batch: pa.Array) -> pa.Array:
+            return pa.array(_sum_leaves(batch, tests, trees))
+
         inputs = ", ".join(f"double({quoted(feature)})" for feature in self._columns) or "0D"
-        margin = _leaf_sum(list(self._tests), self._trees)(F.expr(f"struct({inputs})"))
+        margin = leaf_sum(F.expr(f"struct({inputs})"))
         return rows.withColumn(name, 1.0 / (1.0 + F.exp(-margin)))
 
     def _read_tree(self, nodes: Sequence[dict]) -> Tree:
@@ -81,32 +90,26 @@ def feature_importance(table: DataFrame) -> DataFrame:
     )
 
 
-def _leaf_sum(tests: Sequence[Test], trees: Sequence[Tree]) -> Callable[[Column], Column]:
-    """An Arrow function that adds up the leaves reached by each row of a batch.
+def _sum_leaves(batch: pa.StructArray, tests: Sequence[Test], trees: Sequence[Tree]) -> np.ndarray:
+    """The sum of the leaves that each row of a batch reaches.
 
     Thousands of splits are too much for generated JVM code. Here each distinct test is made once
-    per batch, and each split picks between its subtrees' leaf numbers in byte-wide vector
-    arithmetic. The function is self-contained, so executors need not have this package.
+    per batch, and each split picks between its subtrees' leaf numbers in byte-wide vectors.
     """
-
-    def leaf_sum(batch: pa.Array) -> pa.Array:
-        columns = [column.to_numpy(zero_copy_only=False) for column in batch.flatten()]
-        goes_left = [
-            (~(columns[column] >= cut) if missing_left else columns[column] < cut).view(np.uint8)
-            for column, cut, missing_left in tests
-        ]
-
-        def leaf_reached(branch):
-            if not isinstance(branch, tuple):
-                return branch
-            test, left, right = branch
-            otherwise = leaf_reached(right)
-            return otherwise + goes_left[test] * (leaf_reached(left) - otherwise)
-
-        total = np.zeros(len(batch))
-        for root, leaf_values in trees:
-            total += leaf_values.take(leaf_reached(root))
-        goes_left.clear()
-        return pa.array(total)
-
-    return F.arrow_udf(leaf_sum, "double")
+    columns = [column.to_numpy(zero_copy_only=False) for column in batch.flatten()]
+    goes_left = [
+        (~(columns[column] >= cut) if missing_left else columns[column] < cut).view(np.uint8)
+        for column, cut, missing_left in tests
+    ]
+    total = np.zeros(len(batch))
+    for root, leaf_values in trees:
+        total += leaf_values.take(_leaf_reached(root, goes_left))
+    return total
+
+
+def _leaf_reached(branch: Branch, goes_left: Sequence[np.ndarray]) -> np.ndarray | np.integer:
+    if not isinstance(branch, tuple):
+        return branch
+    test, left, right = branch
+    otherwise = _leaf_reached(right, goes_left)
+    return otherwise + goes_left[test] * (_leaf_reached(left, goes_left) - otherwise)

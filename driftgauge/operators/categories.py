@@ -17,31 +17,32 @@ from driftgauge.operators.columns import feature_array, feature_name, feature_va
 from driftgauge.operators.skew import broadcast_if_small, join_on
 from driftgauge.session import materialize
 
+TERMS = ("n_unseen", "n_matched", "divergence", "misfit")
+
 
 def comparable() -> Column:
     """Whether both sides have values."""
     return (F.col("n_baseline") > 0) & (F.col("n_values") > 0)
 
 
-def category_terms() -> dict[str, Column]:
-    """What a category adds to each sum, from its counts ``n`` and ``base_here`` and the totals."""
-    n, base = F.col("n"), F.col("base_here")
+def terms(n: Column, base: Column) -> Column:
+    """What a category adds to each of ``TERMS``, from its count in the batch and the baseline."""
     p, q = F.try_divide(base, "n_baseline"), F.try_divide(n, "n_values")
     expected = F.try_divide(base.cast("double") * F.col("n_values"), "n_baseline")
 
     def divergence(part: Column) -> Column:
         return F.when(part > 0, part * F.log(2 * part / (p + q))).otherwise(0.0)
 
-    return {
-        "n_unseen": ((n > 0) & (base == 0)).cast("long"),
-        "n_matched": base,
-        "divergence": divergence(p) + divergence(q),
-        "misfit": F.try_divide((n - expected) * (n - expected), expected),
-    }
+    return F.struct(
+        ((n > 0) & (base == 0)).cast("long").alias("n_unseen"),
+        base.alias("n_matched"),
+        (divergence(p) + divergence(q)).alias("divergence"),
+        F.zeroifnull(F.try_divide((n - expected) * (n - expected), expected)).alias("misfit"),
+    )
 
 
 def jensen_shannon() -> Column:
-    """The distance (Lin, 1991), from the sums of :func:`category_terms`."""
+    """The distance (Lin, 1991), from the sums of :func:`terms`."""
     divergence = (F.col("divergence") + math.log(2) * _unmatched_share()) / 2
     bounded = F.least(F.greatest(divergence, F.lit(0.0)), F.lit(math.log(2)))
     return F.when(comparable(), F.sqrt(bounded))
@@ -59,12 +60,12 @@ def chi_square_p_value(statistic: str, dof: Column | str) -> Column:
     return F.when(unseen, 0.0).otherwise(chi_square_tail(statistic, dof))
 
 
-def proportion_z(baseline_ones: str, batch_ones: str) -> Column:
+def proportion_z(baseline_ones: Column, batch_ones: Column) -> Column:
     """The pooled two-proportion z statistic; 0 if both sides hold one and the same value."""
     n, m = F.col("n_baseline"), F.col("n_values")
-    pooled = (F.col(baseline_ones) + F.col(batch_ones)) / (n + m)
+    pooled = (baseline_ones + batch_ones) / (n + m)
     error = F.sqrt(pooled * (1 - pooled) * (1 / n + 1 / m))
-    change = F.col(batch_ones) / m - F.col(baseline_ones) / n
+    change = batch_ones / m - baseline_ones / n
     return F.when(comparable(), F.zeroifnull(F.try_divide(change, error)))
 
 
@@ -138,7 +139,7 @@ def proportion_z_test(
             "n_values",
             F.try_divide("baseline_ones", "n_baseline").alias("baseline_rate"),
             F.try_divide("batch_ones", "n_values").alias("batch_rate"),
-            proportion_z("baseline_ones", "batch_ones").alias("z"),
+            proportion_z(F.col("baseline_ones"), F.col("batch_ones")).alias("z"),
         )
         .withColumn("p_value", normal_tails("z"))
         .withColumn("drifted", holds(F.col("p_value") < rules.significance))
@@ -156,9 +157,9 @@ def _category_sums(
         return materialize(grouped.agg(F.count("value").alias(name)))
 
     group = [*keys, "feature_index"]
-    known, seen = count(baseline, [], "base_here"), count(rows, keys, "n")
+    known, seen = count(baseline, [], "base"), count(rows, keys, "n")
     baseline_totals = known.groupBy("feature_index").agg(
-        F.sum("base_here").alias("n_baseline"), F.count("value").alias("n_known")
+        F.sum("base").alias("n_baseline"), F.count("value").alias("n_known")
     )
     totals = (
         seen.groupBy(*group)
@@ -168,9 +169,10 @@ def _category_sums(
     paired = seen.join(known, ["feature_index", "value"], "left")
     return (
         join_on(paired, broadcast_if_small(totals), group)
-        .fillna(0, ["base_here", "n_baseline", "n_known"])
+        .fillna(0, ["base", "n_baseline", "n_known"])
+        .withColumn("terms", terms(F.col("n"), F.col("base")))
         .groupBy(*group, "n_baseline", "n_values", "n_known")
-        .agg(*(F.sum(term).alias(name) for name, term in category_terms().items()))
+        .agg(*(F.sum(f"terms.{name}").alias(name) for name in TERMS))
     )
 
 

@@ -1,140 +1,130 @@
 """Exact two-sample tests on numeric features, for any number of batches in one plan."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from driftgauge.config import FEATURES, DriftTestRules
 from driftgauge.functions.tails import kolmogorov_tail, normal_tails
 from driftgauge.functions.values import holds
-from driftgauge.operators import categories, wasserstein
+from driftgauge.operators import categories
 from driftgauge.operators.columns import feature_name
-from driftgauge.operators.paired import PairedSamples
-
-
-class DistributionTests:
-    """Compares the finite values of each group and feature with those of a baseline."""
-
-    def __init__(
-        self,
-        baseline: DataFrame,
-        rows: DataFrame,
-        features: Sequence[str] = FEATURES,
-        keys: Sequence[str] = ("week",),
-        rules: DriftTestRules = DriftTestRules(),
-    ) -> None:
-        self._samples = PairedSamples(baseline, rows, features, keys)
-        self._keys, self._rules = keys, rules
-        self._heading = [*keys, feature_name(features)]
-
-    def ks_test(self) -> DataFrame:
-        """The Kolmogorov-Smirnov statistic and its asymptotic p-value."""
-        return (
-            self._samples.steps(self._may_hold_largest_gap())
-            .groupBy(*self._samples.group, "n_baseline", "n_values")
-            .agg(F.max(_cdf_gap()).alias("statistic"))
-            .select(*self._heading, "n_baseline", "n_values", "statistic")
-            .withColumn("p_value", _ks_p_value())
-            .withColumn("drifted", holds(F.col("p_value") < self._rules.significance))
+from driftgauge.operators.paired import compare_distributions
+from driftgauge.operators.profile import describe
+
+
+def ks_test(
+    baseline: DataFrame,
+    rows: DataFrame,
+    features: Sequence[str] = FEATURES,
+    keys: Sequence[str] = ("week",),
+    rules: DriftTestRules = DriftTestRules(),
+) -> DataFrame:
+    """Per group and feature, the Kolmogorov-Smirnov statistic and its asymptotic p-value."""
+    return (
+        compare_distributions(baseline, rows, features, keys, few=0)
+        .select(*keys, feature_name(features), "n_baseline", "n_values", "statistic")
+        .withColumn("p_value", _ks_p_value())
+        .withColumn("drifted", holds(F.col("p_value") < rules.significance))
+    )
+
+
+def wasserstein_distance(
+    baseline: DataFrame,
+    rows: DataFrame,
+    features: Sequence[str] = FEATURES,
+    keys: Sequence[str] = ("week",),
+    rules: DriftTestRules = DriftTestRules(),
+) -> DataFrame:
+    """Per group and feature, the Wasserstein distance, also in baseline standard deviations."""
+    measures = ("n_baseline", "n_values", "distance", "normed_distance")
+    return (
+        _compare_and_norm(baseline, rows, features, keys, rules)
+        .select(*keys, feature_name(features), *measures)
+        .withColumn("drifted", holds(F.col("normed_distance") >= rules.distance))
+    )
+
+
+def column_drift(
+    baseline: DataFrame,
+    rows: DataFrame,
+    features: Sequence[str] = FEATURES,
+    keys: Sequence[str] = ("week",),
+    rules: DriftTestRules = DriftTestRules(),
+) -> DataFrame:
+    """Per group and feature, the outcome of the test that suits it.
+
+    A large baseline makes every p-value tiny, so it is judged by a distance instead. A feature
+    with few distinct values is treated as categorical.
+    """
+    n_distinct, test = F.col("n_distinct"), F.col("test")
+    large, numeric = F.col("n_baseline") > rules.small_baseline, n_distinct > rules.few_values
+    choice = (
+        F.when(~categories.comparable(), None)
+        .when(large & numeric, "wasserstein")
+        .when(large, "jensen_shannon")
+        .when(numeric, "ks")
+        .when(n_distinct > 2, "chi_square")
+        .otherwise("z")
+    )
+    score = (
+        F.when(test == "wasserstein", F.col("normed_distance"))
+        .when(test == "jensen_shannon", categories.jensen_shannon())
+        .when(test == "ks", _ks_p_value())
+        .when(test == "chi_square", categories.chi_square_p_value("chi", "dof"))
+        .when(test == "z", normal_tails("z"))
+    )
+    drifted = F.when(
+        test.isin("wasserstein", "jensen_shannon"), F.col("drift_score") >= rules.distance
+    ).otherwise(F.col("drift_score") < rules.significance)
+    # Of two values, either may stand for "yes": the z test is two-sided.
+    yes = F.get("categories", 0)
+    return (
+        _compare_and_norm(baseline, rows, features, keys, rules)
+        .withColumn("terms", F.transform("categories", lambda c: categories.terms(c.n, c.base)))
+        .withColumns({name: _array_sum(f"terms.{name}") for name in categories.TERMS})
+        .select(
+            "*",
+            choice.alias("test"),
+            (n_distinct - F.col("n_unseen") - 1).alias("dof"),
+            categories.chi_square().alias("chi"),
+            categories.proportion_z(yes.base, yes.n).alias("z"),
         )
-
-    def wasserstein_distance(self) -> DataFrame:
-        """The area between the distribution functions, also in baseline standard deviations."""
-        return (
-            self._distances(wasserstein.may_cross(), {})
-            .select(*self._heading, "n_baseline", "n_values", "distance", "normed_distance")
-            .withColumn("drifted", holds(F.col("normed_distance") >= self._rules.distance))
-        )
-
-    def column_drift(self) -> DataFrame:
-        """The outcome of the test that suits each feature.
-
-        A large baseline makes every p-value tiny, so it is judged by a distance instead. A
-        feature with few distinct values is treated as categorical.
-        """
-        return self._fitting_tests(needs_detail=None)
-
-    def dataset_drift(self) -> DataFrame:
-        """Per group, whether enough features fail their test to call the whole batch drifted."""
-        samples, rules = self._samples, self._rules
-        # Against a large and varied baseline the test is the distance, whatever the batch holds.
-        undecided = (samples.n_known <= rules.few_values) | (samples.n_baseline <= rules.small_baseline)
-        return (
-            self._fitting_tests(undecided | wasserstein.may_cross())
-            .groupBy(*self._keys)
-            .agg(F.count("test").alias("n_tested"), F.count_if("drifted").alias("n_drifted"))
-            .withColumn("drifted_share", F.try_divide("n_drifted", "n_tested"))
-            .withColumn("drifted", holds(F.col("drifted_share") >= rules.dataset_share))
-        )
-
-    def _fitting_tests(self, needs_detail: Column | None) -> DataFrame:
-        rules, n_known = self._rules, self._samples.n_known
-        is_lowest = F.col("n_through") == F.col("n")
-        measures = {name: (F.sum, term) for name, term in categories.category_terms().items()}
-        measures["statistic"] = (F.max, _cdf_gap())
-        measures["batch_lowest"] = (F.sum, F.when(is_lowest, F.col("n")))
-        measures["baseline_lowest"] = (F.sum, F.when(is_lowest, F.col("base_here")))
-
-        n_distinct, test = F.col("n_distinct"), F.col("test")
-        large, numeric = F.col("n_baseline") > rules.small_baseline, n_distinct > rules.few_values
-        choice = (
-            F.when(~categories.comparable(), None)
-            .when(large & numeric, "wasserstein")
-            .when(large, "jensen_shannon")
-            .when(numeric, "ks")
-            .when(n_distinct > 2, "chi_square")
-            .otherwise("z")
-        )
-        score = (
-            F.when(test == "wasserstein", F.col("normed_distance"))
-            .when(test == "jensen_shannon", categories.jensen_shannon())
-            .when(test == "ks", _ks_p_value())
-            .when(test == "chi_square", categories.chi_square_p_value("chi", "dof"))
-            .when(test == "z", normal_tails("z"))
-        )
-        drifted = F.when(
-            test.isin("wasserstein", "jensen_shannon"), F.col("drift_score") >= rules.distance
-        ).otherwise(F.col("drift_score") < rules.significance)
-        return (
-            self._distances(needs_detail, measures)
-            .select(
-                "*",
-                (n_known + F.col("n_unseen")).alias("n_distinct"),
-                (n_known - 1).alias("dof"),
-                categories.chi_square().alias("chi"),
-                categories.proportion_z("baseline_lowest", "batch_lowest").alias("z"),
-            )
-            .withColumn("test", choice)
-            .select(*self._heading, "n_distinct", "test", score.alias("drift_score"))
-            .withColumn("drifted", holds(drifted))
-        )
-
-    def _distances(
-        self, needs_detail: Column | None, extra: Mapping[str, wasserstein.Measure]
-    ) -> DataFrame:
-        scale = F.greatest("stddev", F.lit(self._rules.smallest_stddev))
-        return (
-            wasserstein.distances(self._samples, self._samples.steps(needs_detail), extra)
-            .join(self._samples.baseline_stddevs(), "feature_index", "left")
-            .withColumn("normed_distance", F.col("distance") / scale)
-        )
-
-    def _may_hold_largest_gap(self) -> Column:
-        """Whether the gap inside a range could exceed the largest gap at the ends of any range."""
-        at_ends = F.expr("greatest(abs(batch_from - base_from), abs(batch_to - base_to))")
-        at_most = F.expr("greatest(batch_to - base_from, base_to - batch_from)")
-        return at_most > F.max(at_ends).over(Window.partitionBy(*self._samples.group))
-
-
-def _cdf_gap() -> Column:
-    """The larger gap between the distribution functions, at a batch value and just before it."""
-
-    def gap(own: Column, base: Column) -> Column:
-        return F.abs(F.try_divide(own, "n_values") - F.try_divide(base, "n_baseline"))
-
-    own, base = F.col("n_through"), F.col("base_through")
-    return F.greatest(gap(own, base), gap(own - F.col("n"), base - F.col("base_here")))
+        .select(*keys, feature_name(features), "n_distinct", "test", score.alias("drift_score"))
+        .withColumn("drifted", holds(drifted))
+    )
+
+
+def dataset_drift(
+    tests: DataFrame, keys: Sequence[str] = ("week",), rules: DriftTestRules = DriftTestRules()
+) -> DataFrame:
+    """Per group of :func:`column_drift`, whether enough features failed to call it drifted."""
+    return (
+        tests.groupBy(*keys)
+        .agg(F.count("test").alias("n_tested"), F.count_if("drifted").alias("n_drifted"))
+        .withColumn("drifted_share", F.try_divide("n_drifted", "n_tested"))
+        .withColumn("drifted", holds(F.col("drifted_share") >= rules.dataset_share))
+    )
+
+
+def _compare_and_norm(
+    baseline: DataFrame,
+    rows: DataFrame,
+    features: Sequence[str],
+    keys: Sequence[str],
+    rules: DriftTestRules,
+) -> DataFrame:
+    scale = F.greatest("stddev", F.lit(rules.smallest_stddev))
+    return (
+        compare_distributions(baseline, rows, features, keys, rules.few_values)
+        .join(describe(baseline, features).select("feature_index", "stddev"), "feature_index", "left")
+        .withColumn("normed_distance", F.col("distance") / scale)
+    )
+
+
+def _array_sum(name: str) -> Column:
+    return F.aggregate(name, F.lit(0.0), lambda total, term: total + term)
 
 
 def _ks_p_value() -> Column:

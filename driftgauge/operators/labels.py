@@ -5,11 +5,13 @@ from pyspark.sql import functions as F
 
 from driftgauge.config import Thresholds
 from driftgauge.functions.status import below_floor
-from driftgauge.functions.values import holds, is_label, label
+from driftgauge.functions.values import holds, is_label, label, prediction
 from driftgauge.operators.comparison import side_by_side
 from driftgauge.operators.skew import collapse_copies
 from driftgauge.session import materialize
 
+VERDICT_DAYS = 30
+
 
 def decided_verdicts(label_events: DataFrame) -> DataFrame:
     """The label events that say fraud or legitimate, without their free text."""
@@ -47,6 +49,25 @@ def attach_labels(payments: DataFrame, label_events: DataFrame) -> DataFrame:
     )
 
 
+def outcomes(paired: DataFrame, days: int = VERDICT_DAYS) -> DataFrame:
+    """Of verdicts joined to their scored payments, those given within ``days``: hit or miss."""
+    delay = F.col("labelled_at") - F.col("event_ts")
+    flagged, right = F.col("prediction") == 1, F.col("prediction") == F.col("target")
+    outcome = F.when(flagged & right, "tp").when(flagged, "fp").when(right, "tn").when(~right, "fn")
+    return (
+        paired.where(delay.between(F.expr("INTERVAL 0 DAYS"), F.expr(f"INTERVAL {days} DAYS")))
+        .select(
+            "label_id",
+            "txn_id",
+            "week",
+            "target",
+            delay.cast("interval second").cast("long").alias("delay_s"),
+            prediction("score").alias("prediction"),
+        )
+        .withColumn("outcome", outcome)
+    )
+
+
 def restate_quality(
     rows: DataFrame, label_events: DataFrame, limits: Thresholds = Thresholds()
 ) -> DataFrame:

@@ -10,7 +10,7 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from driftgauge.config import SEED
@@ -26,7 +26,7 @@ from driftgauge.operators.skew import (
 )
 
 RANGE = "value_range"
-_SAMPLE_ROWS_PER_RANGE = 64
+_SAMPLE_ROWS_PER_RANGE = 32
 
 
 def so_far(window: WindowSpec) -> WindowSpec:
@@ -64,9 +64,9 @@ def count_cuts(values: DataFrame, cuts: Sequence[Sequence[float]], name: str) ->
 class ValueRanges:
     """Where heavy groups are cut. It works on the long form: ``feature_index`` and ``value``."""
 
-    heavy: HeavyGroups | None = None
-    cuts: Sequence[Sequence[float]] = ()
-    descending: bool = False
+    heavy: HeavyGroups | None
+    cuts: Sequence[Sequence[float]]
+    descending: bool
 
     @classmethod
     def plan(
@@ -81,7 +81,7 @@ class ValueRanges:
         """Choose cuts that share out the heavy groups' rows evenly; none if all are light."""
         heavy = HeavyGroups.find(rows, keys)
         if heavy is None:
-            return cls(descending=descending)
+            return cls(None, [[] for _ in features], descending)
         n_ranges = min(max(math.ceil(heavy.n_rows / group_limit(rows)), min_ranges), MAX_PIECES)
         fraction = min(1.0, _SAMPLE_ROWS_PER_RANGE * n_ranges / heavy.n_rows)
         sample = feature_values(heavy.inside(rows.sample(fraction, SEED)), features)
@@ -103,12 +103,6 @@ class ValueRanges:
         light = F.col(GROUP_ROWS).isNull()
         return placed.withColumn(RANGE, F.when(light, 0).otherwise(F.col(RANGE)))
 
-    def grid(self, spark: SparkSession) -> DataFrame:
-        """Every ``feature_index`` with each of its ranges, whether or not any value lies there."""
-        last_ranges = constant([len(points) for points in self.cuts], "array<int>")
-        features = spark.range(1).select(F.posexplode(last_ranges).alias("feature_index", "last"))
-        return features.select("feature_index", F.explode(F.sequence(F.lit(0), "last")).alias(RANGE))
-
     def window(self, keys: Sequence[str], *tie_breakers: Column) -> WindowSpec:
         """One range of one group, in value order."""
         ranged = Window.partitionBy(*keys, *self.columns)
@@ -150,7 +144,7 @@ class ValueRanges:
             through, total = f"{weight}_through", f"{weight}_total"
             local[through] = F.sum(weight).over(so_far(window))
             local[total] = F.sum(weight).over(whole(window))
-            shifted[through] = F.zeroifnull(through) + F.zeroifnull(f"{weight}_before")
+            shifted[through] = F.col(through) + F.zeroifnull(f"{weight}_before")
             shifted[total] = F.coalesce(f"{weight}_overall", total)
         steps = steps.withColumns(local)
         if offsets is None:

@@ -1,141 +1,163 @@
-"""Each batch's distinct values, located within the baseline's distribution.
+"""The exact comparison of each batch's distribution function with the baseline's.
 
-The baseline is not repeated for each batch. Its distinct values are sorted once among those of
-all batches, which tells every batch value how much of the baseline lies at and below it. A
-two-sample statistic is then a sum or a maximum over the batch's own values.
+Both sides are cut into the same value ranges and shuffled once, as sorted runs. A task gets one
+range of one feature, with the baseline's values there (once, however many batches there are) and
+the count that each side has below it. Spark then combines the ranges.
 """
 
+import math
+from collections import defaultdict
 from collections.abc import Sequence
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from driftgauge.functions.values import constant, holds
-from driftgauge.operators.columns import feature_values
-from driftgauge.operators.ordering import RANGE, ValueRanges, so_far
-from driftgauge.operators.skew import broadcast_if_small, join_on
-from driftgauge.session import materialize
+from driftgauge.functions.values import constant
+from driftgauge.operators.ordering import RANGE, ValueRanges, so_far, whole
+from driftgauge.operators.runs import sorted_runs
+from driftgauge.session import materialize, send_with_tasks
 
-# The finer the ranges, the more of them are settled by their counts alone.
-_MIN_RANGES = 1024
+send_with_tasks(__name__)
 
-_BY_FEATURE = ("feature_index",)
-_BASELINE_WEIGHTS = ("base", "base_sum")
+_MEASURES = """feature_index int, n_baseline bigint, n_values bigint, gap double, area double,
+    n_distinct bigint, categories array<struct<n: bigint, base: bigint>>"""
 
 
-class PairedSamples:
-    """A baseline and groups of rows, cut into the same value ranges.
+def compare_distributions(
+    baseline: DataFrame, rows: DataFrame, features: Sequence[str], keys: Sequence[str], few: int
+) -> DataFrame:
+    """One row per group and ``feature_index``, with what every two-sample test is made from.
 
-    ``n_baseline``, ``n_known`` (distinct baseline values) and ``centred`` are expressions for
-    rows in long form. Sums are taken around the baseline mean, so that a large common offset
-    costs no precision.
+    ``n_baseline`` and ``n_values`` count each side's finite values, and ``n_distinct`` the
+    distinct values of both. ``statistic`` is the largest gap between the distribution functions
+    and ``distance`` the area between them; both are null if a side is empty. Where ``n_distinct``
+    is at most ``few``, ``categories`` has each value's count on both sides.
     """
-
-    def __init__(
-        self, baseline: DataFrame, rows: DataFrame, features: Sequence[str], keys: Sequence[str]
-    ) -> None:
-        both = baseline.select(*features).unionByName(rows.select(*features))
-        self.ranges = ranges = ValueRanges.plan(both, features, min_ranges=_MIN_RANGES)
-        self.group = [*keys, "feature_index"]
-        self._values = ranges.assign(feature_values(rows, features, keys)).withColumn(
-            "n", F.col("value").isNotNull().cast("long")
+    both = rows.select(*keys, F.lit(False).alias("is_baseline"), *features).unionByName(
+        baseline.select(F.lit(True).alias("is_baseline"), *features), allowMissingColumns=True
+    )
+    sides, cuts = [*keys, "is_baseline"], ValueRanges.plan(both, features).cuts
+    runs = materialize(sorted_runs(both, features, sides, cuts))
+    schema = StructType([*both.schema.fields[: len(keys)], *StructType.fromDDL(_MEASURES)])
+    arrow_schema = to_arrow_schema(schema)
+
+    def measure(table: pa.Table) -> pa.Table:
+        return pa.Table.from_pylist(_measure_range(table, keys, cuts, few), arrow_schema)
+
+    return (
+        runs.unionByName(_starting_counts(runs, sides, cuts), allowMissingColumns=True)
+        .groupBy("feature_index", RANGE)
+        .applyInArrow(measure, schema)
+        .groupBy(*keys, "feature_index", "n_baseline", "n_values")
+        .agg(
+            F.max("gap").alias("statistic"),
+            F.sum("area").alias("distance"),
+            F.sum("n_distinct").alias("n_distinct"),
+            F.flatten(F.collect_list("categories")).alias("categories"),
         )
-
-        known = feature_values(baseline, features).dropna().withColumn("base", F.lit(1))
-        counts = materialize(ranges.merge_ties(ranges.assign(known), _BY_FEATURE, ["base"]))
-        mean = F.sum(F.col("base") * F.col("value")) / F.sum("base")
-        totals = counts.groupBy("feature_index").agg(F.sum("base"), F.count("*"), mean)
-        found = {index: rest for index, *rest in totals.collect()}
-        sizes, distinct, means = zip(*(found.get(i, (0, 0, 0.0)) for i in range(len(features))))
-
-        index = F.col("feature_index")
-        self.n_baseline = constant(sizes, "array<bigint>")[index]
-        self.n_known = constant(distinct, "array<bigint>")[index]
-        self._mean = constant(means, "array<double>")[index]
-        self.centred = F.col("value") - self._mean
-        self._baseline = counts.withColumn("base_sum", F.col("base") * self.centred)
-        self._baseline_offsets = None
-        if ranges.heavy:
-            empty = ranges.grid(rows.sparkSession).withColumn("base", F.lit(0))
-            everywhere = self._baseline.unionByName(empty, allowMissingColumns=True)
-            self._baseline_offsets = ranges.offsets(everywhere, _BY_FEATURE, _BASELINE_WEIGHTS)
-
-    def baseline_steps(self) -> DataFrame:
-        """The baseline's distinct values with ``base``, ``base_through`` and ``base_sum_through``."""
-        return self.ranges.accumulate(
-            self._baseline, _BY_FEATURE, _BASELINE_WEIGHTS, self._baseline_offsets
+    )
+
+
+def _starting_counts(
+    runs: DataFrame, sides: Sequence[str], cuts: Sequence[Sequence[float]]
+) -> DataFrame:
+    """For every side and range, even one it has no value in: ``n_before`` it and ``n_total``."""
+    sizes = runs.groupBy(*sides, "feature_index", RANGE).agg(F.sum("n").alias("n"))
+    in_order = Window.partitionBy(*sides, "feature_index").orderBy(RANGE)
+    last_range = constant([len(points) for points in cuts], "array<int>")[F.col("feature_index")]
+    followed_by = F.sequence(RANGE, F.coalesce(F.lead(RANGE).over(in_order) - 1, last_range))
+    n_before = F.col("n_through") - F.when(F.col("place") == 0, F.col("n")).otherwise(0)
+    return (
+        sizes.select(
+            *sides,
+            "feature_index",
+            "n",
+            F.sum("n").over(so_far(in_order)).alias("n_through"),
+            F.sum("n").over(whole(in_order)).alias("n_total"),
+            followed_by.alias("stretch"),
         )
-
-    def baseline_stddevs(self) -> DataFrame:
-        """The baseline's population ``stddev`` per feature index."""
-        variance = F.sum(F.col("base_sum") * self.centred) / F.sum("base")
-        return self._baseline.groupBy("feature_index").agg(F.sqrt(variance).alias("stddev"))
-
-    def steps(self, needs_detail: Column | None = None) -> DataFrame:
-        """Each group's distinct values, with both sides' counts at and through them.
-
-        The batch side is ``n``, ``n_through`` and ``n_values``; the baseline side ``base_here``,
-        ``base_through``, ``base_sum_through`` and ``n_baseline``.
-
-        ``needs_detail`` spares large inputs most of the shuffle. It sees, for each range, the
-        levels between which each side's distribution function runs there (``batch_from``,
-        ``batch_to``, ``base_from``, ``base_to``). Where it is false, the statistic must not depend
-        on where in the range the batch's values lie, and they become one step at their mean.
-        """
-        ranges, group = self.ranges, self.group
-        weighted = self._values.withColumn("mass", self.centred)
-        offsets = ranges.offsets(weighted, group, ["n", "mass"])
-        if offsets is None or needs_detail is None:
-            counts = ranges.merge_ties(self._values, group, ["n"])
+        .select("*", F.posexplode("stretch").alias("place", RANGE))
+        .select(*sides, "feature_index", RANGE, n_before.alias("n_before"), "n_total")
+    )
+
+
+class _Sample(NamedTuple):
+    """One side within one range. ``levels`` has its distribution function before and at each value."""
+
+    values: np.ndarray
+    counts: np.ndarray
+    levels: np.ndarray
+    total: int
+
+
+def _measure_range(
+    table: pa.Table, keys: Sequence[str], cuts: Sequence[Sequence[float]], few: int
+) -> list[dict]:
+    """What one range of one feature adds to each group's measures."""
+    index, number = table["feature_index"][0].as_py(), table[RANGE][0].as_py()
+    ends = cuts[index][max(number - 1, 0) : number + 1]
+    samples = _samples(table, ["is_baseline", *keys])
+    baseline = samples.pop((True, *[None] * len(keys)), _merge([], 0, 0))
+    measures = []
+    for (_, *group), batch in samples.items():
+        below = np.searchsorted(baseline.values, batch.values)
+        through = np.searchsorted(baseline.values, batch.values, "right")
+        found = {
+            **dict(zip(keys, group)),
+            "feature_index": index,
+            "n_baseline": baseline.total,
+            "n_values": batch.total,
+            "n_distinct": len(baseline.values) + np.count_nonzero(below == through),
+        }
+        if baseline.total and batch.total:
+            at_value = batch.levels[1:] - baseline.levels[through]
+            just_before = baseline.levels[below] - batch.levels[:-1]
+            found["gap"] = np.maximum(at_value, just_before).max(initial=0.0)
+            found["area"] = _area(baseline, batch, ends) if found["n_distinct"] + len(ends) else 0.0
+        if 0 < found["n_distinct"] <= few:
+            own, known = (dict(zip(side.values, side.counts)) for side in (batch, baseline))
+            found["categories"] = [(own.get(value, 0), known.get(value, 0)) for value in own | known]
+        measures.append(found)
+    return measures
+
+
+def _samples(table: pa.Table, sides: list[str]) -> dict[tuple, _Sample]:
+    """Sort a range's runs and starting counts by side."""
+    runs, starts = defaultdict(list), {}
+    labels = zip(*(table[name].to_pylist() for name in [*sides, "n_before", "n_total"]))
+    for (*side, before, total), values, counts in zip(labels, table["values"], table["counts"]):
+        if total is None:
+            runs[tuple(side)].append((values.values.to_numpy(), counts.values.to_numpy()))
         else:
-            counts = self._coarse_counts(offsets, needs_detail)
-        return (
-            ranges.accumulate(self._locate(counts), group, ["n"], offsets)
-            .withColumnRenamed("n_total", "n_values")
-            .withColumn("n_baseline", self.n_baseline)
-        )
+            starts[tuple(side)] = before, total
+    return {side: _merge(runs[side], *start) for side, start in starts.items()}
 
-    def _coarse_counts(self, offsets: DataFrame, needs_detail: Column) -> DataFrame:
-        cell, levels = [*self.group, RANGE], {}
-        for side, weight in (("batch", "n"), ("base", "base")):
-            before, total = F.col(f"{weight}_before"), F.col(f"{weight}_overall")
-            levels[f"{side}_from"] = F.try_divide(before, total)
-            levels[f"{side}_to"] = F.try_divide(before + F.col(f"{weight}_within"), total)
-        mean = self._mean + F.try_divide("mass_within", "n_within")
-        cells = materialize(
-            join_on(offsets, self._baseline_offsets, ["feature_index", RANGE], "left")
-            .withColumns(levels)
-            .select(
-                *cell,
-                mean.alias("value"),
-                F.col("n_within").alias("n"),
-                holds(needs_detail).alias("is_open"),
-            )
-        )
-        detailed = join_on(self._values, broadcast_if_small(cells.where("is_open").select(cell)), cell)
-        settled = cells.where(~F.col("is_open")).drop("is_open")
-        return self.ranges.merge_ties(detailed, self.group, ["n"]).unionByName(settled)
-
-    def _locate(self, counts: DataFrame) -> DataFrame:
-        """Sort batch values among the baseline's. Windows per group then need no new shuffle."""
-        ranges, from_baseline = self.ranges, F.col("base").isNotNull()
-        baseline_first = F.desc_nulls_last("base")
-        earlier = so_far(ranges.window(_BY_FEATURE, baseline_first))
-        merged = counts.unionByName(self._baseline, allowMissingColumns=True).select(
-            "*",
-            F.last(F.when(from_baseline, F.col("value")), True).over(earlier).alias("last_value"),
-            F.last("base", True).over(earlier).alias("last_base"),
-        )
-        located = ranges.accumulate(
-            merged, _BY_FEATURE, _BASELINE_WEIGHTS, self._baseline_offsets, baseline_first
-        )
-        tied = F.col("last_value") == F.col("value")
-        return located.where(~from_baseline).select(
-            *self.group,
-            *ranges.columns,
-            "value",
-            "n",
-            F.when(tied, F.col("last_base")).otherwise(0).alias("base_here"),
-            F.zeroifnull("base_through").alias("base_through"),
-            F.zeroifnull("base_sum_through").alias("base_sum_through"),
-        )
+
+def _merge(runs: list[tuple[np.ndarray, np.ndarray]], before: int, total: int) -> _Sample:
+    values, weights = map(np.concatenate, zip(([], []), *runs))
+    distinct, places = np.unique(values, return_inverse=True)
+    counts = np.bincount(places, weights).astype(np.int64)
+    return _Sample(distinct, counts, np.append(before, counts).cumsum() / (total or math.inf), total)
+
+
+def _area(baseline: _Sample, batch: _Sample, ends: Sequence[float]) -> float:
+    """The area between both functions in a range, without merging their values.
+
+    The batch's function is flat between two of its values, and the baseline's rises through that
+    level at most once. Either side of that crossing is a difference of the baseline's integral.
+    """
+    extremes = [*ends, *baseline.values[:1], *baseline.values[-1:], *batch.values[:1], *batch.values[-1:]]
+    low, high = min(extremes), max(extremes)
+    knots, steps = (np.concatenate([[low], side.values, [high]]) for side in (baseline, batch))
+    integral = np.append(0.0, np.diff(knots) * baseline.levels).cumsum()
+    start, end = steps[:-1], steps[1:]
+    crossing = np.clip(knots[np.searchsorted(baseline.levels, batch.levels)], start, end)
+    at_steps, at_crossing = np.interp(steps, knots, integral), np.interp(crossing, knots, integral)
+    under = batch.levels * (crossing - start) - (at_crossing - at_steps[:-1])
+    over = (at_steps[1:] - at_crossing) - batch.levels * (end - crossing)
+    return max(0.0, float((under + over).sum()))

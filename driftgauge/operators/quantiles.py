@@ -6,9 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from driftgauge.config import N_BINS
-from driftgauge.operators.columns import feature_values, per_feature
+from driftgauge.operators.columns import per_feature
 from driftgauge.operators.ordering import RANGE, ValueRanges
+from driftgauge.operators.runs import sorted_runs
 from driftgauge.operators.skew import join_on
+from driftgauge.session import materialize
 
 # With this many ranges or more, only a few per cent of a heavy group lie in ranges with an edge.
 _MIN_RANGES = 256
@@ -61,15 +63,16 @@ def _mark_heavy_groups(
 ) -> DataFrame:
     """Narrow each feature down to the two values around every quantile."""
     group = [*keys, "feature_index"]
-    placed = ranges.assign(feature_values(rows, features, keys)).withColumns(
-        {"n": F.col("value").isNotNull().cast("long"), "n_rows": F.lit(1)}
-    )
-    offsets = ranges.offsets(placed, group, ["n", "n_rows"])
+    runs = materialize(sorted_runs(rows, features, keys, ranges.cuts))
+    offsets = ranges.offsets(runs, group, ["n", "n_rows"])
     wanted = offsets.where(
         _touches_quantile(F.col("n_before"), F.col("n_within"), F.col("n_overall"), n_bins)
     )
-    candidates = join_on(placed, wanted.select(*group, RANGE, "n_rows_overall"), [*group, RANGE])
-    steps = ranges.merge_ties(candidates, [*group, "n_rows_overall"], ["n"])
+    sized = [*group, "n_rows_overall"]
+    candidates = join_on(runs, wanted.select(*sized, RANGE), [*group, RANGE]).select(
+        *sized, RANGE, F.inline(F.arrays_zip("values", "counts")).alias("value", "n")
+    )
+    steps = ranges.merge_ties(candidates, sized, ["n"])
     neighbours = (
         ranges.accumulate(steps, group, ["n"], wanted.drop("n_rows_overall"))
         .withColumn("n_below", F.col("n_through") - F.col("n"))

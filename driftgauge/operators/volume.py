@@ -22,6 +22,11 @@ def latest_week(rows: DataFrame) -> int | None:
     return rows.agg(F.max("week")).first()[0]
 
 
+def weeks_of(rows: DataFrame, week: str = "week") -> list[int]:
+    """The weeks that have rows, ascending. The calendar bounds their number."""
+    return rows.agg(F.sort_array(F.collect_set(week))).first()[0]
+
+
 def volume_check(sizes: DataFrame, low_share: float = LOW_VOLUME_SHARE) -> DataFrame:
     """Flag each week between the first and last of ``sizes`` as ``absent``, ``low`` or ``ok``.
 

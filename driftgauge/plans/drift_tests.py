@@ -3,20 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from driftgauge.jobs.outputs import Outputs
-from driftgauge.operators import categories
-from driftgauge.operators.distributions import DistributionTests
+from driftgauge.operators import categories, distributions
 from driftgauge.plans.tables import Tables
 from driftgauge.session import new_workspace
 
 
 def ks_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact Kolmogorov-Smirnov statistic of each week and feature, with its p-value."""
-    return DistributionTests(*_both_sides(spark, data_dir)).ks_test()
+    return distributions.ks_test(*_both_sides(spark, data_dir))
 
 
 def wasserstein_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each feature's distribution lies from the baseline's in each week."""
-    return DistributionTests(*_both_sides(spark, data_dir)).wasserstein_distance()
+    return distributions.wasserstein_distance(*_both_sides(spark, data_dir))
 
 
 def jensen_shannon_distance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,13 +35,13 @@ def proportion_z_test(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def column_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the fitting test for each week and feature, and write one report per week."""
-    tests = DistributionTests(*_both_sides(spark, data_dir)).column_drift()
+    tests = distributions.column_drift(*_both_sides(spark, data_dir))
     return Outputs(spark, new_workspace(spark, "reports")).write_test_reports(tests)
 
 
 def dataset_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per week, whether at least half of the features failed their test."""
-    return DistributionTests(*_both_sides(spark, data_dir)).dataset_drift()
+    return distributions.dataset_drift(distributions.column_drift(*_both_sides(spark, data_dir)))
 
 
 def _both_sides(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

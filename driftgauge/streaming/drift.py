@@ -11,8 +11,9 @@ from driftgauge.operators.profile import Profile
 from driftgauge.operators.psi import drift_summary, with_psi
 from driftgauge.operators.volume import latest_week
 from driftgauge.sources.schemas import PAYMENT
-from driftgauge.sources.storage import Journal, KeyedTable, read_parquet, replace_partitions
+from driftgauge.sources.storage import Journal, KeyedTable
 from driftgauge.streaming.base import StreamJob
+from driftgauge.streaming.epochs import EpochTable
 
 
 class LiveDrift(StreamJob):
@@ -62,6 +63,8 @@ class ClosedWeeks(StreamJob):
     ) -> None:
         super().__init__(spark, folder)
         self._profile, self._limits, self._grace = profile, limits, grace_weeks
+        self._counts = EpochTable(spark, f"{folder}/counts", f"event_week int, week int, {HISTOGRAM}")
+        self._too_late = EpochTable(spark, f"{folder}/too_late", PAYMENT)
         self._published = Journal(
             spark,
             f"{folder}/closed_weeks",
@@ -80,23 +83,20 @@ class ClosedWeeks(StreamJob):
 
     def too_late(self) -> DataFrame:
         """The rows that came after their week had stopped taking any."""
-        return read_parquet(self._spark, f"{self._folder}/too_late", PAYMENT)
+        return self._too_late.read().drop("epoch")
 
     def _writer(self, payments: DataFrame) -> DataStreamWriter:
         dated = payments.withColumn("event_week", week_index("event_ts"))
         return dated.writeStream.foreachBatch(self._count)
 
     def _count(self, rows: DataFrame, epoch: int) -> None:
-        """Store a micro-batch's counts under its number, so that a replay replaces them."""
         in_time = (F.col("week") <= F.col("event_week") + self._grace) & self._still_open()
         counts = histograms(rows.where(in_time), self._profile, ["event_week", "week"])
-        for name, part in (("counts", counts), ("too_late", rows.where(~in_time))):
-            numbered = part.withColumn("epoch", F.lit(epoch))
-            replace_partitions(numbered, f"{self._folder}/{name}", ["epoch"])
+        self._counts.write(counts, epoch)
+        self._too_late.write(rows.where(~in_time), epoch)
 
     def _close_weeks(self) -> None:
-        schema = f"event_week int, week int, {HISTOGRAM}"
-        counts = read_parquet(self._spark, f"{self._folder}/counts", schema)
+        counts = self._counts.read()
         newest_batch = latest_week(counts.select("week").union(self.too_late().select("week")))
         if newest_batch is None:
             return

@@ -15,11 +15,13 @@ from driftgauge.operators.monitoring import VERDICT_COLUMNS
 from driftgauge.operators.profile import Profile
 from driftgauge.operators.psi import with_psi
 from driftgauge.operators.quality import CLASS_WEIGHTS, quality_of_values, scored_values
-from driftgauge.sources.storage import KeyedTable, read_parquet, replace_partitions
+from driftgauge.operators.volume import weeks_of
+from driftgauge.sources.storage import KeyedTable
 from driftgauge.streaming.base import StreamJob
+from driftgauge.streaming.epochs import EpochTable
 
-_BIN_COUNTS = f"epoch bigint, week int, {HISTOGRAM}"
-_SCORE_COUNTS = "epoch bigint, week int, value double, positives bigint, negatives bigint"
+_BIN_COUNTS = f"week int, {HISTOGRAM}"
+_SCORE_COUNTS = "week int, value double, positives bigint, negatives bigint"
 _WEEK_ALERTS = """week int, alert_type string, severity string, value double, threshold double,
     message string, action string"""
 
@@ -41,6 +43,8 @@ class LiveMonitor(StreamJob):
     ) -> None:
         super().__init__(spark, folder)
         self._profile, self._model, self._limits = profile, model, limits
+        self._bins = EpochTable(spark, f"{folder}/bin_counts", _BIN_COUNTS, "week")
+        self._scores = EpochTable(spark, f"{folder}/score_counts", _SCORE_COUNTS, "week")
         self._alerts = KeyedTable(spark, f"{folder}/current_alerts", _WEEK_ALERTS, ["week"])
         self.outputs = Outputs(spark, folder)
 
@@ -60,26 +64,16 @@ class LiveMonitor(StreamJob):
         scored = self._model.score(rows.where(is_label("target")))
         by_score = scored_values(scored, ["week"], "model_score", "target").groupBy("week", "value")
         score_counts = by_score.agg(*(F.sum(weight).alias(weight) for weight in CLASS_WEIGHTS))
-        scores = self._keep(score_counts, epoch, "score_counts", _SCORE_COUNTS)
-        bins = self._keep(histograms(rows, self._profile, ["week"]), epoch, "bin_counts", _BIN_COUNTS)
+        self._scores.write(score_counts, epoch)
+        added = self._bins.write(histograms(rows, self._profile, ["week"]), epoch)
 
-        weeks = bins.where(F.col("epoch") == epoch).agg(F.collect_set("week")).first()[0]
-        if not weeks:
-            return
-        touched = F.col("week").isin(weeks)
-        psi_rows = with_psi(pool(bins.where(touched), ["week"], self._profile.n_bins), self._profile)
-        measured = quality_of_values(scores.where(touched), ["week"])
-        assessment = Assessment.of(psi_rows, measured, self._limits)
+        touched = F.col("week").isin(weeks_of(added))
+        pooled = pool(self._bins.read().where(touched), ["week"], self._profile.n_bins)
+        measured = quality_of_values(self._scores.read().where(touched), ["week"])
+        assessment = Assessment.of(with_psi(pooled, self._profile), measured, self._limits)
 
         # A week without alerts gets one empty row, which withdraws those it had before.
         raised = evaluate_alerts(assessment.results, limits=self._limits)
         self._alerts.upsert(assessment.results.select("week").join(raised, "week", "left"))
         assessment.record_runs(self.outputs)
         self.outputs.results.upsert(assessment.results.withColumn("backfilled", F.lit(False)))
-
-    def _keep(self, counts: DataFrame, epoch: int, name: str, schema: str) -> DataFrame:
-        """Store a micro-batch's counts, sorted so that readers skip other weeks; return all."""
-        path = f"{self._folder}/{name}"
-        numbered = counts.withColumn("epoch", F.lit(epoch)).sortWithinPartitions("epoch", "week")
-        replace_partitions(numbered, path, ["epoch"])
-        return read_parquet(self._spark, path, schema)

@@ -1,132 +1,123 @@
-"""Streams that follow single payments: predictions, daily volume, and pairing with verdicts.
+"""Streams that follow single payments: predictions, daily volume, and pairing with verdicts."""
 
-These jobs remember each payment, because a copy or a verdict may come at any later time. Where
-the feed has a known worst delay, pass it as ``max_lateness`` to let old state expire.
-"""
+import math
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from driftgauge.functions.values import clean_channel, prediction
-from driftgauge.functions.weeks import week_index
+from driftgauge.functions.values import clean_channel
 from driftgauge.models.base import Classifier
-from driftgauge.operators.labels import decided_verdicts
-from driftgauge.sources.storage import KeyedTable, read_parquet
-from driftgauge.streaming.base import StreamJob, first_sightings
-
-VERDICT_DAYS = 30
-
-
-class _PaymentJob(StreamJob):
-    keeps_state_per_row = True
-
-    def __init__(self, spark: SparkSession, folder: str, max_lateness: str | None = None) -> None:
+from driftgauge.operators.labels import VERDICT_DAYS, decided_verdicts, outcomes
+from driftgauge.operators.skew import salted_join
+from driftgauge.operators.volume import weeks_of
+from driftgauge.sources.schemas import LABEL_EVENT
+from driftgauge.sources.storage import KeyedTable
+from driftgauge.streaming.base import StreamJob
+from driftgauge.streaming.epochs import EpochTable, FirstSightings
+
+_PAYMENT = "txn_id bigint, event_ts timestamp_ntz"
+_DAY_AND_CHANNEL = ["event_date", "channel"]
+_VOLUME = """event_date date, channel string, n_rows bigint, n_txns bigint, n_positive bigint,
+    n_late bigint"""
+_OUTCOME = """label_id bigint, txn_id bigint, week int, target int, delay_s bigint,
+    prediction int, outcome string"""
+
+
+class LiveScoring(StreamJob):
+    """Appends each payment's prediction exactly once, however late it or a copy of it comes."""
+
+    def __init__(self, spark: SparkSession, folder: str, model: Classifier) -> None:
         super().__init__(spark, folder)
-        self._max_lateness = max_lateness
-
-    def _distinct_payments(self, payments: DataFrame) -> DataFrame:
-        return first_sightings(payments, "txn_id", "event_ts", self._max_lateness)
-
-
-class LiveScoring(_PaymentJob):
-    """Appends each payment's prediction exactly once."""
-
-    def __init__(
-        self, spark: SparkSession, folder: str, model: Classifier, max_lateness: str | None = None
-    ) -> None:
-        super().__init__(spark, folder, max_lateness)
         self._model = model
+        self._predictions = _payments(
+            spark, f"{folder}/predictions", "model_score double, prediction int"
+        )
 
     def read(self) -> DataFrame:
         """One row per payment."""
-        schema = "txn_id bigint, event_ts timestamp_ntz, model_score double, prediction int"
-        return read_parquet(self._spark, f"{self._folder}/predictions", schema)
+        return self._predictions.read()
 
     def _writer(self, payments: DataFrame) -> DataStreamWriter:
-        # Scoring the few copies too is cheaper than taking all features through the shuffle.
-        columns = ["txn_id", "event_ts", "model_score", "prediction"]
-        scored = self._distinct_payments(self._model.predict(payments).select(columns))
-        writer = scored.select(columns).writeStream.format("parquet")
-        return writer.option("path", f"{self._folder}/predictions")
+        # Scoring the few copies too is cheaper than taking all features through a shuffle.
+        scored = self._model.predict(payments).select("txn_id", "event_ts", "model_score", "prediction")
+        return scored.writeStream.foreachBatch(self._predictions.add)
 
 
-class DailyVolume(_PaymentJob):
+class DailyVolume(StreamJob):
     """Rows, distinct payments, fraud and late payments per event date and channel."""
 
-    def __init__(self, spark: SparkSession, folder: str, max_lateness: str | None = None) -> None:
-        super().__init__(spark, folder, max_lateness)
-        self._table = KeyedTable(
-            spark,
-            f"{folder}/volume",
-            """event_date date, channel string, n_rows bigint, n_txns bigint, n_positive bigint,
-               n_late bigint""",
-            ["event_date", "channel"],
-        )
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        super().__init__(spark, folder)
+        self._seen = _payments(spark, f"{folder}/payments", "week int, target int, channel string")
+        self._increments = EpochTable(spark, f"{folder}/increments", _VOLUME)
+        self._volume = KeyedTable(spark, f"{folder}/volume", _VOLUME, _DAY_AND_CHANNEL)
 
     def read(self) -> DataFrame:
         """One row per event date and channel."""
-        return self._table.read()
+        return self._volume.read()
 
     def _writer(self, payments: DataFrame) -> DataStreamWriter:
-        rows = payments.select(
-            "txn_id", "event_ts", "week", "target", clean_channel("channel").alias("channel")
-        )
-        distinct = self._distinct_payments(rows).select(*rows.columns, F.lit(True).alias("is_new"))
-        is_new = F.col("is_new")
-        volume = (
-            rows.withColumn("is_new", F.lit(False))
-            .unionByName(distinct)
-            .groupBy(F.col("event_ts").cast("date").alias("event_date"), "channel")
-            .agg(
-                F.count_if(~is_new).alias("n_rows"),
-                F.count_if(is_new).alias("n_txns"),
-                F.count_if(is_new & (F.col("target") == 1)).alias("n_positive"),
-                F.count_if(is_new & (F.col("week") > week_index("event_ts"))).alias("n_late"),
-            )
-        )
-        return volume.writeStream.outputMode("update").foreachBatch(
-            lambda changed, _: self._table.upsert(changed)
+        channel = clean_channel("channel").alias("channel")
+        rows = payments.select("txn_id", "event_ts", "week", "target", channel)
+        return rows.writeStream.foreachBatch(self._update)
+
+    def _update(self, rows: DataFrame, epoch: int) -> None:
+        keys = [F.col("event_ts").cast("date").alias("event_date"), "channel"]
+        delivered = rows.groupBy(*keys).agg(F.count("*").alias("n_rows"))
+        new = self._seen.add(rows, epoch).groupBy(*keys)
+        distinct = new.agg(
+            F.count("*").alias("n_txns"),
+            F.count_if(F.col("target") == 1).alias("n_positive"),
+            F.count_if(F.col("week") > F.col("time_week")).alias("n_late"),
         )
+        increment = delivered.join(distinct, _DAY_AND_CHANNEL, "left").fillna(0)
+        touched = self._increments.write(increment, epoch)
+
+        so_far = self._increments.read().join(touched, _DAY_AND_CHANNEL, "left_semi")
+        counts = increment.drop(*_DAY_AND_CHANNEL).columns
+        totals = so_far.groupBy(_DAY_AND_CHANNEL).agg(*(F.sum(name).alias(name) for name in counts))
+        self._volume.upsert(totals)
+
 
+class LabelJoin(StreamJob):
+    """Appends each timely verdict on a payment as a hit or a miss, whichever of them came first."""
 
-class LabelJoin(_PaymentJob):
-    """Appends each verdict given within ``VERDICT_DAYS`` of its payment, as a hit or a miss."""
+    def __init__(self, spark: SparkSession, folder: str, days: int = VERDICT_DAYS) -> None:
+        super().__init__(spark, folder)
+        self._days = days
+        self._payments = _payments(spark, f"{folder}/payments", "week int, score double")
+        self._verdicts = FirstSightings(
+            spark, f"{folder}/verdicts", LABEL_EVENT, "label_id", "labelled_at"
+        )
+        self._outcomes = EpochTable(spark, f"{folder}/outcomes", _OUTCOME)
 
     def read(self) -> DataFrame:
         """One row per verdict that has found its payment."""
-        schema = """label_id bigint, txn_id bigint, week int, target int, delay_s bigint,
-            prediction int, outcome string"""
-        return read_parquet(self._spark, f"{self._folder}/outcomes", schema)
+        return self._outcomes.read().drop("epoch")
 
     def _writer(self, payments: DataFrame, label_events: DataFrame) -> DataStreamWriter:
-        scored = self._distinct_payments(
-            payments.select("txn_id", "event_ts", "week", prediction("score").alias("prediction"))
-        )
-        verdicts = first_sightings(
-            decided_verdicts(label_events), "label_id", "labelled_at", self._max_lateness
-        ).withColumnRenamed("txn_id", "judged_id")
-
-        delay = F.col("labelled_at") - F.col("event_ts")
-        in_time = delay.between(F.expr("INTERVAL 0 DAYS"), F.expr(f"INTERVAL {VERDICT_DAYS} DAYS"))
-        matches = (F.col("txn_id") == F.col("judged_id")) & in_time
-        if self._max_lateness:
-            # The same range on the watermarked columns, a day wider for clock changes.
-            matches &= F.expr(
-                f"""labelled_at_clock >= event_ts_clock - INTERVAL 1 DAY
-                    AND labelled_at_clock <= event_ts_clock + INTERVAL {VERDICT_DAYS + 1} DAYS"""
-            )
-        flagged, right = F.col("prediction") == 1, F.col("prediction") == F.col("target")
-        outcome = (
-            F.when(flagged & right, "tp").when(flagged, "fp").when(right, "tn").when(~right, "fn")
-        )
-        pairs = scored.join(verdicts, matches).select(
-            "label_id",
-            "txn_id",
-            "week",
-            "target",
-            delay.cast("interval second").cast("long").alias("delay_s"),
-            "prediction",
-            outcome.alias("outcome"),
-        )
-        return pairs.writeStream.format("parquet").option("path", f"{self._folder}/outcomes")
+        scored = payments.select("txn_id", "event_ts", "week", "score")
+        both = scored.unionByName(decided_verdicts(label_events), allowMissingColumns=True)
+        return both.writeStream.foreachBatch(self._pair)
+
+    def _pair(self, arrived: DataFrame, epoch: int) -> None:
+        """A pair is made in the micro-batch that brings its later half, and so exactly once."""
+        is_verdict = F.col("label_id").isNotNull()
+        payments = self._payments.add(arrived.where(~is_verdict), epoch)
+        verdicts = self._verdicts.add(arrived.where(is_verdict), epoch)
+        pairs = self._join(verdicts, payments)
+        if epoch > 0:
+            reach = range(math.ceil(self._days / 7) + 1)
+            ahead = {week + step for week in weeks_of(payments, "time_week") for step in reach}
+            behind = {week - step for week in weeks_of(verdicts, "time_week") for step in reach}
+            pairs = pairs.union(self._join(self._verdicts.before(epoch, ahead), payments))
+            pairs = pairs.union(self._join(verdicts, self._payments.before(epoch, behind)))
+        self._outcomes.write(pairs, epoch)
+
+    def _join(self, verdicts: DataFrame, payments: DataFrame) -> DataFrame:
+        return outcomes(salted_join(decided_verdicts(verdicts), payments, ["txn_id"]), self._days)
+
+
+def _payments(spark: SparkSession, folder: str, columns: str) -> FirstSightings:
+    return FirstSightings(spark, folder, f"{_PAYMENT}, {columns}", "txn_id", "event_ts")
