@@ -1,5 +1,7 @@
 """Model features derived from the fields of a raw payment."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -26,10 +28,10 @@ def elapsed_week(seconds: Column | str) -> Column:
     return (F.floor(finite(seconds) / SECONDS_PER_WEEK) + 1.0).try_cast("int")
 
 
-def model_features() -> list[Column]:
+def model_features(signals: Sequence[str] = SIGNALS) -> list[Column]:
     """All features of a raw payment, in feature order, with null for every unusable value."""
     return [
-        *(finite(signal).alias(signal) for signal in SIGNALS),
+        *(finite(signal).alias(signal) for signal in signals),
         amount_log("amount").alias("amount_log"),
         hour_of_day("time_s").alias("hour_of_day"),
     ]

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from driftgauge.config import FEATURES, N_BINS
 from driftgauge.functions.values import constant
-from driftgauge.operators.columns import feature_name, feature_values
+from driftgauge.operators.columns import common_features, feature_name, feature_values
 from driftgauge.operators.quantiles import quantile_bins
 
 _BINS_TYPE = """array<struct<
@@ -66,6 +66,10 @@ class Profile:
         """The profile of some of the features."""
         return Profile(tuple(e for e in self.bins if e.feature in features), self.n_rows)
 
+    def shared_with(self, rows: DataFrame) -> "Profile":
+        """The profile of those features that ``rows`` has, for a batch that may lack some."""
+        return self.only(common_features(self.features, rows))
+
     def attach(self, long_form: DataFrame) -> DataFrame:
         """Add ``feature``, ``n_baseline``, ``edges`` and ``baseline_counts`` by feature index."""
         entry = self._constant()[F.col("feature_index")]

@@ -69,10 +69,10 @@ def _mark_heavy_groups(
         _touches_quantile(F.col("n_before"), F.col("n_within"), F.col("n_overall"), n_bins)
     )
     sized = [*group, "n_rows_overall"]
-    candidates = join_on(runs, wanted.select(*sized, RANGE), [*group, RANGE]).select(
-        *sized, RANGE, F.inline(F.arrays_zip("values", "counts")).alias("value", "n")
-    )
-    steps = ranges.merge_ties(candidates, sized, ["n"])
+    # The outer form keeps a row for a feature without any value, and so its place in the list.
+    unpacked = F.inline_outer(F.arrays_zip("values", "counts")).alias("value", "n")
+    candidates = join_on(runs, wanted.select(*sized, RANGE), [*group, RANGE])
+    steps = ranges.merge_ties(candidates.select(*sized, RANGE, unpacked).fillna({"n": 0}), sized, ["n"])
     neighbours = (
         ranges.accumulate(steps, group, ["n"], wanted.drop("n_rows_overall"))
         .withColumn("n_below", F.col("n_through") - F.col("n"))

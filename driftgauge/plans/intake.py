@@ -33,8 +33,9 @@ def week_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def select_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw payments as the model sees them: 30 features, with the label set apart."""
-    target = F.col("class_label").alias("target")
-    return Tables(spark, data_dir)["card_txns"].select("txn_id", *features.model_features(), target)
+    raw = Tables(spark, data_dir)["card_txns"]
+    inputs = columns.feature_columns(raw, ["txn_id", "time_s", "amount", "class_label"])
+    return raw.select("txn_id", *features.model_features(inputs), F.col("class_label").alias("target"))
 
 
 def drop_missing(spark: SparkSession, data_dir: str) -> DataFrame:

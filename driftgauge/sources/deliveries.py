@@ -173,5 +173,5 @@ class DeliveryStore:
 
 
 def _header_names() -> Column:
-    header = F.regexp_replace(F.split("body", _LINE_END, 2)[0], r"\A﻿", "")
+    header = F.regexp_replace(F.split("body", _LINE_END, 2)[0], r"\A\ufeff", "")
     return F.transform(F.split(F.lower(header), ","), lambda name: F.trim(name))

@@ -127,7 +127,7 @@ def _layouts(spark: SparkSession, paths: Sequence[str]) -> dict[tuple, list[str]
         sample = members[0]
         is_csv = not sample.endswith(".parquet")
         if is_csv:
-            header = next(csv.reader([files.first_line(spark, sample).removeprefix("﻿")]))
+            header = next(csv.reader([files.first_line(spark, sample).removeprefix("\ufeff")]))
         else:
             header = spark.read.parquet(sample).columns
         if header:
