@@ -4,14 +4,14 @@ import argparse
 import inspect
 from argparse import Namespace
 from collections.abc import Sequence
-from dataclasses import fields
+from dataclasses import asdict, fields
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from driftgauge.config import FEATURES, Boosting, Thresholds
 from driftgauge.jobs import fleet, monitor, payments, refresh, train
-from driftgauge.jobs.closed_loop import ClosedLoop
+from driftgauge.jobs.closed_loop import LOOP_BOOSTING, ClosedLoop
 from driftgauge.jobs.labels import LabelledPayments
 from driftgauge.models.boosting import MissingClassError
 from driftgauge.models.store import load_model
@@ -160,25 +160,27 @@ def _query(spark: SparkSession, args: Namespace) -> DataFrame:
     return spark.read.parquet(args.output)
 
 
-# Per subcommand: its function, its options (optional ones in brackets) and its settings.
+_TREES, _LIMITS = Boosting(), Thresholds()
+
+# Per subcommand: its function, its options (optional ones in brackets) and its default settings.
 _COMMANDS = {
-    "train": (_train, "payments output", [Boosting]),
-    "monitor": (_monitor, "baseline batches model output", [Thresholds]),
-    "train-and-monitor": (_train_and_monitor, "[payments] batches output", [Boosting, Thresholds]),
-    "weekly": (_weekly, "run-date baseline batches model output", [Thresholds]),
-    "backfill": (_backfill, "baseline batches [model] output", [Thresholds]),
-    "stream": (_stream, "baseline production model output", [Thresholds]),
+    "train": (_train, "payments output", [_TREES]),
+    "monitor": (_monitor, "baseline batches model output", [_LIMITS]),
+    "train-and-monitor": (_train_and_monitor, "[payments] batches output", [_TREES, _LIMITS]),
+    "weekly": (_weekly, "run-date baseline batches model output", [_LIMITS]),
+    "backfill": (_backfill, "baseline batches [model] output", [_LIMITS]),
+    "stream": (_stream, "baseline production model output", [_LIMITS]),
     "publish": (_publish, "payments output", []),
     "ingest": (_ingest, "deliveries output", []),
     "label": (_label, "production verdicts output", []),
-    "accumulate": (_accumulate, "runs output", [Thresholds]),
-    "alert": (_alert, "runs [archive] output", [Thresholds]),
+    "accumulate": (_accumulate, "runs output", [_LIMITS]),
+    "alert": (_alert, "runs [archive] output", [_LIMITS]),
     "refresh": (_refresh, "baseline production [as-of] output", []),
-    "retrain": (_retrain, "production model [as-of] output", [Boosting]),
+    "retrain": (_retrain, "production model [as-of] output", [_TREES]),
     "closed-loop": (
         _closed_loop,
         "baseline production verdicts seasons model output",
-        [Boosting, Thresholds],
+        [LOOP_BOOSTING, _LIMITS],
     ),
     "query": (_query, "name data [output]", []),
 }
@@ -195,13 +197,9 @@ def build_parser() -> argparse.ArgumentParser:
         for option in options.split():
             bare = option.strip("[]")
             command.add_argument(f"--{bare}", required=bare == option, **_OPTIONS[bare])
-        for field in (field for kind in settings for field in fields(kind)):
-            command.add_argument(
-                f"--{field.name.replace('_', '-')}",
-                type=type(field.default),
-                default=field.default,
-                help="default: %(default)s",
-            )
+        for setting, value in (item for group in settings for item in asdict(group).items()):
+            flag = f"--{setting.replace('_', '-')}"
+            command.add_argument(flag, type=type(value), default=value, help=f"default: {value}")
     return parser
 
 

@@ -20,10 +20,14 @@ from driftgauge.operators.monitoring import verdicts
 from driftgauge.operators.profile import Profile
 from driftgauge.operators.psi import drift_summary, psi_by_feature
 from driftgauge.operators.volume import weeks_of
+from driftgauge.sources.baselines import INITIAL_VERSION
 from driftgauge.sources.storage import conform, no_rows, replace_table
 
-# After a retraining, wait until most of the next training window would be new data.
-COOLDOWN_WEEKS = 7
+# After a retraining, this many weeks of new data must come in before the next.
+COOLDOWN_WEEKS = 4
+
+# The loop trains again and again, so it takes a third of the usual trees at thrice the rate.
+LOOP_BOOSTING = Boosting(n_estimators=100, learning_rate=0.15)
 
 _LOOP_WEEK = """week int, model_version int, baseline_version string, n_rows bigint, f1 double,
     pr_auc double, max_psi double, n_drifted bigint, alert_status string, decision string,
@@ -35,7 +39,7 @@ class ClosedLoop:
 
     A week is monitored on the labels delivered with it. Critical drift with a failing F1 retrains
     at once; critical drift alone retrains once it has lasted. Training also uses the verdicts
-    that had come in by then. A promoted model, and a baseline refreshed with it, judge all later
+    that had come in by then. A promoted model, and a baseline refreshed with it, serve all later
     weeks. Model version 0 and baseline ``initial`` are those that the loop was given.
     """
 
@@ -47,7 +51,7 @@ class ClosedLoop:
         model: Classifier,
         profile: Profile,
         output: str,
-        settings: Boosting = Boosting(),
+        settings: Boosting = LOOP_BOOSTING,
         limits: Thresholds = Thresholds(),
         cooldown_weeks: int = COOLDOWN_WEEKS,
     ) -> None:
@@ -55,7 +59,7 @@ class ClosedLoop:
         self._settings, self._limits, self._cooldown = settings, limits, cooldown_weeks
         self._outputs = Outputs(rows.sparkSession, output)
         self._model, self._model_version = model, 0
-        self._profile, self._baseline_version = profile, "initial"
+        self._profile, self._baseline_version = profile, INITIAL_VERSION
         self._last_trained: int | None = None
 
     def run(self) -> DataFrame:
@@ -65,8 +69,8 @@ class ClosedLoop:
         """
         history, pending = no_rows(self._rows.sparkSession, _LOOP_WEEK), weeks_of(self._rows)
         while pending:
-            judged, week = until_action(self._rows, pending, self._monitor, self._decide)
-            judged = judged.withColumns(
+            decided, week = until_action(self._rows, pending, self._monitor, self._decide)
+            decided = decided.withColumns(
                 {
                     "model_version": F.lit(self._model_version),
                     "baseline_version": F.lit(self._baseline_version),
@@ -74,10 +78,10 @@ class ClosedLoop:
             )
             if week is not None:
                 response = self._respond(week).asDict()
-                judged = judged.withColumns(
+                decided = decided.withColumns(
                     {name: F.when(F.col("act"), F.lit(value)) for name, value in response.items()}
                 )
-            history = history.union(conform(judged, _LOOP_WEEK))
+            history = history.union(conform(decided, _LOOP_WEEK))
             pending = [] if week is None else pending[pending.index(week) + 1 :]
         history = replace_table(history, self._outputs.folder, "loop_history")
         self._outputs.alert_log.append_missing(evaluate_alerts(history, limits=self._limits))

@@ -20,7 +20,7 @@ from driftgauge.operators.profile import Profile
 from driftgauge.operators.psi import drift_report, drift_summary, psi_by_feature
 from driftgauge.operators.quality import quality
 from driftgauge.operators.volume import weeks_of
-from driftgauge.session import materialize
+from driftgauge.session import in_parallel, materialize
 from driftgauge.sources.schemas import doubles
 from driftgauge.sources.storage import export_csv
 from driftgauge.sources.tables import read_batches, read_table
@@ -40,24 +40,30 @@ class Assessment:
 
     @classmethod
     def of(cls, psi_rows: DataFrame, measured: DataFrame, limits: Thresholds) -> "Assessment":
-        """Combine drift and quality. Both are computed here, once, for all later writes."""
-        psi_rows = materialize(psi_rows)
+        """Combine drift and quality. ``psi_rows`` is read several times, so materialize it."""
         results = verdicts(drift_summary(psi_rows, limits=limits), measured, limits=limits)
         return cls(drift_report(psi_rows, limits=limits), materialize(results), limits)
 
     def record_runs(self, outputs: Outputs) -> None:
         """Record each week's metrics and parameters, replacing any earlier record of it."""
-        outputs.runs.metrics.upsert(weekly_metrics(self.results, self.report))
-        outputs.runs.params.upsert(weekly_params(self.results))
+        in_parallel(
+            outputs.spark,
+            lambda: outputs.runs.metrics.upsert(weekly_metrics(self.results, self.report)),
+            lambda: outputs.runs.params.upsert(weekly_params(self.results)),
+        )
 
     def publish(self, outputs: Outputs, backfilled: bool = False) -> DataFrame:
         """Write reports, alerts, run records and results, and return the new results CSV.
 
         Every write may be repeated. Results come last, so a week that has one is complete.
         """
-        outputs.write_drift_reports(self.report)
-        outputs.alert_log.append_missing(evaluate_alerts(self.results, limits=self.limits))
-        self.record_runs(outputs)
+        alerts = evaluate_alerts(self.results, limits=self.limits)
+        in_parallel(
+            outputs.spark,
+            lambda: outputs.write_drift_reports(self.report),
+            lambda: outputs.alert_log.append_missing(alerts),
+            lambda: self.record_runs(outputs),
+        )
         outputs.results.upsert(self.results.withColumn("backfilled", F.lit(backfilled)))
         history = outputs.results.read().select("week", *VERDICT_COLUMNS)
         return export_csv(history, outputs.folder, "results", ["week"])
@@ -75,7 +81,12 @@ def assess(
     rows: DataFrame, profile: Profile, model: Classifier | None = None, limits: Thresholds = Thresholds()
 ) -> Assessment:
     """Measure drift and quality for every week of ``rows``."""
-    return Assessment.of(psi_by_feature(rows, profile), measure_model(rows, model), limits)
+    psi_rows, measured = in_parallel(
+        rows.sparkSession,
+        lambda: materialize(psi_by_feature(rows, profile)),
+        lambda: measure_model(rows, model),
+    )
+    return Assessment.of(psi_rows, measured, limits)
 
 
 def monitor_all_batches(
@@ -87,9 +98,12 @@ def monitor_all_batches(
     limits: Thresholds = Thresholds(),
 ) -> DataFrame:
     """Compare every weekly batch with the baseline, score it, alert, and publish the results."""
-    classifier = load_model(spark, model)
-    rows = read_batches(spark, batches, _BATCH)
-    profile = Profile.fit(read_table(spark, baseline, _BASELINE))
+    rows, profile, classifier = in_parallel(
+        spark,
+        lambda: read_batches(spark, batches, _BATCH),
+        lambda: Profile.fit(read_table(spark, baseline, _BASELINE)),
+        lambda: load_model(spark, model),
+    )
     return assess(rows, profile, classifier, limits).publish(Outputs(spark, output))
 
 
@@ -105,8 +119,12 @@ def scheduled_weekly_run(
     """Test, score, alert and record the one batch that a run date falls in. Safe to retry."""
     rows = read_batches(spark, batches, _BATCH, [week_of(run_date)])
     known, outputs = read_table(spark, baseline, _BASELINE), Outputs(spark, output)
-    assessment = assess(rows, Profile.fit(known), load_model(spark, model), limits)
-    tests = outputs.write_test_reports(column_drift(known, rows))
+    classifier = load_model(spark, model)
+    assessment, tests = in_parallel(
+        spark,
+        lambda: assess(rows, Profile.fit(known), classifier, limits),
+        lambda: outputs.write_test_reports(column_drift(known, rows)),
+    )
     assessment.publish(outputs)
 
     raised = (status.drift_alerts("max_psi", limits), status.below_floor("f1", limits))

@@ -11,6 +11,9 @@ from driftgauge.sources.tracking import RunTracker
 _RESULT = """week int, n_rows bigint, n_usable bigint, f1 double, pr_auc double, max_psi double,
     n_drifted bigint, alert_status string, backfilled boolean"""
 
+# Reports are tiny, so creating their files takes longer than filling them.
+_REPORT_WRITERS = 8
+
 
 class Outputs:
     """Everything that is kept for one deployment."""
@@ -33,5 +36,6 @@ class Outputs:
 
     def _write_reports(self, rows: DataFrame, name: str, order: str) -> DataFrame:
         path = f"{self.folder}/{name}"
-        replace_partitions(rows.repartition("week").sortWithinPartitions("week", order), path, ["week"])
+        by_week = rows.repartition(_REPORT_WRITERS, "week").sortWithinPartitions("week", order)
+        replace_partitions(by_week, path, ["week"])
         return read_back(rows, path)

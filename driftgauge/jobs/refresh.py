@@ -36,6 +36,7 @@ def refresh_baseline(rows: DataFrame, old: Profile, output: str, day: date | Non
     if day is None:
         return no_rows(spark, _PSI_HISTORY)
     store = Outputs(spark, output).baselines
+    store.start_from(old)
     new = store.add(day, recent_rows(rows, day), old.features)
     before, after = (
         psi_by_feature(rows, profile).select("week", "feature", F.col("psi").alias(name))
@@ -62,13 +63,13 @@ def baseline_refresh_replay(
 
     replay, pending, version = no_rows(rows.sparkSession, _REPLAY), weeks_of(rows), 0
     while pending:
-        judged, week = until_action(rows, pending, partial(summarise, against=profile), decide)
+        decided, week = until_action(rows, pending, partial(summarise, against=profile), decide)
         labels = {
             "baseline_version": F.lit(version),
             "n_baseline_rows": F.lit(profile.n_rows),
             "refreshed": F.col("act"),
         }
-        replay = replay.union(conform(judged.withColumns(labels), _REPLAY))
+        replay = replay.union(conform(decided.withColumns(labels), _REPLAY))
         pending = [] if week is None else pending[pending.index(week) + 1 :]
         if pending:
             delivered = rows.where(F.col("week") <= week)

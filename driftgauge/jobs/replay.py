@@ -1,4 +1,4 @@
-"""Walking through history where an action in one week changes how all later weeks are judged."""
+"""Walking through history where an action in one week changes how all later weeks turn out."""
 
 from collections.abc import Callable, Sequence
 from functools import reduce
@@ -18,17 +18,17 @@ def until_action(
     measure: Callable[[DataFrame], DataFrame],
     decide: Callable[[DataFrame], DataFrame],
 ) -> tuple[DataFrame, int | None]:
-    """Judge ``weeks`` in order, up to and including the first that calls for action.
+    """Go through ``weeks`` in order, up to and including the first that calls for action.
 
     ``measure`` reduces rows to one per week, and ``decide`` adds the boolean ``act`` to all weeks
-    measured so far. Returns the judged weeks and the week to act in, if any.
+    measured so far. Returns the decided weeks and the week to act in, if any.
     """
     parts = []
     for start in range(0, len(weeks), LOOKAHEAD_WEEKS):
         span = weeks[start : start + LOOKAHEAD_WEEKS]
         parts.append(materialize(measure(rows.where(F.col("week").between(span[0], span[-1])))))
-        judged = decide(reduce(DataFrame.unionByName, parts))
-        first = judged.where("act").agg(F.min("week")).first()[0]
+        decided = decide(reduce(DataFrame.unionByName, parts))
+        first = decided.where("act").agg(F.min("week")).first()[0]
         if first is not None:
-            return judged.where(F.col("week") <= first), first
-    return judged, None
+            return decided.where(F.col("week") <= first), first
+    return decided, None

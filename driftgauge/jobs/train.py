@@ -14,7 +14,7 @@ from driftgauge.jobs.outputs import Outputs
 from driftgauge.jobs.payments import read_payments, split_examples
 from driftgauge.models.base import Classifier
 from driftgauge.models.boosting import BoostedClassifier
-from driftgauge.operators.comparison import judge_candidate
+from driftgauge.operators.comparison import weigh_candidate
 from driftgauge.operators.monitoring import VERDICT_COLUMNS
 from driftgauge.operators.quality import class_balance, classification_report, quality
 from driftgauge.operators.sampling import training_window
@@ -127,7 +127,7 @@ def retrain_and_promote(
 ) -> DataFrame:
     """Train a candidate on recent production, and put it in service only if its F1 is better.
 
-    Both models are judged on the newest days, which the candidate has not seen. ``as_of`` is
+    Both models are measured on the newest days, which the candidate has not seen. ``as_of`` is
     the last day used, by default that of the newest payment. Returns one row.
     """
     outputs, as_of = Outputs(rows.sparkSession, output), as_of or latest_event_date(rows)
@@ -138,7 +138,7 @@ def retrain_and_promote(
 
     both = candidate.score(current.score(test, "current_score"), "candidate_score")
     scored = materialize(both.select("target", "current_score", "candidate_score"))
-    contest = materialize(judge_candidate(scored, []))
+    contest = materialize(weigh_candidate(scored, []))
     promote = contest.first().promote
     params = {**_params(settings, version), "as_of": as_of, "promoted": promote}
     outputs.runs.record(f"retraining_{as_of}", params, contest.drop("n_rows", "promote"))

@@ -1,7 +1,8 @@
 """A boosted-tree classifier stored as a table, one row per tree, whatever tool trained it."""
 
 from collections.abc import Sequence
-from itertools import count
+from itertools import count, pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +25,15 @@ Branch = np.integer | tuple[int, "Branch", "Branch"]
 Tree = tuple[Branch, np.ndarray]
 
 
+class _Node(NamedTuple):
+    feature: str | None
+    threshold: float
+    missing_left: bool
+    left_node: int
+    right_node: int
+    leaf_value: float
+
+
 class TreeEnsemble(Classifier):
     """Scores a row with the logistic function of the sum of the leaves that it reaches.
 
@@ -37,8 +47,10 @@ class TreeEnsemble(Classifier):
         self._table = table
         self._columns: dict[str, int] = {}
         self._tests: dict[Test, int] = {}
-        stored = table.select("tree_id", "nodes").toArrow().sort_by("tree_id")
-        self._trees = [self._read_tree(nodes) for nodes in stored["nodes"].to_pylist()]
+        trees = table.select("tree_id", "nodes").toArrow().sort_by("tree_id")["nodes"].combine_chunks()
+        fields = (trees.values.field(name).to_pandas(integer_object_nulls=True) for name in _Node._fields)
+        nodes = list(map(_Node, *fields))
+        self._trees = [self._read_tree(nodes[a:b]) for a, b in pairwise(trees.offsets.to_pylist())]
 
     @property
     def features(self) -> list[str]:
@@ -60,20 +72,20 @@ class TreeEnsemble(Classifier):
         margin = leaf_sum(F.expr(f"struct({inputs})"))
         return rows.withColumn(name, 1.0 / (1.0 + F.exp(-margin)))
 
-    def _read_tree(self, nodes: Sequence[dict]) -> Tree:
+    def _read_tree(self, nodes: Sequence[_Node]) -> Tree:
         """Nest a tree's nodes, numbering its leaves from right to left."""
         leaf_type, numbers, leaf_values = np.min_scalar_type(len(nodes)).type, count(), []
 
         def branch(position: int) -> Branch:
             node = nodes[position]
-            if node["feature"] is None:
-                leaf_values.append(node["leaf_value"])
+            if node.feature is None:
+                leaf_values.append(node.leaf_value)
                 return leaf_type(next(numbers))
-            column = self._columns.setdefault(node["feature"], len(self._columns))
-            test = (column, node["threshold"], node["missing_left"])
+            column = self._columns.setdefault(node.feature, len(self._columns))
+            test = (column, node.threshold, node.missing_left)
             number = self._tests.setdefault(test, len(self._tests))
-            right = branch(node["right_node"])
-            return number, branch(node["left_node"]), right
+            right = branch(node.right_node)
+            return number, branch(node.left_node), right
 
         root = branch(0)
         return root, np.array(leaf_values)

@@ -32,7 +32,7 @@ def side_by_side(
     return _unstack(measured, keys, variants, ["n_usable", "f1", "pr_auc"])
 
 
-def judge_candidate(rows: DataFrame, keys: Sequence[str], weight: str | None = None) -> DataFrame:
+def weigh_candidate(rows: DataFrame, keys: Sequence[str], weight: str | None = None) -> DataFrame:
     """Measure ``current_score`` and ``candidate_score``; ``promote`` needs a strictly better F1."""
     better = holds(F.col("candidate_f1") > F.col("current_f1"))
     return side_by_side(rows, keys, CONTEST, weight).select(
@@ -53,8 +53,8 @@ def recent_holdout(rows: DataFrame, days: int = HOLDOUT_DAYS) -> DataFrame:
 
 def compare_models(holdout: DataFrame, shadow_scores: DataFrame, registry: DataFrame) -> DataFrame:
     """Every registered model against the scorer in service, where both gave a score."""
-    judged = judge_candidate(materialize(_pair(holdout, shadow_scores)), ["model_id"], "copies")
-    everyone = registry.select("model_id").join(judged, "model_id", "left")
+    weighed = weigh_candidate(materialize(_pair(holdout, shadow_scores)), ["model_id"], "copies")
+    everyone = registry.select("model_id").join(weighed, "model_id", "left")
     return everyone.fillna({"n_rows": 0, "promote": False})
 
 

@@ -55,7 +55,7 @@ def column_drift(
 ) -> DataFrame:
     """Per group and feature, the outcome of the test that suits it.
 
-    A large baseline makes every p-value tiny, so it is judged by a distance instead. A feature
+    A large baseline makes every p-value tiny, so a distance decides instead. A feature
     with few distinct values is treated as categorical.
     """
     n_distinct, test = F.col("n_distinct"), F.col("test")

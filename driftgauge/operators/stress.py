@@ -78,8 +78,8 @@ def shift_stress_test(
     psi_rows = psi_by_feature(shifted, Profile.fit(baseline, features), keys)
     scored = materialize(score(shifted).select("scenario", "target", "model_score"))
     measured = quality(scored, ["scenario"], "model_score")
-    judged = verdicts(drift_summary(psi_rows, keys, limits), measured, ["scenario"], limits)
-    return judged.select(*keys, *VERDICT_COLUMNS)
+    graded = verdicts(drift_summary(psi_rows, keys, limits), measured, ["scenario"], limits)
+    return graded.select(*keys, *VERDICT_COLUMNS)
 
 
 def detectable_shift(

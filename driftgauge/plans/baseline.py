@@ -9,13 +9,13 @@ from driftgauge.jobs.train import store_baseline
 from driftgauge.operators import profile
 from driftgauge.plans.tables import Tables
 from driftgauge.session import new_workspace
-from driftgauge.sources.baselines import BaselineStore
+from driftgauge.sources.baselines import INITIAL_VERSION, BaselineStore
 
 
 def baseline_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile each baseline feature and store that, so later runs need not read the baseline."""
     store = BaselineStore(spark, new_workspace(spark, "baselines"))
-    return store.save_profile("initial", Tables(spark, data_dir)["baseline_rows"]).select(
+    return store.save_profile(INITIAL_VERSION, Tables(spark, data_dir)["baseline_rows"]).select(
         "feature",
         (F.col("feature_index") + 1).alias("feature_pos"),
         "n_values",

@@ -63,7 +63,7 @@ picked AS (
                FOR name IN {NAMES} || ['target']] AS cells
     FROM (SELECT *, string_split(line, ',') AS fields FROM numbered)
     WHERE line_no > 1 AND trim(line, ' ') <> ''),
-judged AS (
+checked AS (
     SELECT *, CASE WHEN len(fields) <> len(header) THEN 'bad_width'
                    WHEN NOT list_bool_and([regexp_full_match(
                             lower(cell), '|nan|[+-]?(\d+|\d+\.\d*|\.\d+)(e[+-]?\d+)?')
@@ -72,7 +72,7 @@ judged AS (
     FROM picked)
 SELECT file_path, line_no, week, verdict, {_TYPED},
        CASE WHEN verdict = 'ok' THEN try_cast(cells[-1] AS INT) END AS target
-FROM judged"""
+FROM checked"""
 
 BATCH_FILE_DRIFT = f"""
 WITH loaded AS (SELECT * FROM ({INGEST_BATCH_FILES}) WHERE verdict = 'ok')

@@ -10,6 +10,8 @@ from driftgauge.config import FEATURES
 from driftgauge.operators.profile import Profile, describe, distinct_counts
 from driftgauge.sources.storage import Journal, replace_table, single_row
 
+INITIAL_VERSION = "initial"
+
 
 class BaselineStore:
     """A version counts once it is in the change log, and is never altered after that."""
@@ -28,6 +30,11 @@ class BaselineStore:
         """One row per version added, in the order of ``commit``."""
         return self._log.read()
 
+    def start_from(self, profile: Profile) -> None:
+        """Keep the profile in use so far as the first version, unless there is one already."""
+        if not self._log.commits():
+            self._register(INITIAL_VERSION, None, profile)
+
     def add(self, day: date, rows: DataFrame, features: Sequence[str] = FEATURES) -> Profile:
         """Store rows and their profile as the version of ``day``, unless that exists already."""
         version = day.isoformat()
@@ -35,9 +42,7 @@ class BaselineStore:
             return self.profile(version)
         stored = replace_table(rows.select(*features, "target"), self.folder(version), "rows")
         profile = Profile.fit(stored, features)
-        replace_table(profile.to_table(self._spark), self.folder(version), "profile")
-        entry = single_row(self._spark, version=version, baseline_date=day, n_rows=profile.n_rows)
-        self._log.append(entry)
+        self._register(version, day, profile)
         return profile
 
     def save_profile(
@@ -56,3 +61,8 @@ class BaselineStore:
     def profile(self, version: str) -> Profile:
         """Load a stored profile, without reading any baseline row."""
         return Profile.from_table(self._spark.read.parquet(f"{self.folder(version)}/profile"))
+
+    def _register(self, version: str, day: date | None, profile: Profile) -> None:
+        replace_table(profile.to_table(self._spark), self.folder(version), "profile")
+        entry = single_row(self._spark, version=version, baseline_date=day, n_rows=profile.n_rows)
+        self._log.append(entry)

@@ -16,6 +16,7 @@ from driftgauge.operators.profile import Profile
 from driftgauge.operators.psi import with_psi
 from driftgauge.operators.quality import CLASS_WEIGHTS, quality_of_values, scored_values
 from driftgauge.operators.volume import weeks_of
+from driftgauge.session import in_parallel, materialize
 from driftgauge.sources.storage import KeyedTable
 from driftgauge.streaming.base import StreamJob
 from driftgauge.streaming.epochs import EpochTable
@@ -64,16 +65,23 @@ class LiveMonitor(StreamJob):
         scored = self._model.score(rows.where(is_label("target")))
         by_score = scored_values(scored, ["week"], "model_score", "target").groupBy("week", "value")
         score_counts = by_score.agg(*(F.sum(weight).alias(weight) for weight in CLASS_WEIGHTS))
-        self._scores.write(score_counts, epoch)
-        added = self._bins.write(histograms(rows, self._profile, ["week"]), epoch)
+        added, _ = in_parallel(
+            self._spark,
+            lambda: self._bins.write(histograms(rows, self._profile, ["week"]), epoch),
+            lambda: self._scores.write(score_counts, epoch),
+        )
 
         touched = F.col("week").isin(weeks_of(added))
         pooled = pool(self._bins.read().where(touched), ["week"], self._profile.n_bins)
         measured = quality_of_values(self._scores.read().where(touched), ["week"])
-        assessment = Assessment.of(with_psi(pooled, self._profile), measured, self._limits)
+        assessment = Assessment.of(materialize(with_psi(pooled, self._profile)), measured, self._limits)
 
         # A week without alerts gets one empty row, which withdraws those it had before.
         raised = evaluate_alerts(assessment.results, limits=self._limits)
-        self._alerts.upsert(assessment.results.select("week").join(raised, "week", "left"))
-        assessment.record_runs(self.outputs)
-        self.outputs.results.upsert(assessment.results.withColumn("backfilled", F.lit(False)))
+        results = assessment.results.withColumn("backfilled", F.lit(False))
+        in_parallel(
+            self._spark,
+            lambda: self._alerts.upsert(results.select("week").join(raised, "week", "left")),
+            lambda: assessment.record_runs(self.outputs),
+            lambda: self.outputs.results.upsert(results),
+        )

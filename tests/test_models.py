@@ -135,7 +135,7 @@ def test_a_candidate_that_is_only_as_good_is_saved_but_not_promoted(spark, tmp_p
 def test_the_closed_loop_waits_out_a_season_and_then_recovers(spark, tmp_path):
     rows = production(spark, weeks=8, jump_week=3)
     season = frame(spark, [(date(2024, 1, 15), date(2024, 1, 28))], "first_day date, final_day date")
-    # These verdicts would turn every label round, but they come in after the last week.
+    # These verdicts would flip every label, but they come in after the last week.
     future = rows.selectExpr(
         "txn_id AS label_id", "txn_id", "event_ts + INTERVAL 99 DAYS AS labelled_at", "1 - target AS target"
     )
