@@ -53,9 +53,16 @@ class DriftTestRules:
 
 @dataclass(frozen=True)
 class Boosting:
-    """Settings of the boosted-tree classifier."""
+    """Settings of the boosted-tree classifier.
+
+    MLlib puts no penalty on leaves, so a heavily weighted fraud would get a leaf to itself. A
+    least leaf size and a random subset of features per split prevent that, and the subset also
+    makes each pass over the rows several times cheaper.
+    """
 
     n_estimators: int = 300
     max_depth: int = 6
     learning_rate: float = 0.05
+    min_leaf_rows: int = 50
+    feature_subset: str = "sqrt"
     seed: int = SEED

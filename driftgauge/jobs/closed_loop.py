@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from driftgauge.config import FEATURES, SUSTAINED_WEEKS, TRAINING_DAYS, Boosting, Thresholds
 from driftgauge.functions.status import drift_alerts
+from driftgauge.functions.values import holds
 from driftgauge.functions.weeks import sunday_of, until, within_days
 from driftgauge.jobs.monitor import measure_model
 from driftgauge.jobs.outputs import Outputs
@@ -61,28 +62,28 @@ class ClosedLoop:
         self._model, self._model_version = model, 0
         self._profile, self._baseline_version = profile, INITIAL_VERSION
         self._last_trained: int | None = None
+        # The last week whose action changed nothing, so that its drift streak goes on.
+        self._unresolved: Row | None = None
 
     def run(self) -> DataFrame:
         """One row per week: its verdict, the ``decision``, and the ``outcome`` of any retraining.
 
-        The outcome is ``promoted``, ``rejected``, or ``too_few_labels`` if a class was missing.
+        The outcome is ``promoted`` or ``rejected``; ``cooldown`` if the last retraining was too
+        recent; or ``too_few_labels`` if the training window lacked a class.
         """
         history, pending = no_rows(self._rows.sparkSession, _LOOP_WEEK), weeks_of(self._rows)
         while pending:
-            decided, week = until_action(self._rows, pending, self._monitor, self._decide)
-            decided = decided.withColumns(
-                {
-                    "model_version": F.lit(self._model_version),
-                    "baseline_version": F.lit(self._baseline_version),
-                }
-            )
-            if week is not None:
-                response = self._respond(week).asDict()
-                decided = decided.withColumns(
-                    {name: F.when(F.col("act"), F.lit(value)) for name, value in response.items()}
-                )
-            history = history.union(conform(decided, _LOOP_WEEK))
-            pending = [] if week is None else pending[pending.index(week) + 1 :]
+            stretch = until_action(self._rows, pending, self._monitor, self._decide)
+            labels = {
+                "model_version": F.lit(self._model_version),
+                "baseline_version": F.lit(self._baseline_version),
+            }
+            weeks, pending = stretch.weeks.withColumns(labels), stretch.remaining
+            history = history.union(conform(weeks.where("NOT act"), _LOOP_WEEK))
+            if stretch.action is not None:
+                response = self._respond(stretch.action)
+                acted = weeks.where("act").withColumns({k: F.lit(v) for k, v in response.items()})
+                history = history.union(conform(acted, _LOOP_WEEK))
         history = replace_table(history, self._outputs.folder, "loop_history")
         self._outputs.alert_log.append_missing(evaluate_alerts(history, limits=self._limits))
         return history
@@ -93,21 +94,25 @@ class ClosedLoop:
 
     def _decide(self, results: DataFrame) -> DataFrame:
         """Without hindsight, the first week of any drift has to be taken for a spike."""
-        choice, streak = F.col("decision"), F.col("streak")
-        due = (choice == "retrain_now") | (
-            (choice == "schedule_retraining") & (streak >= SUSTAINED_WEEKS)
-        )
-        if self._last_trained is not None:
-            due &= F.col("week") > self._last_trained + self._cooldown
+        week, choice, streak = F.col("week"), F.col("decision"), F.col("streak")
         lasting = with_streak(results, drift_alerts("max_psi", self._limits))
+        if self._unresolved is not None:
+            unbroken = streak == week - self._unresolved.week
+            carried = F.when(unbroken, self._unresolved.streak).otherwise(0)
+            lasting = lasting.withColumn("streak", streak + carried)
+
+        has_lasted = (choice == "schedule_retraining") & (streak >= SUSTAINED_WEEKS)
+        due = (choice == "retrain_now") | has_lasted
+        too_soon = holds(week - self._cooldown <= F.lit(self._last_trained))
         return (
             with_season(lasting, self._seasons)
             .withColumn("decision", decision(streak == 1, self._limits))
-            .withColumn("act", due)
+            .withColumns({"act": due & ~too_soon, "outcome": F.when(due, "cooldown")})
         )
 
-    def _respond(self, week: int) -> Row:
+    def _respond(self, action: Row) -> dict[str, object]:
         """Retrain at the end of a week, and switch model and baseline if the candidate wins."""
+        self._unresolved, week = action, action.week
         day = sunday_of(week)
         delivered = self._rows.where(F.col("week") <= week)
         recent = delivered.where(within_days("event_ts", day, TRAINING_DAYS))
@@ -120,18 +125,19 @@ class ClosedLoop:
                 labelled, self._model, self._outputs.folder, day, self._settings
             ).first()
         except MissingClassError:
-            return Row(outcome="too_few_labels")
+            return {"outcome": "too_few_labels"}
 
         self._last_trained = week
         if contest.promote:
+            self._unresolved = None
             self._model_version = self._outputs.models.in_service()
             self._model = self._outputs.models.load(self._model_version)
             self._baseline_version = day.isoformat()
             self._profile = self._outputs.baselines.add(
                 day, recent_rows(delivered, day), self._profile.features
             )
-        return Row(
-            outcome="promoted" if contest.promote else "rejected",
-            current_f1=contest.current_f1,
-            candidate_f1=contest.candidate_f1,
-        )
+        return {
+            "outcome": "promoted" if contest.promote else "rejected",
+            "current_f1": contest.current_f1,
+            "candidate_f1": contest.candidate_f1,
+        }

@@ -36,7 +36,9 @@ class ResultsHistory:
         return export_csv(self.read(), self._folder, "history", _WEEK_KEY)
 
 
-def append_alert_log(runs: DataFrame, log: AlertLog, limits: Thresholds = Thresholds()) -> DataFrame:
+def append_alert_log(
+    runs: DataFrame, log: AlertLog, limits: Thresholds = Thresholds()
+) -> DataFrame:
     """Log the alerts that the latest readings call for and the log lacks, and return them."""
     return log.append_missing(evaluate_alerts(latest_runs(runs, limits=limits), DEPLOYMENT, limits))
 
@@ -44,7 +46,8 @@ def append_alert_log(runs: DataFrame, log: AlertLog, limits: Thresholds = Thresh
 def scan_alert_log(lines: DataFrame, output: str) -> DataFrame:
     """Type the raw lines of a log, keeping the text of broken ones in ``quarantined_lines``."""
     entries = stage(parse_log(lines))
-    replace_table(entries.where(~F.col("is_valid")).select(lines.columns), output, "quarantined_lines")
+    broken = entries.where(~F.col("is_valid"))
+    replace_table(broken.select(lines.columns), output, "quarantined_lines")
     return entries.drop("line_text")
 
 

@@ -44,12 +44,12 @@ class Assessment:
         results = verdicts(drift_summary(psi_rows, limits=limits), measured, limits=limits)
         return cls(drift_report(psi_rows, limits=limits), materialize(results), limits)
 
-    def record_runs(self, outputs: Outputs) -> None:
+    def record_runs(self, outputs: Outputs, reports: str | None = None) -> None:
         """Record each week's metrics and parameters, replacing any earlier record of it."""
         in_parallel(
             outputs.spark,
             lambda: outputs.runs.metrics.upsert(weekly_metrics(self.results, self.report)),
-            lambda: outputs.runs.params.upsert(weekly_params(self.results)),
+            lambda: outputs.runs.params.upsert(weekly_params(self.results, reports=reports)),
         )
 
     def publish(self, outputs: Outputs, backfilled: bool = False) -> DataFrame:
@@ -62,7 +62,7 @@ class Assessment:
             outputs.spark,
             lambda: outputs.write_drift_reports(self.report),
             lambda: outputs.alert_log.append_missing(alerts),
-            lambda: self.record_runs(outputs),
+            lambda: self.record_runs(outputs, outputs.drift_reports),
         )
         outputs.results.upsert(self.results.withColumn("backfilled", F.lit(backfilled)))
         history = outputs.results.read().select("week", *VERDICT_COLUMNS)

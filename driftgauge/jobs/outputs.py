@@ -20,6 +20,8 @@ class Outputs:
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark, self.folder = spark, folder
+        self.drift_reports = f"{folder}/drift_reports"
+        self.test_reports = f"{folder}/test_reports"
         self.results = KeyedTable(spark, f"{folder}/results", _RESULT, ["week"])
         self.alert_log = AlertLog(spark, f"{folder}/alert_log")
         self.runs = RunTracker(spark, f"{folder}/runs")
@@ -28,14 +30,14 @@ class Outputs:
 
     def write_drift_reports(self, report: DataFrame) -> DataFrame:
         """Replace the PSI report of each week in ``report``, and read all reports back."""
-        return self._write_reports(report, "drift_reports", "psi_rank")
+        return _write_reports(report, self.drift_reports, "psi_rank")
 
     def write_test_reports(self, tests: DataFrame) -> DataFrame:
         """Replace the drift-test report of each week in ``tests``, and read all reports back."""
-        return self._write_reports(tests, "test_reports", "feature")
+        return _write_reports(tests, self.test_reports, "feature")
 
-    def _write_reports(self, rows: DataFrame, name: str, order: str) -> DataFrame:
-        path = f"{self.folder}/{name}"
-        by_week = rows.repartition(_REPORT_WRITERS, "week").sortWithinPartitions("week", order)
-        replace_partitions(by_week, path, ["week"])
-        return read_back(rows, path)
+
+def _write_reports(rows: DataFrame, path: str, order: str) -> DataFrame:
+    by_week = rows.repartition(_REPORT_WRITERS, "week").sortWithinPartitions("week", order)
+    replace_partitions(by_week, path, ["week"])
+    return read_back(rows, path)

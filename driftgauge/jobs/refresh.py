@@ -27,7 +27,9 @@ def recent_rows(rows: DataFrame, day: date, days: int = BASELINE_DAYS) -> DataFr
     return rows.where(within_days("event_ts", day, days))
 
 
-def refresh_baseline(rows: DataFrame, old: Profile, output: str, day: date | None = None) -> DataFrame:
+def refresh_baseline(
+    rows: DataFrame, old: Profile, output: str, day: date | None = None
+) -> DataFrame:
     """Add a dated baseline version, and restate every week's PSI against it beside the old one.
 
     ``day`` is by default that of the newest payment. Earlier versions are kept.
@@ -43,7 +45,9 @@ def refresh_baseline(rows: DataFrame, old: Profile, output: str, day: date | Non
         for name, profile in (("old_psi", old), ("new_psi", new))
     )
     history = before.join(after, ["week", "feature"]).withColumn("baseline_date", F.lit(day))
-    return replace_table(conform(history, _PSI_HISTORY), store.folder(day.isoformat()), "psi_history")
+    return replace_table(
+        conform(history, _PSI_HISTORY), store.folder(day.isoformat()), "psi_history"
+    )
 
 
 def baseline_refresh_replay(
@@ -63,15 +67,15 @@ def baseline_refresh_replay(
 
     replay, pending, version = no_rows(rows.sparkSession, _REPLAY), weeks_of(rows), 0
     while pending:
-        decided, week = until_action(rows, pending, partial(summarise, against=profile), decide)
+        stretch = until_action(rows, pending, partial(summarise, against=profile), decide)
         labels = {
             "baseline_version": F.lit(version),
             "n_baseline_rows": F.lit(profile.n_rows),
             "refreshed": F.col("act"),
         }
-        replay = replay.union(conform(decided.withColumns(labels), _REPLAY))
-        pending = [] if week is None else pending[pending.index(week) + 1 :]
-        if pending:
+        replay = replay.union(conform(stretch.weeks.withColumns(labels), _REPLAY))
+        if pending := stretch.remaining:
+            week = stretch.action.week
             delivered = rows.where(F.col("week") <= week)
             profile = Profile.fit(recent_rows(delivered, sunday_of(week)), profile.features)
             version += 1

@@ -2,8 +2,9 @@
 
 from collections.abc import Callable, Sequence
 from functools import reduce
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from driftgauge.session import materialize
@@ -12,23 +13,32 @@ from driftgauge.session import materialize
 LOOKAHEAD_WEEKS = 8
 
 
+class Stretch(NamedTuple):
+    """Weeks gone through, the last one's row if it calls for action, and the weeks still to do."""
+
+    weeks: DataFrame
+    action: Row | None
+    remaining: Sequence[int]
+
+
 def until_action(
     rows: DataFrame,
     weeks: Sequence[int],
     measure: Callable[[DataFrame], DataFrame],
     decide: Callable[[DataFrame], DataFrame],
-) -> tuple[DataFrame, int | None]:
+) -> Stretch:
     """Go through ``weeks`` in order, up to and including the first that calls for action.
 
     ``measure`` reduces rows to one per week, and ``decide`` adds the boolean ``act`` to all weeks
-    measured so far. Returns the decided weeks and the week to act in, if any.
+    measured so far.
     """
     parts = []
     for start in range(0, len(weeks), LOOKAHEAD_WEEKS):
         span = weeks[start : start + LOOKAHEAD_WEEKS]
         parts.append(materialize(measure(rows.where(F.col("week").between(span[0], span[-1])))))
         decided = decide(reduce(DataFrame.unionByName, parts))
-        first = decided.where("act").agg(F.min("week")).first()[0]
-        if first is not None:
-            return decided.where(F.col("week") <= first), first
-    return decided, None
+        action = decided.where("act").orderBy("week").first()
+        if action is not None:
+            later = [week for week in weeks if week > action.week]
+            return Stretch(decided.where(F.col("week") <= action.week), action, later)
+    return Stretch(decided, None, [])

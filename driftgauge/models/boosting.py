@@ -60,6 +60,8 @@ class BoostedClassifier(Classifier):
             maxIter=settings.n_estimators,
             maxDepth=settings.max_depth,
             stepSize=settings.learning_rate,
+            minInstancesPerNode=settings.min_leaf_rows,
+            featureSubsetStrategy=settings.feature_subset,
             seed=settings.seed,
         ).fit(materialize(examples.repartition(_task_count(rows, balance.n_rows))))
         return cls(PipelineModel([filler, assembler, trees]))

@@ -47,8 +47,10 @@ class TreeEnsemble(Classifier):
         self._table = table
         self._columns: dict[str, int] = {}
         self._tests: dict[Test, int] = {}
-        trees = table.select("tree_id", "nodes").toArrow().sort_by("tree_id")["nodes"].combine_chunks()
-        fields = (trees.values.field(name).to_pandas(integer_object_nulls=True) for name in _Node._fields)
+        stored = table.select("tree_id", "nodes").toArrow().sort_by("tree_id")
+        trees = stored["nodes"].combine_chunks()
+        columns = (trees.values.field(name) for name in _Node._fields)
+        fields = (column.to_pandas(integer_object_nulls=True) for column in columns)
         nodes = list(map(_Node, *fields))
         self._trees = [self._read_tree(nodes[a:b]) for a, b in pairwise(trees.offsets.to_pylist())]
 

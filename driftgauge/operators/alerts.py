@@ -41,7 +41,9 @@ def evaluate_alerts(
     drift_text = F.concat_ws(
         "; drifted features: ", F.format_string("largest PSI is %.3f", "max_psi"), "n_drifted"
     )
-    f1_text = F.format_string("macro F1 is %.4f, under its floor of %s", "f1", F.lit(limits.f1_floor))
+    f1_text = F.format_string(
+        "macro F1 is %.4f, under its floor of %s", "f1", F.lit(limits.f1_floor)
+    )
     drift = F.when(
         status.drift_is_critical("max_psi", limits),
         alert(DATA_DRIFT, CRITICAL, "max_psi", limits.psi_critical, drift_text),

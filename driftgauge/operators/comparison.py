@@ -71,7 +71,8 @@ def compare_models_by_bin(
     paired = _pair(holdout, shadow_scores, watched.features).where(F.lit(bool(drifted)))
 
     carried = ["model_id", "copies", "target", "current_score", "candidate_score"]
-    binned = slotted_values(paired, watched, carried).withColumn("bin", F.greatest(F.col("slot") - 1, F.lit(-1)))
+    bin_number = F.greatest(F.col("slot") - 1, F.lit(-1))
+    binned = slotted_values(paired, watched, carried).withColumn("bin", bin_number)
     keys = ["model_id", "feature_index", "bin"]
     counts = confusion(_stack(binned, keys, CONTEST, "copies"), [*keys, "variant"], weight="copies")
     counts = counts.withColumn("n_rows", F.expr("tp + fp + fn + tn"))

@@ -115,10 +115,11 @@ def _compare_and_norm(
     keys: Sequence[str],
     rules: DriftTestRules,
 ) -> DataFrame:
+    stddevs = describe(baseline, features).select("feature_index", "stddev")
     scale = F.greatest("stddev", F.lit(rules.smallest_stddev))
     return (
         compare_distributions(baseline, rows, features, keys, rules.few_values)
-        .join(describe(baseline, features).select("feature_index", "stddev"), "feature_index", "left")
+        .join(stddevs, "feature_index", "left")
         .withColumn("normed_distance", F.col("distance") / scale)
     )
 

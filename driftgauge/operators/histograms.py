@@ -131,7 +131,8 @@ def _wide_bin(entry: FeatureBins) -> tuple[str, str]:
         if first >= last:
             return str(first) if first == last else "int(NULL)"
         middle = (first + last + 1) // 2
-        return f"if({value} >= {edges[middle]}, {bisect(middle, last)}, {bisect(first, middle - 1)})"
+        upper, lower = bisect(middle, last), bisect(first, middle - 1)
+        return f"if({value} >= {edges[middle]}, {upper}, {lower})"
 
     in_range = f"({value} >= {edges[0]} AND {value} <= {edges[-1]})"
     found = f"if({in_range}, {bisect(0, len(edges) - 2)}, NULL)"

@@ -170,13 +170,18 @@ def retrain_decision(
         & holds(after < limits.psi_warning)
     )
     return with_season(results.withColumn("is_spike", is_spike), seasons).select(
-        *keys, "week", "in_season", "is_spike", decision(F.col("is_spike"), limits).alias("decision")
+        *keys,
+        "week",
+        "in_season",
+        "is_spike",
+        decision(F.col("is_spike"), limits).alias("decision"),
     )
 
 
 def decision(is_spike: Column, limits: Thresholds = Thresholds()) -> Column:
     """The response to a week's ``max_psi``, ``f1`` and ``in_season``; the first rule that fits."""
-    critical, breached = status.drift_is_critical("max_psi", limits), status.below_floor("f1", limits)
+    critical = status.drift_is_critical("max_psi", limits)
+    breached = status.below_floor("f1", limits)
     return (
         F.when(~status.drift_alerts("max_psi", limits) & ~breached, "none")
         .when(F.col("in_season"), "hold_season")

@@ -87,7 +87,7 @@ def registry_results(
 def alert_triage(
     results: DataFrame, seasons: DataFrame, limits: Thresholds = Thresholds()
 ) -> DataFrame:
-    """What whoever is on call checks first, for each alerting week of :func:`monitoring_results`."""
+    """The on-call checklist for each alerting week of :func:`monitoring_results`."""
     results = materialize(results)
     low = volume_check(results).select("week", (F.col("flag") == "low").alias("low_volume"))
     lasting = with_streak(results, status.drift_alerts("max_psi", limits))

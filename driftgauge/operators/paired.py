@@ -5,7 +5,6 @@ range of one feature, with the baseline's values there (once, however many batch
 the count that each side has below it. Spark then combines the ranges.
 """
 
-import math
 from collections import defaultdict
 from collections.abc import Sequence
 from typing import NamedTuple
@@ -87,7 +86,7 @@ def _starting_counts(
 
 
 class _Sample(NamedTuple):
-    """One side within one range. ``levels`` has its distribution function before and at each value."""
+    """One side in one range. ``levels`` is its distribution function before and at each value."""
 
     values: np.ndarray
     counts: np.ndarray
@@ -121,7 +120,7 @@ def _measure_range(
             found["area"] = _area(baseline, batch, ends) if found["n_distinct"] + len(ends) else 0.0
         if 0 < found["n_distinct"] <= few:
             own, known = (dict(zip(side.values, side.counts)) for side in (batch, baseline))
-            found["categories"] = [(own.get(value, 0), known.get(value, 0)) for value in own | known]
+            found["categories"] = [(own.get(x, 0), known.get(x, 0)) for x in own | known]
         measures.append(found)
     return measures
 
@@ -142,7 +141,8 @@ def _merge(runs: list[tuple[np.ndarray, np.ndarray]], before: int, total: int) -
     values, weights = map(np.concatenate, zip(([], []), *runs))
     distinct, places = np.unique(values, return_inverse=True)
     counts = np.bincount(places, weights).astype(np.int64)
-    return _Sample(distinct, counts, np.append(before, counts).cumsum() / (total or math.inf), total)
+    levels = np.append(before, counts).cumsum() / max(total, 1)
+    return _Sample(distinct, counts, levels, total)
 
 
 def _area(baseline: _Sample, batch: _Sample, ends: Sequence[float]) -> float:
@@ -151,7 +151,9 @@ def _area(baseline: _Sample, batch: _Sample, ends: Sequence[float]) -> float:
     The batch's function is flat between two of its values, and the baseline's rises through that
     level at most once. Either side of that crossing is a difference of the baseline's integral.
     """
-    extremes = [*ends, *baseline.values[:1], *baseline.values[-1:], *batch.values[:1], *batch.values[-1:]]
+    extremes = [*ends]
+    for side in (baseline, batch):
+        extremes += [*side.values[:1], *side.values[-1:]]
     low, high = min(extremes), max(extremes)
     knots, steps = (np.concatenate([[low], side.values, [high]]) for side in (baseline, batch))
     integral = np.append(0.0, np.diff(knots) * baseline.levels).cumsum()

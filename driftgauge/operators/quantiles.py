@@ -72,7 +72,8 @@ def _mark_heavy_groups(
     # The outer form keeps a row for a feature without any value, and so its place in the list.
     unpacked = F.inline_outer(F.arrays_zip("values", "counts")).alias("value", "n")
     candidates = join_on(runs, wanted.select(*sized, RANGE), [*group, RANGE])
-    steps = ranges.merge_ties(candidates.select(*sized, RANGE, unpacked).fillna({"n": 0}), sized, ["n"])
+    values = candidates.select(*sized, RANGE, unpacked).fillna({"n": 0})
+    steps = ranges.merge_ties(values, sized, ["n"])
     neighbours = (
         ranges.accumulate(steps, group, ["n"], wanted.drop("n_rows_overall"))
         .withColumn("n_below", F.col("n_through") - F.col("n"))
@@ -99,7 +100,7 @@ def _mark_heavy_groups(
 
 
 def _touches_quantile(first_rank: Column, length: Column, n: Column, n_bins: int) -> Column:
-    """Whether a stretch of ranks holds floor(j * (n - 1) / n_bins), or its successor, for some j."""
+    """Whether a stretch of ranks holds some floor(j * (n - 1) / n_bins), or the rank after it."""
     to_next_quantile = F.pmod((1 - first_rank) * n_bins, F.greatest(n - 1, F.lit(1)))
     return to_next_quantile < (length + 1) * n_bins
 

@@ -41,7 +41,8 @@ def segment_drift(
         joined = salted_join(rows, grids, segment_keys, "left")
 
     values = feature_values(joined, features, [*keys, "grids"])
-    gridded = values.withColumn("grid", F.col("grids")[F.col("feature_index")]).select("*", "grid.*")
+    grid = F.col("grids")[F.col("feature_index")]
+    gridded = values.withColumn("grid", grid).select("*", "grid.*")
     slots = settle_slots(search_cuts(gridded, n_bins, "slot"), F.col("top_edge"))
     expected = profiles.select(
         *segment_keys, "n_baseline_rows", F.posexplode("bins").alias("feature_index", "entry")

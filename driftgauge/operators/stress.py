@@ -103,7 +103,8 @@ def detectable_shift(
         .groupBy("feature_index", "cell")
         .agg(F.min("value").alias("value"), F.count("*").alias("n"))
     )
-    stddev, magnitude = constant(stddevs, "array<double>")[F.col("feature_index")], F.col("magnitude")
+    stddev = constant(stddevs, "array<double>")[F.col("feature_index")]
+    magnitude = F.col("magnitude")
     moved = cells.withColumn("magnitude", F.explode(constant(grid, "array<double>"))).withColumn(
         "value", finite(F.col("value") + magnitude * stddev)
     )

@@ -40,7 +40,8 @@ RECONCILE_ALERT_LOG = f"""
 SELECT monitor_id, week, alert_type, due.severity AS due_severity,
        logged.severity AS logged_severity,
        CASE WHEN n_lines IS NULL THEN 'not_logged' WHEN run_id IS NULL THEN 'no_result'
-            WHEN due.severity IS NULL THEN 'not_due' WHEN due.severity = logged.severity THEN 'match'
+            WHEN due.severity IS NULL THEN 'not_due'
+            WHEN due.severity = logged.severity THEN 'match'
             ELSE 'severity_differs' END AS finding
 FROM ({DUE_ALERTS}) due FULL JOIN ({COMPACT_ALERT_LOG}) logged USING (monitor_id, week, alert_type)
 LEFT JOIN {CURRENT_RUNS} USING (monitor_id, week)"""

@@ -9,7 +9,8 @@ SELECT feature, pos::INT AS feature_pos, count(x) AS n_values,
        avg(x) AS mean, stddev_pop(x) AS stddev
 FROM {FEATURE_ORDER} LEFT JOIN {values('baseline_rows')} USING (feature) GROUP BY feature, pos"""
 
-FEATURE_STDDEV = f"SELECT feature, stddev_pop(x) AS stddev FROM {values('baseline_rows')} GROUP BY 1"
+FEATURE_STDDEV = f"""
+SELECT feature, stddev_pop(x) AS stddev FROM {values('baseline_rows')} GROUP BY feature"""
 
 QUANTILE_EDGES = f"""
 SELECT feature, (generate_subscripts(edges, 1) - 1)::INT AS edge_no, unnest(edges) AS edge

@@ -88,7 +88,7 @@ LEFT JOIN {psi(_BY_DAY, 'as_of')} USING (as_of, feature)"""
 
 DRIFT_PERSISTENCE = f"""
 WITH drifted AS (
-    SELECT *, coalesce(lag(week) OVER (PARTITION BY feature ORDER BY week) <> week - 1, true) AS opens
+    SELECT *, lag(week) OVER (PARTITION BY feature ORDER BY week) IS DISTINCT FROM week - 1 AS opens
     FROM {psi()} WHERE psi > 0.1),
 numbered AS (
     SELECT *, sum(opens::INT) OVER (PARTITION BY feature ORDER BY week) AS episode FROM drifted)

@@ -16,7 +16,8 @@ def _grid(baseline_values: str, batch_values: str) -> str:
     """Per week and feature, every value of either side with its counts ``b`` and ``o``."""
     return f"""(SELECT *, (sum(b) OVER sides)::BIGINT AS n_baseline,
                           (sum(o) OVER sides)::BIGINT AS n_values
-        FROM (SELECT week, feature, x, count(x) FILTER (known) AS b, count(x) FILTER (NOT known) AS o
+        FROM (SELECT week, feature, x,
+                     count(x) FILTER (known) AS b, count(x) FILTER (NOT known) AS o
               FROM (SELECT unnest((SELECT list(DISTINCT week) FROM batch_rows)) AS week, feature, x,
                            true AS known FROM {baseline_values}
                     UNION ALL SELECT week, feature, x, false FROM {batch_values})
@@ -50,14 +51,17 @@ def _category_statistics(grid: str) -> str:
     return f"""(SELECT *, CASE WHEN {_BOTH} AND n_unseen > 0 THEN 0
                                ELSE {_chi_square_tail('misfit', 'dof')} END AS chi_p
         FROM (SELECT week, feature, n_baseline, n_values, count(x) AS n_categories,
-                count(x) FILTER (b = 0) AS n_unseen, greatest(count(x) FILTER (b > 0) - 1, 0) AS dof,
+                count(x) FILTER (b = 0) AS n_unseen,
+                greatest(count(x) FILTER (b > 0) - 1, 0) AS dof,
                 arg_max(b, x) AS baseline_top, arg_max(o, x) AS batch_top,
                 CASE WHEN {_BOTH} THEN sqrt(greatest(0, sum(
                     CASE WHEN p > 0 THEN p * ln(2 * p / (p + q)) ELSE 0 END
                     + CASE WHEN q > 0 THEN q * ln(2 * q / (p + q)) ELSE 0 END) / 2)) END AS js,
                 CASE WHEN {_BOTH} AND count(x) FILTER (b = 0) = 0
-                     THEN sum(pow(o - n_values * p, 2) / (n_values * p)) FILTER (b > 0) END AS misfit
-              FROM (SELECT *, b / nullif(n_baseline, 0) AS p, o / nullif(n_values, 0) AS q FROM {grid})
+                     THEN sum(pow(o - n_values * p, 2) / (n_values * p)) FILTER (b > 0)
+                END AS misfit
+              FROM (SELECT *, b / nullif(n_baseline, 0) AS p, o / nullif(n_values, 0) AS q
+                    FROM {grid})
               GROUP BY week, feature, n_baseline, n_values))"""
 
 
@@ -72,7 +76,8 @@ _KOLMOGOROV_TAIL = """CASE WHEN scaled < 0.02 THEN 1 ELSE 2 * list_sum(
 _DISTANCES = f"""(SELECT *, distance / greatest(stddev, 0.001) AS normed_distance,
         {_reported(_KOLMOGOROV_TAIL)} AS ks_p
     FROM (SELECT week, feature, n_baseline, n_values, max(gap) AS statistic,
-                 max(gap) * sqrt(n_baseline * n_values / nullif(n_baseline + n_values, 0)) AS scaled,
+                 max(gap) * sqrt(n_baseline * n_values / nullif(n_baseline + n_values, 0))
+                     AS scaled,
                  sum(gap * coalesce(width, 0)) AS distance
           FROM (SELECT *, lead(x) OVER rising - x AS width,
                        abs(sum(b) OVER rising / nullif(n_baseline, 0)
@@ -110,7 +115,8 @@ PROPORTION_Z_TEST = f"""
 WITH counted AS (
     SELECT week, feature, coalesce(sum(b) FILTER (x IN (0, 1)), 0)::BIGINT AS n_baseline,
            coalesce(sum(o) FILTER (x IN (0, 1)), 0)::BIGINT AS n_values,
-           coalesce(sum(b) FILTER (x = 1), 0) AS old_ones, coalesce(sum(o) FILTER (x = 1), 0) AS new_ones
+           coalesce(sum(b) FILTER (x = 1), 0) AS old_ones,
+           coalesce(sum(o) FILTER (x = 1), 0) AS new_ones
     FROM {_BINARY_GRID} GROUP BY week, feature),
 rates AS (
     SELECT week, feature, n_baseline, n_values, old_ones / nullif(n_baseline, 0) AS baseline_rate,

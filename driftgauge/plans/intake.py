@@ -35,7 +35,8 @@ def select_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw payments as the model sees them: 30 features, with the label set apart."""
     raw = Tables(spark, data_dir)["card_txns"]
     inputs = columns.feature_columns(raw, ["txn_id", "time_s", "amount", "class_label"])
-    return raw.select("txn_id", *features.model_features(inputs), F.col("class_label").alias("target"))
+    target = F.col("class_label").alias("target")
+    return raw.select("txn_id", *features.model_features(inputs), target)
 
 
 def drop_missing(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -42,14 +42,16 @@ FROM {_FILES}"""
 COMMON_FEATURES = f"SELECT file_id, unnest(common_features) AS feature FROM ({BATCH_FILE_SCHEMAS})"
 
 FILES_IN_FORCE = rf"""(SELECT *, count(*) OVER (PARTITION BY file_path) AS n_deliveries,
-        try_cast(regexp_extract(string_split(file_path, '/')[-1], '^week_(\d{{1,4}})\.csv$', 1) AS INT)
+        try_cast(regexp_extract(
+            string_split(file_path, '/')[-1], '^week_(\d{{1,4}})\.csv$', 1) AS INT)
         AS week
     FROM {_FILES}
     QUALIFY row_number() OVER (PARTITION BY file_path
                                ORDER BY delivered_at DESC, file_id DESC) = 1)"""
 
 _TYPED = ", ".join(
-    f"CASE WHEN verdict = 'ok' THEN try_cast(nullif(lower(cells[{place}]), 'nan') AS DOUBLE) END AS {name}"
+    f"""CASE WHEN verdict = 'ok' THEN try_cast(nullif(lower(cells[{place}]), 'nan') AS DOUBLE)
+        END AS {name}"""
     for place, name in enumerate(FEATURES, 1)
 )
 

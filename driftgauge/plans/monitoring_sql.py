@@ -11,7 +11,8 @@ MONITORING_RESULTS = f"SELECT week, f1, pr_auc, max_psi, n_drifted, alert_status
 RUN_METRICS = f"""
 SELECT printf('monitoring_week_%02d', week) AS run_name, week AS step, metric, value
 FROM (SELECT week,
-             unnest(['f1_score', 'pr_auc', 'max_psi', 'n_drifted_features', 'alert_fired']) AS metric,
+             unnest(['f1_score', 'pr_auc', 'max_psi', 'n_drifted_features', 'alert_fired'])
+                 AS metric,
              unnest([f1, pr_auc, max_psi, n_drifted, (alert_status <> 'OK')::INT]) AS value
       FROM {_WEEKLY}
       UNION ALL SELECT week, 'psi_' || feature, psi FROM ({TOP_DRIFTED}))"""

@@ -28,7 +28,8 @@ SELECT week, row_number() OVER (PARTITION BY week ORDER BY cut DESC) AS step, cu
 FROM counted"""
 
 CLASSIFICATION_REPORT = f"""
-WITH predicted AS (SELECT week, target, (score > 0.5)::INT AS guess, unnest([0, 1]) AS k FROM {_USABLE}),
+WITH predicted AS (
+    SELECT week, target, (score > 0.5)::INT AS guess, unnest([0, 1]) AS k FROM {_USABLE}),
 classes AS (
     SELECT week, ['Legit', 'Fraud'][k + 1] AS label,
            coalesce(avg((target = k)::INT) FILTER (guess = k), 0) AS p,
@@ -52,7 +53,8 @@ FROM {quality(keys='merchant_id')} WHERE merchant_id IS NOT NULL"""
 
 _IN_HOLDOUT = f"event_ts::DATE > {LATEST_DATE} - 14"
 _PAIRED = f"""(SELECT * FROM {_USABLE}
-    JOIN (SELECT DISTINCT txn_id, model_id, score AS shadow FROM shadow_scores WHERE isfinite(score))
+    JOIN (SELECT DISTINCT txn_id, model_id, score AS shadow FROM shadow_scores
+          WHERE isfinite(score))
     USING (txn_id) WHERE {_IN_HOLDOUT})"""
 
 COMPARE_MODELS = f"""

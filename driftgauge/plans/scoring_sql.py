@@ -12,7 +12,9 @@ SCORE_BATCHES = f"SELECT DISTINCT txn_id, week, {_PREDICTION} FROM {scored('batc
 BASELINE_SCORES = f"SELECT txn_id, {_PREDICTION} FROM {scored('baseline_rows')}"
 
 _SCORE = ("model_score",)
-_SCORE_PSI = sql.psi_of_values(values("known", "", _SCORE), values("weekly", "week", _SCORE), "week")
+_SCORE_PSI = sql.psi_of_values(
+    values("known", "", _SCORE), values("weekly", "week", _SCORE), "week"
+)
 
 SCORE_DRIFT = f"""
 WITH known AS {scored('baseline_rows')}, weekly AS {scored('batch_rows')}
@@ -31,7 +33,8 @@ SELECT week, feature, coalesce(splits, 0) AS n_splits, coalesce(gain_share, 0) A
 FROM {psi()} LEFT JOIN used USING (feature)"""
 
 _SHIFTED = ", ".join(
-    f"{name} + magnitude * (SELECT coalesce(max(stddev), 0) FROM spread WHERE feature = '{name}') AS {name}"
+    f"""{name} + magnitude * (SELECT coalesce(max(stddev), 0) FROM spread WHERE feature = '{name}')
+        AS {name}"""
     for name in STRESSED_FEATURES
 )
 _SCENARIO = "scenario, magnitude"

@@ -24,7 +24,8 @@ def finite(column: str) -> str:
 
 def psi_status(column: str) -> str:
     """The grade of a PSI."""
-    return f"CASE WHEN {column} >= 0.2 THEN 'CRITICAL' WHEN {column} >= 0.1 THEN 'WARNING' ELSE 'OK' END"
+    return f"""CASE WHEN {column} >= 0.2 THEN 'CRITICAL'
+        WHEN {column} >= 0.1 THEN 'WARNING' ELSE 'OK' END"""
 
 
 def in_season(week: str) -> str:
@@ -63,7 +64,7 @@ def bins(baseline_values: str, batch_values: str, keys: str, segment: str = "")
     return f"""(WITH spans AS (
             SELECT *, edges[bin + 1] AS low_edge, edges[bin + 2] AS high_edge
             FROM (SELECT * EXCLUDE (xs),
-                         unnest(CASE WHEN len(edges) > 1 THEN range(len(edges) - 1) ELSE [NULL] END) AS bin
+                         unnest(if(len(edges) > 1, range(len(edges) - 1), [NULL])) AS bin
                   FROM {profile(baseline_values, segment)})),
         expected AS (
             SELECT {listed(segment)}feature, n_baseline, edges, bin, low_edge, high_edge,
@@ -80,7 +81,8 @@ def shares(counted: str) -> str:
     """Bins with both sides' smoothed shares and their PSI term."""
     return f"""(SELECT *, baseline_n / nullif(n_baseline, 0) + 0.0001 AS baseline_share,
         batch_n / nullif(n_values, 0) + 0.0001 AS batch_share,
-        (batch_share - baseline_share) * ln(batch_share / baseline_share) AS psi_term FROM {counted})"""
+        (batch_share - baseline_share) * ln(batch_share / baseline_share) AS psi_term
+        FROM {counted})"""
 
 
 def psi_of_values(baseline_values: str, batch_values: str, keys: str, segment: str = "") -> str:
@@ -111,8 +113,10 @@ def quality(rows: str = "batch_rows", keys: str = "week", score: str = "score")
     return f"""(SELECT *, list_avg([2 * tp / nullif(2 * tp + fp + fn, 0),
                                     2 * tn / nullif(2 * tn + fp + fn, 0)]) AS f1
         FROM (SELECT {keys}, count(y) AS n_usable, count(*) FILTER (y = 1) AS n_positive,
-                count(*) FILTER (y = 1 AND s > 0.5) AS tp, count(*) FILTER (y = 0 AND s > 0.5) AS fp,
-                count(*) FILTER (y = 1 AND s <= 0.5) AS fn, count(*) FILTER (y = 0 AND s <= 0.5) AS tn,
+                count(*) FILTER (y = 1 AND s > 0.5) AS tp,
+                count(*) FILTER (y = 0 AND s > 0.5) AS fp,
+                count(*) FILTER (y = 1 AND s <= 0.5) AS fn,
+                count(*) FILTER (y = 0 AND s <= 0.5) AS tn,
                 CASE WHEN count(y) > 0 THEN coalesce(avg(hit_rate) FILTER (y = 1), 0) END AS pr_auc
             FROM (SELECT *, avg(y) OVER (PARTITION BY {keys} ORDER BY s DESC) AS hit_rate
                   FROM (SELECT {keys}, {score} AS s,
@@ -132,7 +136,8 @@ def scored(rows: str, keys: str = "txn_id") -> str:
     value = "xs[slot]"
     return f"""(WITH RECURSIVE
         node AS (SELECT tree_id, place, n.*, list_position({NAMES}, n.feature) AS slot
-                 FROM (SELECT tree_id, unnest(nodes) AS n, generate_subscripts(nodes, 1) - 1 AS place
+                 FROM (SELECT tree_id, unnest(nodes) AS n,
+                              generate_subscripts(nodes, 1) - 1 AS place
                        FROM model_trees)),
         subject AS (SELECT DISTINCT {keys}, [{COLUMNS}] AS xs FROM {rows}),
         walk AS (
@@ -145,13 +150,15 @@ def scored(rows: str, keys: str = "txn_id") -> str:
                         THEN left_node ELSE right_node END
             FROM walk JOIN node USING (tree_id, place) JOIN subject USING ({keys})
             WHERE feature IS NOT NULL),
-        margin AS (SELECT {keys}, 1 / (1 + exp(-list_sum(list(leaf_value ORDER BY tree_id)))) AS model_score
+        margin AS (SELECT {keys},
+                          1 / (1 + exp(-list_sum(list(leaf_value ORDER BY tree_id)))) AS model_score
                    FROM walk JOIN node USING (tree_id, place) WHERE feature IS NULL GROUP BY ALL)
         SELECT * FROM {rows} JOIN margin USING ({keys}))"""
 
 
 CURRENT_RUNS = f"""(SELECT *, {ALERT_STATUS} AS alert_status FROM (
-    SELECT monitor_id, week, run_id, finished_at, {finite('f1')} AS f1, {finite('pr_auc')} AS pr_auc,
+    SELECT monitor_id, week, run_id, finished_at,
+           {finite('f1')} AS f1, {finite('pr_auc')} AS pr_auc,
            {finite('max_psi')} AS max_psi, n_drifted
     FROM run_history
     QUALIFY row_number() OVER (PARTITION BY monitor_id, week

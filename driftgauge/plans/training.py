@@ -14,7 +14,8 @@ from driftgauge.session import new_workspace
 
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """A seeded 80/20 split of the labelled raw payments, exact within each class."""
-    labels = Tables(spark, data_dir)["card_txns"].select("txn_id", F.col("class_label").alias("target"))
+    payments = Tables(spark, data_dir)["card_txns"]
+    labels = payments.select("txn_id", F.col("class_label").alias("target"))
     return sampling.stratified_split(labels).where(F.col("split") != "unlabelled")
 
 
@@ -38,7 +39,7 @@ def training_window(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def train_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit the class-weighted classifier, save it, and score all raw payments with the saved copy."""
+    """Fit and save the class-weighted classifier, and score all raw payments with that copy."""
     payments = Tables(spark, data_dir).path("card_txns")
     return train.train_classifier(spark, payments, new_workspace(spark, "classifier"))
 
@@ -46,7 +47,8 @@ def train_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 def train_then_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train on the raw payments, then watch every production week with that model and baseline."""
     tables, output = Tables(spark, data_dir), new_workspace(spark, "deployment")
-    return train.train_then_monitor(spark, tables.path("card_txns"), tables.path("batch_rows"), output)
+    payments, batches = tables.path("card_txns"), tables.path("batch_rows")
+    return train.train_then_monitor(spark, payments, batches, output)
 
 
 def retrain_and_promote(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -66,7 +66,7 @@ def spread(scan: DataFrame) -> DataFrame:
 
 
 def in_parallel(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
-    """Run independent steps side by side, so that their Spark jobs overlap; return their results."""
+    """The results of independent steps, run side by side so that their Spark jobs overlap."""
     with ThreadPoolExecutor(len(steps)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
         return [step.result() for step in running]

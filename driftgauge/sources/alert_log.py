@@ -10,7 +10,7 @@ from driftgauge.operators.alerts import ALERT_KEY
 from driftgauge.operators.skew import join_on
 from driftgauge.session import materialize
 from driftgauge.sources import files
-from driftgauge.sources.storage import ISO_TIMESTAMPS, conform, no_rows, read_parquet
+from driftgauge.sources.storage import ISO_TIMESTAMPS, conform, read_parquet
 
 _FIELDS = """array<struct<severity: string, type: string, message: string, action: string,
     timestamp: string>>"""
@@ -76,13 +76,14 @@ class AlertLog:
     def read(self) -> DataFrame:
         """Every well-formed alert, repeats included."""
         present = files.exists(self._spark, self._folder)
-        text = self._spark.read.text(self._folder) if present else no_rows(self._spark, "value string")
+        text = self._spark.read.text([self._folder] if present else [])
         ids = F.from_json("line_text", "monitor_id bigint, week int")
         entries = parse_log(text.select(F.col("value").alias("line_text"))).withColumns(
             {"monitor_id": ids["monitor_id"], "week": F.coalesce("week", ids["week"])}
         )
         if self._archive is not None:
-            entries = entries.unionByName(parse_log(self._archive.select("monitor_id", "line_text")))
+            archived = parse_log(self._archive.select("monitor_id", "line_text"))
+            entries = entries.unionByName(archived)
         return conform(entries.where("is_valid"), _ALERT)
 
     def append_missing(self, alerts: DataFrame, now: datetime | None = None) -> DataFrame:

@@ -74,7 +74,9 @@ def parse_lines(deliveries: DataFrame, features: Sequence[str] = FEATURES) -> Da
         .hint("rebalance", "week", "piece")
     )
 
-    cells = F.transform("places", lambda place: F.coalesce(F.trim(F.get("fields", place)), F.lit("")))
+    cells = F.transform(
+        "places", lambda place: F.coalesce(F.trim(F.get("fields", place)), F.lit(""))
+    )
     numbers, target = F.slice("cells", 1, len(features)), F.col("cells")[len(features)]
     verdict = (
         F.when(F.size("fields") != F.col("width"), "bad_width")
@@ -83,7 +85,9 @@ def parse_lines(deliveries: DataFrame, features: Sequence[str] = FEATURES) -> Da
         .otherwise("ok")
     )
     ok = F.col("verdict") == "ok"
-    values = F.transform("cells", lambda cell: F.when(cell != "", F.nanvl(cell.cast("double"), F.lit(None))))
+    values = F.transform(
+        "cells", lambda cell: F.when(cell != "", F.nanvl(cell.cast("double"), F.lit(None)))
+    )
     return (
         lines.withColumn("fields", F.split("line", ","))
         .withColumn("cells", cells)
@@ -110,7 +114,9 @@ class DeliveryStore:
     and a load that stopped halfway leaves no trace.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, features: Sequence[str] = FEATURES) -> None:
+    def __init__(
+        self, spark: SparkSession, folder: str, features: Sequence[str] = FEATURES
+    ) -> None:
         self._features = features
         self._lines = Journal(
             spark,
@@ -147,7 +153,12 @@ class DeliveryStore:
     def ledger(self) -> DataFrame:
         """Per path: how often it was delivered, and what the delivery in force contributed."""
         return self._current().select(
-            "file_path", delivery_week().alias("week"), "n_deliveries", "file_id", "n_loaded", "n_rejected"
+            "file_path",
+            delivery_week().alias("week"),
+            "n_deliveries",
+            "file_id",
+            "n_loaded",
+            "n_rejected",
         )
 
     def lines(self) -> DataFrame:

@@ -41,7 +41,8 @@ def first_line(spark: SparkSession, path: str) -> str:
     stream = system.open(location)
     try:
         plain = codec.createInputStream(stream) if codec else stream
-        return jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(plain, "UTF-8")).readLine() or ""
+        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(plain, "UTF-8"))
+        return reader.readLine() or ""
     finally:
         stream.close()
 

@@ -157,6 +157,7 @@ class KeyedTable:
         return [commit for commit in commits if commit >= snapshot]
 
     def _newest(self, versions: DataFrame) -> DataFrame:
-        newest_first = Window.partitionBy(*self._keys).orderBy(*map(F.desc, [*self._order, "commit"]))
+        age = map(F.desc, [*self._order, "commit"])
+        newest_first = Window.partitionBy(*self._keys).orderBy(*age)
         ranked = versions.withColumn("recency", F.rank().over(newest_first))
         return ranked.where(F.col("recency") == 1).drop("recency", "commit")

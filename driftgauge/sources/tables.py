@@ -15,7 +15,7 @@ from driftgauge.operators.columns import quoted, require_columns
 from driftgauge.session import stage
 from driftgauge.sources import files
 from driftgauge.sources.schemas import HEADER_SYNONYMS
-from driftgauge.sources.storage import replace_partitions
+from driftgauge.sources.storage import conform, replace_partitions
 
 # A batch is a partition folder like week=6, or a file or folder like week_06.csv.
 _BATCH_NAME = r"/week[_=](-?\d+)(?:\.(?:csv|csv\.gz|parquet))?"
@@ -153,10 +153,10 @@ def _pick(scan: DataFrame, wanted: StructType, optional: Collection[str], source
     present = [name.lower() for name in scan.columns]
     names = {field.name: _source_name(field.name, present) for field in wanted}
     require_columns(present, [names[name] for name in names if name not in optional], source)
-    values = {name: quoted(found) if found in present else "NULL" for name, found in names.items()}
-    return scan.selectExpr(
-        *(f"CAST({values[f.name]} AS {f.dataType.simpleString()}) AS {quoted(f.name)}" for f in wanted)
+    picked = (
+        f"{quoted(names[name])} AS {quoted(name)}" for name in names if names[name] in present
     )
+    return conform(scan.selectExpr(*picked), wanted.toDDL())
 
 
 def _source_name(name: str, present: Collection[str]) -> str:

@@ -29,10 +29,8 @@ class RunTracker:
     def record(self, name: str, params: Mapping[str, object], metrics: DataFrame) -> None:
         """Record one run. Every column of the one-row frame ``metrics`` is a metric."""
         texts = single_row(self._spark, **{param: str(value) for param, value in params.items()})
-        self.params.upsert(texts.unpivot([], None, "param", "value").withColumn("run_name", F.lit(name)))
-        self.metrics.upsert(
-            metrics.unpivot([], None, "metric", "value").withColumn("run_name", F.lit(name))
-        )
+        self.params.upsert(_long_form(texts, "param", name))
+        self.metrics.upsert(_long_form(metrics, "metric", name))
 
 
 def weekly_metrics(results: DataFrame, report: DataFrame) -> DataFrame:
@@ -51,9 +49,17 @@ def weekly_metrics(results: DataFrame, report: DataFrame) -> DataFrame:
     )
 
 
-def weekly_params(results: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """Each weekly run's week and alert status, as text."""
+def weekly_params(
+    results: DataFrame, keys: Sequence[str] = (), reports: str | None = None
+) -> DataFrame:
+    """Each weekly run's week and alert status as text, and its place among any ``reports``."""
     named = results.select(
         *keys, run_name("week").alias("run_name"), F.col("week").cast("string"), "alert_status"
     )
+    if reports:
+        named = named.withColumn("report", F.concat(F.lit(f"{reports}/week="), "week"))
     return named.unpivot([*keys, "run_name"], None, "param", "value")
+
+
+def _long_form(one_row: DataFrame, kind: str, run: str) -> DataFrame:
+    return one_row.unpivot([], None, kind, "value").withColumn("run_name", F.lit(run))

@@ -63,7 +63,9 @@ class ClosedWeeks(StreamJob):
     ) -> None:
         super().__init__(spark, folder)
         self._profile, self._limits, self._grace = profile, limits, grace_weeks
-        self._counts = EpochTable(spark, f"{folder}/counts", f"event_week int, week int, {HISTOGRAM}")
+        self._counts = EpochTable(
+            spark, f"{folder}/counts", f"event_week int, week int, {HISTOGRAM}"
+        )
         self._too_late = EpochTable(spark, f"{folder}/too_late", PAYMENT)
         self._published = Journal(
             spark,

@@ -50,7 +50,8 @@ class FirstSightings:
 
     def add(self, rows: DataFrame, epoch: int) -> DataFrame:
         """Store the rows of a micro-batch that are new, and return them."""
-        fresh = conform(rows, self._schema).distinct().withColumn("time_week", week_index(self._time))
+        distinct = conform(rows, self._schema).distinct()
+        fresh = distinct.withColumn("time_week", week_index(self._time))
         if epoch > 0:
             fresh = materialize(fresh)
             known = self.before(epoch, weeks_of(fresh, "time_week"))
@@ -59,7 +60,8 @@ class FirstSightings:
 
     def before(self, epoch: int, weeks: Iterable[int]) -> DataFrame:
         """The rows of some weeks that earlier micro-batches brought."""
-        return self._table.read().where((F.col("epoch") < epoch) & F.col("time_week").isin(list(weeks)))
+        earlier = self._table.read().where(F.col("epoch") < epoch)
+        return earlier.where(F.col("time_week").isin(list(weeks)))
 
     def read(self) -> DataFrame:
         """All rows."""

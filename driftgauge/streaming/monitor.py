@@ -74,7 +74,8 @@ class LiveMonitor(StreamJob):
         touched = F.col("week").isin(weeks_of(added))
         pooled = pool(self._bins.read().where(touched), ["week"], self._profile.n_bins)
         measured = quality_of_values(self._scores.read().where(touched), ["week"])
-        assessment = Assessment.of(materialize(with_psi(pooled, self._profile)), measured, self._limits)
+        psi_rows = materialize(with_psi(pooled, self._profile))
+        assessment = Assessment.of(psi_rows, measured, self._limits)
 
         # A week without alerts gets one empty row, which withdraws those it had before.
         raised = evaluate_alerts(assessment.results, limits=self._limits)

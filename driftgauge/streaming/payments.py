@@ -40,7 +40,9 @@ class LiveScoring(StreamJob):
 
     def _writer(self, payments: DataFrame) -> DataStreamWriter:
         # Scoring the few copies too is cheaper than taking all features through a shuffle.
-        scored = self._model.predict(payments).select("txn_id", "event_ts", "model_score", "prediction")
+        scored = self._model.predict(payments).select(
+            "txn_id", "event_ts", "model_score", "prediction"
+        )
         return scored.writeStream.foreachBatch(self._predictions.add)
 
 

@@ -108,7 +108,9 @@ def _payments(rng):
     rows = []
     for txn_id in range(1000, 1360):
         week = WEEKS[txn_id % len(WEEKS)]
-        offset = rng.choice([0, -1, 7 * 86400 - 1, rng.uniform(-20, 9) * 86400, rng.uniform(0, 6e5)])
+        offset = rng.choice(
+            [0, -1, 7 * 86400 - 1, rng.uniform(-20, 9) * 86400, rng.uniform(0, 6e5)]
+        )
         row = _row(rng, txn_id, max(0, week - 2) / 4)
         row |= {
             "week": week,
@@ -116,7 +118,8 @@ def _payments(rng):
             "score": _sometimes(rng, round(rng.betavariate(1 + 3 * row["target"], 2), 1), UNUSABLE),
             "target": _sometimes(rng, row["target"], [None, 2, -1]),
         }
-        row |= {2: {"v6": None, "device": None}, 3: {"target": None}, 5: {"target": 0}}.get(week, {})
+        faults = {2: {"v6": None, "device": None}, 3: {"target": None}, 5: {"target": 0}}
+        row |= faults.get(week, {})
         rows.append(row)
     hot = next(r for r in rows if r["week"] == 9 and r["target"] == 1 and r["score"] == 0.7)
     rows += rng.sample(rows, 20) + [hot] * 190
@@ -136,7 +139,9 @@ def _raw_payments(rng):
                 "txn_id": txn_id,
                 "v2": None,
                 "time_s": _sometimes(rng, rng.uniform(0, 2e6), times, 0.3),
-                "amount": _sometimes(rng, rng.uniform(0, 900), [*UNUSABLE, -1.0, -5.0, -0.5, 0.0], 0.3),
+                "amount": _sometimes(
+                    rng, rng.uniform(0, 900), [*UNUSABLE, -1.0, -5.0, -0.5, 0.0], 0.3
+                ),
                 "class_label": _sometimes(rng, fraud, [None, 2], 0.05),
             }
         )
@@ -146,7 +151,12 @@ def _raw_payments(rng):
 def _label_events(rng, payments):
     delays = [0, -1e-6, 30 * 86400, 30 * 86400 + 1e-6, 0.999, 86400, 86400, 9e6]
     events = [
-        (n, p["txn_id"], p["event_ts"] + timedelta(seconds=rng.choice(delays)), rng.choice([0, 1, 1, None, 3]))
+        (
+            n,
+            p["txn_id"],
+            p["event_ts"] + timedelta(seconds=rng.choice(delays)),
+            rng.choice([0, 1, 1, None, 3]),
+        )
         for n, p in enumerate(rng.choices(payments, k=250))
     ]
     return events + events[:30] + [(900, 5, MONDAY, 1)]
@@ -207,9 +217,15 @@ def _alert_lines():
 
     texts = [
         *(line(f"Week {week}: moved") for week in (1, 2, "003", 4, 5, 6, 77, 1234567890, -1)),
-        *(line(f"Week {week}: F1", type="performance_degradation", severity="CRITICAL") for week in range(9)),
+        *(
+            line(f"Week {week}: F1", type="performance_degradation", severity="CRITICAL")
+            for week in range(9)
+        ),
         *(line(timestamp=t) for t in ("2024-02-30T00:00:00", "2024-01-08 09:00:00", "", None)),
-        *(line(timestamp=f"2024-01-09T{t}") for t in ("01:02:03", "01:02:03.1234567", "01:02:03Z", "24:00:00")),
+        *(
+            line(timestamp=f"2024-01-09T{time}")
+            for time in ("01:02:03", "01:02:03.1234567", "01:02:03Z", "24:00:00")
+        ),
         line('Week 2: "quoted" \\ → nächtlich\n', severity=None),
         line(" Week 2: padded"),
         line("week 2: lower case"),
@@ -227,14 +243,18 @@ def _alert_lines():
 
 def _deliveries():
     full = ",".join([*FEATURES, "target", "week"]) + "\n" + ",".join(["0.5"] * 30 + ["1", "1"])
-    numbers = ["1", "-1.", "+.5", "1e3", "2E-2", " 3 ", "nAn", "", "inf", "1d", "0x10", "1 2", ".", "-nan", "٣"]
+    numbers = "1|-1.|+.5|1e3|2E-2| 3 |nAn||inf|1d|0x10|1 2|.|-nan|٣".split("|")
     files = [
         ("a/week_01.csv", 1, full),
         ("a/week_01.csv", 3, "v1,target\n1,0\n"),
         ("a/week_01.csv", 3, "v1,target\n2,1\n2,1\n"),
         ("a/week_01.csv", 2, "v1,target\n3,0\n"),
         ("b/week_1.csv", 1, full + "\n\n"),
-        ("week_0105.csv", 1, "\ufeff TARGET ,V4,v4,,Note\r\n1,0.5,x,,y\r\n  \r\n2,1,1,1,1\r\n1,2\r\n,,,,"),
+        (
+            "week_0105.csv",
+            1,
+            "\ufeff TARGET ,V4,v4,,Note\r\n1,0.5,x,,y\r\n  \r\n2,1,1,1,1\r\n1,2\r\n,,,,",
+        ),
         ("c/week_02.csv", 1, "v1,target\n" + "\n".join(f"{number},0" for number in numbers)),
         ("c/week_03.csv", 1, ""),
         ("c/week_04.csv", 1, "v1,target"),
@@ -244,4 +264,6 @@ def _deliveries():
         ("c/old_week_02.csv", 1, "b,a,b,week"),
         ("c/week_12345.csv", 1, full),
     ]
-    return [(n, path, MONDAY + timedelta(days=day), body) for n, (path, day, body) in enumerate(files)]
+    return [
+        (n, path, MONDAY + timedelta(days=day), body) for n, (path, day, body) in enumerate(files)
+    ]

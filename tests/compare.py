@@ -47,7 +47,9 @@ def assert_rows(actual, expected, tolerance=1e-9):
     left, right = (sorted(map(tuple, _rows(side)), key=_sort_key) for side in (actual, expected))
     assert len(left) == len(right), f"{len(left)} rows, expected {len(right)}"
     for found, wanted in zip(left, right):
-        same = len(found) == len(wanted) and all(_same(*pair, tolerance) for pair in zip(found, wanted))
+        same = len(found) == len(wanted) and all(
+            _same(*pair, tolerance) for pair in zip(found, wanted)
+        )
         assert same, f"{found} differs from {wanted}"
 
 

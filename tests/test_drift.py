@@ -77,14 +77,18 @@ def test_psi_of_worked_examples(spark):
     assert_rows(found.select("week", "psi"), list(zip(batches, expected)), tolerance=1e-6)
 
 
-@pytest.mark.parametrize(("baseline", "batch"), [([7] * 100, HUNDRED), ([0] * 95 + [1] * 5, [1] * 100)])
+@pytest.mark.parametrize(
+    ("baseline", "batch"), [([7] * 100, HUNDRED), ([0] * 95 + [1] * 5, [1] * 100)]
+)
 def test_psi_is_blind_to_constant_and_binary_features(spark, baseline, batch):
     found = psi_by_feature(column(spark, batch), Profile.fit(column(spark, baseline), ["x"]), [])
     assert found.first().psi == 0.0
 
 
 def test_psi_skips_features_that_the_batch_lacks(spark):
-    profile = Profile.fit(column(spark, HUNDRED).selectExpr("-x AS `odd name`", "x"), ["odd name", "x"])
+    profile = Profile.fit(
+        column(spark, HUNDRED).selectExpr("-x AS `odd name`", "x"), ["odd name", "x"]
+    )
     batch = column(spark, range(51, 151))
     found = psi_by_feature(batch, profile.shared_with(batch), [])
     assert_rows(found.select("feature", "psi"), [("x", 3.454377)], tolerance=1e-6)
@@ -111,7 +115,9 @@ def test_distances_of_random_groups(spark, either_path, baseline_group):
             expected.append((week, len(grid), float(gaps.max()), float(gaps[:-1] @ np.diff(grid))))
         else:
             expected.append((week, len(set(baseline)), None, None))
-    found = compare_distributions(column(spark, baseline), groups(spark, samples), ["x"], ["week"], 5)
+    found = compare_distributions(
+        column(spark, baseline), groups(spark, samples), ["x"], ["week"], 5
+    )
     assert_rows(found.select("week", "n_distinct", "statistic", "distance"), expected)
 
 
@@ -133,7 +139,9 @@ def test_category_tests_on_a_worked_example(spark):
 
 def test_ties_in_a_report_keep_feature_order(spark):
     rows = [(6, 0, "a", 0.15), (6, 1, "b", 0.15 + 1e-12), (6, 2, "c", None), (6, 3, "d", 0.2007)]
-    report = drift_report(frame(spark, rows, "week int, feature_index int, feature string, psi double"))
+    report = drift_report(
+        frame(spark, rows, "week int, feature_index int, feature string, psi double")
+    )
     assert_rows(report.select("feature", "psi_rank"), [("d", 1), ("a", 2), ("b", 3), ("c", 4)])
     assert top_drifted(report, 4).count() == 3
 
@@ -144,7 +152,9 @@ def test_growing_shifts_are_pinned_on_the_shifted_features(spark):
         return spark.range(5000).select(F.col("id").alias("txn_id"), *draws)
 
     shifted = shift_features(normal_rows(1), ["b", "d"])
-    psi_rows = psi_by_feature(shifted, Profile.fit(normal_rows(2), list("abcd")), ["scenario", "phase"])
+    psi_rows = psi_by_feature(
+        shifted, Profile.fit(normal_rows(2), list("abcd")), ["scenario", "phase"]
+    )
     summary = drift_summary(psi_rows, ["scenario", "phase"]).where(F.col("phase") != "gradual")
     expected = [("none", "OK", []), *[("severe", "CRITICAL", ["b", "d"])] * 4]
     assert_rows(summary.select("phase", "psi_status", "drifted_features"), expected)

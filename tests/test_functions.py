@@ -58,7 +58,8 @@ def test_a_psi_on_the_warning_level_warns_without_being_drifted(spark):
 
 def test_thresholds_can_be_changed(spark):
     strict = Thresholds(psi_warning=0.01, psi_critical=0.05)
-    assert apply(spark, lambda x: status.psi_status(x, strict), [0.02, 0.05]) == ["WARNING", "CRITICAL"]
+    grades = apply(spark, lambda x: status.psi_status(x, strict), [0.02, 0.05])
+    assert grades == ["WARNING", "CRITICAL"]
 
 
 def test_a_reading_on_a_bound_is_in_the_higher_band(spark):
@@ -77,7 +78,9 @@ def test_normal_tails_match_the_error_function(spark):
 def test_chi_square_tail_matches_the_poisson_sum(spark, dof):
     statistics = [max(0.1, dof + steps * math.sqrt(2 * dof)) for steps in (-3, -0.1, 0, 0.1, 1, 5)]
     expected = [
-        math.fsum(math.exp(k * math.log(x / 2) - x / 2 - math.lgamma(k + 1)) for k in range(dof // 2))
+        math.fsum(
+            math.exp(k * math.log(x / 2) - x / 2 - math.lgamma(k + 1)) for k in range(dof // 2)
+        )
         for x in statistics
     ]
     found = apply(spark, lambda x: tails.chi_square_tail(x, F.lit(dof)), statistics)

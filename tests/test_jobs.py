@@ -47,7 +47,9 @@ def test_monitoring_from_csv_resumes_after_a_stop(spark, awkward, tmp_path, monk
     expected = f"SELECT * EXCLUDE (n_rows) FROM ({streams_sql.MODEL_RESULTS})"
     assert_matches_sql(results, awkward.data_dir, expected)
     assert_same_records(outputs, before)
-    assert_rows(outputs.alert_log.read().select("message"), evaluate_alerts(results).select("message"))
+    assert_rows(
+        outputs.alert_log.read().select("message"), evaluate_alerts(results).select("message")
+    )
     reports = spark.read.parquet(f"{output}/drift_reports")
     in_order = reports.select("week", *reports.drop("week").columns)
     assert_matches_sql(in_order, awkward.data_dir, drift_sql.DRIFT_REPORT)
@@ -117,12 +119,15 @@ def test_an_extract_without_ids_gets_some(spark, awkward, tmp_path):
 
 
 def test_labels_end_the_same_whichever_side_comes_first(spark, awkward, tmp_path):
-    stored, rows, events = LabelledPayments(spark, str(tmp_path)), awkward["batch_rows"], awkward["label_events"]
+    stored = LabelledPayments(spark, str(tmp_path))
+    rows, events = awkward["batch_rows"], awkward["label_events"]
     stored.merge(rows.where("week < 5"), events.where("label_id >= 100"))
     assert stored.unmatched().count() > 1
     stored.merge(rows.where("week >= 5"), events.where("label_id < 120"))
     assert_matches_sql(stored.read(), awkward.data_dir, quality_sql.ATTACH_LABELS)
-    assert_matches_sql(stored.merge(rows.limit(0), events), awkward.data_dir, quality_sql.ATTACH_LABELS)
+    assert_matches_sql(
+        stored.merge(rows.limit(0), events), awkward.data_dir, quality_sql.ATTACH_LABELS
+    )
     assert [row.label_id for row in stored.unmatched().collect()] == [900]
 
 

@@ -21,7 +21,10 @@ from tests import textbook
 from tests.awkward import INF, NAN, TREE, frame
 from tests.compare import assert_rows
 
-FEW_TREES = Boosting(n_estimators=3, max_depth=3, learning_rate=0.5)
+SEASON = "first_day date, final_day date"
+FEW_TREES = Boosting(
+    n_estimators=3, max_depth=3, learning_rate=0.5, min_leaf_rows=1, feature_subset="all"
+)
 
 
 def stump(spark, threshold, missing_left=True):
@@ -50,13 +53,17 @@ def test_default_settings():
 @pytest.mark.parametrize("missing_left", [True, False])
 def test_a_split_is_strict_and_routes_missing_values(spark, missing_left):
     values = [np.nextafter(0.1, 0), 0.1, -INF, INF, NAN, None]
-    scored = stump(spark, 0.1, missing_left).predict(frame(spark, enumerate(values), "id int, v1 double"))
+    scored = stump(spark, 0.1, missing_left).predict(
+        frame(spark, enumerate(values), "id int, v1 double")
+    )
     missing = int(not missing_left)
     assert [row.prediction for row in sorted(scored.collect())] == [0, 1, 0, 1, missing, missing]
 
 
 def test_a_model_of_lone_leaves_needs_no_features(spark):
-    model = TreeEnsemble(frame(spark, [(0, [{"leaf_value": 1.0}]), (1, [{"leaf_value": -1.0}])], TREE))
+    model = TreeEnsemble(
+        frame(spark, [(0, [{"leaf_value": 1.0}]), (1, [{"leaf_value": -1.0}])], TREE)
+    )
     assert_rows(model.predict(spark.range(1)), [(0, 0.5, 0)])
 
 
@@ -80,7 +87,9 @@ def test_class_weights_let_a_rare_class_be_predicted(spark):
 
 def test_a_saved_classifier_ranks_held_out_fraud_high(spark, sample, tmp_path):
     settings = Boosting(n_estimators=12)
-    scored = train.train_classifier(spark, sample.path("card_txns"), str(tmp_path), settings).toPandas()
+    scored = train.train_classifier(
+        spark, sample.path("card_txns"), str(tmp_path), settings
+    ).toPandas()
     assert len(scored) == sample["card_txns"].count() and scored.model_score.between(0, 1).all()
     assert (scored.prediction == (scored.model_score > 0.5)).all()
     assert (scored.target.isna() == (scored.split == "unlabelled")).all()
@@ -89,7 +98,8 @@ def test_a_saved_classifier_ranks_held_out_fraud_high(spark, sample, tmp_path):
 
 
 def test_holdout_metrics_of_the_stored_model(spark, awkward):
-    test = awkward.model().score(split_examples(awkward["card_txns"]).where("split = 'test'")).toPandas()
+    examples = split_examples(awkward["card_txns"])
+    test = awkward.model().score(examples.where("split = 'test'")).toPandas()
     found = scoring.holdout_metrics(spark, awkward.data_dir).first()
     assert (found.n_usable, found.n_positive) == (len(test), test.target.sum())
     assert found.pr_auc == pytest.approx(textbook.average_precision(test.target, test.model_score))
@@ -109,7 +119,9 @@ def test_training_then_monitoring_works_from_the_saved_copies(spark, awkward, tm
 
     of_training = F.col("run_name") == "baseline_training"
     params = dict(outputs.runs.params.read().where(of_training).select("param", "value").collect())
-    metrics = dict(outputs.runs.metrics.read().where(of_training).select("metric", "value").collect())
+    metrics = dict(
+        outputs.runs.metrics.read().where(of_training).select("metric", "value").collect()
+    )
     assert params.items() >= {"n_estimators": "3", "max_depth": "3", "learning_rate": "0.5"}.items()
     assert metrics["baseline_f1"] > 0.7 and metrics["baseline_pr_auc"] > 0.6
 
@@ -118,13 +130,19 @@ def test_training_then_monitoring_works_from_the_saved_copies(spark, awkward, tm
     for result in results:
         week = scored[scored.week == result.week]
         assert (result.n_rows, result.n_labelled) == (len(week), week.target.isin([0, 1]).sum())
-        assert result.pr_auc == pytest.approx(textbook.average_precision(week.target, week.model_score))
-        assert result.max_psi == pytest.approx(max(textbook.psi(known[f], week[f]) or 0 for f in FEATURES))
+        assert result.pr_auc == pytest.approx(
+            textbook.average_precision(week.target, week.model_score)
+        )
+        assert result.max_psi == pytest.approx(
+            max(textbook.psi(known[f], week[f]) or 0 for f in FEATURES)
+        )
 
 
 def test_a_candidate_that_is_only_as_good_is_saved_but_not_promoted(spark, tmp_path):
     rows = production(spark, weeks=14, jump_week=99)
-    contest = train.retrain_and_promote(rows.union(rows), stump(spark, 1.5), str(tmp_path), settings=FEW_TREES)
+    contest = train.retrain_and_promote(
+        rows.union(rows), stump(spark, 1.5), str(tmp_path), settings=FEW_TREES
+    )
     assert_rows(contest, [(date(2024, 4, 7), 76 * 20, 14 * 20, 4.0, 1.0, 1.0, 1.0, 1.0, False)])
     outputs = Outputs(spark, str(tmp_path))
     assert outputs.models.in_service() is None
@@ -134,10 +152,13 @@ def test_a_candidate_that_is_only_as_good_is_saved_but_not_promoted(spark, tmp_p
 
 def test_the_closed_loop_waits_out_a_season_and_then_recovers(spark, tmp_path):
     rows = production(spark, weeks=8, jump_week=3)
-    season = frame(spark, [(date(2024, 1, 15), date(2024, 1, 28))], "first_day date, final_day date")
+    season = frame(spark, [(date(2024, 1, 15), date(2024, 1, 28))], SEASON)
     # These verdicts would flip every label, but they come in after the last week.
     future = rows.selectExpr(
-        "txn_id AS label_id", "txn_id", "event_ts + INTERVAL 99 DAYS AS labelled_at", "1 - target AS target"
+        "txn_id AS label_id",
+        "txn_id",
+        "event_ts + INTERVAL 99 DAYS AS labelled_at",
+        "1 - target AS target",
     )
     profile = Profile.fit(rows.where("week = 1"))
     loop = ClosedLoop(rows, future, season, stump(spark, 1.5), profile, str(tmp_path), FEW_TREES)
@@ -150,9 +171,25 @@ def test_the_closed_loop_waits_out_a_season_and_then_recovers(spark, tmp_path):
     assert [week.f1 == 1 for week in weeks] == [True] * 2 + [False] * 3 + [True] * 3
 
 
+def test_the_closed_loop_rests_after_a_rejection_and_remembers_the_drift(spark, tmp_path):
+    rows = production(spark, weeks=7, jump_week=99).withColumn(
+        "v2", F.expr("txn_id % 10 + 10D * int(week > 1)")
+    )
+    profile = Profile.fit(rows.where("week = 1"))
+    inputs = rows, frame(spark, [], LABEL_EVENT), frame(spark, [], SEASON)
+    loop = ClosedLoop(
+        *inputs, stump(spark, 1.5), profile, str(tmp_path), FEW_TREES, cooldown_weeks=2
+    )
+    weeks = sorted(loop.run().collect())
+    assert [week.decision for week in weeks] == ["none", "hold_spike", *["schedule_retraining"] * 5]
+    assert [week.outcome for week in weeks[3:]] == ["rejected", "cooldown", "cooldown", "rejected"]
+
+
 def test_the_closed_loop_goes_on_when_it_cannot_train(spark, tmp_path):
     rows = production(spark, weeks=2, jump_week=2)
-    no_verdicts, no_seasons = frame(spark, [], LABEL_EVENT), frame(spark, [], "first_day date, final_day date")
+    no_verdicts, no_seasons = frame(spark, [], LABEL_EVENT), frame(spark, [], SEASON)
     profile = Profile.fit(rows.where("week = 1"))
-    loop = ClosedLoop(rows, no_verdicts, no_seasons, stump(spark, 1.5), profile, str(tmp_path), FEW_TREES)
+    loop = ClosedLoop(
+        rows, no_verdicts, no_seasons, stump(spark, 1.5), profile, str(tmp_path), FEW_TREES
+    )
     assert_rows(loop.run().select("week", "outcome"), [(1, None), (2, "too_few_labels")])

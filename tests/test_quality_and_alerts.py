@@ -24,7 +24,12 @@ def test_f1_is_macro_and_average_precision_is_stepwise(spark):
     rows += [(4, target, 1000 * score**3) for target, score in SCORED]
     measured = quality(frame(spark, rows, "week int, target int, score double"))
     stepwise = (1 + 2 / 3 + 3 / 5) / 3
-    expected = [(1, (2 / 3 + 4 / 7) / 2, stepwise), (2, 1.0, 0.0), (3, None, None), (4, 3 / 11, stepwise)]
+    expected = [
+        (1, (2 / 3 + 4 / 7) / 2, stepwise),
+        (2, 1.0, 0.0),
+        (3, None, None),
+        (4, 3 / 11, stepwise),
+    ]
     assert_rows(measured.select("week", "f1", "pr_auc"), expected)
 
 
@@ -41,7 +46,13 @@ def test_classification_report(spark):
 
 
 def test_alert_boundaries_and_wording(spark):
-    readings = [(1, 0.0999, 0.8, 0), (2, 0.1, 0.9, 0), (3, 0.2, 0.9, None), (4, None, 0.7999, 0), (5, 0.15, 0.5, 2)]
+    readings = [
+        (1, 0.0999, 0.8, 0),
+        (2, 0.1, 0.9, 0),
+        (3, 0.2, 0.9, None),
+        (4, None, 0.7999, 0),
+        (5, 0.15, 0.5, 2),
+    ]
     raised = evaluate_alerts(frame(spark, readings, READING))
     expected = [
         (1, "WARNING", 0.1, "Week 2: largest PSI is 0.100; drifted features: 0."),
@@ -55,14 +66,23 @@ def test_alert_boundaries_and_wording(spark):
 
 
 def test_drift_that_grows_while_f1_stays_silent(spark):
-    readings = [(1, 0.004, 1.0, 0), (4, 0.005, 0.98, 0), (5, 0.106, 0.94, 1), (6, 0.201, 0.96, 4), (12, 2.96, 0.93, 4)]
+    readings = [
+        (1, 0.004, 1.0, 0),
+        (4, 0.005, 0.98, 0),
+        (5, 0.106, 0.94, 1),
+        (6, 0.201, 0.96, 4),
+        (12, 2.96, 0.93, 4),
+    ]
     results = frame(spark, readings, READING).withColumns(
         {"monitor_id": F.lit(1), "alert_status": alert_status()}
     )
-    assert_rows(history.first_breach(results), [(1, "WARNING", 5, 0.106), (1, "CRITICAL", 6, 0.201)])
+    assert_rows(
+        history.first_breach(results), [(1, "WARNING", 5, 0.106), (1, "CRITICAL", 6, 0.201)]
+    )
     assert_rows(history.detection_lead(results), [(1, 5, None, None, 740.0, 0.93, 1.0)])
     newest = history.latest_kpis(results).first()
-    assert (newest.week, newest.psi_status, newest.f1_delta) == (12, "CRITICAL", pytest.approx(-0.03))
+    assert (newest.week, newest.psi_status) == (12, "CRITICAL")
+    assert newest.f1_delta == pytest.approx(-0.03)
 
 
 def test_every_due_alert_is_raised_and_makes_a_log_line(spark, awkward):
@@ -70,7 +90,9 @@ def test_every_due_alert_is_raised_and_makes_a_log_line(spark, awkward):
     raised = alerts.evaluate_alerts(spark, awkward.data_dir)
     assert_rows(raised.dropna().select(columns), run_sql(awkward.data_dir, alerts_sql.DUE_ALERTS))
 
-    lines = [json.loads(row.line_text) for row in alerts.alert_json(spark, awkward.data_dir).collect()]
+    lines = [
+        json.loads(row.line_text) for row in alerts.alert_json(spark, awkward.data_dir).collect()
+    ]
     assert all(datetime.fromisoformat(line["timestamp"]).microsecond == 123456 for line in lines)
     logged = [(line["monitor_id"], line["week"], line["type"], line["message"]) for line in lines]
     assert_rows(alerts.alert_message(spark, awkward.data_dir), logged)
@@ -91,7 +113,7 @@ def test_the_log_grows_without_repeats_and_keeps_broken_lines(spark, tmp_path):
     assert log.read().count() == 0
 
     due = evaluate_alerts(frame(spark, [(-1, 0.3, 0.9, 1), (2, 0.15, 0.5, 2)], READING))
-    assert [row.raised_at for row in log.append_missing(due.where("week < 0"), now).collect()] == [now]
+    assert_rows(log.append_missing(due.where("week < 0"), now).select("raised_at"), [(now,)])
     # A line cut off on purpose, as a writer that died would leave it.
     (folder / "broken.json").write_text('{"type": "data_drift", "message": "Week 2: ')
     before = {path: path.read_bytes() for path in folder.glob("*.json")}

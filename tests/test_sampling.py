@@ -17,10 +17,14 @@ from tests.awkward import frame
 from tests.compare import assert_rows
 
 
-@pytest.mark.parametrize(("negatives", "positives", "held_out"), [(990, 10, (198, 2)), (3, 2, (1, 0))])
+@pytest.mark.parametrize(
+    ("negatives", "positives", "held_out"), [(990, 10, (198, 2)), (3, 2, (1, 0))]
+)
 def test_a_fifth_of_each_class_is_held_out(spark, negatives, positives, held_out):
     labels = [0] * negatives + [1] * positives + [None, 2]
-    split = stratified_split(frame(spark, enumerate(labels), "txn_id bigint, target int")).toPandas()
+    split = stratified_split(
+        frame(spark, enumerate(labels), "txn_id bigint, target int")
+    ).toPandas()
     assert tuple(((split.split == "test") & (split.target == k)).sum() for k in (0, 1)) == held_out
     assert list(split.split[-2:]) == ["unlabelled"] * 2
 
@@ -40,7 +44,9 @@ def test_samples_equal_a_full_ranking_of_distinct_keys(spark, population):
     keys = spark.range(population).select(F.col("id").alias("txn_id"))
     with_copies = keys.union(spark.range(2000).select(F.col("id") % 2)).repartition(3)
     slot = F.row_number().over(Window.partitionBy("draw").orderBy(uniform(SEED, "draw", "txn_id")))
-    ranked = keys.withColumn("draw", F.explode(F.lit([1, 2, 3]))).select("draw", slot.alias("slot"), "txn_id")
+    ranked = keys.withColumn("draw", F.explode(F.lit([1, 2, 3]))).select(
+        "draw", slot.alias("slot"), "txn_id"
+    )
     assert_rows(sample_batches(with_copies, size=50, draws=3), ranked.where("slot <= 50"))
 
 
@@ -59,7 +65,8 @@ def test_shift_noise_has_the_stated_size_and_is_independent(spark, sample):
     standardised = []
     for scenario, magnitude in enumerate(MAGNITUDES):
         for name in STRESSED_FEATURES:
-            before, after = original[name].to_numpy(), shifted[shifted.scenario == scenario][name].to_numpy()
+            before = original[name].to_numpy()
+            after = shifted[shifted.scenario == scenario][name].to_numpy()
             shift, usable = magnitude * textbook.finite(before).std(), np.isfinite(before)
             noise, deviation = after - before - shift, 0.3 * shift
             allowed = 5 * deviation / math.sqrt(usable.sum())

@@ -66,12 +66,15 @@ def test_a_heavy_group_is_cut_evenly_and_light_ones_stay_whole(lopsided, tiny_gr
 def test_any_number_of_heavy_groups_is_found(spark, tiny_groups):
     rows = spark.range(1200 * 21 + 5).selectExpr("id div 21 AS key")
     heavy = skew.HeavyGroups.find(rows, ["key"])
-    assert (heavy.n_rows, heavy.inside(rows).count(), heavy.outside(rows).count()) == (25200, 25200, 5)
+    assert heavy.n_rows == heavy.inside(rows).count() == 1200 * 21
+    assert heavy.outside(rows).count() == 5
 
 
 def test_a_salted_join_equals_a_plain_one(spark, lopsided, tiny_groups):
     lookup = spark.range(500).selectExpr("id AS key", "-id AS label")
-    assert_rows(skew.salted_join(lopsided, lookup, ["key"], "left"), lopsided.join(lookup, "key", "left"))
+    assert_rows(
+        skew.salted_join(lopsided, lookup, ["key"], "left"), lopsided.join(lookup, "key", "left")
+    )
 
 
 def test_a_cluster_must_name_its_shared_folder():

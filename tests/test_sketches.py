@@ -69,7 +69,9 @@ def test_average_precision(data):
 
 def test_score_summary_is_compact_and_keeps_rare_positives_apart(spark):
     rows = spark.range(150_000).selectExpr(
-        "int(id % 2) AS week", "int(id % 499 = 0) AS target", "0.5 + 1e-9 * (randn(1) + 3 * target) AS score"
+        "int(id % 2) AS week",
+        "int(id % 499 = 0) AS target",
+        "0.5 + 1e-9 * (randn(1) + 3 * target) AS score",
     )
     summary = sketches.score_summary(rows).checkpoint()
     assert summary.count() < 8000

@@ -67,7 +67,8 @@ def test_an_upsert_replaces_all_rows_of_its_keys_across_snapshots(spark, tmp_pat
     monkeypatch.setattr(storage, "SNAPSHOT_INTERVAL", 3)
     table = KeyedTable(spark, str(tmp_path), PAIR, ["key"])
     assert table.read().count() == 0
-    for rows in ([(1, "a"), (1, "b"), (None, "c")], [(1, "d")], [(2, "e")], [(2, "f"), (2, "g")], []):
+    upserts = [(1, "a"), (1, "b"), (None, "c")], [(1, "d")], [(2, "e")], [(2, "f"), (2, "g")], []
+    for rows in upserts:
         table.upsert(frame(spark, rows, PAIR))
     assert_rows(table.read(), [(1, "d"), (None, "c"), (2, "f"), (2, "g")])
     assert Journal(spark, str(tmp_path), PAIR).read([3]).count() == 3
@@ -77,15 +78,21 @@ def test_a_failed_upsert_leaves_the_table_as_it_was(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), PAIR, ["key"])
     table.upsert(frame(spark, [(1, "kept")], PAIR))
     with pytest.raises(PySparkException):
-        table.upsert(spark.range(8).selectExpr("id AS key", "if(id < 7, 'new', raise_error('stop')) AS value"))
+        table.upsert(
+            spark.range(8).selectExpr("id AS key", "if(id < 7, 'new', raise_error('stop')) AS value"),
+        )
     unfinished = frame(spark, [(1, "half written")], PAIR).write
-    unfinished.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(f"{tmp_path}/commit=3")
+    unfinished.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(
+        f"{tmp_path}/commit=3"
+    )
     assert_rows(table.read(), [(1, "kept")])
     table.upsert(frame(spark, [(2, "added")], PAIR))
     assert_rows(table.read(), [(1, "kept"), (2, "added")])
 
 
-def test_deliveries_end_the_same_in_any_order_and_after_a_stop(spark, awkward, tmp_path, monkeypatch):
+def test_deliveries_end_the_same_in_any_order_and_after_a_stop(
+    spark, awkward, tmp_path, monkeypatch
+):
     store, deliveries = DeliveryStore(spark, str(tmp_path)), awkward["batch_files"]
     store.load(deliveries.where("file_id = 0"))
     assert_rows(store.rows().select("file_path", "v1", "v28"), [("a/week_01.csv", 0.5, 0.5)])
@@ -104,11 +111,21 @@ def test_deliveries_end_the_same_in_any_order_and_after_a_stop(spark, awkward, t
 
     for part in ("file_id != 3", "file_id = 3", "true"):
         store.load(deliveries.where(part))
-    lines = run_sql(awkward.data_dir, f"SELECT file_path, line_no, verdict FROM ({intake_sql.INGEST_BATCH_FILES})")
-    assert_rows(store.rows().select("file_path", "line_no"), [line[:2] for line in lines if line[2] == "ok"])
+    lines = run_sql(
+        awkward.data_dir,
+        f"SELECT file_path, line_no, verdict FROM ({intake_sql.INGEST_BATCH_FILES})",
+    )
+    assert_rows(
+        store.rows().select("file_path", "line_no"), [line[:2] for line in lines if line[2] == "ok"]
+    )
     quarantine = store.quarantine()
-    assert_rows(quarantine.select("file_path", "line_no", "verdict"), [line for line in lines if line[2] != "ok"])
-    assert_rows(quarantine.where("week = 6").select("raw_line"), [("x,1.0",), ("1,1.0",), ("1,0,",)])
+    assert_rows(
+        quarantine.select("file_path", "line_no", "verdict"),
+        [line for line in lines if line[2] != "ok"],
+    )
+    assert_rows(
+        quarantine.where("week = 6").select("raw_line"), [("x,1.0",), ("1,1.0",), ("1,0,",)]
+    )
     assert store.ledger().where("file_path = 'a/week_01.csv'").first()[2:] == (4, 2, 2, 0)
 
 

@@ -126,7 +126,9 @@ def test_live_monitor(spark, awkward, payments, folder, in_two_halves):
     assert_rows(job.alerts(), evaluate_alerts(result).drop("alert_no"))
     recorded = job.outputs.runs.metrics.read()
     assert recorded.count() == 8 * result.count()
-    assert_rows(recorded.where("metric = 'f1_score'").select("step", "value"), result.select("week", "f1"))
+    assert_rows(
+        recorded.where("metric = 'f1_score'").select("step", "value"), result.select("week", "f1")
+    )
 
 
 def test_an_alert_is_withdrawn_when_the_rest_of_its_week_arrives(spark, awkward, payments, folder):
