@@ -49,6 +49,11 @@ def clean_channel(channel: Column | str) -> Column:
     return F.coalesce(F.nullif(F.lower(F.trim(channel)), F.lit("")), F.lit("unknown"))
 
 
+def evaluated_once(costly: Column) -> Column:
+    """The same value as a generator, so that later filters are not each given a copy of the work."""
+    return F.explode_outer(F.array(costly))
+
+
 def constant(value: object, data_type: str) -> Column:
     """A nested literal, sent as one JSON text that the optimizer folds before the job starts."""
     return F.from_json(F.lit(json.dumps(value)), data_type)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from driftgauge.operators.labels import attach_labels, decided_verdicts
+from driftgauge.operators.skew import salted_join
 from driftgauge.sources.schemas import LABEL_EVENT
 from driftgauge.sources.storage import Journal, KeyedTable, read_parquet, replace_table
 
@@ -33,7 +34,7 @@ class LabelledPayments:
         self._payments.upsert(attach_labels(touched.dropDuplicates(["txn_id"]), verdicts))
 
         unknown = verdicts.select("txn_id").distinct().join(self.read(), "txn_id", "left_anti")
-        replace_table(verdicts.join(unknown, "txn_id", "left_semi"), self._folder, _UNMATCHED)
+        replace_table(salted_join(verdicts, unknown, ["txn_id"]), self._folder, _UNMATCHED)
         return self.read()
 
     def read(self) -> DataFrame:

@@ -78,7 +78,10 @@ def measure_model(rows: DataFrame, model: Classifier | None) -> DataFrame:
 
 
 def assess(
-    rows: DataFrame, profile: Profile, model: Classifier | None = None, limits: Thresholds = Thresholds()
+    rows: DataFrame,
+    profile: Profile,
+    model: Classifier | None = None,
+    limits: Thresholds = Thresholds(),
 ) -> Assessment:
     """Measure drift and quality for every week of ``rows``."""
     psi_rows, measured = in_parallel(

@@ -51,7 +51,10 @@ def refresh_baseline(
 
 
 def baseline_refresh_replay(
-    rows: DataFrame, profile: Profile, limits: Thresholds = Thresholds(), patience: int = SUSTAINED_WEEKS
+    rows: DataFrame,
+    profile: Profile,
+    limits: Thresholds = Thresholds(),
+    patience: int = SUSTAINED_WEEKS,
 ) -> DataFrame:
     """Each week's drift, had the baseline been refreshed after ``patience`` critical weeks.
 

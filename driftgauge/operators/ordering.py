@@ -77,12 +77,13 @@ class ValueRanges:
         *,
         descending: bool = False,
         min_ranges: int = 2,
+        max_ranges: int = MAX_PIECES,
     ) -> "ValueRanges":
         """Choose cuts that share out the heavy groups' rows evenly; none if all are light."""
         heavy = HeavyGroups.find(rows, keys)
         if heavy is None:
             return cls(None, [[] for _ in features], descending)
-        n_ranges = min(max(math.ceil(heavy.n_rows / group_limit(rows)), min_ranges), MAX_PIECES)
+        n_ranges = min(max(math.ceil(heavy.n_rows / group_limit(rows)), min_ranges), max_ranges)
         fraction = min(1.0, _SAMPLE_ROWS_PER_RANGE * n_ranges / heavy.n_rows)
         sample = feature_values(heavy.inside(rows.sample(fraction, SEED)), features)
         levels = constant([step / n_ranges for step in range(1, n_ranges)], "array<double>")

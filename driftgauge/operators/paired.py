@@ -5,12 +5,13 @@ range of one feature, with the baseline's values there (once, however many batch
 the count that each side has below it. Spark then combines the ranges.
 """
 
-from collections import defaultdict
 from collections.abc import Sequence
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -18,11 +19,14 @@ from pyspark.sql.types import StructType
 
 from driftgauge.functions.values import constant
 from driftgauge.operators.ordering import RANGE, ValueRanges, so_far, whole
-from driftgauge.operators.runs import sorted_runs
+from driftgauge.operators.runs import group_rows, sorted_runs
 from driftgauge.session import materialize, send_with_tasks
 
 send_with_tasks(__name__)
 
+# A range is held in memory as a whole, so very large inputs are cut finer than for a sort.
+_MAX_RANGES = 16_384
+
 _MEASURES = """feature_index int, n_baseline bigint, n_values bigint, gap double, area double,
     n_distinct bigint, categories array<struct<n: bigint, base: bigint>>"""
 
@@ -40,7 +44,8 @@ def compare_distributions(
     both = rows.select(*keys, F.lit(False).alias("is_baseline"), *features).unionByName(
         baseline.select(F.lit(True).alias("is_baseline"), *features), allowMissingColumns=True
     )
-    sides, cuts = [*keys, "is_baseline"], ValueRanges.plan(both, features).cuts
+    sides = [*keys, "is_baseline"]
+    cuts = ValueRanges.plan(both, features, max_ranges=_MAX_RANGES).cuts
     runs = materialize(sorted_runs(both, features, sides, cuts))
     schema = StructType([*both.schema.fields[: len(keys)], *StructType.fromDDL(_MEASURES)])
     arrow_schema = to_arrow_schema(schema)
@@ -101,7 +106,7 @@ def _measure_range(
     index, number = table["feature_index"][0].as_py(), table[RANGE][0].as_py()
     ends = cuts[index][max(number - 1, 0) : number + 1]
     samples = _samples(table, ["is_baseline", *keys])
-    baseline = samples.pop((True, *[None] * len(keys)), _merge([], 0, 0))
+    baseline = samples.pop((True, *[None] * len(keys)), None) or _merge(table.slice(0, 0))
     measures = []
     for (_, *group), batch in samples.items():
         below = np.searchsorted(baseline.values, batch.values)
@@ -127,22 +132,18 @@ def _measure_range(
 
 def _samples(table: pa.Table, sides: list[str]) -> dict[tuple, _Sample]:
     """Sort a range's runs and starting counts by side."""
-    runs, starts = defaultdict(list), {}
-    labels = zip(*(table[name].to_pylist() for name in [*sides, "n_before", "n_total"]))
-    for (*side, before, total), values, counts in zip(labels, table["values"], table["counts"]):
-        if total is None:
-            runs[tuple(side)].append((values.values.to_numpy(), counts.values.to_numpy()))
-        else:
-            starts[tuple(side)] = before, total
-    return {side: _merge(runs[side], *start) for side, start in starts.items()}
-
-
-def _merge(runs: list[tuple[np.ndarray, np.ndarray]], before: int, total: int) -> _Sample:
-    values, weights = map(np.concatenate, zip(([], []), *runs))
+    order, bounds = group_rows(table, sides)
+    arranged = table.take(order)
+    parts = (arranged[start:end] for start, end in pairwise(bounds))
+    return {tuple(part[name][0].as_py() for name in sides): _merge(part) for part in parts}
+
+
+def _merge(side: pa.Table) -> _Sample:
+    values, weights = (pc.list_flatten(side[name]).to_numpy() for name in ("values", "counts"))
+    before, total = (pc.max(side[name]).as_py() or 0 for name in ("n_before", "n_total"))
     distinct, places = np.unique(values, return_inverse=True)
     counts = np.bincount(places, weights).astype(np.int64)
-    levels = np.append(before, counts).cumsum() / max(total, 1)
-    return _Sample(distinct, counts, levels, total)
+    return _Sample(distinct, counts, np.append(before, counts).cumsum() / max(total, 1), total)
 
 
 def _area(baseline: _Sample, batch: _Sample, ends: Sequence[float]) -> float:

@@ -47,7 +47,7 @@ def _sort_partition(
     batches: Iterable[pa.RecordBatch], keys: list[str], cuts: list[np.ndarray]
 ) -> Iterator[pa.RecordBatch]:
     for table in _chunks(batches, _VALUES_IN_MEMORY // len(cuts)):
-        order, bounds = _group_rows(table, keys)
+        order, bounds = group_rows(table, keys)
         labels = [table[key].take(order[bounds[:-1]]).combine_chunks() for key in keys]
         for index, column in enumerate(table.columns[len(keys) :]):
             owners, *runs = _runs(column.to_numpy()[order], bounds, cuts[index])
@@ -67,7 +67,7 @@ def _chunks(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(held)
 
 
-def _group_rows(table: pa.Table, keys: list[str]) -> tuple[np.ndarray, np.ndarray]:
+def group_rows(table: pa.Table, keys: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """The row numbers arranged by group, and where in them each group starts and the last ends."""
     numbers = np.arange(len(table))
     if not keys:

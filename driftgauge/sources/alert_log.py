@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from driftgauge.functions.values import holds
+from driftgauge.functions.values import evaluated_once, holds
 from driftgauge.operators.alerts import ALERT_KEY
 from driftgauge.operators.skew import join_on
 from driftgauge.session import materialize
@@ -43,7 +43,7 @@ def parse_log(lines: DataFrame) -> DataFrame:
     stamp = F.col("alert.timestamp")
     return (
         lines.where(text.rlike(r"\S"))
-        .withColumn("parsed", F.from_json(sealed, _FIELDS, _STRICT_JSON))
+        .withColumn("parsed", evaluated_once(F.from_json(sealed, _FIELDS, _STRICT_JSON)))
         .withColumn("alert", F.when(is_valid, F.get("parsed", 0)))
         .select(
             *lines.columns,

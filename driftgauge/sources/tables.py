@@ -4,7 +4,9 @@ import csv
 import re
 from collections import defaultdict
 from collections.abc import Collection, Iterable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
+from typing import NamedTuple
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +25,16 @@ _BATCH_NAME = r"/week[_=](-?\d+)(?:\.(?:csv|csv\.gz|parquet))?"
 # Part files that share this id come from one Spark write, and so have the same columns.
 _WRITE_ID = re.compile(r"/part-\d+-([0-9a-f-]{36})[^/]*$")
 
+_HEADER_READERS = 16
+
+
+class _Layout(NamedTuple):
+    """What files must have in common to be read in one scan."""
+
+    is_csv: bool
+    columns: tuple[str, ...]
+    folder_depth: int
+
 
 class MissingBatchError(FileNotFoundError):
     """A folder of weekly batches lacks what was asked for."""
@@ -96,11 +108,12 @@ def _read(
         raise FileNotFoundError(f"There is no data at {root}")
     options = {"basePath": root} if files.is_folder(spark, root) else {}
     parts = []
-    for (is_csv, header, _), members in layouts.items():
+    for layout, members in layouts.items():
         sources = list(paths) if len(layouts) == 1 else members
         reader = spark.read.options(**options)
-        if is_csv:
-            scan = reader.csv(sources, _csv_schema(header, wanted), header=True, mode="FAILFAST")
+        if layout.is_csv:
+            positions = _csv_schema(layout.columns, wanted)
+            scan = reader.csv(sources, positions, header=True, mode="FAILFAST")
         else:
             scan = reader.parquet(*sources)
         if week_from_name and not re.search(r"/week=-?\d+/[^/]+$", members[0]):
@@ -108,34 +121,42 @@ def _read(
             scan = scan.withColumn("week", week)
         parts.append(_pick(scan, wanted, optional, members[0]))
     table = reduce(DataFrame.unionByName, parts)
-    return stage(table) if any(is_csv for is_csv, _, _ in layouts) else table
+    return stage(table) if any(layout.is_csv for layout in layouts) else table
+
 
+def _layouts(spark: SparkSession, paths: Sequence[str]) -> dict[_Layout, list[str]]:
+    """The files that are not empty, by layout.
 
-def _layouts(spark: SparkSession, paths: Sequence[str]) -> dict[tuple, list[str]]:
-    """Files by format, column names and folder depth. One file of each Spark write is opened."""
+    Only one file is opened per Spark write and per folder of other Parquet files.
+    """
     for path in paths:
         if not files.exists(spark, path):
             raise FileNotFoundError(f"There is no data at {path}")
     listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(paths))
-    writes = defaultdict(list)
+    alike = defaultdict(list)
     for path in sorted(map(unquote, listing.inputFiles())):
-        match = _WRITE_ID.search(path)
-        writes[match[1] if match else path].append(path)
+        write = _WRITE_ID.search(path)
+        origin = path.rpartition("/")[0] if path.endswith(".parquet") else path
+        alike[write[1] if write else origin].append(path)
 
     layouts = defaultdict(list)
-    for members in writes.values():
-        sample = members[0]
-        is_csv = not sample.endswith(".parquet")
-        if is_csv:
-            header = next(csv.reader([files.first_line(spark, sample).removeprefix("\ufeff")]))
-        else:
-            header = spark.read.parquet(sample).columns
-        if header:
-            names = tuple(name.strip().lower() for name in header)
-            layouts[is_csv, names, sample.count("/")] += members
+    with ThreadPoolExecutor(_HEADER_READERS) as pool:
+        found = pool.map(lambda members: _layout(spark, members[0]), alike.values())
+        for layout, members in zip(found, alike.values()):
+            if layout.columns:
+                layouts[layout] += members
     return layouts
 
 
+def _layout(spark: SparkSession, path: str) -> _Layout:
+    is_csv = not path.endswith(".parquet")
+    if is_csv:
+        header = next(csv.reader([files.first_line(spark, path).removeprefix("\ufeff")]))
+    else:
+        header = spark.read.parquet(path).columns
+    return _Layout(is_csv, tuple(name.strip().lower() for name in header), path.count("/"))
+
+
 def _csv_schema(header: Sequence[str], wanted: StructType) -> StructType:
     """A positional schema for one header. Unwanted and repeated columns are never parsed."""
     types = {_source_name(field.name, header): field.dataType for field in wanted}

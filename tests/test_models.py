@@ -166,7 +166,8 @@ def test_the_closed_loop_waits_out_a_season_and_then_recovers(spark, tmp_path):
 
     decisions = ["none", "none", "hold_season", "hold_season", "retrain_now"]
     assert [week.decision for week in weeks[:5]] == decisions
-    assert [week.outcome for week in weeks] == [None] * 4 + ["promoted"] + [None] * 3
+    # The new baseline still holds two weeks from before the jump, so drift is lasting by week 8.
+    assert [week.outcome for week in weeks] == [None] * 4 + ["promoted", None, None, "cooldown"]
     assert [week[1:3] for week in weeks] == [(0, "initial")] * 5 + [(1, "2024-02-04")] * 3
     assert [week.f1 == 1 for week in weeks] == [True] * 2 + [False] * 3 + [True] * 3
 

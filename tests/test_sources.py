@@ -77,10 +77,9 @@ def test_an_upsert_replaces_all_rows_of_its_keys_across_snapshots(spark, tmp_pat
 def test_a_failed_upsert_leaves_the_table_as_it_was(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), PAIR, ["key"])
     table.upsert(frame(spark, [(1, "kept")], PAIR))
+    fails_at_the_end = "if(id < 7, 'new', raise_error('stop')) AS value"
     with pytest.raises(PySparkException):
-        table.upsert(
-            spark.range(8).selectExpr("id AS key", "if(id < 7, 'new', raise_error('stop')) AS value"),
-        )
+        table.upsert(spark.range(8).selectExpr("id AS key", fails_at_the_end))
     unfinished = frame(spark, [(1, "half written")], PAIR).write
     unfinished.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(
         f"{tmp_path}/commit=3"
