@@ -49,8 +49,22 @@ def clean_channel(channel: Column | str) -> Column:
     return F.coalesce(F.nullif(F.lower(F.trim(channel)), F.lit("")), F.lit("unknown"))
 
 
+def fixed_point(value: Column | str, places: int) -> Column:
+    """A double as text with ``places`` decimals, rounded as Python and C do.
+
+    Java would print 0.1235 as 0.124, though the double lies just under the half. The error of the
+    scaling, found exactly by splitting the value in two (Dekker, 1971), settles such cases.
+    """
+    number, scale = as_column(value), float(10**places)
+    scaled, magnified = number * scale, number * float(2**27 + 1)
+    high = magnified - (magnified - number)
+    error = (high * scale - scaled) + (number - high) * scale
+    nudge = F.when(F.abs(scaled % 1) == 0.5, F.signum(error) / 4).otherwise(0.0)
+    return F.format_string(f"%.{places}f", F.rint(scaled + nudge) / scale)
+
+
 def evaluated_once(costly: Column) -> Column:
-    """The same value as a generator, so that later filters are not each given a copy of the work."""
+    """The same value as a generator, so that no later filter gets its own copy of the work."""
     return F.explode_outer(F.array(costly))
 
 

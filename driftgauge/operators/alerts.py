@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from driftgauge.config import Thresholds
 from driftgauge.functions import status
 from driftgauge.functions.status import CRITICAL, WARNING
+from driftgauge.functions.values import fixed_point
 
 DATA_DRIFT, PERFORMANCE_DEGRADATION = "data_drift", "performance_degradation"
 
@@ -28,37 +29,37 @@ def evaluate_alerts(
     ``keys`` are the columns besides ``week`` that identify a row.
     """
 
-    def alert(kind: str, severity: str, value: str, limit: float | Column, text: Column) -> Column:
+    def alert(kind: str, severity: str, value: str, limit: float | Column) -> Column:
         return F.struct(
             F.lit(kind).alias("alert_type"),
             F.lit(severity).alias("severity"),
             F.col(value).alias("value"),
             F.lit(limit).alias("threshold"),
-            F.concat(F.format_string("Week %d: ", "week"), text, F.lit(".")).alias("message"),
             F.lit(ACTIONS[kind, severity]).alias("action"),
         )
 
-    drift_text = F.concat_ws(
-        "; drifted features: ", F.format_string("largest PSI is %.3f", "max_psi"), "n_drifted"
-    )
-    f1_text = F.format_string(
-        "macro F1 is %.4f, under its floor of %s", "f1", F.lit(limits.f1_floor)
-    )
     drift = F.when(
         status.drift_is_critical("max_psi", limits),
-        alert(DATA_DRIFT, CRITICAL, "max_psi", limits.psi_critical, drift_text),
+        alert(DATA_DRIFT, CRITICAL, "max_psi", limits.psi_critical),
     ).when(
         status.drift_alerts("max_psi", limits),
-        alert(DATA_DRIFT, WARNING, "max_psi", limits.psi_warning, drift_text),
+        alert(DATA_DRIFT, WARNING, "max_psi", limits.psi_warning),
     )
     performance = F.when(
         status.below_floor("f1", limits),
-        alert(PERFORMANCE_DEGRADATION, CRITICAL, "f1", limits.f1_floor, f1_text),
+        alert(PERFORMANCE_DEGRADATION, CRITICAL, "f1", limits.f1_floor),
     )
     raised = F.posexplode(F.array_compact(F.array(drift, performance))).alias("place", "alert")
-    details = (f"alert.{name}" for name in ("severity", "value", "threshold", "message", "action"))
-    return results.select(*keys, "week", raised).select(
-        *keys, "week", "alert.alert_type", (F.col("place") + 1).alias("alert_no"), *details
+    return results.select(*keys, "week", "n_drifted", raised).select(
+        *keys,
+        "week",
+        "alert.alert_type",
+        (F.col("place") + 1).alias("alert_no"),
+        "alert.severity",
+        "alert.value",
+        "alert.threshold",
+        _message(F.col("alert")).alias("message"),
+        "alert.action",
     )
 
 
@@ -104,3 +105,14 @@ def reconcile_alerts(
         .join(reported, ["monitor_id", "week"], "left")
         .select(*ALERT_KEY, "due_severity", "logged_severity", finding.alias("finding"))
     )
+
+
+def _message(alert: Column) -> Column:
+    """The text starts with the week, which is where readers of older logs look for it."""
+    largest = F.format_string("largest PSI is %s", fixed_point(alert.value, 3))
+    drift = F.concat_ws("; drifted features: ", largest, "n_drifted")
+    performance = F.format_string(
+        "macro F1 is %s, under its floor of %s", fixed_point(alert.value, 4), alert.threshold
+    )
+    finding = F.when(alert.alert_type == DATA_DRIFT, drift).otherwise(performance)
+    return F.format_string("Week %d: %s.", "week", finding)

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from driftgauge.config import Thresholds
-from driftgauge.functions import features, status, tails, weeks
+from driftgauge.functions import features, status, tails, values, weeks
 from tests.awkward import INF, NAN, frame
 from tests.compare import assert_rows
 
@@ -50,6 +50,12 @@ def test_names_are_padded_but_never_cut(spark):
     assert apply(spark, weeks.run_name, [5], "int") == ["monitoring_week_05"]
 
 
+def test_decimals_are_rounded_like_python(spark):
+    numbers = [step / 10_000 for step in range(5, 30_000, 10)] + [0.0, 0.0625, 0.99949, 1e9 + 0.5]
+    texts = apply(spark, lambda x: values.fixed_point(x, 3), numbers)
+    assert texts == [f"{number:.3f}" for number in numbers]
+
+
 def test_a_psi_on_the_warning_level_warns_without_being_drifted(spark):
     readings = [0.0999, 0.1, 0.2, None]
     assert apply(spark, status.psi_status, readings) == ["OK", "WARNING", "CRITICAL", "OK"]
