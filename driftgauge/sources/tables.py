@@ -11,7 +11,7 @@ from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import DoubleType, IntegerType, StringType, StructField, StructType
 
 from driftgauge.operators.columns import quoted, require_columns
 from driftgauge.session import stage
@@ -25,6 +25,7 @@ _BATCH_NAME = r"/week[_=](-?\d+)(?:\.(?:csv|csv\.gz|parquet))?"
 # Part files that share this id come from one Spark write, and so have the same columns.
 _WRITE_ID = re.compile(r"/part-\d+-([0-9a-f-]{36})[^/]*$")
 
+_CSV_OPTIONS = {"header": "true", "mode": "FAILFAST", "positiveInf": "inf", "negativeInf": "-inf"}
 _HEADER_READERS = 16
 
 
@@ -113,7 +114,7 @@ def _read(
         reader = spark.read.options(**options)
         if layout.is_csv:
             positions = _csv_schema(layout.columns, wanted)
-            scan = reader.csv(sources, positions, header=True, mode="FAILFAST")
+            scan = reader.options(**_CSV_OPTIONS).csv(sources, positions)
         else:
             scan = reader.parquet(*sources)
         if week_from_name and not re.search(r"/week=-?\d+/[^/]+$", members[0]):
@@ -158,25 +159,32 @@ def _layout(spark: SparkSession, path: str) -> _Layout:
 
 
 def _csv_schema(header: Sequence[str], wanted: StructType) -> StructType:
-    """A positional schema for one header. Unwanted and repeated columns are never parsed."""
+    """A positional schema for one header. Unwanted and repeated columns are never parsed.
+
+    Integers are read as doubles, because pandas writes a label column with gaps as 0.0 and 1.0.
+    """
     types = {_source_name(field.name, header): field.dataType for field in wanted}
-    return StructType(
-        [
-            StructField(name, types.pop(name))
-            if name in types
-            else StructField(f"unused_{position}", StringType())
-            for position, name in enumerate(header)
-        ]
-    )
+    fields = []
+    for position, name in enumerate(header):
+        kind = types.pop(name, None)
+        if kind is None:
+            fields.append(StructField(f"unused_{position}", StringType()))
+        else:
+            fields.append(StructField(name, DoubleType() if kind == IntegerType() else kind))
+    return StructType(fields)
 
 
 def _pick(scan: DataFrame, wanted: StructType, optional: Collection[str], source: str) -> DataFrame:
-    present = [name.lower() for name in scan.columns]
+    """The wanted columns under their own names and types. A fraction is no integer, but null."""
+    present = {name.lower(): kind for name, kind in scan.dtypes}
     names = {field.name: _source_name(field.name, present) for field in wanted}
     require_columns(present, [names[name] for name in names if name not in optional], source)
-    picked = (
-        f"{quoted(names[name])} AS {quoted(name)}" for name in names if names[name] in present
-    )
+    picked = []
+    for field in wanted:
+        value, kind = quoted(names[field.name]), present.get(names[field.name])
+        if kind == "double" and field.dataType == IntegerType():
+            value = f"if({value} % 1 = 0, {value}, NULL)"
+        picked.append(f"{value if kind else 'NULL'} AS {quoted(field.name)}")
     return conform(scan.selectExpr(*picked), wanted.toDDL())
 
 

@@ -27,9 +27,11 @@ def test_each_csv_file_is_read_by_its_own_header(spark, tmp_path):
     (folder / "a.csv").write_text('\ufeff"Hour",V1,note,v1\n1.5,2,x,9\n')
     (folder / "b.csv").write_text("v1, hour_of_day,target\r\nNaN,,1\r\n-Infinity,3,0\r\n")
     (folder / "c.csv.gz").write_bytes(gzip.compress(b"hour_of_day,v1\n4,5\n"))
+    (folder / "d.csv").write_text("v1,hour_of_day,target\ninf,6,1.0\n7,8,0.5\n")
     (folder / "empty.csv").write_text("")
     rows = read_table(spark, str(folder), "v1 double, hour_of_day double, target int", ["target"])
-    assert_rows(rows, [(2.0, 1.5, None), (NAN, None, 1), (-INF, 3.0, 0), (5.0, 4.0, None)])
+    labelled = [(NAN, None, 1), (-INF, 3.0, 0), (INF, 6.0, 1)]
+    assert_rows(rows, [*labelled, (2.0, 1.5, None), (5.0, 4.0, None), (7.0, 8.0, None)])
 
 
 def test_weekly_files_are_picked_by_name(spark, tmp_path):
