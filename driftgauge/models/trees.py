@@ -1,6 +1,7 @@
 """A boosted-tree classifier stored as a table, one row per tree, whatever tool trained it."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import lru_cache
 from itertools import count, pairwise
 from typing import NamedTuple
 
@@ -18,10 +19,13 @@ send_with_tasks(__name__)
 # The model is sent to every executor, so its size is checked before it is loaded.
 MAX_NODES = 2_000_000
 
+# The outcomes of this many distinct tests are kept for a batch of rows.
+_CACHED_TESTS = 4096
+
 # A test is (feature number, threshold, whether missing values go left). A branch is a leaf
-# number or (test number, left branch, right branch). A tree is its root and its leaf values.
+# number or (test, left branch, right branch). A tree is its root and its leaf values.
 Test = tuple[int, float, bool]
-Branch = np.integer | tuple[int, "Branch", "Branch"]
+Branch = np.integer | tuple[Test, "Branch", "Branch"]
 Tree = tuple[Branch, np.ndarray]
 
 
@@ -46,13 +50,7 @@ class TreeEnsemble(Classifier):
             raise ValueError(f"A tree model needs 1 to {MAX_NODES} nodes; this one has {n_nodes}.")
         self._table = table
         self._columns: dict[str, int] = {}
-        self._tests: dict[Test, int] = {}
-        stored = table.select("tree_id", "nodes").toArrow().sort_by("tree_id")
-        trees = stored["nodes"].combine_chunks()
-        columns = (trees.values.field(name) for name in _Node._fields)
-        fields = (column.to_pandas(integer_object_nulls=True) for column in columns)
-        nodes = list(map(_Node, *fields))
-        self._trees = [self._read_tree(nodes[a:b]) for a, b in pairwise(trees.offsets.to_pylist())]
+        self._trees = [self._read_tree(nodes) for nodes in _fetch_nodes(table)]
 
     @property
     def features(self) -> list[str]:
@@ -64,11 +62,11 @@ class TreeEnsemble(Classifier):
         self._table.write.parquet(path)
 
     def _add_score(self, rows: DataFrame, name: str) -> DataFrame:
-        tests, trees = list(self._tests), self._trees
+        trees = self._trees
 
         @F.arrow_udf("double")
         def leaf_sum(batch: pa.Array) -> pa.Array:
-            return pa.array(_sum_leaves(batch, tests, trees))
+            return pa.array(_sum_leaves(batch, trees))
 
         inputs = ", ".join(f"double({quoted(feature)})" for feature in self._columns) or "0D"
         margin = leaf_sum(F.expr(f"struct({inputs})"))
@@ -85,9 +83,8 @@ class TreeEnsemble(Classifier):
                 return leaf_type(next(numbers))
             column = self._columns.setdefault(node.feature, len(self._columns))
             test = (column, node.threshold, node.missing_left)
-            number = self._tests.setdefault(test, len(self._tests))
             right = branch(node.right_node)
-            return number, branch(node.left_node), right
+            return test, branch(node.left_node), right
 
         root = branch(0)
         return root, np.array(leaf_values)
@@ -104,26 +101,39 @@ def feature_importance(table: DataFrame) -> DataFrame:
     )
 
 
-def _sum_leaves(batch: pa.StructArray, tests: Sequence[Test], trees: Sequence[Tree]) -> np.ndarray:
+def _fetch_nodes(table: DataFrame) -> list[list[_Node]]:
+    """Each tree's nodes, in the order of ``tree_id`` so that scores do not depend on layout."""
+    trees = table.select("tree_id", "nodes").toArrow().sort_by("tree_id")["nodes"].combine_chunks()
+    columns = (trees.values.field(name) for name in _Node._fields)
+    nodes = list(map(_Node, *(column.to_pandas(integer_object_nulls=True) for column in columns)))
+    return [nodes[start:end] for start, end in pairwise(trees.offsets.to_pylist())]
+
+
+def _sum_leaves(batch: pa.StructArray, trees: Sequence[Tree]) -> np.ndarray:
     """The sum of the leaves that each row of a batch reaches.
 
     Thousands of splits are too much for generated JVM code. Here each distinct test is made once
     per batch, and each split picks between its subtrees' leaf numbers in byte-wide vectors.
     """
     columns = [column.to_numpy(zero_copy_only=False) for column in batch.flatten()]
-    goes_left = [
-        (~(columns[column] >= cut) if missing_left else columns[column] < cut).view(np.uint8)
-        for column, cut, missing_left in tests
-    ]
+
+    @lru_cache(_CACHED_TESTS)
+    def goes_left(test: Test) -> np.ndarray:
+        number, threshold, missing_left = test
+        values = columns[number]
+        return (~(values >= threshold) if missing_left else values < threshold).view(np.uint8)
+
     total = np.zeros(len(batch))
     for root, leaf_values in trees:
         total += leaf_values.take(_leaf_reached(root, goes_left))
     return total
 
 
-def _leaf_reached(branch: Branch, goes_left: Sequence[np.ndarray]) -> np.ndarray | np.integer:
+def _leaf_reached(
+    branch: Branch, goes_left: Callable[[Test], np.ndarray]
+) -> np.ndarray | np.integer:
     if not isinstance(branch, tuple):
         return branch
     test, left, right = branch
     otherwise = _leaf_reached(right, goes_left)
-    return otherwise + goes_left[test] * (_leaf_reached(left, goes_left) - otherwise)
+    return otherwise + goes_left(test) * (_leaf_reached(left, goes_left) - otherwise)

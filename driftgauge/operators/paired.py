@@ -74,19 +74,19 @@ def _starting_counts(
     sizes = runs.groupBy(*sides, "feature_index", RANGE).agg(F.sum("n").alias("n"))
     in_order = Window.partitionBy(*sides, "feature_index").orderBy(RANGE)
     last_range = constant([len(points) for points in cuts], "array<int>")[F.col("feature_index")]
-    followed_by = F.sequence(RANGE, F.coalesce(F.lead(RANGE).over(in_order) - 1, last_range))
-    n_before = F.col("n_through") - F.when(F.col("place") == 0, F.col("n")).otherwise(0)
+    empty_until = F.coalesce(F.lead(RANGE).over(in_order) - 1, last_range)
+    n_here = F.when(F.col(RANGE) == F.col("occupied"), F.col("n")).otherwise(0)
     return (
         sizes.select(
-            *sides,
-            "feature_index",
-            "n",
+            "*",
             F.sum("n").over(so_far(in_order)).alias("n_through"),
             F.sum("n").over(whole(in_order)).alias("n_total"),
-            followed_by.alias("stretch"),
+            empty_until.alias("empty_until"),
         )
-        .select("*", F.posexplode("stretch").alias("place", RANGE))
-        .select(*sides, "feature_index", RANGE, n_before.alias("n_before"), "n_total")
+        .withColumnRenamed(RANGE, "occupied")
+        .withColumn(RANGE, F.explode(F.sequence("occupied", "empty_until")))
+        .withColumn("n_before", F.col("n_through") - n_here)
+        .select(*sides, "feature_index", RANGE, "n_before", "n_total")
     )
 
 
@@ -107,27 +107,27 @@ def _measure_range(
     ends = cuts[index][max(number - 1, 0) : number + 1]
     samples = _samples(table, ["is_baseline", *keys])
     baseline = samples.pop((True, *[None] * len(keys)), None) or _merge(table.slice(0, 0))
-    measures = []
-    for (_, *group), batch in samples.items():
-        below = np.searchsorted(baseline.values, batch.values)
-        through = np.searchsorted(baseline.values, batch.values, "right")
-        found = {
-            **dict(zip(keys, group)),
-            "feature_index": index,
-            "n_baseline": baseline.total,
-            "n_values": batch.total,
-            "n_distinct": len(baseline.values) + np.count_nonzero(below == through),
-        }
-        if baseline.total and batch.total:
-            at_value = batch.levels[1:] - baseline.levels[through]
-            just_before = baseline.levels[below] - batch.levels[:-1]
-            found["gap"] = np.maximum(at_value, just_before).max(initial=0.0)
-            found["area"] = _area(baseline, batch, ends) if found["n_distinct"] + len(ends) else 0.0
-        if 0 < found["n_distinct"] <= few:
-            own, known = (dict(zip(side.values, side.counts)) for side in (batch, baseline))
-            found["categories"] = [(own.get(x, 0), known.get(x, 0)) for x in own | known]
-        measures.append(found)
-    return measures
+    return [
+        {**dict(zip(keys, group)), "feature_index": index, **_compare(baseline, batch, ends, few)}
+        for (_, *group), batch in samples.items()
+    ]
+
+
+def _compare(baseline: _Sample, batch: _Sample, ends: Sequence[float], few: int) -> dict:
+    """The largest gap lies at a batch value or just before one, so only those are looked up."""
+    below = np.searchsorted(baseline.values, batch.values)
+    through = np.searchsorted(baseline.values, batch.values, "right")
+    n_distinct = len(baseline.values) + np.count_nonzero(below == through)
+    found = {"n_baseline": baseline.total, "n_values": batch.total, "n_distinct": n_distinct}
+    if baseline.total and batch.total:
+        at_value = batch.levels[1:] - baseline.levels[through]
+        just_before = baseline.levels[below] - batch.levels[:-1]
+        found["gap"] = np.maximum(at_value, just_before).max(initial=0.0)
+        found["area"] = _area(baseline, batch, ends)
+    if 0 < n_distinct <= few:
+        own, known = (dict(zip(side.values, side.counts)) for side in (batch, baseline))
+        found["categories"] = [(own.get(value, 0), known.get(value, 0)) for value in own | known]
+    return found
 
 
 def _samples(table: pa.Table, sides: list[str]) -> dict[tuple, _Sample]:

@@ -1,4 +1,8 @@
-"""Exact, linearly interpolated quantile bins (type 7 of Hyndman and Fan, 1996)."""
+"""Exact, linearly interpolated quantile bins (type 7 of Hyndman and Fan, 1996).
+
+Groups of any size are first reduced to their marks: per feature, the number of finite values and
+each distinct quantile with the number of values below it. Edges and bin counts follow from those.
+"""
 
 from collections.abc import Callable, Sequence
 

@@ -2,14 +2,14 @@
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from driftgauge.config import Thresholds
 from driftgauge.functions.weeks import week_index
 from driftgauge.operators.histograms import HISTOGRAM, histograms, pool, slotted_values, tally
 from driftgauge.operators.profile import Profile
 from driftgauge.operators.psi import drift_summary, with_psi
-from driftgauge.operators.volume import latest_week
+from driftgauge.session import in_parallel
 from driftgauge.sources.schemas import PAYMENT
 from driftgauge.sources.storage import Journal, KeyedTable
 from driftgauge.streaming.base import StreamJob
@@ -49,8 +49,10 @@ class ClosedWeeks(StreamJob):
     """The drift of each event week, appended once and never changed.
 
     An event week takes rows from batches up to ``grace_weeks`` after it, and closes when such a
-    batch has been read in full. A micro-batch may cut through a weekly batch, so weeks close at
-    the end of :meth:`run`; batches must land whole before a run starts.
+    batch has been read in full. A micro-batch may cut through a weekly batch, so :meth:`run`
+    closes weeks only at its end; batches must land whole before it starts. A stream that is left
+    running relies on batches landing in week order, and takes each as complete once a later one
+    shows up.
     """
 
     def __init__(
@@ -63,6 +65,7 @@ class ClosedWeeks(StreamJob):
     ) -> None:
         super().__init__(spark, folder)
         self._profile, self._limits, self._grace = profile, limits, grace_weeks
+        self._keeps_running = False
         self._counts = EpochTable(
             spark, f"{folder}/counts", f"event_week int, week int, {HISTOGRAM}"
         )
@@ -70,18 +73,23 @@ class ClosedWeeks(StreamJob):
         self._published = Journal(
             spark,
             f"{folder}/closed_weeks",
-            "event_week int, n_rows bigint, max_psi double, n_drifted bigint",
+            "event_week int, n_rows bigint, max_psi double, n_drifted bigint, epoch bigint",
         )
 
+    def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
+        """Start or resume. With ``every``, weeks close as the stream goes."""
+        self._keeps_running = every is not None
+        return super().start(*streams, every=every)
+
     def run(self, *streams: DataFrame) -> DataFrame:
         """Count all that has arrived, then publish the weeks that this closes."""
         self.start(*streams).awaitTermination()
-        self._close_weeks()
+        self._close_weeks(newest_is_complete=True)
         return self.read()
 
     def read(self) -> DataFrame:
         """One row per closed event week."""
-        return self._published.read().drop("commit")
+        return self._published.read().drop("epoch", "commit")
 
     def too_late(self) -> DataFrame:
         """The rows that came after their week had stopped taking any."""
@@ -92,20 +100,33 @@ class ClosedWeeks(StreamJob):
         return dated.writeStream.foreachBatch(self._count)
 
     def _count(self, rows: DataFrame, epoch: int) -> None:
-        in_time = (F.col("week") <= F.col("event_week") + self._grace) & self._still_open()
+        # A replay must not see what its own first attempt closed.
+        was_open = _after(self._published.read().where(F.col("epoch") < epoch))
+        in_time = (F.col("week") <= F.col("event_week") + self._grace) & was_open
         counts = histograms(rows.where(in_time), self._profile, ["event_week", "week"])
-        self._counts.write(counts, epoch)
-        self._too_late.write(rows.where(~in_time), epoch)
+        in_parallel(
+            self._spark,
+            lambda: self._counts.write(counts, epoch),
+            lambda: self._too_late.write(rows.where(~in_time), epoch),
+        )
+        if self._keeps_running:
+            self._close_weeks(newest_is_complete=False)
 
-    def _close_weeks(self) -> None:
+    def _close_weeks(self, newest_is_complete: bool) -> None:
         counts = self._counts.read()
-        newest_batch = latest_week(counts.select("week").union(self.too_late().select("week")))
-        if newest_batch is None:
+        seen = counts.select("week", "epoch").union(self._too_late.read().select("week", "epoch"))
+        newest, epoch = seen.agg(F.max("week"), F.max("epoch")).first()
+        if newest is None:
             return
-        due = counts.where(self._still_open() & (F.col("event_week") <= newest_batch - self._grace))
-        psi_rows = with_psi(pool(due, ["event_week"], self._profile.n_bins), self._profile)
-        self._published.append(drift_summary(psi_rows, ["event_week"], self._limits))
-
-    def _still_open(self) -> Column:
-        last_closed = self.read().agg(F.max("event_week")).first()[0]
-        return F.lit(True) if last_closed is None else F.col("event_week") > last_closed
+        last_due = newest - self._grace - (0 if newest_is_complete else 1)
+        due = counts.where(_after(self.read()) & (F.col("event_week") <= last_due))
+        if not due.isEmpty():
+            psi_rows = with_psi(pool(due, ["event_week"], self._profile.n_bins), self._profile)
+            closed = drift_summary(psi_rows, ["event_week"], self._limits)
+            self._published.append(closed.withColumn("epoch", F.lit(epoch)))
+
+
+def _after(closed: DataFrame) -> Column:
+    """Whether ``event_week`` comes after all closed weeks."""
+    last = closed.agg(F.max("event_week")).first()[0]
+    return F.lit(True) if last is None else F.col("event_week") > last

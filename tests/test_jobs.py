@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from driftgauge.config import FEATURES
-from driftgauge.jobs import fleet, monitor, payments
+from driftgauge.jobs import fleet, monitor, payments, refresh
 from driftgauge.jobs.labels import LabelledPayments
 from driftgauge.jobs.outputs import Outputs
 from driftgauge.operators.alerts import evaluate_alerts
@@ -99,6 +99,16 @@ def test_backfill_adds_only_the_missed_weeks(spark, awkward, tmp_path):
     assert sorted(tmp_path.rglob("*")) == files
 
 
+def test_refreshing_twice_adds_one_version_and_keeps_the_old(spark, awkward, tmp_path):
+    rows, old = awkward["batch_rows"], awkward.profile()
+    first = refresh.refresh_baseline(rows, old, str(tmp_path)).collect()
+    assert_rows(refresh.refresh_baseline(rows, old, str(tmp_path)), first)
+    store, day = Outputs(spark, str(tmp_path)).baselines, first[0].baseline_date
+    logged = store.change_log().select("version", "baseline_date")
+    assert_rows(logged, [("initial", None), (day.isoformat(), day)])
+    assert store.profile("initial") == old
+
+
 def test_publishing_loses_no_payment(spark, awkward, tmp_path):
     for _ in range(2):
         published = payments.publish_weekly_batches(spark, awkward.path("card_txns"), str(tmp_path))

@@ -1,6 +1,7 @@
 """Every query that SQL can state must give what DuckDB gives."""
 
 import shutil
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -164,7 +165,7 @@ LOOK_FOR_THE_NEWEST_ROW = [
 ]
 
 
-def each(queries):
+def for_each(queries):
     return pytest.mark.parametrize("query", queries, ids=lambda query: query.__name__)
 
 
@@ -175,35 +176,59 @@ def emptied(tables, name, folder):
     return str(copy)
 
 
-def check(spark, query, data_dir):
-    assert_matches_sql(query(spark, data_dir), data_dir, (STATEMENTS | VIEWS)[query])
+@pytest.fixture(scope="module")
+def outcomes():
+    return {}
 
 
-@each(STATEMENTS)
-def test_on_the_sample_tables(spark, sample, query):
-    check(spark, query, sample.data_dir)
+@pytest.fixture
+def check(spark, request, outcomes):
+    """Compare a query with its SQL.
 
+    One small query leaves most cores idle, so a test's first case runs all its selected cases on
+    a few threads, and each case then reports its own outcome.
+    """
 
-@each(STATEMENTS | VIEWS)
-def test_on_awkward_rows(spark, awkward, query):
-    check(spark, query, awkward.data_dir)
+    def compare(query, data_dir):
+        assert_matches_sql(query(spark, data_dir), data_dir, (STATEMENTS | VIEWS)[query])
 
+    def report(query, data_dir):
+        test = request.function
+        if test not in outcomes:
+            cases = (item for item in request.session.items if item.function is test)
+            queries = [case.callspec.params["query"] for case in cases]
+            with ThreadPoolExecutor(4) as pool:
+                outcomes[test] = {each: pool.submit(compare, each, data_dir) for each in queries}
+        outcomes[test][query].result()
 
-@each(SPLIT_HEAVY_GROUPS)
-def test_with_heavy_groups_split(spark, awkward, tiny_groups, query):
-    check(spark, query, awkward.data_dir)
+    return report
 
 
-@each([monitoring.channel_results, drift_tests.jensen_shannon_distance])
-def test_with_nothing_small_enough_to_broadcast(spark, awkward, tiny_groups, no_broadcast, query):
-    check(spark, query, awkward.data_dir)
+@for_each(STATEMENTS)
+def test_on_the_sample_tables(check, sample, query):
+    check(query, sample.data_dir)
 
 
-@each(USE_THE_BASELINE)
-def test_with_an_empty_baseline(spark, awkward, tmp_path, query):
-    check(spark, query, emptied(awkward, "baseline_rows", tmp_path))
+@for_each(STATEMENTS | VIEWS)
+def test_on_awkward_rows(check, awkward, query):
+    check(query, awkward.data_dir)
 
 
-@each(LOOK_FOR_THE_NEWEST_ROW)
-def test_without_production_rows(spark, awkward, tmp_path, query):
-    check(spark, query, emptied(awkward, "batch_rows", tmp_path))
+@for_each(SPLIT_HEAVY_GROUPS)
+def test_with_heavy_groups_split(check, awkward, tiny_groups, query):
+    check(query, awkward.data_dir)
+
+
+@for_each([monitoring.channel_results, drift_tests.jensen_shannon_distance])
+def test_with_nothing_small_enough_to_broadcast(check, awkward, tiny_groups, no_broadcast, query):
+    check(query, awkward.data_dir)
+
+
+@for_each(USE_THE_BASELINE)
+def test_with_an_empty_baseline(check, awkward, tmp_path, query):
+    check(query, emptied(awkward, "baseline_rows", tmp_path))
+
+
+@for_each(LOOK_FOR_THE_NEWEST_ROW)
+def test_without_production_rows(check, awkward, tmp_path, query):
+    check(query, emptied(awkward, "batch_rows", tmp_path))

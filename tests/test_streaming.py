@@ -18,6 +18,8 @@ from driftgauge.streaming.payments import DailyVolume, LabelJoin, LiveScoring
 from driftgauge.streaming.records import FileIngest, SustainedDrift
 from tests.compare import assert_matches_sql, assert_rows, run_sql
 
+TOO_LATE = f"SELECT txn_id FROM batch_rows WHERE week > {EVENT_WEEK} + 1"
+
 
 class Inbox:
     """A folder into which parts of a table are delivered as files."""
@@ -59,11 +61,11 @@ def crash(monkeypatch):
 
         return foreach_batch(writer, failing)
 
-    def run(job, *inboxes):
+    def run(job, *inboxes, every=None):
         with monkeypatch.context() as patched:
             patched.setattr(DataStreamWriter, "foreachBatch", then_fail)
             with pytest.raises(StreamingQueryException, match="stopped by the test"):
-                job.run(*(inbox.stream() for inbox in inboxes))
+                job.start(*(inbox.stream() for inbox in inboxes), every=every).awaitTermination()
 
     return run
 
@@ -152,10 +154,22 @@ def test_closed_weeks_are_published_once_and_never_change(spark, awkward, paymen
     final = job.run(payments.stream())
     assert_matches_sql(final, awkward.data_dir, streams_sql.CLOSED_WEEKS)
     assert set(early) <= set(final.collect())
-    late = run_sql(awkward.data_dir, f"SELECT txn_id FROM batch_rows WHERE week > {EVENT_WEEK} + 1")
+    late = run_sql(awkward.data_dir, TOO_LATE)
     assert_rows(job.too_late().select("txn_id"), late)
 
     resent = payments.table.filter(week == 2)
     payments.deliver(resent)
     assert_matches_sql(job.run(payments.stream()), awkward.data_dir, streams_sql.CLOSED_WEEKS)
     assert job.too_late().count() == len(late) + len(resent)
+
+
+def test_a_running_stream_waits_for_the_newest_batch(spark, awkward, payments, folder, crash):
+    job = ClosedWeeks(spark, folder, awkward.profile())
+    payments.deliver(payments.table)
+    crash(job, payments, every="1 second")
+    running = job.start(payments.stream(), every="1 second")
+    running.processAllAvailable()
+    running.stop()
+    all_but_last = f"SELECT * FROM ({streams_sql.CLOSED_WEEKS}) WHERE event_week < 8"
+    assert_matches_sql(job.read(), awkward.data_dir, all_but_last)
+    assert_rows(job.too_late().select("txn_id"), run_sql(awkward.data_dir, TOO_LATE))
