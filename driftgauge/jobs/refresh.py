@@ -13,7 +13,7 @@ from driftgauge.jobs.outputs import Outputs
 from driftgauge.jobs.replay import until_action
 from driftgauge.operators.history import with_streak
 from driftgauge.operators.profile import Profile
-from driftgauge.operators.psi import drift_summary, psi_by_feature
+from driftgauge.operators.psi import compare_profiles, drift_summary, psi_by_feature
 from driftgauge.operators.volume import latest_event_date, weeks_of
 from driftgauge.sources.storage import conform, no_rows, replace_table
 
@@ -40,14 +40,9 @@ def refresh_baseline(
     store = Outputs(spark, output).baselines
     store.start_from(old)
     new = store.add(day, recent_rows(rows, day), old.features)
-    before, after = (
-        psi_by_feature(rows, profile).select("week", "feature", F.col("psi").alias(name))
-        for name, profile in (("old_psi", old), ("new_psi", new))
-    )
-    history = before.join(after, ["week", "feature"]).withColumn("baseline_date", F.lit(day))
-    return replace_table(
-        conform(history, _PSI_HISTORY), store.folder(day.isoformat()), "psi_history"
-    )
+    history = compare_profiles(rows, old, new).withColumn("baseline_date", F.lit(day))
+    version_folder = store.folder(day.isoformat())
+    return replace_table(conform(history, _PSI_HISTORY), version_folder, "psi_history")
 
 
 def baseline_refresh_replay(

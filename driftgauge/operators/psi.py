@@ -50,6 +50,21 @@ def psi_by_feature(
     return with_psi(histograms(rows, profile, keys, weight), profile)
 
 
+def compare_profiles(
+    rows: DataFrame, old: Profile, new: Profile, keys: Sequence[str] = ("week",)
+) -> DataFrame:
+    """Per group and feature, ``old_psi`` and ``new_psi`` against two baselines, from one scan."""
+    both, is_old = Profile(old.bins + new.bins, 0), F.col("feature_index") < len(old.bins)
+    return (
+        psi_by_feature(rows, both, keys)
+        .groupBy(*keys, "feature")
+        .agg(
+            F.max(F.when(is_old, F.col("psi"))).alias("old_psi"),
+            F.max(F.when(~is_old, F.col("psi"))).alias("new_psi"),
+        )
+    )
+
+
 def psi_of_files(lines: DataFrame, profile: Profile) -> DataFrame:
     """Weekly PSI of the features that delivered files supply, with ``n_files`` that do so."""
     by_file = ["week", "file_id"]

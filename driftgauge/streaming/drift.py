@@ -20,6 +20,7 @@ class LiveDrift(StreamJob):
     """PSI per event week and feature, revised by every row however late.
 
     The state is one histogram per week and feature, so it needs no watermark to stay small.
+    Nothing else is shuffled, so give this job few ``spark.sql.shuffle.partitions`` at any scale.
     """
 
     def __init__(self, spark: SparkSession, folder: str, profile: Profile) -> None:

@@ -6,6 +6,40 @@ from driftgauge import cli
 from driftgauge.plans import quality_sql
 from tests.compare import assert_matches_sql
 
+TABLES = {
+    "payments": "card_txns",
+    "baseline": "baseline_rows",
+    "batches": "batch_rows",
+    "production": "batch_rows",
+    "verdicts": "label_events",
+    "seasons": "seasons",
+    "deliveries": "batch_files",
+    "runs": "run_history",
+    "model": "model_trees",
+}
+
+
+@pytest.mark.parametrize(
+    ("command", "inputs", "shown"),
+    [
+        ("monitor", "baseline batches model", "alert_status"),
+        ("backfill", "baseline batches", "backfilled"),
+        ("stream", "baseline production model", "alert_status"),
+        ("publish", "payments", "count"),
+        ("ingest", "deliveries", "n_rejected"),
+        ("label", "production verdicts", "corrected"),
+        ("accumulate", "runs", "finished_at"),
+        ("refresh --as-of 2024-02-11", "baseline production", "2024-02-11"),
+        ("train --n-estimators 1", "payments", "baseline_f1"),
+        ("retrain --n-estimators 1", "production model", "promote"),
+        ("closed-loop --n-estimators 1", "baseline production verdicts seasons model", "decision"),
+    ],
+)
+def test_a_command_runs_its_job(spark, awkward, tmp_path, capsys, command, inputs, shown):
+    locations = [f"--{option}={awkward.path(TABLES[option])}" for option in inputs.split()]
+    cli.main([*command.split(), *locations, "--output", str(tmp_path)])
+    assert shown in capsys.readouterr().out and any(tmp_path.iterdir())
+
 
 def test_a_query_is_written_in_full(spark, awkward, tmp_path):
     output = str(tmp_path / "f1")

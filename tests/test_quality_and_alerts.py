@@ -9,9 +9,12 @@ from pyspark.sql import functions as F
 from driftgauge.functions.status import alert_status
 from driftgauge.operators import history
 from driftgauge.operators.alerts import evaluate_alerts
+from driftgauge.operators.monitoring import monitoring_results
+from driftgauge.operators.profile import Profile
 from driftgauge.operators.quality import classification_report, quality
 from driftgauge.plans import alerts, alerts_sql
 from driftgauge.sources.alert_log import AlertLog
+from tests import textbook
 from tests.awkward import frame
 from tests.compare import assert_rows, run_sql
 
@@ -45,6 +48,17 @@ def test_classification_report(spark):
     assert_rows(classification_report(counts, []), expected)
 
 
+def test_any_features_and_keys_can_be_monitored_null_keys_included(awkward):
+    baseline, rows = awkward["baseline_rows"], awkward["batch_rows"]
+    results = monitoring_results(rows, Profile.fit(baseline, ["v4"]), ["channel"]).collect()
+    known, production = baseline.toPandas(), rows.toPandas()
+    assert {result.channel for result in results} == set(production.channel)
+    for result in results:
+        own = production[production.channel.isin([result.channel])]
+        assert result.max_psi == pytest.approx(textbook.psi(known.v4, own.v4))
+        assert result.pr_auc == pytest.approx(textbook.average_precision(own.target, own.score))
+
+
 def test_alert_boundaries_and_wording(spark):
     readings = [
         (1, 0.0999, 0.8, 0),
