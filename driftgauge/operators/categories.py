@@ -15,7 +15,7 @@ from driftgauge.functions.tails import chi_square_tail, normal_tails
 from driftgauge.functions.values import holds, is_label
 from driftgauge.operators.columns import feature_array, feature_name, feature_values
 from driftgauge.operators.skew import broadcast_if_small, join_on
-from driftgauge.session import materialize
+from driftgauge.session import materialize_all
 
 TERMS = ("n_unseen", "n_matched", "divergence", "misfit")
 
@@ -154,10 +154,10 @@ def _category_sums(
     def count(side: DataFrame, by: Sequence[str], name: str) -> DataFrame:
         long_form = F.posexplode(feature_array(features, "string")).alias("feature_index", "value")
         grouped = side.select(*by, long_form).groupBy(*by, "feature_index", "value")
-        return materialize(grouped.agg(F.count("value").alias(name)))
+        return grouped.agg(F.count("value").alias(name))
 
     group = [*keys, "feature_index"]
-    known, seen = count(baseline, [], "base"), count(rows, keys, "n")
+    known, seen = materialize_all(count(baseline, [], "base"), count(rows, keys, "n"))
     baseline_totals = known.groupBy("feature_index").agg(
         F.sum("base").alias("n_baseline"), F.count("value").alias("n_known")
     )

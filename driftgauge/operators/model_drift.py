@@ -6,12 +6,12 @@ from pyspark.sql import functions as F
 from driftgauge.functions.values import prediction
 from driftgauge.operators.profile import Profile
 from driftgauge.operators.psi import psi_by_feature
-from driftgauge.session import materialize
+from driftgauge.session import materialize_all
 
 
 def score_drift(baseline: DataFrame, rows: DataFrame, score: str = "model_score") -> DataFrame:
     """Per week, how far the scores are from those on the baseline. No labels are needed."""
-    known, weekly = materialize(baseline.select(score)), materialize(rows.select("week", score))
+    known, weekly = materialize_all(baseline.select(score), rows.select("week", score))
     flagged = F.avg(prediction(score))
     moved = psi_by_feature(weekly, Profile.fit(known, [score])).select("week", "psi")
     return (

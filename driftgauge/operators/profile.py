@@ -121,17 +121,7 @@ def distinct_counts(rows: DataFrame, features: Sequence[str] = FEATURES) -> Data
     return distinct.groupBy("feature_index").agg(F.count("value").alias("n_distinct"))
 
 
-@dataclass(frozen=True)
-class Moments:
-    """Mean and population standard deviation in feature order; None where there is no value."""
-
-    means: list[float | None]
-    stddevs: list[float | None]
-
-    @classmethod
-    def fit(cls, rows: DataFrame, features: Sequence[str] = FEATURES) -> "Moments":
-        """Measure the features in one pass."""
-        described = describe(rows, features).select("feature_index", "mean", "stddev").collect()
-        found = {index: (mean, stddev) for index, mean, stddev in described}
-        means, stddevs = zip(*(found.get(index, (None, None)) for index in range(len(features))))
-        return cls(list(means), list(stddevs))
+def standard_deviations(rows: DataFrame, features: Sequence[str] = FEATURES) -> list[float | None]:
+    """Each feature's population standard deviation; None for one without finite values."""
+    found = dict(describe(rows, features).select("feature", "stddev").collect())
+    return [found.get(name) for name in features]

@@ -43,11 +43,9 @@ def with_psi(counted: DataFrame, profile: Profile) -> DataFrame:
     return profile.attach(counted).withColumn("psi", psi())
 
 
-def psi_by_feature(
-    rows: DataFrame, profile: Profile, keys: Sequence[str] = ("week",), weight: str | None = None
-) -> DataFrame:
+def psi_by_feature(rows: DataFrame, profile: Profile, keys: Sequence[str] = ("week",)) -> DataFrame:
     """One row per group and feature, with its histogram, the baseline's and their ``psi``."""
-    return with_psi(histograms(rows, profile, keys, weight), profile)
+    return with_psi(histograms(rows, profile, keys), profile)
 
 
 def compare_profiles(

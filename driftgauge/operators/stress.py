@@ -14,10 +14,10 @@ from driftgauge.operators.columns import feature_values
 from driftgauge.operators.histograms import tally, with_slots
 from driftgauge.operators.monitoring import VERDICT_COLUMNS, verdicts
 from driftgauge.operators.ordering import count_cuts
-from driftgauge.operators.profile import Moments, Profile
+from driftgauge.operators.profile import Profile, standard_deviations
 from driftgauge.operators.psi import drift_summary, psi_by_feature, with_psi
 from driftgauge.operators.quality import quality
-from driftgauge.session import materialize
+from driftgauge.session import in_parallel, materialize
 
 # The strongest fraud signals, and the shifts tried on them, in standard deviations.
 STRESSED_FEATURES = ("v4", "v10", "v14", "amount_log")
@@ -55,7 +55,7 @@ def shift_features(
         .when(magnitude <= LARGEST_GRADUAL_SHIFT, "gradual")
         .otherwise("severe")
     )
-    stddevs = Moments.fit(rows, features).stddevs
+    stddevs = standard_deviations(rows, features)
     scenarios = F.posexplode(constant(magnitudes, "array<double>")).alias("scenario", "magnitude")
     return rows.select(scenarios, "*").withColumns(
         {"phase": phase, **{name: moved(name, stddev) for name, stddev in zip(features, stddevs)}}
@@ -75,8 +75,12 @@ def shift_stress_test(
     """
     keys = ["scenario", "magnitude"]
     shifted = shift_features(baseline, features, magnitudes, noise=0.0)
-    psi_rows = psi_by_feature(shifted, Profile.fit(baseline, features), keys)
-    scored = materialize(score(shifted).select("scenario", "target", "model_score"))
+    profile, scored = in_parallel(
+        baseline.sparkSession,
+        lambda: Profile.fit(baseline, features),
+        lambda: materialize(score(shifted).select("scenario", "target", "model_score")),
+    )
+    psi_rows = psi_by_feature(shifted, profile, keys)
     measured = quality(scored, ["scenario"], "model_score")
     graded = verdicts(drift_summary(psi_rows, keys, limits), measured, ["scenario"], limits)
     return graded.select(*keys, *VERDICT_COLUMNS)
@@ -93,7 +97,11 @@ def detectable_shift(
     The baseline is not copied for each shift. Values that land in the same bin under every
     shift are counted together in one scan, and one of them is then shifted in place of all.
     """
-    profile, stddevs = Profile.fit(baseline, features), Moments.fit(baseline, features).stddevs
+    profile, stddevs = in_parallel(
+        baseline.sparkSession,
+        lambda: Profile.fit(baseline, features),
+        lambda: standard_deviations(baseline, features),
+    )
     cuts = [
         _turning_points(entry.edges, [step * (stddev or 0.0) for step in grid])
         for entry, stddev in zip(profile.bins, stddevs)

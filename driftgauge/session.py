@@ -5,6 +5,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from typing import Any
 
 from pyspark import cloudpickle, inheritable_thread_target
@@ -56,6 +57,11 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def materialize_all(*frames: DataFrame) -> list[DataFrame]:
+    """:func:`materialize` independent frames side by side."""
+    return in_parallel(frames[0].sparkSession, *(partial(materialize, frame) for frame in frames))
+
+
 def stage(frame: DataFrame) -> DataFrame:
     """Like :func:`materialize`, but as Parquet, for wide rows whose readers want few columns."""
     path = new_workspace(frame.sparkSession, "staged")

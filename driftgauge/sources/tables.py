@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, StringType, StructField, StructType
 
 from driftgauge.operators.columns import quoted, require_columns
+from driftgauge.operators.volume import weeks_of
 from driftgauge.session import stage
 from driftgauge.sources import files
 from driftgauge.sources.schemas import HEADER_SYNONYMS
@@ -63,7 +64,7 @@ def batch_paths(spark: SparkSession, folder: str) -> dict[int, list[str]]:
 
 
 def read_batches(
-    spark: SparkSession, folder: str, schema: str, weeks: Iterable[int] | None = None
+    spark: SparkSession, folder: str, schema: str, weeks: Sequence[int] | None = None
 ) -> DataFrame:
     """Like :func:`read_table`, for all weekly batches of a folder or only the chosen ``weeks``.
 
@@ -75,8 +76,8 @@ def read_batches(
         table = read_table(spark, folder, schema)
         if weeks is None:
             return table
-        chosen = table.where(F.col("week").isin(weeks := list(weeks)))
-        _require_weeks(weeks, chosen.agg(F.collect_set("week")).first()[0], folder)
+        chosen = table.where(F.col("week").isin(list(weeks)))
+        _require_weeks(weeks, weeks_of(chosen), folder)
         return chosen
     weeks = list(batches if weeks is None else weeks)
     _require_weeks(weeks, batches, folder)
