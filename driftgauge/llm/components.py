@@ -18,8 +18,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     edges = materialize(_as_edges(links.toDF("a", "b").withColumn("moved", F.lit(True))))
     while edges.agg(F.bool_or("moved")).first()[0]:
         parents = Lookup.of(edges.groupBy("high").agg(F.min("low")))
-        linked = parents.attach(edges, "high", ["high_parent"], spread_by="low")
-        linked = parents.attach(linked, "low", ["low_parent"], spread_by="high")
+        linked = parents.attach(edges, "high", ["high_parent"])
+        linked = parents.attach(linked, "low", ["low_parent"])
         to_parent = F.col("low") == F.col("high_parent")
         lifted = linked.select(
             F.when(to_parent, F.col("high")).otherwise(F.col("high_parent")).alias("a"),

@@ -19,8 +19,9 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from driftgauge.llm.frames import column, spread_join, unwrap, wrap
+from driftgauge.llm.frames import column, unwrap, wrap
 from driftgauge.llm.words import as_texts, bounds_of, chunks, ranges, scramble, split_words
+from driftgauge.operators.skew import salted_join
 from driftgauge.session import materialize, spread
 
 # The most benchmark text that is indexed and broadcast at once. Its index is 15 times as large.
@@ -103,8 +104,7 @@ def _join_in_parts(rows: DataFrame, items: DataFrame, seeds: Seeds, n_parts: int
         index.destroy()
     by_text = reduce(DataFrame.union, found).groupBy("digest")
     by_text = by_text.agg(F.array_sort(F.collect_set("overlap")).alias("overlaps"))
-    rows = rows.withColumn("origin", F.spark_partition_id())
-    joined = spread_join(rows, by_text, "digest", "origin", "left")
+    joined = salted_join(rows, by_text, ["digest"], "left")
     return joined.withColumn("overlaps", F.coalesce("overlaps", F.array().cast(_OVERLAPS)))
 
 

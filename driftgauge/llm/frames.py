@@ -6,7 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from driftgauge.operators.skew import broadcast_limit
+from driftgauge.operators.skew import broadcast_limit, salted_join
 from driftgauge.session import materialize
 
 ROW = "row"
@@ -33,19 +33,6 @@ def shuffle_width(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def spread_join(rows: DataFrame, table: DataFrame, key: str, spread_by: str, how: str) -> DataFrame:
-    """Join on a key that many of ``rows`` may share, salted by their column ``spread_by``.
-
-    The rows of a key are spread over all tasks, and a table row is copied only to where it is
-    wanted.
-    """
-    if spread_by == key:
-        return rows.join(table, key, how)
-    salted = rows.withColumn("salt", F.pmod(F.xxhash64(spread_by), F.lit(shuffle_width(rows))))
-    copies = salted.select(key, "salt").distinct().join(table, key)
-    return salted.join(copies, [key, "salt"], how).drop("salt")
-
-
 class Lookup(NamedTuple):
     """A narrow table whose first column is a unique key, ready to be joined to skewed rows."""
 
@@ -62,12 +49,12 @@ class Lookup(NamedTuple):
         n_rows = table.count() if weight is None else table.agg(F.sum(weight)).first()[0] or 0
         return cls(table, n_rows <= broadcast_limit(table))
 
-    def attach(self, rows: DataFrame, key: str, names: Sequence[str], spread_by: str) -> DataFrame:
+    def attach(self, rows: DataFrame, key: str, names: Sequence[str]) -> DataFrame:
         """Add the table's other columns as ``names``; they are null where ``key`` is not found.
 
-        A small table is broadcast, and a larger one goes through :func:`spread_join`.
+        A small table is broadcast. A larger one is shuffled, with the hot keys of ``rows`` salted.
         """
         table = self.table.toDF(key, *names)
         if self.small:
             return rows.join(F.broadcast(table), key, "left")
-        return spread_join(rows, table, key, spread_by, "left")
+        return salted_join(rows, table, [key], "left")

@@ -77,7 +77,7 @@ def jaccard_join(
     components = connected_components(found.select("id", "root")).toDF("id", "component")
     linked = found.groupBy("id").agg(F.sum("n_links")).join(components, "id", "left")
     members = sets.select("id", "n_rows", "first", "copies", "size")
-    members = Lookup.of(linked).attach(members, "first", ["links", "component"], spread_by="id")
+    members = Lookup.of(linked).attach(members, "first", ["links", "component"])
     return members.select(
         F.col("id").alias("doc_id"),
         F.col("size").alias("n_shingles"),
@@ -103,7 +103,7 @@ def drop_near_duplicates(
     goes = F.col("doc_id") != F.col("component_id")
     exceptions = Lookup.of(groups.where(goes | (F.col("n_rows") > 1)).select("doc_id", goes))
     rows = wrap(docs, id=column(id_col).cast("long"), text=column(text_col).cast("string"))
-    rows = exceptions.attach(rows.where(F.col("id").isNotNull()), "id", ["goes"], spread_by="id")
+    rows = exceptions.attach(rows.where(F.col("id").isNotNull()), "id", ["goes"])
     kept = rows.where(F.col("goes").isNull()).select("row")
     if exceptions.table.toDF("id", "goes").where(~F.col("goes")).isEmpty():
         return unwrap(kept)
@@ -146,7 +146,7 @@ def _deal_to_trees(sets: DataFrame, tree_tokens: int) -> DataFrame:
     )
     places = (
         Lookup.of(anchors)
-        .attach(postings.select("id", "anchor"), "anchor", ["n_parts"], spread_by="id")
+        .attach(postings.select("id", "anchor"), "anchor", ["n_parts"])
         .where(F.col("n_parts").isNotNull())
         .groupBy("id")
         .agg(F.collect_list(F.struct("anchor", "n_parts")).alias("places"))

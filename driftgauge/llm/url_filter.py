@@ -14,8 +14,8 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from driftgauge.llm.frames import Lookup, column, spread_join, unwrap, wrap
-from driftgauge.operators.skew import broadcast_limit
+from driftgauge.llm.frames import Lookup, column, unwrap, wrap
+from driftgauge.operators.skew import broadcast_limit, salted_join
 from driftgauge.session import materialize
 
 ALLOW, BLOCK = "allow", "block"
@@ -75,9 +75,9 @@ def judge_urls(
         .agg(F.min(precedence).alias("best"))
         .select("key", "best.pattern", "best.verdict")
     )
-    rows = rows.withColumns({"key": _fingerprint("address"), "origin": F.spark_partition_id()})
+    rows = rows.withColumn("key", _fingerprint("address"))
     weight = F.octet_length("pattern") / _BYTES_PER_ROW + 2
-    judged = Lookup.of(decided, weight).attach(rows, "key", ["rule", "verdict"], "origin")
+    judged = Lookup.of(decided, weight).attach(rows, "key", ["rule", "verdict"])
     judged = judged.withColumn("verdict", F.coalesce("verdict", F.lit(default)))
     return unwrap(judged, "host", "path", "rule", "verdict")
 
@@ -104,7 +104,7 @@ def _index(rules: DataFrame, url_tokens: DataFrame) -> DataFrame:
     counts = url_tokens.groupBy("token").count()
     counts = counts.join(choices.select("token").distinct(), "token", "left_semi")
     weight = F.octet_length("token") / _BYTES_PER_ROW + 1
-    choices = Lookup.of(counts, weight).attach(choices, "token", ["n_urls"], spread_by="pattern")
+    choices = Lookup.of(counts, weight).attach(choices, "token", ["n_urls"])
     rarity = F.struct(F.coalesce("n_urls", F.lit(0)), -F.length("token"), "token")
     filed = choices.groupBy("pattern", "verdict", "regex").agg(F.min(rarity).token.alias("token"))
     return materialize(filed)
@@ -116,7 +116,7 @@ def _candidates(url_tokens: DataFrame, index: DataFrame) -> DataFrame:
     n_bytes = index.agg(F.sum(size)).first()[0] or 0
     if n_bytes <= broadcast_limit(index) * _BYTES_PER_ROW:
         return url_tokens.join(F.broadcast(index), "token")
-    return spread_join(url_tokens, index, "token", "address", "inner")
+    return salted_join(url_tokens, index, ["token"])
 
 
 def _literal(text: Column, wildcard: str) -> Column:

@@ -6,8 +6,9 @@ from datetime import UTC, datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from driftgauge.llm.frames import Lookup, column, spread_join
+from driftgauge.llm.frames import Lookup, column
 from driftgauge.llm.warc.source import WarcSource
+from driftgauge.operators.skew import salted_join
 from driftgauge.session import materialize
 
 PAGE_HEADER = "Page-ID"
@@ -26,14 +27,17 @@ def register_warc(spark: SparkSession) -> None:
     spark.dataSource.register(WarcSource)
 
 
-def read_warc(spark: SparkSession, path: str, **options) -> DataFrame:
-    """The records of a WARC file or folder. Filters on header columns are pushed into the scan.
+def read_warc(spark: SparkSession, path: str, where: Column | None = None, **options) -> DataFrame:
+    """The records of a WARC file or folder. What ``where`` asks of headers is pushed into the scan.
 
-    Call it anew for each differently filtered use: Spark keeps the filters that it has pushed into
-    a Python source with the loaded DataFrame.
+    Later filters are not. Spark 4.1 keeps the filters that it pushes into a Python source with the
+    loaded table, where they would silently narrow every other use of the same DataFrame.
     """
     register_warc(spark)
-    return spark.read.format("warc").options(**options).load(path)
+    records = spark.read.format("warc").options(**options).load(path)
+    chosen = records if where is None else records.where(where)
+    # Always true, but no filter may move past one that is not deterministic.
+    return chosen.where(F.spark_partition_id() >= 0)
 
 
 def payload_digest(payload: Column) -> Column:
@@ -72,7 +76,7 @@ def archive_pages(
         .where(F.col("first") < F.col("last"))
         .select("content", "first")
     )
-    rows = Lookup.of(repeated).attach(rows, "content", ["first"], spread_by="page_id")
+    rows = Lookup.of(repeated).attach(rows, "content", ["first"])
 
     revisit = F.coalesce(F.col("first") < F.col("page_id"), F.lit(False))
     date = (fetched_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
@@ -109,8 +113,8 @@ def restore_pages(
     page = F.col("page_id").cast("long").alias("page_id"), F.col("target_uri").alias("url")
 
     def records(kind: str, payload: bool) -> DataFrame:
-        read = read_warc(spark, path, headerColumns=PAGE_HEADER, payload=payload, **options)
-        return read.where(F.col("record_type") == kind)
+        of_kind = F.col("record_type") == kind
+        return read_warc(spark, path, of_kind, headerColumns=PAGE_HEADER, payload=payload, **options)
 
     figures = (value.alias(name) for name, value in of_payload.items())
     responses = records("response", True).select(*page, "record_type", "record_id", *figures)
@@ -119,8 +123,8 @@ def restore_pages(
     revisits = records("revisit", False).select(
         *page, "record_type", F.col("refers_to").alias("record_id")
     )
-    resolved = spread_join(
-        revisits, originals.dropDuplicates(["record_id"]), "record_id", "page_id", "left"
+    resolved = salted_join(
+        materialize(revisits), originals.dropDuplicates(["record_id"]), ["record_id"], "left"
     )
     both = responses.unionByName(resolved, allowMissingColumns=True)
     return both.select("page_id", "url", "record_type", "refers_to", *of_payload)

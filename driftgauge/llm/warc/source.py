@@ -12,7 +12,8 @@ Options for writing:
     compression     ``gzip``, a member for each record, or ``none``
     fileBytes       a task starts a new file beyond this size (128 MB)
 
-Paths are opened through PyArrow, so they can be local or in HDFS, S3 or GCS.
+Paths are opened through PyArrow, so they can be local or in HDFS, S3 or GCS. Load anew for each
+filter, or use :func:`driftgauge.llm.warc.archive.read_warc`, which says why.
 """
 
 import operator
