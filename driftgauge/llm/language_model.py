@@ -31,9 +31,9 @@ class ContextMixingModel(NamedTuple):
     """The hashed bit predictors, and the weights from which the mixer starts on each text."""
 
     slot_bits: int
-    predictors: list[tuple[np.ndarray, np.ndarray]]
+    predictors: list[mixing.Predictor]
     weights: np.ndarray
-    gains: np.ndarray
+    curve: np.ndarray
 
 
 def fit_language_model(
@@ -70,7 +70,7 @@ def fit_language_model(
     counts -= mixing.count_contexts([sample], slot_bits)
     without_sample = mixing.build_predictors(np.maximum(counts, 0, out=counts), slot_bits)
     start = mixing.warm_up(sample, without_sample, slot_bits)
-    return ContextMixingModel(slot_bits, list(map(tuple, predictors)), *start)
+    return ContextMixingModel(slot_bits, predictors, *start)
 
 
 def score_texts(docs: DataFrame, model: ContextMixingModel, text_col: str = "text") -> DataFrame:

@@ -6,47 +6,53 @@ all four bits in one lookup. Many texts advance in lockstep, a block of bytes at
 weights of its own, so that a text's score never depends on the texts beside it.
 """
 
+import math
 from collections.abc import Iterable, Iterator
 from itertools import accumulate, pairwise
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from numpy.lib.stride_tricks import sliding_window_view
 
-from driftgauge.llm.words import bounds_of, chunks, ranges, raw_bytes
+from driftgauge.llm.words import chunks, raw_bytes
 
-# The predictors see the last 2 bytes, the last 4 bytes, the word so far, and that together with
-# the word before. Those with fewer contexts get fewer slots, by this many bits.
-_FEWER_BITS = (4, 1, 0, 0)
+# The predictors see the last 3 bytes, the word so far, and that together with the word before.
+# One with fewer contexts gets fewer slots, by this many bits.
+_FEWER_BITS = (1, 0, 0)
 N_PREDICTORS = len(_FEWER_BITS)
 
-# A gate is the half of the byte, the place in the word, and the trust in the two word predictors.
-N_GATES = 2 * 4 * 4 * 4
-N_STRENGTHS = 16
+# A gate is the place in the word and the trust in each of the two word predictors, in four steps.
+N_GATES = 4 * 4 * 4
+
+# The refinement curve is odd and piecewise linear: a weighted sum of the mixed logit, clipped at
+# each of these strengths. It starts as the identity.
+_KNEES = np.array([2, 16], np.float32)
+_IDENTITY = np.array([0, 1], np.float32)
 
 BLOCK_BYTES = 128
-MIXER_RATE = 0.002
-REFINER_RATE = 0.001
+MIXER_RATE = 0.003
+REFINER_RATE = 0.0002
 
 _LOGIT_STEPS = 12
 _PRIOR_COUNT = 0.3
-_CHUNK_BYTES = 1 << 20
-_CHUNK_TEXTS = 1024
+_LANES_AT_ONCE = 64
+_SCORED_BYTES, _SCORED_TEXTS = 4 << 20, 2048
+_COUNTED_BYTES = 1 << 17
 _BASE = 0x9E3779B1
 _SPACE, _END = b" \n"
 
-
-class Predictor(NamedTuple):
-    """Per cell, the four 8-bit logits towards its half byte; per slot, its trust from 0 to 3."""
-
-    logits: np.ndarray
-    trust: np.ndarray
+# Per cell, four 8-bit logits towards its half byte; and per slot, its trust from 0 to 3.
+Predictor = tuple[np.ndarray, np.ndarray]
 
 
 def table_bounds(slot_bits: int) -> list[int]:
-    """Where each predictor's cells begin among all counts, followed by their total."""
-    return list(accumulate((32 << (slot_bits - fewer) for fewer in _FEWER_BITS), initial=0))
+    """Where each predictor's cells begin among all counts, followed by their total.
+
+    The slots of low halves follow those of high halves, moved on by the high half's value.
+    """
+    sizes = ((32 << (slot_bits - fewer)) + 256 for fewer in _FEWER_BITS)
+    return list(accumulate(sizes, initial=0))
 
 
 def count_contexts(columns: Iterable[pa.Array], slot_bits: int) -> np.ndarray:
@@ -54,8 +60,10 @@ def count_contexts(columns: Iterable[pa.Array], slot_bits: int) -> np.ndarray:
     bounds = table_bounds(slot_bits)
     counts = np.zeros(bounds[-1], np.int64)
     for texts in columns:
-        for stream in streams(texts, slot_bits):
-            for start, cells in zip(bounds, stream.cells(slice(None))):
+        for chunk in chunks(texts, _COUNTED_BYTES):
+            stream = Stream(chunk, slot_bits)
+            n = stream.bounds[-1]
+            for start, cells in zip(bounds, stream.cells(stream.slots[:, :n], stream.data[:n])):
                 np.add.at(counts[start:], cells.ravel(), 1)
     return counts
 
@@ -73,143 +81,175 @@ def build_predictors(counts: np.ndarray, slot_bits: int) -> list[Predictor]:
             signed = np.stack([-steps, steps], axis=2).reshape(len(slots), -1)
             logits[:, :, bit] = np.repeat(signed, 8 >> bit, axis=1)
             slots = zeros + ones
-        totals = slots[:, 0]
+        totals = slots[: len(slots) // 2, 0]
         noise = np.median(totals)
         trust = np.digitize(totals, [noise, 2 * noise + 3, 8 * noise + 24], right=True)
-        predictors.append(Predictor(logits.view(np.int32).ravel(), trust.astype(np.uint8)))
+        predictors.append((logits.view(np.int32).ravel(), trust.astype(np.uint8)))
     return predictors
 
 
 def streams(texts: pa.Array, slot_bits: int) -> Iterator["Stream"]:
     """Whole texts in groups of bounded size."""
-    for chunk in chunks(texts, _CHUNK_BYTES):
-        for start in range(0, len(chunk), _CHUNK_TEXTS):
-            yield Stream(chunk[start : start + _CHUNK_TEXTS], slot_bits)
+    for chunk in chunks(texts, _SCORED_BYTES):
+        for start in range(0, len(chunk), _SCORED_TEXTS):
+            yield Stream(chunk[start : start + _SCORED_TEXTS], slot_bits)
 
 
 class Stream:
-    """Texts as the model reads them: lower-case words with one space between, and an end byte."""
+    """Texts as the model reads them: lower-case words with one space between, and an end byte.
+
+    Text i lies between ``bounds[i]`` and ``bounds[i + 1]``. A block of padding follows the last.
+    """
 
     def __init__(self, texts: pa.Array, slot_bits: int):
         words = pc.ascii_split_whitespace(pc.ascii_trim_whitespace(pc.ascii_lower(texts)))
         data, bounds = raw_bytes(pc.binary_join(words, pa.scalar(" ", pa.large_string())))
-        self.data = np.insert(data, bounds[1:], _END)
+        self.data = np.insert(data, np.append(bounds[1:], bounds[-1:].repeat(BLOCK_BYTES)), _END)
         self.bounds = bounds + np.arange(len(bounds))
         self._bits = [slot_bits - fewer for fewer in _FEWER_BITS]
-        recent = self._recent_bytes()
-        word, word_pair, self.places = self._word_contexts()
-        self._contexts = recent >> 16, recent, word, word_pair
-
-    def cells(self, at: np.ndarray | slice) -> list[np.ndarray]:
-        """For each predictor, the cells of the high and of the low half of the bytes ``at``."""
-        byte = self.data[at].astype(np.uint32)
-        found = []
-        for context, bits in zip(self._contexts, self._bits, strict=True):
-            mixed = context[at] * np.uint32(_BASE)
-            mixed ^= mixed >> 15
-            first = (mixed * np.uint32(_BASE)) >> (32 - bits) << 4
-            cells = np.empty((2, len(byte)), np.intp)
-            cells[0] = first + (byte >> 4)
-            cells[1] = ((first + byte) & ((16 << bits) - 1)) + (16 << bits)
-            found.append(cells)
-        return found
-
-    def _recent_bytes(self) -> np.ndarray:
-        """The four bytes before each position as one number, with zeros before a text's start."""
+
+        self.slots = np.empty((N_PREDICTORS, len(self.data)), np.uint32)
+        self._fill_byte_context(self.slots[0])
+        self.places = self._fill_word_contexts(*self.slots[1:])
+        for context, bits in zip(self.slots, self._bits, strict=True):
+            context *= _BASE
+            context ^= context >> 15
+            context *= _BASE
+            context >>= 32 - bits
+
+    def cells(self, slots: np.ndarray, data: np.ndarray) -> Iterator[np.ndarray]:
+        """For each predictor, the cells of the high and the low half of some bytes."""
+        high, whole = (data >> 4).astype(np.intp), data.astype(np.intp)
+        for own, bits in zip(slots, self._bits, strict=True):
+            cells = np.empty((2, *data.shape), np.intp)
+            cells[0] = own << 4
+            np.add(cells[0], whole, out=cells[1])
+            cells[1] += 16 << bits
+            cells[0] += high
+            yield cells
+
+    def _fill_byte_context(self, recent: np.ndarray) -> None:
+        """The bytes before each position as one number, with zeros before a text's start."""
         padded = np.concatenate([np.zeros(4, np.uint8), self.data])
-        recent = np.ndarray(len(self.data), "<u4", padded, strides=(1,)).copy()
+        recent[:] = np.ndarray(len(self.data), "<u4", padded, strides=(1,))
         for n_known in range(4):
-            at = self.bounds[:-1] + n_known
-            recent[at[at < self.bounds[1:]]] &= (1 << 32) - (1 << (32 - 8 * n_known))
-        return recent
+            recent[self.bounds[:-1] + n_known] &= (1 << 32) - (1 << (32 - 8 * n_known))
+        recent >>= 8
 
-    def _word_contexts(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Rolling hashes from the start of the word and of the one before, and the place in it."""
+    def _fill_word_contexts(self, word: np.ndarray, word_pair: np.ndarray) -> np.ndarray:
+        """Rolling hashes from the start of the word and of the one before; returns the places."""
         n = len(self.data)
         ends = np.flatnonzero((self.data == _SPACE) | (self.data == _END)) + 1
         starts = np.append(0, ends[:-1])
         lengths = ends - starts
         previous = np.where(self.data[starts - 1] == _END, starts, np.roll(starts, 1))
         sums = np.zeros(n + 1, np.uint32)
-        np.cumsum(np.cumprod(np.full(n, _BASE, np.uint32), dtype="u4") * self.data, out=sums[1:])
-        undo = np.cumprod(np.full(n, pow(_BASE, -1, 1 << 32), np.uint32), dtype="u4")
-
-        def since(origins: np.ndarray) -> np.ndarray:
-            return (sums[:-1] - sums[origins].repeat(lengths)) * undo[origins].repeat(lengths)
-
+        np.cumsum(_powers(_BASE, n) * self.data, dtype=np.uint32, out=sums[1:])
+        undo = _powers(pow(_BASE, -1, 1 << 32), n)
+        for origins, into in ((starts, word), (previous, word_pair)):
+            np.subtract(sums[:-1], sums[origins].repeat(lengths), out=into)
+            into *= undo[origins].repeat(lengths)
         place = np.arange(n, dtype=np.int32) - starts.astype(np.int32).repeat(lengths)
-        classes = (place > 0).astype(np.uint8) + (place > 2) + (place > 5)
-        return since(starts), since(previous), classes
+        return (place > 0).astype(np.uint8) + (place > 2) + (place > 5)
 
 
 class Mixer:
     """Gated weights and a refinement curve for each of several lanes, learned while reading."""
 
-    def __init__(self, predictors: list, weights: np.ndarray, gains: np.ndarray, n_lanes: int):
-        self._predictors = predictors
+    def __init__(
+        self,
+        stream: Stream,
+        predictors: list[Predictor],
+        weights: np.ndarray,
+        curve: np.ndarray,
+        n_lanes: int,
+    ):
+        self._stream, self._predictors = stream, predictors
+        columns = stream.slots, stream.data, stream.places
+        self._blocks = [sliding_window_view(column, BLOCK_BYTES, axis=-1) for column in columns]
         self.weights = np.tile(weights, n_lanes)
-        self.gains = np.tile(gains, n_lanes)
+        self.curves = np.tile(curve, (n_lanes, 1))
 
     def read(
-        self,
-        stream: Stream,
-        starts: np.ndarray,
-        lengths: np.ndarray,
-        lanes: np.ndarray,
-        pace: float = 1.0,
+        self, starts: np.ndarray, lengths: np.ndarray, lanes: np.ndarray, pace: float = 1.0
     ) -> np.ndarray:
-        """The natural log-probability of one block per lane. Only then are the weights updated."""
-        at = ranges(starts, lengths)
-        lane = lanes.repeat(lengths)
-        cells = stream.cells(at)
-        gates = stream.places[at] + np.array([[0], [4]], np.uint8)
-        for (_, trust), own in zip(self._predictors[-2:], cells[-2:], strict=True):
-            gates = gates * 4 + trust.take(own >> 4)
-        gates = gates + lane * N_GATES
-
-        # Logits point towards the bit that came, so its probability is always their sigmoid.
-        inputs = np.empty((N_PREDICTORS, 4, 2, len(at)), np.float32)
-        for (logits, _), own, into in zip(self._predictors, cells, inputs, strict=True):
-            into[...] = logits.take(own).view(np.int8).reshape(2, -1, 4).transpose(2, 0, 1)
-        mixed = np.einsum("pbhn,phn->bhn", inputs, self.weights.take(gates, axis=1))
-        mixed /= _LOGIT_STEPS
-        np.clip(mixed, 0.5 - N_STRENGTHS, N_STRENGTHS - 0.5, out=mixed)
-        strengths = np.abs(mixed).astype(np.intp) + lane * N_STRENGTHS
-        against = np.exp(-mixed * self.gains.take(strengths))
-        against += 1
-        surprise = np.log(against).sum(axis=(0, 1))
-
-        errors = 1 - 1 / against
-        steps = np.einsum("pbhn,bhn->phn", inputs, errors)
-        steps *= pace * MIXER_RATE / _LOGIT_STEPS
-        for weights, step in zip(self.weights, steps, strict=True):
-            np.add.at(weights, gates.ravel(), step.ravel())
-        np.add.at(self.gains, strengths.ravel(), (errors * mixed * (pace * REFINER_RATE)).ravel())
-        np.clip(self.gains, 0.1, 3, out=self.gains)
-        return -np.add.reduceat(surprise, bounds_of(lengths)[:-1], dtype=float)
-
-
-def log_probabilities(stream: Stream, predictors: list, weights: np.ndarray, gains: np.ndarray):
+        """The natural log-probability of one block per lane. Only then are the weights updated.
+
+        Logits point towards the bit that came, so its probability is always their sigmoid. Axes
+        are p for predictor, k for knee, b for bit, l for lane and n for the byte in the block.
+        """
+        inputs, gates = self._look_up(starts, lengths)
+        gates = gates + lanes[:, None] * N_GATES
+        weights = self.weights.take(gates, axis=1) / _LOGIT_STEPS
+        mixed = np.einsum("pbln,pln->bln", inputs, weights)
+        bent = np.empty((len(_KNEES), *mixed.shape), np.float32)
+        for knee, into in zip(_KNEES, bent, strict=True):
+            np.clip(mixed, -knee, knee, out=into)
+        odds_against = np.exp(np.einsum("kbln,lk->bln", bent, -self.curves[lanes]))
+        inverse_probability = odds_against + 1
+        surprise = np.log(inverse_probability).sum(axis=0).sum(axis=1, dtype=float)
+
+        errors = np.divide(odds_against, inverse_probability, out=odds_against)
+        steps = np.einsum("pbln,bln->pln", inputs, errors) * (pace * MIXER_RATE / _LOGIT_STEPS)
+        for own, step in zip(self.weights, steps, strict=True):
+            np.add.at(own, gates.ravel(), step.ravel())
+        steps = np.einsum("kbln,bln->lk", bent, errors) * (pace * REFINER_RATE)
+        np.add.at(self.curves, lanes, steps.clip(-0.1, 0.1))
+        np.clip(self.curves, -2, 2, out=self.curves)
+        # Past its end a block has no inputs, so each of its bits there came out as even odds.
+        return (BLOCK_BYTES - lengths) * 8 * math.log(2) - surprise
+
+    def _look_up(self, starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each predictor's logit for each bit of these blocks, and the gate of each byte."""
+        slots, data, gates = (blocks[..., starts, :] for blocks in self._blocks)
+        within = np.arange(BLOCK_BYTES) < lengths[:, None]
+        inputs = np.empty((N_PREDICTORS, 4, 2, *data.shape), np.float32)
+        all_cells = self._stream.cells(slots, data)
+        for (logits, _), cells, into in zip(self._predictors, all_cells, inputs, strict=True):
+            packed = logits.take(cells, mode="wrap") * within
+            into.reshape(4, -1)[...] = packed.view(np.int8).reshape(-1, 4).T
+        for (_, trust), own in zip(self._predictors[1:], slots[1:], strict=True):
+            gates = gates * 4 + trust.take(own)
+        return inputs.reshape(N_PREDICTORS, 8, *data.shape), gates
+
+
+def log_probabilities(
+    stream: Stream, predictors: list[Predictor], weights: np.ndarray, curve: np.ndarray
+) -> np.ndarray:
     """The natural log-probability of each text, read online from the given starting weights."""
-    at, ends = stream.bounds[:-1], stream.bounds[1:]
-    totals, lanes = np.zeros(len(at)), np.arange(len(at))
-    mixer = Mixer(predictors, weights, gains, len(at))
-    while len(lanes):
-        totals[lanes] += mixer.read(stream, at, np.minimum(ends - at, BLOCK_BYTES), lanes)
-        unread = at + BLOCK_BYTES < ends
-        at, ends, lanes = at[unread] + BLOCK_BYTES, ends[unread], lanes[unread]
+    at, ends = stream.bounds[:-1].copy(), stream.bounds[1:]
+    mixer, totals = Mixer(stream, predictors, weights, curve, len(at)), np.zeros(len(at))
+    # The longest texts start first, so that few are left to finish alone.
+    unread = np.argsort(at - ends)
+    while len(unread):
+        lanes = unread[:_LANES_AT_ONCE]
+        lengths = np.minimum(ends[lanes] - at[lanes], BLOCK_BYTES)
+        totals[lanes] += mixer.read(at[lanes], lengths, lanes)
+        at[lanes] += lengths
+        unread = unread[at[unread] < ends[unread]]
     return totals
 
 
-def warm_up(texts: pa.Array, predictors: list, slot_bits: int) -> tuple[np.ndarray, np.ndarray]:
-    """Starting weights and gains, from one mixer that reads these texts' blocks in random order."""
-    weights = np.full((N_PREDICTORS, N_GATES), 1 / N_PREDICTORS, np.float32)
-    mixer = Mixer(predictors, weights, np.ones(N_STRENGTHS, np.float32), 1)
+def warm_up(
+    texts: pa.Array, predictors: list[Predictor], slot_bits: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Starting weights and curve, from one mixer that reads these texts' blocks in random order."""
+    weights, curve = np.full((N_PREDICTORS, N_GATES), 1 / N_PREDICTORS, np.float32), _IDENTITY
     random, n_steps = np.random.default_rng(0), 0
     for stream in streams(texts, slot_bits):
-        blocks = random.permutation(np.arange(0, len(stream.data), BLOCK_BYTES // 4))
-        for starts in np.array_split(blocks, -(-len(blocks) // 16)):
-            lengths = np.minimum(len(stream.data) - starts, BLOCK_BYTES // 4)
-            mixer.read(stream, starts, lengths, np.zeros_like(starts), 3 / (1 + n_steps / 300))
+        mixer, end = Mixer(stream, predictors, weights, curve, 1), stream.bounds[-1]
+        blocks = random.permutation(np.arange(0, end, BLOCK_BYTES))
+        for starts in np.array_split(blocks, -(-len(blocks) // 4)):
+            lengths = np.minimum(end - starts, BLOCK_BYTES)
+            mixer.read(starts, lengths, np.zeros_like(starts), 0.5 / (1 + n_steps / 300))
             n_steps += 1
-    return mixer.weights, mixer.gains
+        weights, curve = mixer.weights, mixer.curves[0]
+    return weights, curve
+
+
+def _powers(base: int, n: int) -> np.ndarray:
+    """The first ``n`` powers of ``base`` modulo 2^32, as products of small and large steps."""
+    side = math.isqrt(n) + 1
+    small = np.cumprod(np.full(side, base, np.uint32), dtype=np.uint32)
+    large = np.cumprod(np.append(np.uint32(1), small[-1:].repeat(side - 1)), dtype=np.uint32)
+    return np.outer(large, small).ravel()[:n]
