@@ -58,10 +58,17 @@ def tally(slots: DataFrame, keys: Sequence[str], n_bins: int, weight: str = "1")
     )
 
 
-def histograms(rows: DataFrame, profile: Profile, keys: Sequence[str]) -> DataFrame:
-    """The histogram of every group and feature, in one scan. Only counts are shuffled."""
-    by_slot = slotted_values(rows, profile, keys).groupBy(*keys, "feature_index", "slot")
-    return tally(by_slot.agg(F.count("*").alias("n")), keys, profile.n_bins, "n")
+def histograms(
+    rows: DataFrame, profile: Profile, keys: Sequence[str], weight: str | None = None
+) -> DataFrame:
+    """The histogram of every group and feature, in one scan. Only counts are shuffled.
+
+    ``weight`` names a column that says how many rows each one stands for.
+    """
+    slots = slotted_values(rows, profile, [*keys, weight] if weight else keys)
+    n = F.sum(weight) if weight else F.count("*")
+    by_slot = slots.groupBy(*keys, "feature_index", "slot").agg(n.alias("n"))
+    return tally(by_slot, keys, profile.n_bins, "n")
 
 
 def summed_counts(n_bins: int, total: Callable[[Column], Column] = F.sum) -> Column:

@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 from driftgauge.config import Thresholds
 from driftgauge.functions import status
 from driftgauge.functions.values import finite
+from driftgauge.operators.histograms import histograms
 from driftgauge.operators.history import with_season, with_streak
 from driftgauge.operators.profile import Profile
-from driftgauge.operators.psi import drift_summary, psi_by_feature
+from driftgauge.operators.psi import drift_summary, psi_by_feature, with_psi
 from driftgauge.operators.quality import quality
 from driftgauge.operators.segments import segment_drift
-from driftgauge.operators.skew import join_on, salted_join
+from driftgauge.operators.skew import collapse_copies, join_on
 from driftgauge.operators.volume import volume_check
 from driftgauge.session import materialize
 
@@ -72,15 +73,15 @@ def registry_results(
     keys = ["model_id", "week"]
 
     answers = shadow_scores.select("txn_id", "model_id", "score").distinct()
-    payments = rows.select("txn_id", "week", "target", *profile.features)
-    traffic = salted_join(payments, answers, ["txn_id"])
+    payments = collapse_copies(rows, "txn_id", ["week", "target", *profile.features])
+    traffic = materialize(payments.join(answers, "txn_id").drop("txn_id"))
     watched = (
-        psi_by_feature(traffic, profile, keys)
+        with_psi(histograms(traffic, profile, keys, "copies"), profile)
         .join(models, "model_id")
         .withColumn("psi", F.when(F.array_contains("features", F.col("feature")), F.col("psi")))
     )
     drift = drift_summary(watched, [*keys, *defaults], limits)
-    measured = quality(materialize(traffic.select(*keys, "target", "score")), keys)
+    measured = quality(traffic, keys, weight="copies")
     return verdicts(drift, measured, keys, limits).select(*keys, "n_rows", *VERDICT_COLUMNS)
 
 

@@ -18,16 +18,20 @@ from driftgauge.functions.values import constant
 from driftgauge.operators.columns import feature_values
 from driftgauge.operators.skew import (
     GROUP_ROWS,
-    MAX_PIECES,
     HeavyGroups,
     broadcast_if_small,
     group_limit,
     join_on,
 )
+from driftgauge.session import materialize
 
 RANGE = "value_range"
 _SAMPLE_ROWS_PER_RANGE = 32
 
+# Cuts travel in the plan, so there is a limit to them. It limits the tasks that share one group and
+# feature, not their memory: a range is sorted by Spark, which spills.
+MAX_RANGES = 4096
+
 
 def so_far(window: WindowSpec) -> WindowSpec:
     """The frame from the first row of a window to the current one."""
@@ -77,7 +81,7 @@ class ValueRanges:
         *,
         descending: bool = False,
         min_ranges: int = 2,
-        max_ranges: int = MAX_PIECES,
+        max_ranges: int = MAX_RANGES,
     ) -> "ValueRanges":
         """Choose cuts that share out the heavy groups' rows evenly; none if all are light."""
         heavy = HeavyGroups.find(rows, keys)
@@ -160,11 +164,27 @@ class ValueRanges:
         sums = (F.sum(weight).alias(weight) for weight in weights)
         return placed.groupBy(*keys, *self.columns, "value").agg(*sums)
 
-    def steps(self, values: DataFrame, keys: Sequence[str], weights: Sequence[str]) -> DataFrame:
-        """Each group's distinct values with their weights, running totals and group totals."""
-        placed = self.assign(values)
-        merged = self.merge_ties(placed, keys, weights)
-        return self.accumulate(merged, keys, weights, self.offsets(placed, keys, weights))
+    def running_totals(
+        self, distinct: DataFrame, keys: Sequence[str], weights: Sequence[str]
+    ) -> DataFrame:
+        """:meth:`accumulate` over values whose ties are merged already."""
+        placed = self.assign(distinct)
+        offsets = self.offsets(placed, keys, weights)
+        return self.accumulate(placed.drop(GROUP_ROWS), keys, weights, offsets)
 
     def _sorted(self, name: str) -> Column:
         return F.desc(name) if self.descending else F.asc(name)
+
+
+def value_steps(
+    values: DataFrame, keys: Sequence[str], weights: Sequence[str], descending: bool = False
+) -> tuple[DataFrame, ValueRanges]:
+    """Each group's distinct values with their weights, running totals and group totals.
+
+    ``values`` is scanned once. All further passes read its counts per distinct ``value``.
+    """
+    sums = (F.sum(weight).alias(weight) for weight in weights)
+    distinct = materialize(values.groupBy(*keys, "value").agg(*sums))
+    ranges = ValueRanges.plan(distinct, ["value"], keys, descending=descending)
+    long_form = distinct.withColumn("feature_index", F.lit(0))
+    return ranges.running_totals(long_form, keys, weights).drop("feature_index"), ranges

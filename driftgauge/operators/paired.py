@@ -3,10 +3,14 @@
 Both sides are cut into the same value ranges and shuffled once, as sorted runs. A task gets one
 range of one feature, with the baseline's values there (once, however many batches there are) and
 the count that each side has below it. Spark then combines the ranges.
+
+A range that is too large to hold is unpacked into single values, which Spark sorts. The task then
+goes through it in slices of bounded size, carrying the running counts from one to the next.
 """
 
-from collections.abc import Sequence
-from itertools import pairwise
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import groupby, pairwise
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -18,14 +22,17 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from driftgauge.functions.values import constant
+from driftgauge.operators.columns import quoted
 from driftgauge.operators.ordering import RANGE, ValueRanges, so_far, whole
 from driftgauge.operators.runs import group_rows, sorted_runs
+from driftgauge.operators.skew import broadcast_if_small, group_limit
 from driftgauge.session import materialize, send_with_tasks
 
 send_with_tasks(__name__)
 
-# A range is held in memory as a whole, so very large inputs are cut finer than for a sort.
-_MAX_RANGES = 16_384
+# A task holds at most this many times the group limit in values.
+_SLICE_GROUPS = 16
+_PLACE = ["feature_index", RANGE]
 
 _MEASURES = """feature_index int, n_baseline bigint, n_values bigint, gap double, area double,
     n_distinct bigint, categories array<struct<n: bigint, base: bigint>>"""
@@ -41,22 +48,33 @@ def compare_distributions(
     and ``distance`` the area between them; both are null if a side is empty. Where ``n_distinct``
     is at most ``few``, ``categories`` has each value's count on both sides.
     """
-    both = rows.select(*keys, F.lit(False).alias("is_baseline"), *features).unionByName(
-        baseline.select(F.lit(True).alias("is_baseline"), *features), allowMissingColumns=True
+    columns = list(map(quoted, features))
+    both = rows.select(*keys, F.lit(False).alias("is_baseline"), *columns).unionByName(
+        baseline.select(F.lit(True).alias("is_baseline"), *columns), allowMissingColumns=True
     )
     sides = [*keys, "is_baseline"]
-    cuts = ValueRanges.plan(both, features, max_ranges=_MAX_RANGES).cuts
+    ranges = ValueRanges.plan(both, features)
+    cuts, limit = ranges.cuts, _SLICE_GROUPS * group_limit(rows)
     runs = materialize(sorted_runs(both, features, sides, cuts))
+    starts = _starting_counts(runs, sides, cuts)
+    if ranges.heavy:
+        runs = _unpack_large_ranges(runs, sides, limit)
     schema = StructType([*both.schema.fields[: len(keys)], *StructType.fromDDL(_MEASURES)])
     arrow_schema = to_arrow_schema(schema)
 
-    def measure(table: pa.Table) -> pa.Table:
-        return pa.Table.from_pylist(_measure_range(table, keys, cuts, few), arrow_schema)
+    def measure(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for (index, number), pieces in groupby(_by_range(batches), itemgetter(0)):
+            slices = _slices(map(itemgetter(1), pieces), limit, cuts[index][number : number + 1])
+            start = cuts[index][max(number - 1, 0) : number]
+            for found in _measure_range(slices, start, keys, few):
+                labelled = [{"feature_index": index, **row} for row in found]
+                yield pa.RecordBatch.from_pylist(labelled, arrow_schema)
 
     return (
-        runs.unionByName(_starting_counts(runs, sides, cuts), allowMissingColumns=True)
-        .groupBy("feature_index", RANGE)
-        .applyInArrow(measure, schema)
+        runs.unionByName(starts, allowMissingColumns=True)
+        .repartition(*_PLACE)
+        .sortWithinPartitions(*_PLACE, F.get("values", 0))
+        .mapInArrow(measure, schema)
         .groupBy(*keys, "feature_index", "n_baseline", "n_values")
         .agg(
             F.max("gap").alias("statistic"),
@@ -90,6 +108,23 @@ def _starting_counts(
     )
 
 
+def _unpack_large_ranges(runs: DataFrame, sides: Sequence[str], limit: int) -> DataFrame:
+    """In each range with over ``limit`` values, give every distinct value a run of its own."""
+    sizes = runs.groupBy(*_PLACE).agg(F.sum(F.size("values")).alias("size"))
+    large = broadcast_if_small(sizes.where(F.col("size") > limit))
+    if large.isEmpty():
+        return runs
+    unpacked = F.inline(F.arrays_zip("values", "counts")).alias("value", "n")
+    singles = (
+        runs.join(large, _PLACE, "left_semi")
+        .select(*sides, *_PLACE, unpacked)
+        .groupBy(*sides, *_PLACE, "value")
+        .agg(F.array("value").alias("values"), F.array(F.sum("n")).alias("counts"))
+        .drop("value")
+    )
+    return runs.join(large, _PLACE, "left_anti").unionByName(singles, allowMissingColumns=True)
+
+
 class _Sample(NamedTuple):
     """One side in one range. ``levels`` is its distribution function before and at each value."""
 
@@ -99,18 +134,56 @@ class _Sample(NamedTuple):
     total: int
 
 
+def _by_range(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[list[int], pa.Table]]:
+    """Sorted batches, cut wherever the feature or the range changes."""
+    for batch in batches:
+        places = np.column_stack([batch[name] for name in _PLACE])
+        starts = np.flatnonzero(np.diff(places, axis=0, prepend=-1).any(axis=1))
+        for start, end in pairwise([*starts, len(batch)]):
+            yield places[start].tolist(), pa.table(batch[start:end])
+
+
+def _slices(
+    pieces: Iterable[pa.Table], limit: int, end: Sequence[float]
+) -> Iterator[tuple[pa.Table, Sequence[float]]]:
+    """One range in slices of about ``limit`` values, each with the value that it ends before."""
+    held, n_values = [], 0
+    for piece in pieces:
+        held.append(piece)
+        n_values += len(pc.list_flatten(piece["values"]))
+        if n_values > limit:
+            # Only an unpacked range gets here, so its values ascend and each has a row.
+            table = pa.concat_tables(held)
+            values = pc.list_flatten(table["values"]).to_numpy()
+            n_values = np.count_nonzero(values == values[-1])
+            held = [table[-n_values:]]
+            yield table[:-n_values], values[-1:]
+    yield pa.concat_tables(held), end
+
+
 def _measure_range(
-    table: pa.Table, keys: Sequence[str], cuts: Sequence[Sequence[float]], few: int
-) -> list[dict]:
-    """What one range of one feature adds to each group's measures."""
-    index, number = table["feature_index"][0].as_py(), table[RANGE][0].as_py()
-    ends = cuts[index][max(number - 1, 0) : number + 1]
-    samples = _samples(table, ["is_baseline", *keys])
-    baseline = samples.pop((True, *[None] * len(keys)), None) or _merge(table.slice(0, 0))
-    return [
-        {**dict(zip(keys, group)), "feature_index": index, **_compare(baseline, batch, ends, few)}
-        for (_, *group), batch in samples.items()
-    ]
+    slices: Iterable[tuple[pa.Table, Sequence[float]]],
+    start: Sequence[float],
+    keys: Sequence[str],
+    few: int,
+) -> Iterator[list[dict]]:
+    """What each slice of one range of one feature adds to each group's measures."""
+    baseline_side, counted = (True, *[None] * len(keys)), {}
+    for table, end in slices:
+        parts = _by_side(table, ["is_baseline", *keys])
+        counted = counted or {baseline_side: [0, 0]} | {
+            side: [pc.max(part[name]).as_py() or 0 for name in ("n_before", "n_total")]
+            for side, part in parts.items()
+        }
+        samples = {side: _merge(parts.get(side, table[:0]), *n) for side, n in counted.items()}
+        for side, sample in samples.items():
+            counted[side][0] += sample.counts.sum()
+        baseline = samples.pop(baseline_side)
+        yield [
+            {**dict(zip(keys, group)), **_compare(baseline, batch, [*start, *end], few)}
+            for (_, *group), batch in samples.items()
+        ]
+        start = end
 
 
 def _compare(baseline: _Sample, batch: _Sample, ends: Sequence[float], few: int) -> dict:
@@ -123,44 +196,36 @@ def _compare(baseline: _Sample, batch: _Sample, ends: Sequence[float], few: int)
         at_value = batch.levels[1:] - baseline.levels[through]
         just_before = baseline.levels[below] - batch.levels[:-1]
         found["gap"] = np.maximum(at_value, just_before).max(initial=0.0)
-        found["area"] = _area(baseline, batch, ends)
+        found["area"] = _area(baseline, batch, below, ends)
     if 0 < n_distinct <= few:
         own, known = (dict(zip(side.values, side.counts)) for side in (batch, baseline))
         found["categories"] = [(own.get(value, 0), known.get(value, 0)) for value in own | known]
     return found
 
 
-def _samples(table: pa.Table, sides: list[str]) -> dict[tuple, _Sample]:
-    """Sort a range's runs and starting counts by side."""
+def _by_side(table: pa.Table, sides: list[str]) -> dict[tuple, pa.Table]:
+    """Sort runs and starting counts by side."""
     order, bounds = group_rows(table, sides)
     arranged = table.take(order)
     parts = (arranged[start:end] for start, end in pairwise(bounds))
-    return {tuple(part[name][0].as_py() for name in sides): _merge(part) for part in parts}
+    return {tuple(part[name][0].as_py() for name in sides): part for part in parts}
 
 
-def _merge(side: pa.Table) -> _Sample:
+def _merge(side: pa.Table, before: int, total: int) -> _Sample:
     values, weights = (pc.list_flatten(side[name]).to_numpy() for name in ("values", "counts"))
-    before, total = (pc.max(side[name]).as_py() or 0 for name in ("n_before", "n_total"))
     distinct, places = np.unique(values, return_inverse=True)
     counts = np.bincount(places, weights).astype(np.int64)
     return _Sample(distinct, counts, np.append(before, counts).cumsum() / max(total, 1), total)
 
 
-def _area(baseline: _Sample, batch: _Sample, ends: Sequence[float]) -> float:
-    """The area between both functions in a range, without merging their values.
+def _area(baseline: _Sample, batch: _Sample, below: np.ndarray, ends: Sequence[float]) -> float:
+    """The area between both functions: their gap times its width, over the merged values.
 
-    The batch's function is flat between two of its values, and the baseline's rises through that
-    level at most once. Either side of that crossing is a difference of the baseline's integral.
+    No term is negative, so an extreme value cannot cancel the others.
     """
-    extremes = [*ends]
-    for side in (baseline, batch):
-        extremes += [*side.values[:1], *side.values[-1:]]
-    low, high = min(extremes), max(extremes)
-    knots, steps = (np.concatenate([[low], side.values, [high]]) for side in (baseline, batch))
-    integral = np.append(0.0, np.diff(knots) * baseline.levels).cumsum()
-    start, end = steps[:-1], steps[1:]
-    crossing = np.clip(knots[np.searchsorted(baseline.levels, batch.levels)], start, end)
-    at_steps, at_crossing = np.interp(steps, knots, integral), np.interp(crossing, knots, integral)
-    under = batch.levels * (crossing - start) - (at_crossing - at_steps[:-1])
-    over = (at_steps[1:] - at_crossing) - batch.levels * (end - crossing)
-    return max(0.0, float((under + over).sum()))
+    merged = np.insert(baseline.values, below, batch.values)
+    from_batch = np.insert(np.zeros(len(baseline.values) + 1, np.int64), below + 1, 1).cumsum()
+    gaps = batch.levels[from_batch] - baseline.levels[np.arange(len(from_batch)) - from_batch]
+    extremes = [*ends, *merged[:1], *merged[-1:]] or [0.0]
+    widths = np.diff(merged, prepend=min(extremes), append=max(extremes))
+    return float(np.abs(gaps) @ widths)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from driftgauge.config import DECISION_CUT
 from driftgauge.functions.values import finite, is_label
-from driftgauge.operators.ordering import ValueRanges
+from driftgauge.operators.ordering import ValueRanges, value_steps
 from driftgauge.operators.skew import collapse_copies
 from driftgauge.session import materialize
 
@@ -64,8 +64,7 @@ def confusion(
 
 def score_steps(values: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, ValueRanges]:
     """Each group's distinct scores, with both classes counted from the highest score down."""
-    ranges = ValueRanges.plan(values, ["value"], keys, descending=True)
-    return ranges.steps(values.withColumn("feature_index", F.lit(0)), keys, CLASS_WEIGHTS), ranges
+    return value_steps(values, keys, CLASS_WEIGHTS, descending=True)
 
 
 def quality_of_values(values: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -97,8 +96,7 @@ def quality(
     """Per group: ``n_usable``, ``n_positive``, confusion counts, macro ``f1`` and ``pr_auc``.
 
     ``pr_auc`` is the exact step-wise average precision: tied scores form one step and nothing is
-    interpolated (Davis and Goadrich, 2006). ``rows`` is read more than once, so materialize it
-    first if it is costly to produce.
+    interpolated (Davis and Goadrich, 2006). ``rows`` is scanned once.
     """
     return quality_of_values(scored_values(rows, keys, score, target, weight), keys)
 

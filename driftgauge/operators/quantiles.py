@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from driftgauge.config import N_BINS
 from driftgauge.operators.columns import per_feature
+from driftgauge.operators.group_quantiles import mark_groups
 from driftgauge.operators.ordering import RANGE, ValueRanges
 from driftgauge.operators.runs import sorted_runs
 from driftgauge.operators.skew import join_on
@@ -46,6 +47,8 @@ def _mark_light_groups(
     rows: DataFrame, features: Sequence[str], keys: Sequence[str], n_bins: int
 ) -> DataFrame:
     """Read the quantiles off sorted lists. No group here has more rows than the group limit."""
+    if keys:
+        return mark_groups(rows, features, keys, n_bins)
 
     def mark(values: Column) -> Column:
         return _marks(
@@ -55,11 +58,11 @@ def _mark_light_groups(
             first_tied_rank=lambda rank: F.array_position(values, values[rank]) - 1,
         )
 
-    lists = rows.groupBy(*keys).agg(
+    lists = rows.agg(
         F.count("*").alias("n_baseline_rows"),
         per_feature("sort_array(collect_list({value}))", features).alias("sorted"),
     )
-    return lists.select(*keys, "n_baseline_rows", F.transform("sorted", mark).alias("marks"))
+    return lists.select("n_baseline_rows", F.transform("sorted", mark).alias("marks"))
 
 
 def _mark_heavy_groups(

@@ -20,7 +20,7 @@ from driftgauge.session import send_with_tasks
 send_with_tasks(__name__)
 
 # A task sorts this many values at a time, whatever the size of its partition.
-_VALUES_IN_MEMORY = 8_000_000
+VALUES_IN_MEMORY = 8_000_000
 
 _RUN = f"""feature_index int, {RANGE} int, n_rows bigint, n bigint,
     values array<double>, counts array<int>"""
@@ -46,7 +46,7 @@ def sorted_runs(
 def _sort_partition(
     batches: Iterable[pa.RecordBatch], keys: list[str], cuts: list[np.ndarray]
 ) -> Iterator[pa.RecordBatch]:
-    for table in _chunks(batches, _VALUES_IN_MEMORY // len(cuts)):
+    for table in chunks(batches, VALUES_IN_MEMORY // len(cuts)):
         order, bounds = group_rows(table, keys)
         labels = [table[key].take(order[bounds[:-1]]).combine_chunks() for key in keys]
         for index, column in enumerate(table.columns[len(keys) :]):
@@ -55,7 +55,8 @@ def _sort_partition(
             yield pa.record_batch([*heading, *runs], [*keys, *_RUN_COLUMNS])
 
 
-def _chunks(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
+def chunks(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
+    """The batches, gathered into tables of about ``size`` rows."""
     held, n_rows = [], 0
     for batch in batches:
         held.append(batch)

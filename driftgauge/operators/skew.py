@@ -13,9 +13,6 @@ BROADCAST_LIMIT_SETTING = "spark.driftgauge.broadcastRows"
 DEFAULT_GROUP_LIMIT = 150_000
 DEFAULT_BROADCAST_LIMIT = 1_000_000
 
-# The most pieces that one heavy group is cut into.
-MAX_PIECES = 4096
-
 GROUP_ROWS = "heavy_group_rows"
 
 # Up to this many heavy groups are kept in the plan itself; more stay a distributed table.
@@ -95,8 +92,7 @@ def salted_join(
     heavy = HeavyGroups.find(rows, keys)
     if heavy is None:
         return join_on(rows, lookup, keys, how)
-    pieces = F.ceil(F.coalesce(GROUP_ROWS, F.lit(1)) / group_limit(rows))
-    n_salts = F.least(pieces, F.lit(MAX_PIECES))
+    n_salts = F.ceil(F.coalesce(GROUP_ROWS, F.lit(1)) / group_limit(rows))
     salted = heavy.mark(rows).withColumn("salt", F.spark_partition_id() % n_salts)
     copied = heavy.mark(lookup).withColumn("salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
     joined = join_on(salted.drop(GROUP_ROWS), copied.drop(GROUP_ROWS), [*keys, "salt"], how)

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from driftgauge.operators import skew
 from driftgauge.operators.columns import feature_values
 from driftgauge.operators.ordering import RANGE, ValueRanges
-from driftgauge.plans import drift, drift_tests, history, monitoring, quality
+from driftgauge.plans import approximate, drift, drift_tests, history, monitoring, quality
+from driftgauge.plans.tables import Tables
 from driftgauge.session import SHARED_FOLDER_SETTING, shared_folder
 from tests.compare import assert_rows
 
@@ -37,6 +38,36 @@ def test_psi_is_one_scan_without_joins_or_python(plan_of):
     assert not re.search("Join|Python|Arrow|merchant_id", plan)
 
 
+@pytest.mark.parametrize(
+    ("query", "n_scans"),
+    [
+        (quality.average_precision, 1),
+        (approximate.approx_average_precision, 1),
+        (monitoring.registry_results, 1),
+        (monitoring.monitoring_results, 2),
+    ],
+)
+def test_production_is_scanned_no_more_than_needed(
+    spark, awkward, tiny_groups, monkeypatch, query, n_scans
+):
+    """Rows are counted as they leave the scan, so the passes of all of a query's jobs show."""
+    read, n_read = Tables.__getitem__, spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    def metered(tables, name):
+        table = read(tables, name)
+        return table.mapInArrow(count, table.schema) if name == "batch_rows" else table
+
+    n_rows = awkward["batch_rows"].count()
+    monkeypatch.setattr(Tables, "__getitem__", metered)
+    query(spark, awkward.data_dir).collect()
+    assert n_read.value == n_scans * n_rows
+
+
 def test_scans_read_only_what_is_needed(plan_of):
     assert "ReadSchema: struct<week:int,target:int,score:double>" in plan_of(quality.macro_f1)
     assert "EqualTo(week,9)" in plan_of(drift.latest_report)

@@ -5,7 +5,7 @@ import pandas as pd
 import pytest
 
 from driftgauge.config import FEATURES
-from driftgauge.operators import sketches
+from driftgauge.operators import score_summaries
 from driftgauge.plans import approximate
 from tests import textbook
 from tests.textbook import finite, has_rank
@@ -73,11 +73,11 @@ def test_score_summary_is_compact_and_keeps_rare_positives_apart(spark):
         "int(id % 499 = 0) AS target",
         "0.5 + 1e-9 * (randn(1) + 3 * target) AS score",
     )
-    summary = sketches.score_summary(rows).checkpoint()
+    summary = score_summaries.score_summary(rows).checkpoint()
     assert summary.count() < 8000
     exact = textbook.average_precision(*rows.toPandas()[["target", "score"]].T.values)
-    pooled = sketches.approx_average_precision(summary).where("week = 1").first().pr_auc_to_date
-    assert pooled == pytest.approx(exact, abs=0.005)
+    pooled = score_summaries.approx_average_precision(summary).where("week = 1").first()
+    assert pooled.pr_auc_to_date == pytest.approx(exact, abs=0.005)
 
 
 def test_distinct_values(data):
