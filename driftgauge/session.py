@@ -11,6 +11,8 @@ from typing import Any
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from driftgauge.sources import files
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 # A job plans dozens of similar queries. Without isolation, and with a larger cache, they and all
@@ -63,9 +65,13 @@ def materialize_all(*frames: DataFrame) -> list[DataFrame]:
 
 
 def stage(frame: DataFrame) -> DataFrame:
-    """Like :func:`materialize`, but as Parquet, for wide rows whose readers want few columns."""
+    """Like :func:`materialize`, but as Parquet, for wide rows whose readers want few columns.
+
+    The copy lasts until the application ends.
+    """
     path = new_workspace(frame.sparkSession, "staged")
     frame.write.parquet(path)
+    files.remove_at_exit(frame.sparkSession, path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 

@@ -1,8 +1,13 @@
 """File metadata through Hadoop, so that every path Spark can read works here too."""
 
 import re
+from collections.abc import Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
+
+PARQUET_MAGIC = "PAR1"
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -31,20 +36,45 @@ def numbered(spark: SparkSession, folder: str, name: str, holding: str = "") ->
     return sorted(int(match[1]) for match in found if match)
 
 
-def first_line(spark: SparkSession, path: str) -> str:
-    """The first line of a text file, which may be compressed; empty if the file is."""
+def leave_mark(spark: SparkSession, path: str) -> None:
+    """Create an empty file, with any folders above it, unless it is there already."""
     system, location = _resolve(spark, path)
-    jvm = spark.sparkContext._jvm
-    codec = jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(system.getConf()).getCodec(
-        location
+    system.createNewFile(location)
+
+
+def remove_at_exit(spark: SparkSession, path: str) -> None:
+    """Have a scratch folder that this run made removed when the application ends."""
+    system, location = _resolve(spark, path)
+    system.deleteOnExit(location)
+
+
+def first_lines(spark: SparkSession, paths: Sequence[str]) -> dict[str, str]:
+    """The first line of each file that is not empty, or ``PAR1`` for a Parquet file.
+
+    The executors read the files, which may be compressed. With a partition to each split, the
+    first row of a partition that starts a file is that file's first line.
+    """
+    if not paths:
+        return {}
+    session = spark.newSession()
+    split_bytes = session.conf.get("spark.sql.files.maxPartitionBytes")
+    session.conf.set("spark.sql.files.openCostInBytes", split_bytes)
+    session.conf.unset("spark.sql.files.maxPartitionNum")
+    row_number = F.monotonically_increasing_id() % (1 << 33)
+    line = F.when(F.col("value").startswith(PARQUET_MAGIC), PARQUET_MAGIC).otherwise(F.col("value"))
+    found = (
+        session.read.option("recursiveFileLookup", True)
+        .text(list(paths))
+        .select("_metadata.file_path", line, (F.col("_metadata.file_block_start") + row_number))
+        .toDF("path", "line", "place")
+        .where(F.col("place") == 0)
     )
-    stream = system.open(location)
-    try:
-        plain = codec.createInputStream(stream) if codec else stream
-        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(plain, "UTF-8"))
-        return reader.readLine() or ""
-    finally:
-        stream.close()
+    lines = {_plain(unquote(row.path)): row.line for row in found.collect()}
+    return {path: lines[_plain(path)] for path in paths if _plain(path) in lines}
+
+
+def _plain(uri: str) -> str:
+    return uri.replace(":///", ":/")
 
 
 def _resolve(spark: SparkSession, path: str):

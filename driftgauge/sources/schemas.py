@@ -11,7 +11,17 @@ def doubles(names: Sequence[str]) -> str:
     return ", ".join(f"{quoted(name)} double" for name in names)
 
 
-RAW_PAYMENT = f"txn_id bigint, time_s double, {doubles(SIGNALS)}, amount double, class_label int"
+def strings(names: Sequence[str]) -> str:
+    """Schema text for columns that are all text."""
+    return ", ".join(f"{quoted(name)} string" for name in names)
+
+
+def raw_payment(signals: Sequence[str]) -> str:
+    """The schema of a raw extract with these signals."""
+    return f"txn_id bigint, {doubles(['time_s', *signals, 'amount'])}, class_label int"
+
+
+RAW_PAYMENT = raw_payment(SIGNALS)
 
 PAYMENT = f"""txn_id bigint, week int, event_ts timestamp_ntz, merchant_id bigint, channel string,
     issuer_region string, device string, card_present boolean, {doubles(FEATURES)},

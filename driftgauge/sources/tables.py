@@ -4,20 +4,19 @@ import csv
 import re
 from collections import defaultdict
 from collections.abc import Collection, Iterable, Sequence
-from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 from typing import NamedTuple
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, IntegerType, StringType, StructField, StructType
+from pyspark.sql.types import IntegerType, NumericType, StructType
 
 from driftgauge.operators.columns import quoted, require_columns
 from driftgauge.operators.volume import weeks_of
 from driftgauge.session import stage
-from driftgauge.sources import files
-from driftgauge.sources.schemas import HEADER_SYNONYMS
+from driftgauge.sources import cells, files
+from driftgauge.sources.schemas import HEADER_SYNONYMS, strings
 from driftgauge.sources.storage import conform, replace_partitions
 
 # A batch is a partition folder like week=6, or a file or folder like week_06.csv.
@@ -26,8 +25,7 @@ _BATCH_NAME = r"/week[_=](-?\d+)(?:\.(?:csv|csv\.gz|parquet))?"
 # Part files that share this id come from one Spark write, and so have the same columns.
 _WRITE_ID = re.compile(r"/part-\d+-([0-9a-f-]{36})[^/]*$")
 
-_CSV_OPTIONS = {"header": "true", "mode": "FAILFAST", "positiveInf": "inf", "negativeInf": "-inf"}
-_HEADER_READERS = 16
+_CSV_OPTIONS = {"header": "true", "mode": "FAILFAST", "escape": '"'}
 
 
 class _Layout(NamedTuple):
@@ -42,16 +40,86 @@ class MissingBatchError(FileNotFoundError):
     """A folder of weekly batches lacks what was asked for."""
 
 
+class Files:
+    """The Parquet or CSV files of one table, which need not all have the same columns.
+
+    With ``multiline``, a quoted cell may hold line breaks, but each file is read by a single task.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        paths: Sequence[str] | None = None,
+        multiline: bool = False,
+    ) -> None:
+        self._spark, self._root, self._paths = spark, root, list(paths or [root])
+        self._csv_options = {**_CSV_OPTIONS, "multiLine": multiline}
+        self._layouts = _layouts(spark, self._paths)
+        if not self._layouts:
+            raise FileNotFoundError(f"There is no data at {root}")
+
+    def read(
+        self, schema: str, optional: Collection[str] = (), week_from_name: bool = False
+    ) -> DataFrame:
+        """The columns of ``schema``. CSV is parsed once and staged, as jobs read it many times."""
+        table = self._scan(StructType.fromDDL(schema), optional, week_from_name)
+        return stage(table) if any(layout.is_csv for layout in self._layouts) else table
+
+    def number_shares(self, excluded: Collection[str] = ()) -> dict[str, float | None]:
+        """For each column but the excluded, in order, the share of its values that are numbers.
+
+        For Parquet the type decides. A CSV column without any value has None.
+        """
+        layout, members = next(iter(self._layouts.items()))
+        present = [name.lower() for name in layout.columns]
+        unwanted = {"", *(_source_name(name, present) for name in excluded)}
+        kept = [name for name in dict.fromkeys(present) if name not in unwanted]
+        names = [layout.columns[present.index(name)] for name in kept]
+        if not names:
+            return {}
+        if not layout.is_csv:
+            fields = self._spark.read.parquet(members[0]).schema
+            numeric = {field.name for field in fields if isinstance(field.dataType, NumericType)}
+            return {name: float(name in numeric) for name in names}
+        texts = self._scan(StructType.fromDDL(strings(names)), optional=names)
+        return dict(zip(names, texts.selectExpr(*map(cells.share_of_numbers, names)).first()))
+
+    def numeric_columns(self, excluded: Collection[str] = ()) -> list[str]:
+        """The columns that are not mostly text. A stray word in one is an error when it is read."""
+        shares = self.number_shares(excluded)
+        return [name for name, share in shares.items() if share is None or share >= 0.5]
+
+    def _scan(
+        self, wanted: StructType, optional: Collection[str], week_from_name: bool = False
+    ) -> DataFrame:
+        """Read all files of one layout in one scan, and unite the layouts."""
+        options = {"basePath": self._root} if files.is_folder(self._spark, self._root) else {}
+        parts = []
+        for layout, members in self._layouts.items():
+            sources = self._paths if len(self._layouts) == 1 else members
+            reader = self._spark.read.options(**options)
+            if layout.is_csv:
+                scan = reader.options(**self._csv_options).csv(sources, _positions(layout.columns))
+            else:
+                scan = reader.parquet(*sources)
+            if week_from_name and not re.search(r"/week=-?\d+/[^/]+$", members[0]):
+                week = F.regexp_extract("_metadata.file_path", _BATCH_NAME + "(?:/[^/]+)?$", 1)
+                scan = scan.withColumn("week", week.cast("int"))
+            parts.append(_pick(scan, layout.is_csv, wanted, optional, members[0]))
+        return reduce(DataFrame.unionByName, parts)
+
+
 def read_table(
     spark: SparkSession, path: str, schema: str, optional: Collection[str] = ()
 ) -> DataFrame:
     """Read the columns of ``schema``, by name, from a Parquet or CSV file or folder.
 
     Each CSV file is matched by its own header, ignoring case and order. A file that lacks a
-    column is an error, unless that column is ``optional`` and so read as null. CSV is parsed
-    once and staged as Parquet, because jobs read their input several times.
+    column is an error, unless that column is ``optional`` and so read as null. Cells such as
+    ``NA`` or ``null`` are missing values.
     """
-    return _read(spark, path, [path], schema, optional)
+    return Files(spark, path).read(schema, optional)
 
 
 def batch_paths(spark: SparkSession, folder: str) -> dict[int, list[str]]:
@@ -64,7 +132,11 @@ def batch_paths(spark: SparkSession, folder: str) -> dict[int, list[str]]:
 
 
 def read_batches(
-    spark: SparkSession, folder: str, schema: str, weeks: Sequence[int] | None = None
+    spark: SparkSession,
+    folder: str,
+    schema: str,
+    weeks: Sequence[int] | None = None,
+    multiline: bool = False,
 ) -> DataFrame:
     """Like :func:`read_table`, for all weekly batches of a folder or only the chosen ``weeks``.
 
@@ -73,7 +145,7 @@ def read_batches(
     """
     schema, batches = f"week int, {schema}", batch_paths(spark, folder)
     if not batches:
-        table = read_table(spark, folder, schema)
+        table = Files(spark, folder, multiline=multiline).read(schema)
         if weeks is None:
             return table
         chosen = table.where(F.col("week").isin(list(weeks)))
@@ -82,7 +154,7 @@ def read_batches(
     weeks = list(batches if weeks is None else weeks)
     _require_weeks(weeks, batches, folder)
     paths = [path for week in weeks for path in batches[week]]
-    return _read(spark, folder, paths, schema, (), week_from_name=True)
+    return Files(spark, folder, paths, multiline).read(schema, week_from_name=True)
 
 
 def write_batches(rows: DataFrame, folder: str, file_format: str = "parquet") -> None:
@@ -96,40 +168,10 @@ def _require_weeks(wanted: Iterable[int], present: Collection[int], folder: str)
         raise MissingBatchError(f"{folder} has no batch for week {', '.join(absent)}")
 
 
-def _read(
-    spark: SparkSession,
-    root: str,
-    paths: Sequence[str],
-    schema: str,
-    optional: Collection[str],
-    week_from_name: bool = False,
-) -> DataFrame:
-    """Read all files of one layout in one scan, and unite the layouts."""
-    wanted, layouts = StructType.fromDDL(schema), _layouts(spark, paths)
-    if not layouts:
-        raise FileNotFoundError(f"There is no data at {root}")
-    options = {"basePath": root} if files.is_folder(spark, root) else {}
-    parts = []
-    for layout, members in layouts.items():
-        sources = list(paths) if len(layouts) == 1 else members
-        reader = spark.read.options(**options)
-        if layout.is_csv:
-            positions = _csv_schema(layout.columns, wanted)
-            scan = reader.options(**_CSV_OPTIONS).csv(sources, positions)
-        else:
-            scan = reader.parquet(*sources)
-        if week_from_name and not re.search(r"/week=-?\d+/[^/]+$", members[0]):
-            week = F.regexp_extract("_metadata.file_path", _BATCH_NAME + "(?:/[^/]+)?$", 1)
-            scan = scan.withColumn("week", week)
-        parts.append(_pick(scan, wanted, optional, members[0]))
-    table = reduce(DataFrame.unionByName, parts)
-    return stage(table) if any(layout.is_csv for layout in layouts) else table
-
-
 def _layouts(spark: SparkSession, paths: Sequence[str]) -> dict[_Layout, list[str]]:
     """The files that are not empty, by layout.
 
-    Only one file is opened per Spark write and per folder of other Parquet files.
+    Only one file is looked at per Spark write and per folder of other Parquet files.
     """
     for path in paths:
         if not files.exists(spark, path):
@@ -141,41 +183,34 @@ def _layouts(spark: SparkSession, paths: Sequence[str]) -> dict[_Layout, list[st
         origin = path.rpartition("/")[0] if path.endswith(".parquet") else path
         alike[write[1] if write else origin].append(path)
 
+    samples = [members[0] for members in alike.values()]
+    lines = {path: files.PARQUET_MAGIC for path in samples if path.endswith(".parquet")}
+    lines |= files.first_lines(spark, [path for path in samples if path not in lines])
     layouts = defaultdict(list)
-    with ThreadPoolExecutor(_HEADER_READERS) as pool:
-        found = pool.map(lambda members: _layout(spark, members[0]), alike.values())
-        for layout, members in zip(found, alike.values()):
-            if layout.columns:
-                layouts[layout] += members
+    for members in alike.values():
+        if line := lines.get(members[0]):
+            layouts[_layout(spark, members[0], line)] += members
     return layouts
 
 
-def _layout(spark: SparkSession, path: str) -> _Layout:
-    is_csv = not path.endswith(".parquet")
+def _layout(spark: SparkSession, path: str, first_line: str) -> _Layout:
+    is_csv = first_line != files.PARQUET_MAGIC
     if is_csv:
-        header = next(csv.reader([files.first_line(spark, path).removeprefix("\ufeff")]))
+        header = next(csv.reader([first_line.removeprefix("\ufeff")]))
     else:
         header = spark.read.parquet(path).columns
-    return _Layout(is_csv, tuple(name.strip().lower() for name in header), path.count("/"))
+    return _Layout(is_csv, tuple(name.strip() for name in header), path.count("/"))
 
 
-def _csv_schema(header: Sequence[str], wanted: StructType) -> StructType:
-    """A positional schema for one header. Unwanted and repeated columns are never parsed.
+def _positions(header: Sequence[str]) -> str:
+    """A positional schema of text for one header. Of a repeated name, the first counts."""
+    names = [name.lower() for name in header]
+    return strings([n if n and names.index(n) == i else f"unused_{i}" for i, n in enumerate(names)])
 
-    Integers are read as doubles, because pandas writes a label column with gaps as 0.0 and 1.0.
-    """
-    types = {_source_name(field.name, header): field.dataType for field in wanted}
-    fields = []
-    for position, name in enumerate(header):
-        kind = types.pop(name, None)
-        if kind is None:
-            fields.append(StructField(f"unused_{position}", StringType()))
-        else:
-            fields.append(StructField(name, DoubleType() if kind == IntegerType() else kind))
-    return StructType(fields)
-
-
-def _pick(scan: DataFrame, wanted: StructType, optional: Collection[str], source: str) -> DataFrame:
+
+def _pick(
+    scan: DataFrame, is_csv: bool, wanted: StructType, optional: Collection[str], source: str
+) -> DataFrame:
     """The wanted columns under their own names and types. A fraction is no integer, but null."""
     present = {name.lower(): kind for name, kind in scan.dtypes}
     names = {field.name: _source_name(field.name, present) for field in wanted}
@@ -183,8 +218,10 @@ def _pick(scan: DataFrame, wanted: StructType, optional: Collection[str], source
     picked = []
     for field in wanted:
         value, kind = quoted(names[field.name]), present.get(names[field.name])
-        if kind == "double" and field.dataType == IntegerType():
-            value = f"if({value} % 1 = 0, {value}, NULL)"
+        if is_csv and kind == "string":
+            value = cells.parsed(names[field.name], field.dataType, field.name)
+        elif kind == "double" and field.dataType == IntegerType():
+            value = cells.whole_number(value)
         picked.append(f"{value if kind else 'NULL'} AS {quoted(field.name)}")
     return conform(scan.selectExpr(*picked), wanted.toDDL())
 
