@@ -1,6 +1,6 @@
 """Upkeep of what many deployments report: their results history and their shared alert log."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from driftgauge.config import Thresholds
@@ -11,17 +11,23 @@ from driftgauge.sources.alert_log import AlertLog, parse_log
 from driftgauge.sources.schemas import RUN
 from driftgauge.sources.storage import KeyedTable, export_csv, export_json_lines, replace_table
 
+N_BUCKETS = 32
+
 _WEEK_KEY = (*DEPLOYMENT, "week")
 
 
+def deployment_bucket() -> Column:
+    """The bucket in which stored tables keep a deployment's rows."""
+    return F.pmod(F.hash(*DEPLOYMENT), F.lit(N_BUCKETS))
+
+
 class ResultsHistory:
     """One stored result per deployment and week: that of the run which finished last."""
 
     def __init__(self, spark: SparkSession, folder: str, limits: Thresholds = Thresholds()) -> None:
         self._folder, self._limits = folder, limits
-        self._table = KeyedTable(
-            spark, f"{folder}/history", f"{RUN}, alert_status string", _WEEK_KEY, RUN_ORDER
-        )
+        schema, bucket = f"{RUN}, alert_status string", deployment_bucket()
+        self._table = KeyedTable(spark, f"{folder}/history", schema, _WEEK_KEY, RUN_ORDER, bucket)
 
     def merge(self, runs: DataFrame) -> None:
         """Upsert a delivery of runs. A replay, or an older run arriving late, changes nothing."""
@@ -31,6 +37,11 @@ class ResultsHistory:
         """The current results."""
         return self._table.read()
 
+    def of_deployments(self, runs: DataFrame) -> DataFrame:
+        """The current results of the deployments in ``runs``, read from their buckets alone."""
+        nearby = self._table.read(self._table.buckets_of(runs))
+        return nearby.join(runs.select(*DEPLOYMENT).distinct(), list(DEPLOYMENT), "left_semi")
+
     def export(self) -> DataFrame:
         """Replace the CSV export of the current results, and read it back."""
         return export_csv(self.read(), self._folder, "history", _WEEK_KEY)
@@ -52,7 +63,13 @@ def scan_alert_log(lines: DataFrame, output: str) -> DataFrame:
 
 
 def compact_alert_log(lines: DataFrame, output: str) -> DataFrame:
-    """Write a log without the repeats left by reruns; lines that name no alert are set aside."""
+    """Write a log without the repeats left by reruns; lines that name no alert are set aside.
+
+    Its records have the log's own fields, so ``compacted_log.jsonl`` can serve as the log.
+    """
     entries = stage(parse_log(lines))
     replace_table(entries.where(~names_an_alert()).select(lines.columns), output, "set_aside_lines")
-    return export_json_lines(compact_alerts(entries), output, "compacted_log")
+    records = compact_alerts(entries).withColumn("timestamp", F.col("last_raised_at"))
+    as_logged = records.withColumnRenamed("alert_type", "type")
+    log = export_json_lines(as_logged, output, "compacted_log")
+    return log.withColumnRenamed("type", "alert_type").drop("action", "timestamp")

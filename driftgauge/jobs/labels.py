@@ -5,36 +5,50 @@ from pyspark.sql import functions as F
 
 from driftgauge.operators.labels import attach_labels, decided_verdicts
 from driftgauge.operators.skew import salted_join
+from driftgauge.session import materialize
 from driftgauge.sources.schemas import LABEL_EVENT
-from driftgauge.sources.storage import Journal, KeyedTable, read_parquet, replace_table
+from driftgauge.sources.storage import KeyedTable
+
+# Neighbouring ids share a bucket, so that a week's payments and their verdicts touch only a few.
+N_BUCKETS = 256
+IDS_PER_BLOCK = 1 << 24
 
 _LABELLED = """txn_id bigint, week int, batch_target int, n_verdicts bigint, label_id bigint,
     target int, label_change string"""
-_UNMATCHED = "unmatched_verdicts"
 
 
 class LabelledPayments:
     """Payments with their best known label. Either side may arrive first, and more than once."""
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        self._spark, self._folder = spark, folder
-        self._verdicts = Journal(spark, f"{folder}/verdicts", LABEL_EVENT)
-        self._payments = KeyedTable(spark, f"{folder}/labelled_payments", _LABELLED, ["txn_id"])
+    def __init__(
+        self, spark: SparkSession, folder: str, ids_per_block: int = IDS_PER_BLOCK
+    ) -> None:
+        bucket = F.expr(f"int(pmod(txn_id div {ids_per_block}, {N_BUCKETS}))")
+
+        def table(name: str, schema: str, key: str) -> KeyedTable:
+            return KeyedTable(spark, f"{folder}/{name}", schema, [key], bucket=bucket)
+
+        self._verdicts = table("verdicts", f"{LABEL_EVENT}, set_aside boolean", "label_id")
+        self._payments = table("labelled_payments", _LABELLED, "txn_id")
 
     def merge(self, rows: DataFrame, label_events: DataFrame) -> DataFrame:
-        """Take in payments and verdicts, relabel the payments they touch, and return the table."""
-        incoming = decided_verdicts(label_events).distinct()
-        self._verdicts.append(incoming.join(self._verdicts.read(), "label_id", "left_anti"))
-        verdicts = self._verdicts.read().drop("commit")
-
-        judged_again = self.read().join(incoming.select("txn_id").distinct(), "txn_id", "left_semi")
-        touched = rows.select("txn_id", "week", "target").union(
-            judged_again.select("txn_id", "week", F.col("batch_target").alias("target"))
-        )
-        self._payments.upsert(attach_labels(touched.dropDuplicates(["txn_id"]), verdicts))
-
-        unknown = verdicts.select("txn_id").distinct().join(self.read(), "txn_id", "left_anti")
-        replace_table(salted_join(verdicts, unknown, ["txn_id"]), self._folder, _UNMATCHED)
+        """Take in payments and verdicts, relabel the payments they touch, and return the table.
+
+        Only the buckets of those payments are read, and each of them once.
+        """
+        arrived, incoming = rows.select("txn_id", "week", "target"), decided_verdicts(label_events)
+        ids = materialize(arrived.select("txn_id").union(incoming.select("txn_id")).distinct())
+        buckets = self._payments.buckets_of(ids)
+
+        earlier = self._verdicts.read(buckets).drop("set_aside").join(ids, "txn_id", "left_semi")
+        verdicts = materialize(incoming.unionByName(earlier).distinct())
+        known = self._payments.read(buckets).join(ids, "txn_id", "left_semi")
+        touched = arrived.union(known.select("txn_id", "week", "batch_target"))
+        labelled = materialize(attach_labels(touched.dropDuplicates(["txn_id"]), verdicts))
+
+        found = labelled.select("txn_id", F.lit(False).alias("set_aside"))
+        self._verdicts.upsert(salted_join(verdicts, found, ["txn_id"], "left").fillna(True))
+        self._payments.upsert(labelled)
         return self.read()
 
     def read(self) -> DataFrame:
@@ -43,4 +57,4 @@ class LabelledPayments:
 
     def unmatched(self) -> DataFrame:
         """The verdicts whose payment has not arrived. They are applied as soon as it does."""
-        return read_parquet(self._spark, f"{self._folder}/{_UNMATCHED}", LABEL_EVENT)
+        return self._verdicts.read().where("set_aside").drop("set_aside")

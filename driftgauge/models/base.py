@@ -16,6 +16,11 @@ class Classifier(ABC):
     def features(self) -> list[str]:
         """The columns that the model reads."""
 
+    @property
+    @abstractmethod
+    def fingerprint(self) -> str:
+        """A text that tells this model from others, and that a saved copy shares."""
+
     @abstractmethod
     def save(self, path: str) -> None:
         """Write the model to a folder that does not exist yet."""

@@ -76,6 +76,11 @@ class BoostedClassifier(Classifier):
         """The columns that the model was trained on."""
         return [name.removesuffix(_FILLED) for name in self._pipeline.stages[1].getInputCols()]
 
+    @property
+    def fingerprint(self) -> str:
+        """The random id that the trees were given when they were fitted."""
+        return self._pipeline.stages[-1].uid
+
     def save(self, path: str) -> None:
         """Write the trees together with the values that stand in for missing ones."""
         self._pipeline.save(path)

@@ -1,5 +1,6 @@
 """A boosted-tree classifier stored as a table, one row per tree, whatever tool trained it."""
 
+import hashlib
 from collections.abc import Callable, Sequence
 from functools import lru_cache
 from itertools import count, pairwise
@@ -57,6 +58,12 @@ class TreeEnsemble(Classifier):
         """The columns that some tree splits on."""
         return list(self._columns)
 
+    @property
+    def fingerprint(self) -> str:
+        """A hash of all splits and leaves."""
+        trees = [(root, leaf_values.tolist()) for root, leaf_values in self._trees]
+        return hashlib.sha256(repr((self.features, trees)).encode()).hexdigest()
+
     def save(self, path: str) -> None:
         """Write the tree table as Parquet."""
         self._table.write.parquet(path)

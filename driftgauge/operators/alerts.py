@@ -78,6 +78,7 @@ def compact_alerts(entries: DataFrame) -> DataFrame:
             F.max("line_id").alias("last_line_id"),
             F.max_by("severity", "line_id").alias("severity"),
             F.max_by("message", "line_id").alias("message"),
+            F.max_by("action", "line_id").alias("action"),
             F.min("raised_at").alias("first_raised_at"),
             F.max("raised_at").alias("last_raised_at"),
         )

@@ -1,5 +1,6 @@
 """The baseline profile: all that PSI needs to know about the training distribution."""
 
+import hashlib
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
@@ -62,6 +63,11 @@ class Profile:
         """The width of a histogram: the most bins that any feature has."""
         return max(1, *(len(entry.edges) - 1 for entry in self.bins))
 
+    @property
+    def fingerprint(self) -> str:
+        """A text that is equal exactly for equal profiles."""
+        return hashlib.sha256(repr(asdict(self)).encode()).hexdigest()
+
     def only(self, features: Sequence[str]) -> "Profile":
         """The profile of some of the features."""
         return Profile(tuple(e for e in self.bins if e.feature in features), self.n_rows)

@@ -1,8 +1,10 @@
 """Writes that are safe to repeat, on plain Parquet and CSV. Each table has one writer at a time."""
 
+import re
+from collections import defaultdict
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -16,7 +18,7 @@ _MARK_COMPLETE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 ISO_TIMESTAMPS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 _CSV_OPTIONS = {"header": "true", **ISO_TIMESTAMPS}
 
-# Every commit of a keyed table whose number is a multiple of this holds the whole table.
+# A commit of a keyed table whose number is a multiple of this holds whole buckets.
 SNAPSHOT_INTERVAL = 16
 
 
@@ -97,16 +99,20 @@ class Journal:
         """The number of the next write. That of an abandoned write is not used again."""
         return max(files.numbered(self._spark, self._folder, "commit"), default=0) + 1
 
-    def append(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> int:
-        """Add rows, and return the number of their commit."""
-        commit = self.next_commit()
+    def append(self, rows: DataFrame, partition_by: Sequence[str] = (), step: int = 1) -> int:
+        """Add rows, and return the number of their commit: the next multiple of ``step``."""
+        commit = -(-self.next_commit() // step) * step
         writer = conform(rows, self._schema).write.options(**_MARK_COMPLETE)
         writer.parquet(self._path(commit), partitionBy=list(partition_by))
         return commit
 
     def read(self, commits: Sequence[int] | None = None) -> DataFrame:
         """The rows of the given commits, by default of all, each with its ``commit``."""
-        paths = [self._path(commit) for commit in (self.commits() if commits is None else commits)]
+        chosen = self.commits() if commits is None else commits
+        return self.read_folders([self._path(commit) for commit in chosen])
+
+    def read_folders(self, paths: Sequence[str]) -> DataFrame:
+        """The rows in some commits' folders, or in some partitions of those."""
         schema = f"{self._schema}, commit int"
         if not paths:
             return no_rows(self._spark, schema)
@@ -122,8 +128,10 @@ class KeyedTable:
 
     An upsert writes only its own rows and changes no existing file, so a stop at any point
     leaves the earlier table readable. Readers keep each key's newest rows: by the ``order``
-    columns if there are any, then by commit. Periodic snapshots keep that cheap, and commits
-    older than the latest snapshot may be expired.
+    columns if there are any, then by commit. Periodic snapshots keep that cheap.
+
+    A table that grows with the data has a ``bucket``, a number from 0 that never changes for a
+    key. Buckets can be read on their own, and a snapshot rewrites only those that have changed.
     """
 
     def __init__(
@@ -133,28 +141,59 @@ class KeyedTable:
         schema: str,
         keys: Sequence[str],
         order: Sequence[str] = (),
+        bucket: Column | None = None,
     ) -> None:
-        self._journal = Journal(spark, folder, schema)
-        self._schema, self._keys, self._order = schema, keys, order
+        self._spark, self._folder = spark, folder
+        self._schema, self._keys, self._order, self._bucket = schema, keys, order, bucket
+        self._partitions = [] if bucket is None else ["bucket"]
+        self._journal = Journal(spark, folder, schema + ", bucket int" * len(self._partitions))
 
     def upsert(self, rows: DataFrame) -> None:
         """Merge rows in. They must not hold two versions of one key."""
-        commit = self._journal.next_commit()
+        commit, rows = self._journal.next_commit(), conform(rows, self._schema)
+        if self._partitions:
+            rows = rows.withColumn("bucket", self._bucket)
         if commit % SNAPSHOT_INTERVAL == 0:
-            incoming = conform(rows, self._schema).withColumn("commit", F.lit(commit))
-            rows = self._newest(incoming.unionByName(self._journal.read(self._live_commits())))
-        self._journal.append(rows)
-
-    def read(self) -> DataFrame:
-        """The current rows."""
-        commits = self._live_commits()
-        versions = self._journal.read(commits)
-        return self._newest(versions) if len(commits) > 1 else versions.drop("commit")
-
-    def _live_commits(self) -> list[int]:
-        commits = self._journal.commits()
-        snapshot = max((c for c in commits if c % SNAPSHOT_INTERVAL == 0), default=0)
-        return [commit for commit in commits if commit >= snapshot]
+            live, touched = self._live_folders(), self.buckets_of(rows)
+            due = [path for b, paths in live.items() if b in touched or paths[1:] for path in paths]
+            incoming = rows.withColumn("commit", F.lit(commit))
+            rows = self._newest(incoming.unionByName(self._journal.read_folders(due)))
+        if self._partitions:
+            rows = rows.hint("rebalance", "bucket")
+        self._journal.append(rows, self._partitions)
+
+    def replace(self, rows: DataFrame) -> None:
+        """Make these rows the whole of a table without buckets."""
+        if self._partitions:
+            raise ValueError("A table with buckets can only be upserted.")
+        self._journal.append(rows, step=SNAPSHOT_INTERVAL)
+
+    def buckets_of(self, rows: DataFrame) -> list[int]:
+        """The buckets that the keys of these rows belong to."""
+        if not self._partitions:
+            return [0]
+        return rows.agg(F.collect_set(self._bucket)).first()[0]
+
+    def read(self, buckets: Sequence[int] | None = None) -> DataFrame:
+        """The current rows, of all buckets or of the given ones."""
+        folders = self._live_folders()
+        live = [paths for bucket, paths in folders.items() if buckets is None or bucket in buckets]
+        versions = self._journal.read_folders([path for paths in live for path in paths])
+        current = self._newest(versions) if any(paths[1:] for paths in live) else versions
+        return current.drop("commit", *self._partitions)
+
+    def _live_folders(self) -> dict[int, list[str]]:
+        """Each bucket's folders, from its latest snapshot on."""
+        pattern = f"{self._folder}/commit=*" + "/bucket=*" * len(self._partitions)
+        found = []
+        for path in files.matching(self._spark, pattern):
+            numbers = re.search(r"/commit=(\d+)(?:/bucket=(\d+))?$", path).groups("0")
+            found.append((*map(int, numbers), path))
+        complete, live = set(self._journal.commits()), defaultdict(list)
+        for commit, bucket, path in sorted(found):
+            if commit in complete:
+                live[bucket] = [*live[bucket], path] if commit % SNAPSHOT_INTERVAL else [path]
+        return live
 
     def _newest(self, versions: DataFrame) -> DataFrame:
         age = map(F.desc, [*self._order, "commit"])

@@ -22,11 +22,19 @@ def read_stream(
     return reader.parquet(path)
 
 
+class ChangedInputError(ValueError):
+    """A stream was resumed with another baseline or model than its state was computed with."""
+
+
 class StreamJob(ABC):
-    """A streaming query together with the table that it keeps current."""
+    """A streaming query together with the table that it keeps current.
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        self._spark, self._folder = spark, folder
+    ``fingerprints`` identify what the job's state depends on, such as its baseline and model.
+    They are kept beside the checkpoint, and the job refuses to resume with others.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, **fingerprints: str) -> None:
+        self._spark, self._folder, self._fingerprints = spark, folder, fingerprints
 
     @abstractmethod
     def read(self) -> DataFrame:
@@ -38,6 +46,8 @@ class StreamJob(ABC):
 
     def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start or resume: at the interval ``every``, or until all that has arrived is done."""
+        for name, fingerprint in self._fingerprints.items():
+            self._require_unchanged(name, fingerprint)
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self._writer(*streams).option("checkpointLocation", f"{self._folder}/checkpoint")
         return writer.trigger(**trigger).start()
@@ -46,3 +56,13 @@ class StreamJob(ABC):
         """Process all that has arrived since the last run, and return the result."""
         self.start(*streams).awaitTermination()
         return self.read()
+
+    def _require_unchanged(self, name: str, fingerprint: str) -> None:
+        prefix = f"{self._folder}/started_with/{name}="
+        marks = files.matching(self._spark, f"{prefix}*")
+        if not all(mark.endswith(f"={fingerprint}") for mark in marks):
+            raise ChangedInputError(
+                f"The stream in {self._folder} was started with another {name}, and its state "
+                "cannot be mixed with this one's. Give it a new folder."
+            )
+        files.leave_mark(self._spark, prefix + fingerprint)

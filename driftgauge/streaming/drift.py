@@ -24,7 +24,7 @@ class LiveDrift(StreamJob):
     """
 
     def __init__(self, spark: SparkSession, folder: str, profile: Profile) -> None:
-        super().__init__(spark, folder)
+        super().__init__(spark, folder, baseline=profile.fingerprint)
         self._profile = profile
         self._table = KeyedTable(
             spark,
@@ -64,7 +64,7 @@ class ClosedWeeks(StreamJob):
         limits: Thresholds = Thresholds(),
         grace_weeks: int = 1,
     ) -> None:
-        super().__init__(spark, folder)
+        super().__init__(spark, folder, baseline=profile.fingerprint)
         self._profile, self._limits, self._grace = profile, limits, grace_weeks
         self._keeps_running = False
         self._counts = EpochTable(

@@ -1,4 +1,4 @@
-"""Stream state as Parquet tables, with one partition per micro-batch.
+"""Stream state as Parquet tables, partitioned by week and micro-batch.
 
 A copy or a verdict may arrive at any later time, so no watermark could expire a payment without
 changing results. Such state is kept in shared storage instead of a state store: it takes no
@@ -13,29 +13,44 @@ from pyspark.sql import functions as F
 from driftgauge.functions.weeks import week_index
 from driftgauge.operators.volume import weeks_of
 from driftgauge.session import materialize
-from driftgauge.sources.storage import conform, read_parquet, replace_partitions
+from driftgauge.sources import files
+from driftgauge.sources.storage import conform, no_rows, read_parquet, replace_partitions
 
 
 class EpochTable:
     """Rows stored under the number of their micro-batch, so that a replay replaces them.
 
-    Files are sorted by ``sort_by``, which lets readers that filter on it skip most of them.
+    With a ``week`` column, each week has a folder of its own above the micro-batches. Reading some
+    weeks then neither lists nor opens the files of the others, however long the history is.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, schema: str, *sort_by: str) -> None:
-        self._spark, self._folder, self._sort_by = spark, folder, sort_by
+    def __init__(self, spark: SparkSession, folder: str, schema: str, week: str = "") -> None:
+        self._spark, self._folder, self._week = spark, folder, week
         self._schema = f"{schema}, epoch bigint"
 
     def write(self, rows: DataFrame, epoch: int) -> DataFrame:
         """Store one micro-batch's rows, and read them back."""
         numbered = conform(rows.withColumn("epoch", F.lit(epoch)), self._schema)
-        in_order = numbered.sortWithinPartitions("epoch", *self._sort_by)
-        replace_partitions(in_order, self._folder, ["epoch"])
-        return self.read().where(F.col("epoch") == epoch)
-
-    def read(self) -> DataFrame:
-        """The rows of all micro-batches, each with its ``epoch``."""
-        return read_parquet(self._spark, self._folder, self._schema)
+        if not self._week:
+            replace_partitions(numbered, self._folder, ["epoch"])
+            return self._read([f"epoch={epoch}"])
+        by_week = numbered.hint("rebalance", self._week)
+        replace_partitions(by_week, self._folder, [self._week, "epoch"])
+        return self._read([f"{self._week}=*/epoch={epoch}"])
+
+    def read(self, weeks: Iterable[int] | None = None) -> DataFrame:
+        """The rows of all weeks or the given ones, each with its ``epoch``."""
+        if weeks is None:
+            return read_parquet(self._spark, self._folder, self._schema)
+        return self._read(f"{self._week}={week}" for week in weeks)
+
+    def _read(self, patterns: Iterable[str]) -> DataFrame:
+        found = (files.matching(self._spark, f"{self._folder}/{pattern}") for pattern in patterns)
+        paths = [path for matches in found for path in matches]
+        if not paths:
+            return no_rows(self._spark, self._schema)
+        reader = self._spark.read.schema(self._schema).option("basePath", self._folder)
+        return conform(reader.parquet(*paths), self._schema)
 
 
 class FirstSightings:
@@ -60,8 +75,7 @@ class FirstSightings:
 
     def before(self, epoch: int, weeks: Iterable[int]) -> DataFrame:
         """The rows of some weeks that earlier micro-batches brought."""
-        earlier = self._table.read().where(F.col("epoch") < epoch)
-        return earlier.where(F.col("time_week").isin(list(weeks)))
+        return self._table.read(weeks).where(F.col("epoch") < epoch)
 
     def read(self) -> DataFrame:
         """All rows."""

@@ -10,6 +10,7 @@ from driftgauge.jobs.monitor import Assessment
 from driftgauge.jobs.outputs import Outputs
 from driftgauge.models.base import Classifier
 from driftgauge.operators.alerts import evaluate_alerts
+from driftgauge.operators.columns import quoted
 from driftgauge.operators.histograms import HISTOGRAM, histograms, pool
 from driftgauge.operators.monitoring import VERDICT_COLUMNS
 from driftgauge.operators.profile import Profile
@@ -42,7 +43,7 @@ class LiveMonitor(StreamJob):
         model: Classifier,
         limits: Thresholds = Thresholds(),
     ) -> None:
-        super().__init__(spark, folder)
+        super().__init__(spark, folder, baseline=profile.fingerprint, model=model.fingerprint)
         self._profile, self._model, self._limits = profile, model, limits
         self._bins = EpochTable(spark, f"{folder}/bin_counts", _BIN_COUNTS, "week")
         self._scores = EpochTable(spark, f"{folder}/score_counts", _SCORE_COUNTS, "week")
@@ -58,7 +59,7 @@ class LiveMonitor(StreamJob):
         return self._alerts.read().where(F.col("alert_type").isNotNull())
 
     def _writer(self, payments: DataFrame) -> DataStreamWriter:
-        features = dict.fromkeys([*self._profile.features, *self._model.features])
+        features = dict.fromkeys(map(quoted, [*self._profile.features, *self._model.features]))
         return payments.select("week", "target", *features).writeStream.foreachBatch(self._update)
 
     def _update(self, rows: DataFrame, epoch: int) -> None:
@@ -71,9 +72,9 @@ class LiveMonitor(StreamJob):
             lambda: self._scores.write(score_counts, epoch),
         )
 
-        touched = F.col("week").isin(weeks_of(added))
-        pooled = pool(self._bins.read().where(touched), ["week"], self._profile.n_bins)
-        measured = quality_of_values(self._scores.read().where(touched), ["week"])
+        touched = weeks_of(added)
+        pooled = pool(self._bins.read(touched), ["week"], self._profile.n_bins)
+        measured = quality_of_values(self._scores.read(touched), ["week"])
         psi_rows = materialize(with_psi(pooled, self._profile))
         assessment = Assessment.of(psi_rows, measured, self._limits)
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from driftgauge.functions.values import clean_channel
+from driftgauge.functions.weeks import week_index
 from driftgauge.models.base import Classifier
 from driftgauge.operators.labels import VERDICT_DAYS, decided_verdicts, outcomes
 from driftgauge.operators.skew import salted_join
@@ -28,7 +29,7 @@ class LiveScoring(StreamJob):
     """Appends each payment's prediction exactly once, however late it or a copy of it comes."""
 
     def __init__(self, spark: SparkSession, folder: str, model: Classifier) -> None:
-        super().__init__(spark, folder)
+        super().__init__(spark, folder, model=model.fingerprint)
         self._model = model
         self._predictions = _payments(
             spark, f"{folder}/predictions", "model_score double, prediction int"
@@ -52,7 +53,7 @@ class DailyVolume(StreamJob):
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         self._seen = _payments(spark, f"{folder}/payments", "week int, target int, channel string")
-        self._increments = EpochTable(spark, f"{folder}/increments", _VOLUME)
+        self._increments = EpochTable(spark, f"{folder}/increments", f"{_VOLUME}, week int", "week")
         self._volume = KeyedTable(spark, f"{folder}/volume", _VOLUME, _DAY_AND_CHANNEL)
 
     def read(self) -> DataFrame:
@@ -74,9 +75,11 @@ class DailyVolume(StreamJob):
             F.count_if(F.col("week") > F.col("time_week")).alias("n_late"),
         )
         increment = delivered.join(distinct, _DAY_AND_CHANNEL, "left").fillna(0)
-        touched = self._increments.write(increment, epoch)
+        dated = increment.withColumn("week", week_index("event_date"))
+        touched = self._increments.write(dated, epoch)
 
-        so_far = self._increments.read().join(touched, _DAY_AND_CHANNEL, "left_semi")
+        nearby = self._increments.read(weeks_of(touched))
+        so_far = nearby.join(touched, _DAY_AND_CHANNEL, "left_semi")
         counts = increment.drop(*_DAY_AND_CHANNEL).columns
         totals = so_far.groupBy(_DAY_AND_CHANNEL).agg(*(F.sum(name).alias(name) for name in counts))
         self._volume.upsert(totals)

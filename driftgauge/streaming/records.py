@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from driftgauge.config import Thresholds
-from driftgauge.jobs.fleet import ResultsHistory
+from driftgauge.jobs.fleet import ResultsHistory, deployment_bucket
 from driftgauge.operators.history import DEPLOYMENT, sustained_drift
 from driftgauge.sources.deliveries import DeliveryStore
 from driftgauge.sources.storage import KeyedTable
@@ -43,6 +43,7 @@ class SustainedDrift(StreamJob):
             """monitor_id bigint, latest_week int, current_streak int, longest_streak int,
                sustained boolean""",
             DEPLOYMENT,
+            bucket=deployment_bucket(),
         )
 
     def read(self) -> DataFrame:
@@ -54,6 +55,5 @@ class SustainedDrift(StreamJob):
 
     def _update(self, runs: DataFrame) -> None:
         self._history.merge(runs)
-        touched = runs.select(*DEPLOYMENT).distinct()
-        weeks = self._history.read().join(touched, list(DEPLOYMENT), "left_semi")
+        weeks = self._history.of_deployments(runs)
         self._streaks.upsert(sustained_drift(weeks, limits=self._limits))

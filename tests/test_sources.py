@@ -3,6 +3,8 @@
 import gzip
 from datetime import date
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -34,6 +36,29 @@ def test_each_csv_file_is_read_by_its_own_header(spark, tmp_path):
     assert_rows(rows, [*labelled, (2.0, 1.5, None), (5.0, 4.0, None), (7.0, 8.0, None)])
 
 
+def test_missing_cells_are_read_as_missing_and_a_bad_one_is_named(spark, tmp_path):
+    gaps = "".join(f"{gap},{gap},{gap}\n" for gap in ("", "NA", "N/A", "null", "NULL", "nan"))
+    (tmp_path / "gaps.csv").write_text(f'x,target,kind\n{gaps} 1.5,1," Na ""q"""\n')
+    schema = "x double, target int, kind string"
+    expected = [(None, None, None)] * 5 + [(NAN, None, None), (1.5, 1, ' Na "q"')]
+    assert_rows(read_table(spark, str(tmp_path), schema), expected)
+
+    (tmp_path / "typo.csv").write_text("x,target,kind\n1.5.2,0,a\n")
+    with pytest.raises(Exception, match=r"typo.csv has an unreadable value in column x: 1\.5\.2"):
+        read_table(spark, str(tmp_path), schema)
+
+
+def test_the_format_of_a_file_is_told_from_its_content(spark, tmp_path):
+    pq.write_table(pa.table({"x": [0.5]}), tmp_path / "no suffix")
+    (tmp_path / "long").write_text("x\n" + "2.5\n" * 5000)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        counts = read_table(spark, str(tmp_path), "x double").groupBy("x").count()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert_rows(counts, [(0.5, 1), (2.5, 5000)])
+
+
 def test_weekly_files_are_picked_by_name(spark, tmp_path):
     (tmp_path / "week_01.csv").write_text("v1,week\n0.5,1\n")
     (tmp_path / "week_105.csv").write_text("v1\n1.5\n")
@@ -76,6 +101,21 @@ def test_an_upsert_replaces_all_rows_of_its_keys_across_snapshots(spark, tmp_pat
     assert Journal(spark, str(tmp_path), PAIR).read([3]).count() == 3
 
 
+def test_upserts_and_snapshots_touch_only_their_own_buckets(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(storage, "SNAPSHOT_INTERVAL", 3)
+    table = KeyedTable(spark, str(tmp_path), PAIR, ["key"], bucket=F.col("key") % 3)
+    table.upsert(frame(spark, [(key, "first") for key in range(6)], PAIR))
+    # Bucket 2 is made unreadable on purpose, so that any look at it fails.
+    (other,) = tmp_path.glob("commit=1/bucket=2/*.parquet")
+    content = other.read_bytes()
+    other.write_bytes(b"unreadable")
+    for rows in [(0, "second")], [(1, "third")], [(0, "fourth")]:
+        table.upsert(frame(spark, rows, PAIR))
+    assert_rows(table.read([0, 1]), [(0, "fourth"), (1, "third"), (3, "first"), (4, "first")])
+    other.write_bytes(content)
+    assert table.read().count() == 6
+
+
 def test_a_failed_upsert_leaves_the_table_as_it_was(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), PAIR, ["key"])
     table.upsert(frame(spark, [(1, "kept")], PAIR))

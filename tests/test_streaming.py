@@ -1,17 +1,20 @@
 """Streams end with the batch answer, however they are cut and wherever they stop."""
 
+from datetime import datetime
+
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import DataStreamWriter
 
+from driftgauge.models.trees import TreeEnsemble
 from driftgauge.operators.alerts import evaluate_alerts
 from driftgauge.operators.profile import Profile
 from driftgauge.plans import streams_sql
 from driftgauge.plans.shared_sql import EVENT_WEEK
 from driftgauge.sources import schemas
-from driftgauge.streaming.base import read_stream
+from driftgauge.streaming.base import ChangedInputError, read_stream
 from driftgauge.streaming.drift import ClosedWeeks, LiveDrift
 from driftgauge.streaming.monitor import LiveMonitor
 from driftgauge.streaming.payments import DailyVolume, LabelJoin, LiveScoring
@@ -103,6 +106,34 @@ def test_daily_volume(spark, awkward, payments, folder, in_two_halves):
     assert_matches_sql(result, awkward.data_dir, streams_sql.DAILY_VOLUME)
 
 
+def test_a_delivery_opens_no_file_of_a_week_that_it_cannot_reach(spark, payments, folder, tmp_path):
+    job, early = DailyVolume(spark, folder), pc.field("event_ts") < datetime(2024, 1, 22)
+    payments.deliver(payments.table.filter(early))
+    job.run(payments.stream())
+    # The state of those weeks is made unreadable on purpose.
+    state = list(tmp_path.glob("job/*/*week=*/epoch=0/*.parquet"))
+    for file in state:
+        file.write_bytes(b"unreadable")
+    payments.deliver(payments.table.filter(~early))
+    days = job.run(payments.stream()).collect()
+    assert len(state) > 2 and sum(day.n_rows for day in days) == len(payments.table)
+
+
+def test_a_stream_refuses_to_resume_with_another_baseline_or_model(spark, awkward, payments, folder):
+    profile, model = awkward.profile(), awkward.model()
+    LiveMonitor(spark, folder, profile, model).run(payments.stream())
+    fewer_trees = TreeEnsemble(awkward["model_trees"].limit(1))
+    others = {
+        "baseline": LiveMonitor(spark, folder, Profile.fit(awkward["batch_rows"]), model),
+        "model": LiveMonitor(spark, folder, profile, fewer_trees),
+    }
+    for changed, job in others.items():
+        with pytest.raises(ChangedInputError, match=f"another {changed}"):
+            job.run(payments.stream())
+    reloaded = Profile.from_table(profile.to_table(spark)), awkward.model()
+    LiveMonitor(spark, folder, *reloaded).run(payments.stream())
+
+
 def test_label_join(spark, awkward, payments, folder, tmp_path, in_two_halves):
     verdicts = Inbox(awkward, "label_events", schemas.LABEL_EVENT, tmp_path)
     result = in_two_halves(lambda: LabelJoin(spark, folder), payments, verdicts)
