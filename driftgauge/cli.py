@@ -9,28 +9,27 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from driftgauge.config import FEATURES, Boosting, Thresholds
-from driftgauge.jobs import fleet, monitor, payments, refresh, train
-from driftgauge.jobs.closed_loop import LOOP_BOOSTING, ClosedLoop
+from driftgauge.config import NON_FEATURES, Boosting, Thresholds
+from driftgauge.jobs import any_table, fleet, lifecycle, monitor, payments, refresh, train
+from driftgauge.jobs.closed_loop import ClosedLoop
 from driftgauge.jobs.labels import LabelledPayments
+from driftgauge.jobs.outputs import Outputs
+from driftgauge.models.base import Classifier
 from driftgauge.models.boosting import MissingClassError
-from driftgauge.models.store import load_model
 from driftgauge.operators.columns import MissingColumnsError
 from driftgauge.operators.profile import Profile
 from driftgauge.plans.catalog import all_queries
 from driftgauge.session import build_session
-from driftgauge.sources import schemas
 from driftgauge.sources.alert_log import AlertLog, read_archive
 from driftgauge.sources.deliveries import DeliveryStore
-from driftgauge.sources.tables import read_table
-from driftgauge.streaming.base import read_stream
+from driftgauge.streaming.base import ChangedInputError, read_stream
 from driftgauge.streaming.monitor import LiveMonitor
 
 ROWS_SHOWN = 50
 
 _OPTIONS = {
     "payments": {"help": "raw labelled payments, CSV or Parquet"},
-    "baseline": {"help": "the baseline rows, CSV or Parquet"},
+    "baseline": {"help": "the baseline rows, CSV or Parquet; by default those in service"},
     "batches": {"help": "a folder of weekly batches, or one table with a week column"},
     "production": {"help": "production payments with txn_id and event_ts, Parquet"},
     "verdicts": {"help": "label events, Parquet"},
@@ -38,8 +37,10 @@ _OPTIONS = {
     "deliveries": {"help": "delivered CSV files as a Parquet table"},
     "runs": {"help": "weekly readings of many deployments, Parquet"},
     "archive": {"help": "alert lines logged earlier, Parquet"},
-    "model": {"help": "a saved model or a tree table"},
+    "model": {"help": "a saved model or a tree table; by default the one in service"},
+    "exclude": {"help": "columns that are no features", "nargs": "*", "default": NON_FEATURES},
     "output": {"help": "the folder to write to"},
+    "state": {"help": "a folder for the stream, new for each baseline or model; else --output"},
     "run-date": {"help": "any day of the week to run, as YYYY-MM-DD", "type": date.fromisoformat},
     "as-of": {"help": "the last day to use, as YYYY-MM-DD", "type": date.fromisoformat},
     "name": {"help": "one of: %(choices)s", "choices": sorted(all_queries()), "metavar": "NAME"},
@@ -56,7 +57,7 @@ def _monitor(spark: SparkSession, args: Namespace) -> DataFrame:
     """Monitor every weekly batch and publish results, reports and alerts."""
     limits = _settings(Thresholds, args)
     return monitor.monitor_all_batches(
-        spark, args.baseline, args.batches, args.model, args.output, limits
+        spark, args.batches, args.output, args.baseline, args.model, limits
     )
 
 
@@ -74,7 +75,7 @@ def _weekly(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run the cycle for one week; this is what a scheduler calls."""
     limits = _settings(Thresholds, args)
     return monitor.scheduled_weekly_run(
-        spark, args.run_date, args.baseline, args.batches, args.model, args.output, limits
+        spark, args.run_date, args.batches, args.output, args.baseline, args.model, limits
     )
 
 
@@ -82,15 +83,16 @@ def _backfill(spark: SparkSession, args: Namespace) -> DataFrame:
     """Compute the weeks that have a batch but no result."""
     limits = _settings(Thresholds, args)
     return monitor.backfill_missed_weeks(
-        spark, args.baseline, args.batches, args.output, args.model, limits
+        spark, args.batches, args.output, args.baseline, args.model, limits
     )
 
 
 def _stream(spark: SparkSession, args: Namespace) -> DataFrame:
     """Monitor the production files that have landed since the last call."""
-    model, limits = load_model(spark, args.model), _settings(Thresholds, args)
-    job = LiveMonitor(spark, args.output, _profile(spark, args), model, limits)
-    return job.run(read_stream(spark, args.production, schemas.PAYMENT))
+    profile, model, limits = _profile(spark, args), _model(spark, args), _settings(Thresholds, args)
+    schema = f"week int, {monitor.batch_schema(profile, model.features)}"
+    job = LiveMonitor(spark, args.state or args.output, profile, model, limits)
+    return job.run(read_stream(spark, args.production, schema))
 
 
 def _publish(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -129,21 +131,41 @@ def _alert(spark: SparkSession, args: Namespace) -> DataFrame:
 def _refresh(spark: SparkSession, args: Namespace) -> DataFrame:
     """Make a dated baseline from recent production and restate all weeks."""
     rows = spark.read.parquet(args.production)
-    return refresh.refresh_baseline(rows, _profile(spark, args), args.output, args.as_of)
+    return refresh.refresh_baseline(rows, args.output, _profile(spark, args), args.as_of)
 
 
 def _retrain(spark: SparkSession, args: Namespace) -> DataFrame:
     """Retrain on recent production and promote the result if it is better."""
-    rows, model = spark.read.parquet(args.production), load_model(spark, args.model)
-    settings = _settings(Boosting, args)
-    return train.retrain_and_promote(rows, model, args.output, args.as_of, settings)
+    rows, model = spark.read.parquet(args.production), _model(spark, args)
+    profile, settings = _profile(spark, args) if args.baseline else None, _settings(Boosting, args)
+    return train.retrain_and_promote(rows, args.output, model, profile, args.as_of, settings)
+
+
+def _review(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Retrain without promoting, and compare both models along the features that drifted."""
+    rows, settings = spark.read.parquet(args.production), _settings(Boosting, args)
+    model, profile = _model(spark, args), _profile(spark, args)
+    return train.retrain_drift_review(rows, args.output, model, profile, args.as_of, settings)
+
+
+def _release_cycle(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Train, monitor, retrain, refresh, and monitor the last week with what is then in service."""
+    settings = _settings(Boosting, args), _settings(Thresholds, args)
+    return lifecycle.release_cycle(spark, args.payments, args.production, args.output, *settings)
+
+
+def _drift(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Report PSI and a fitting test for every column and week of any table."""
+    return any_table.monitor_any_table(
+        spark, args.baseline, args.batches, args.output, args.exclude, _settings(Thresholds, args)
+    )
 
 
 def _closed_loop(spark: SparkSession, args: Namespace) -> DataFrame:
     """Monitor, decide, retrain, promote and refresh, week by week."""
     return ClosedLoop(
         *map(spark.read.parquet, (args.production, args.verdicts, args.seasons)),
-        load_model(spark, args.model),
+        _model(spark, args),
         _profile(spark, args),
         args.output,
         _settings(Boosting, args),
@@ -165,22 +187,25 @@ _TREES, _LIMITS = Boosting(), Thresholds()
 # Per subcommand: its function, its options (optional ones in brackets) and its default settings.
 _COMMANDS = {
     "train": (_train, "payments output", [_TREES]),
-    "monitor": (_monitor, "baseline batches model output", [_LIMITS]),
+    "monitor": (_monitor, "batches output [baseline] [model]", [_LIMITS]),
     "train-and-monitor": (_train_and_monitor, "[payments] batches output", [_TREES, _LIMITS]),
-    "weekly": (_weekly, "run-date baseline batches model output", [_LIMITS]),
-    "backfill": (_backfill, "baseline batches [model] output", [_LIMITS]),
-    "stream": (_stream, "baseline production model output", [_LIMITS]),
+    "weekly": (_weekly, "run-date batches output [baseline] [model]", [_LIMITS]),
+    "backfill": (_backfill, "batches output [baseline] [model]", [_LIMITS]),
+    "stream": (_stream, "production output [baseline] [model] [state]", [_LIMITS]),
     "publish": (_publish, "payments output", []),
     "ingest": (_ingest, "deliveries output", []),
     "label": (_label, "production verdicts output", []),
     "accumulate": (_accumulate, "runs output", [_LIMITS]),
     "alert": (_alert, "runs [archive] output", [_LIMITS]),
-    "refresh": (_refresh, "baseline production [as-of] output", []),
-    "retrain": (_retrain, "production model [as-of] output", [_TREES]),
+    "refresh": (_refresh, "production output [baseline] [as-of]", []),
+    "retrain": (_retrain, "production output [baseline] [model] [as-of]", [_TREES]),
+    "review": (_review, "production output [baseline] [model] [as-of]", [_TREES]),
+    "release-cycle": (_release_cycle, "payments production output", [_TREES, _LIMITS]),
+    "drift": (_drift, "baseline batches output [exclude]", [_LIMITS]),
     "closed-loop": (
         _closed_loop,
-        "baseline production verdicts seasons model output",
-        [LOOP_BOOSTING, _LIMITS],
+        "production verdicts seasons output [baseline] [model]",
+        [_TREES, _LIMITS],
     ),
     "query": (_query, "name data [output]", []),
 }
@@ -209,7 +234,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = parser.parse_args(argv)
     try:
         result = args.run(build_session(), args)
-    except (FileNotFoundError, MissingClassError, MissingColumnsError) as error:
+    except (ChangedInputError, FileNotFoundError, MissingClassError, MissingColumnsError) as error:
         parser.exit(1, f"driftgauge: {error}\n")
     result.orderBy(result.columns[0]).show(ROWS_SHOWN)
 
@@ -219,4 +244,8 @@ def _settings(kind: type, args: Namespace):
 
 
 def _profile(spark: SparkSession, args: Namespace) -> Profile:
-    return Profile.fit(read_table(spark, args.baseline, schemas.doubles(FEATURES)))
+    return Outputs(spark, args.output).baseline(args.baseline).profile
+
+
+def _model(spark: SparkSession, args: Namespace) -> Classifier:
+    return Outputs(spark, args.output).model(args.model)[1]

@@ -10,6 +10,9 @@ FEATURES = (*SIGNALS, "amount_log", "hour_of_day")
 CATEGORICAL_FEATURES = ("channel", "issuer_region", "device")
 BINARY_FEATURES = ("card_present", "v27", "target")
 
+# Jobs take their features from the table: every column but these ids, times, labels and scores.
+NON_FEATURES = ("txn_id", "merchant_id", "week", "event_ts", "target", "score")
+
 # Week 1 starts on this Monday, and the count never resets.
 FIRST_MONDAY = date(2024, 1, 1)
 
@@ -55,14 +58,13 @@ class DriftTestRules:
 class Boosting:
     """Settings of the boosted-tree classifier.
 
-    MLlib puts no penalty on leaves, so a heavily weighted fraud would get a leaf to itself. A
-    least leaf size and a random subset of features per split prevent that, and the subset also
-    makes each pass over the rows several times cheaper.
+    MLlib puts no penalty on leaves. If a heavily weighted fraud should not get a leaf to itself,
+    raise ``min_leaf_rows``, or show each split only a ``feature_subset`` such as ``sqrt``.
     """
 
     n_estimators: int = 300
     max_depth: int = 6
     learning_rate: float = 0.05
-    min_leaf_rows: int = 50
-    feature_subset: str = "sqrt"
+    min_leaf_rows: int = 1
+    feature_subset: str = "all"
     seed: int = SEED

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from driftgauge.config import FEATURES, SUSTAINED_WEEKS, TRAINING_DAYS, Boosting, Thresholds
+from driftgauge.config import SUSTAINED_WEEKS, TRAINING_DAYS, Boosting, Thresholds
 from driftgauge.functions.status import drift_alerts
 from driftgauge.functions.values import holds
 from driftgauge.functions.weeks import sunday_of, until, within_days
@@ -27,9 +27,6 @@ from driftgauge.sources.storage import conform, no_rows, replace_table
 # After a retraining, this many weeks of new data must come in before the next.
 COOLDOWN_WEEKS = 4
 
-# The loop trains again and again, so it takes a third of the usual trees at thrice the rate.
-LOOP_BOOSTING = Boosting(n_estimators=100, learning_rate=0.15)
-
 _LOOP_WEEK = """week int, model_version int, baseline_version string, n_rows bigint, f1 double,
     pr_auc double, max_psi double, n_drifted bigint, alert_status string, decision string,
     outcome string, current_f1 double, candidate_f1 double"""
@@ -52,7 +49,7 @@ class ClosedLoop:
         model: Classifier,
         profile: Profile,
         output: str,
-        settings: Boosting = LOOP_BOOSTING,
+        settings: Boosting = Boosting(),
         limits: Thresholds = Thresholds(),
         cooldown_weeks: int = COOLDOWN_WEEKS,
     ) -> None:
@@ -117,12 +114,12 @@ class ClosedLoop:
         delivered = self._rows.where(F.col("week") <= week)
         recent = delivered.where(within_days("event_ts", day, TRAINING_DAYS))
         labelled = attach_labels(
-            recent.select("txn_id", "event_ts", *FEATURES, "target").distinct(),
+            recent.select("txn_id", "event_ts", *self._profile.features, "target").distinct(),
             self._label_events.where(until("labelled_at", day)),
         )
         try:
             contest = retrain_and_promote(
-                labelled, self._model, self._outputs.folder, day, self._settings
+                labelled, self._outputs.folder, self._model, self._profile, day, self._settings
             ).first()
         except MissingClassError:
             return {"outcome": "too_few_labels"}

@@ -1,18 +1,22 @@
-"""The monitoring cycle: for all batches at once, for one scheduled week, or for missed weeks."""
+"""The monitoring cycle: for all batches at once, for one scheduled week, or for missed weeks.
 
+Each job uses the baseline and the model that are in service in its output folder, unless it is
+given the path of others. The features that it watches are those of the baseline.
+"""
+
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from driftgauge.config import FEATURES, Thresholds
+from driftgauge.config import Thresholds
 from driftgauge.functions import status
 from driftgauge.functions.values import is_label
 from driftgauge.functions.weeks import run_name, week_of
 from driftgauge.jobs.outputs import Outputs
 from driftgauge.models.base import Classifier
-from driftgauge.models.store import load_model
 from driftgauge.operators.alerts import evaluate_alerts
 from driftgauge.operators.distributions import column_drift
 from driftgauge.operators.monitoring import VERDICT_COLUMNS, verdicts
@@ -21,14 +25,12 @@ from driftgauge.operators.psi import drift_report, drift_summary, psi_by_feature
 from driftgauge.operators.quality import quality
 from driftgauge.operators.volume import weeks_of
 from driftgauge.session import in_parallel, materialize
+from driftgauge.sources.baselines import Baseline
 from driftgauge.sources.schemas import doubles
 from driftgauge.sources.storage import export_csv
-from driftgauge.sources.tables import read_batches, read_table
+from driftgauge.sources.tables import batch_paths, read_batches, read_table
 from driftgauge.sources.tracking import weekly_metrics, weekly_params
 
-_BASELINE = doubles(FEATURES)
-_BATCH = f"{_BASELINE}, target int"
-
 
 @dataclass(frozen=True)
 class Assessment:
@@ -44,27 +46,32 @@ class Assessment:
         results = verdicts(drift_summary(psi_rows, limits=limits), measured, limits=limits)
         return cls(drift_report(psi_rows, limits=limits), materialize(results), limits)
 
-    def record_runs(self, outputs: Outputs, reports: str | None = None) -> None:
+    def record_runs(self, outputs: Outputs, reports: str | None = None, **versions: str) -> None:
         """Record each week's metrics and parameters, replacing any earlier record of it."""
+        params = weekly_params(self.results, reports=reports, **versions)
         in_parallel(
             outputs.spark,
             lambda: outputs.runs.metrics.upsert(weekly_metrics(self.results, self.report)),
-            lambda: outputs.runs.params.upsert(weekly_params(self.results, reports=reports)),
+            lambda: outputs.runs.params.upsert(params),
         )
 
-    def publish(self, outputs: Outputs, backfilled: bool = False) -> DataFrame:
+    def publish(
+        self, outputs: Outputs, only_these: bool = False, backfilled: bool = False, **versions: str
+    ) -> DataFrame:
         """Write reports, alerts, run records and results, and return the new results CSV.
 
-        Every write may be repeated. Results come last, so a week that has one is complete.
+        Reports and results of other weeks stay, unless ``only_these`` are to be left. Every write
+        may be repeated. Results come last, so a week that has one is complete.
         """
         alerts = evaluate_alerts(self.results, limits=self.limits)
         in_parallel(
             outputs.spark,
-            lambda: outputs.write_drift_reports(self.report),
+            lambda: outputs.write_drift_reports(self.report, only_these),
             lambda: outputs.alert_log.append_missing(alerts),
-            lambda: self.record_runs(outputs, outputs.drift_reports),
+            lambda: self.record_runs(outputs, outputs.drift_reports, **versions),
         )
-        outputs.results.upsert(self.results.withColumn("backfilled", F.lit(backfilled)))
+        store = outputs.results.replace if only_these else outputs.results.upsert
+        store(self.results.withColumn("backfilled", F.lit(backfilled)))
         history = outputs.results.read().select("week", *VERDICT_COLUMNS)
         return export_csv(history, outputs.folder, "results", ["week"])
 
@@ -73,8 +80,7 @@ def measure_model(rows: DataFrame, model: Classifier | None) -> DataFrame:
     """Weekly quality of a model on the labelled rows; without a model, of the logged ``score``."""
     if model is None:
         return quality(rows)
-    scored = model.score(rows.where(is_label("target"))).select("week", "target", "model_score")
-    return quality(materialize(scored), score="model_score")
+    return quality(model.score(rows.where(is_label("target"))), score="model_score")
 
 
 def assess(
@@ -94,41 +100,48 @@ def assess(
 
 def monitor_all_batches(
     spark: SparkSession,
-    baseline: str,
     batches: str,
-    model: str,
     output: str,
+    baseline: str | None = None,
+    model: str | None = None,
     limits: Thresholds = Thresholds(),
 ) -> DataFrame:
-    """Compare every weekly batch with the baseline, score it, alert, and publish the results."""
-    rows, profile, classifier = in_parallel(
+    """Test and score every weekly batch, alert, and replace all results and reports."""
+    outputs = Outputs(spark, output)
+    known, (model_version, classifier) = in_parallel(
+        spark, lambda: outputs.baseline(baseline), lambda: outputs.model(model)
+    )
+    rows = read_batches(spark, batches, batch_schema(known.profile, classifier.features))
+    assessment, _ = in_parallel(
         spark,
-        lambda: read_batches(spark, batches, _BATCH),
-        lambda: Profile.fit(read_table(spark, baseline, _BASELINE)),
-        lambda: load_model(spark, model),
+        lambda: assess(rows, known.profile, classifier, limits),
+        lambda: outputs.write_test_reports(_drift_tests(known, rows), only_these=True),
+    )
+    return assessment.publish(
+        outputs, only_these=True, baseline_version=known.version, model_version=model_version
     )
-    return assess(rows, profile, classifier, limits).publish(Outputs(spark, output))
 
 
 def scheduled_weekly_run(
     spark: SparkSession,
     run_date: date,
-    baseline: str,
     batches: str,
-    model: str,
     output: str,
+    baseline: str | None = None,
+    model: str | None = None,
     limits: Thresholds = Thresholds(),
 ) -> DataFrame:
     """Test, score, alert and record the one batch that a run date falls in. Safe to retry."""
-    rows = read_batches(spark, batches, _BATCH, [week_of(run_date)])
-    known, outputs = read_table(spark, baseline, _BASELINE), Outputs(spark, output)
-    classifier = load_model(spark, model)
+    outputs = Outputs(spark, output)
+    known, (model_version, classifier) = outputs.baseline(baseline), outputs.model(model)
+    schema = batch_schema(known.profile, classifier.features)
+    rows = read_batches(spark, batches, schema, [week_of(run_date)])
     assessment, tests = in_parallel(
         spark,
-        lambda: assess(rows, Profile.fit(known), classifier, limits),
-        lambda: outputs.write_test_reports(column_drift(known, rows)),
+        lambda: assess(rows, known.profile, classifier, limits),
+        lambda: outputs.write_test_reports(_drift_tests(known, rows)),
     )
-    assessment.publish(outputs)
+    assessment.publish(outputs, baseline_version=known.version, model_version=model_version)
 
     raised = (status.drift_alerts("max_psi", limits), status.below_floor("f1", limits))
     failed = tests.groupBy("week").agg(F.count_if("drifted").alias("n_test_drifted"))
@@ -148,23 +161,34 @@ def scheduled_weekly_run(
 
 def backfill_missed_weeks(
     spark: SparkSession,
-    baseline: str,
     batches: str,
     output: str,
+    baseline: str | None = None,
     model: str | None = None,
     limits: Thresholds = Thresholds(),
 ) -> DataFrame:
     """Compute the weeks that have a batch but no stored result, and return all results.
 
-    Without a model, quality comes from the ``score`` column of the batches.
+    If no model is given or in service, quality comes from the ``score`` column of the batches.
     """
     outputs = Outputs(spark, output)
-    rows = read_batches(spark, batches, _BATCH if model else f"{_BATCH}, score double")
-    lacking = rows.select("week").distinct().join(outputs.results.read(), "week", "left_anti")
-    missed = weeks_of(lacking)
-    if missed:
-        profile = Profile.fit(read_table(spark, baseline, _BASELINE))
-        classifier = load_model(spark, model) if model else None
-        assessment = assess(rows.where(F.col("week").isin(missed)), profile, classifier, limits)
-        assessment.publish(outputs, backfilled=True)
+    delivered = batch_paths(spark, batches) or weeks_of(read_table(spark, batches, "week int"))
+    if missed := sorted(set(delivered) - set(weeks_of(outputs.results.read()))):
+        known, has_model = outputs.baseline(baseline), model or outputs.models.in_service()
+        model_version, classifier = outputs.model(model) if has_model else ("logged scores", None)
+        inputs = classifier.features if classifier else ["score"]
+        rows = read_batches(spark, batches, batch_schema(known.profile, inputs), missed)
+        assess(rows, known.profile, classifier, limits).publish(
+            outputs, backfilled=True, baseline_version=known.version, model_version=model_version
+        )
     return outputs.results.read().select("week", *VERDICT_COLUMNS, "backfilled")
+
+
+def batch_schema(profile: Profile, model_inputs: Sequence[str]) -> str:
+    """The columns that monitoring reads from a batch, besides its week."""
+    distinct = {name.lower(): name for name in (*model_inputs, *profile.features)}
+    return f"{doubles(list(distinct.values()))}, target int"
+
+
+def _drift_tests(known: Baseline, rows: DataFrame) -> DataFrame:
+    return column_drift(known.rows, rows, known.profile.features)

@@ -2,10 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from driftgauge.models.store import ModelStore
+from driftgauge.models.base import Classifier
+from driftgauge.models.store import ModelStore, load_model
 from driftgauge.sources.alert_log import AlertLog
-from driftgauge.sources.baselines import BaselineStore
-from driftgauge.sources.storage import KeyedTable, read_back, replace_partitions
+from driftgauge.sources.baselines import Baseline, BaselineStore, read_baseline
+from driftgauge.sources.storage import KeyedTable, read_back
 from driftgauge.sources.tracking import RunTracker
 
 _RESULT = """week int, n_rows bigint, n_usable bigint, f1 double, pr_auc double, max_psi double,
@@ -22,22 +23,38 @@ class Outputs:
         self.spark, self.folder = spark, folder
         self.drift_reports = f"{folder}/drift_reports"
         self.test_reports = f"{folder}/test_reports"
+        self.model_reviews = f"{folder}/models/reviews"
         self.results = KeyedTable(spark, f"{folder}/results", _RESULT, ["week"])
         self.alert_log = AlertLog(spark, f"{folder}/alert_log")
         self.runs = RunTracker(spark, f"{folder}/runs")
         self.models = ModelStore(spark, f"{folder}/models")
         self.baselines = BaselineStore(spark, f"{folder}/baselines")
 
-    def write_drift_reports(self, report: DataFrame) -> DataFrame:
-        """Replace the PSI report of each week in ``report``, and read all reports back."""
-        return _write_reports(report, self.drift_reports, "psi_rank")
+    def baseline(self, path: str | None = None) -> Baseline:
+        """The baseline table at ``path``, or else the version in service here."""
+        return read_baseline(self.spark, path) if path else self.baselines.load()
 
-    def write_test_reports(self, tests: DataFrame) -> DataFrame:
-        """Replace the drift-test report of each week in ``tests``, and read all reports back."""
-        return _write_reports(tests, self.test_reports, "feature")
+    def model(self, path: str | None = None) -> tuple[str, Classifier]:
+        """The model at ``path``, or else the one in service here, after its name in run records."""
+        if path:
+            return path, load_model(self.spark, path)
+        version = self.models.in_service()
+        return str(version), self.models.load(version)
 
+    def write_drift_reports(self, report: DataFrame, only_these: bool = False) -> DataFrame:
+        """Replace the PSI report of each week in ``report``, and read all reports back.
 
-def _write_reports(rows: DataFrame, path: str, order: str) -> DataFrame:
+        Those of other weeks stay, unless ``only_these`` are to be left.
+        """
+        return _write_reports(report, self.drift_reports, "psi_rank", only_these)
+
+    def write_test_reports(self, tests: DataFrame, only_these: bool = False) -> DataFrame:
+        """Like :meth:`write_drift_reports`, for the outcomes of the drift tests."""
+        return _write_reports(tests, self.test_reports, "feature", only_these)
+
+
+def _write_reports(rows: DataFrame, path: str, order: str, only_these: bool) -> DataFrame:
     by_week = rows.repartition(_REPORT_WRITERS, "week").sortWithinPartitions("week", order)
-    replace_partitions(by_week, path, ["week"])
+    writer = by_week.write.option("partitionOverwriteMode", "static" if only_these else "dynamic")
+    writer.parquet(path, mode="overwrite", partitionBy="week")
     return read_back(rows, path)

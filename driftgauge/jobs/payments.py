@@ -1,48 +1,79 @@
 """From raw payments to model features: as weekly batches, or as examples to train on."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from driftgauge.config import FEATURES, SEED
+from driftgauge.config import FEATURES, NON_FEATURES, SEED, SIGNALS
 from driftgauge.functions.features import elapsed_week, model_features
 from driftgauge.functions.values import label
 from driftgauge.functions.weeks import batch_name
+from driftgauge.operators.columns import feature_columns, quoted
 from driftgauge.operators.sampling import stratified_split
 from driftgauge.session import stage
-from driftgauge.sources.schemas import RAW_PAYMENT
+from driftgauge.sources.schemas import raw_payment
 from driftgauge.sources.storage import KeyedTable, read_back
-from driftgauge.sources.tables import read_table, write_batches
+from driftgauge.sources.tables import Files, write_batches
+
+# Every other numeric column of a raw extract is a signal.
+_RAW_FIELDS = ("txn_id", "time_s", "amount", "class_label")
+_COPIES_AT_ONCE = 100_000
 
 
 def read_payments(spark: SparkSession, path: str) -> DataFrame:
-    """Read a raw extract. Rows without a ``txn_id`` are given a negative one of their own."""
-    payments = read_table(spark, path, RAW_PAYMENT, optional=["txn_id"])
-    if payments.where(F.col("txn_id").isNull()).isEmpty():
+    """Read a raw extract, with whatever signals it has.
+
+    A row without a ``txn_id`` gets a negative one, made from its values and its number among equal
+    rows. So a seeded split holds out the same rows however the extract is laid out in files.
+    """
+    extract = Files(spark, path)
+    signals = extract.numeric_columns([*_RAW_FIELDS, *NON_FEATURES, "amount_log", "hour_of_day"])
+    payments = extract.read(raw_payment(signals), optional=["txn_id"])
+    unnamed = payments.where(F.col("txn_id").isNull()).drop("txn_id")
+    if unnamed.isEmpty():
         return payments
-    numbered = F.coalesce("txn_id", -1 - F.monotonically_increasing_id())
-    return stage(payments.withColumn("txn_id", numbered))
+    values, n = [F.expr(quoted(name)) for name in unnamed.columns], F.col("n_copies")
+    block = F.sequence("first_copy", F.least(F.col("first_copy") + _COPIES_AT_ONCE - 1, n))
+    digest = F.xxhash64(F.array(*values).cast("string"), "copy_number")
+    named = (
+        unnamed.groupBy(*values)
+        .agg(F.count("*").alias("n_copies"))
+        .withColumn("first_copy", F.explode(F.sequence(F.lit(1), n, F.lit(_COPIES_AT_ONCE))))
+        .withColumn("copy_number", F.explode(block))
+        .select((-1 - F.shiftrightunsigned(digest, 1)).alias("txn_id"), *values)
+    )
+    return stage(payments.where(F.col("txn_id").isNotNull()).union(named))
+
+
+def signals_of(payments: DataFrame) -> list[str]:
+    """The signal columns of raw payments."""
+    return feature_columns(payments, _RAW_FIELDS)
 
 
 def split_examples(payments: DataFrame, seed: int = SEED) -> DataFrame:
     """Each raw payment's features and 0/1 ``target``, with its stratified ``split``."""
-    examples = payments.select("txn_id", *model_features(), label("class_label").alias("target"))
-    return stratified_split(examples, seed=seed)
+    features, target = model_features(signals_of(payments)), label("class_label").alias("target")
+    return stratified_split(payments.select("txn_id", *features, target), seed=seed)
 
 
-def untimed_payments(spark: SparkSession, output: str) -> KeyedTable:
+def untimed_payments(
+    spark: SparkSession, output: str, signals: Sequence[str] = SIGNALS
+) -> KeyedTable:
     """The payments that :func:`publish_weekly_batches` could place in no week."""
-    return KeyedTable(spark, f"{output}/untimed_payments", RAW_PAYMENT, ["txn_id"])
+    return KeyedTable(spark, f"{output}/untimed_payments", raw_payment(signals), ["txn_id"])
 
 
 def publish_weekly_batches(spark: SparkSession, payments: str, output: str) -> DataFrame:
     """Turn raw payments into features and publish one batch per week, under ``batches``."""
-    dated = read_payments(spark, payments).withColumn("week", elapsed_week("time_s"))
-    untimed_payments(spark, output).upsert(dated.where(F.col("week").isNull()))
+    raw = read_payments(spark, payments)
+    signals, dated = signals_of(raw), raw.withColumn("week", elapsed_week("time_s"))
+    untimed_payments(spark, output, signals).upsert(dated.where(F.col("week").isNull()))
     batches = dated.where(F.col("week").isNotNull()).select(
         "txn_id",
         "week",
         batch_name("week").alias("batch_name"),
-        *model_features(),
+        *model_features(signals),
         F.col("class_label").alias("target"),
     )
     write_batches(batches, f"{output}/batches")

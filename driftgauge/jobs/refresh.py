@@ -28,16 +28,18 @@ def recent_rows(rows: DataFrame, day: date, days: int = BASELINE_DAYS) -> DataFr
 
 
 def refresh_baseline(
-    rows: DataFrame, old: Profile, output: str, day: date | None = None
+    rows: DataFrame, output: str, old: Profile | None = None, day: date | None = None
 ) -> DataFrame:
     """Add a dated baseline version, and restate every week's PSI against it beside the old one.
 
-    ``day`` is by default that of the newest payment. Earlier versions are kept.
+    ``old`` is by default the baseline in service, and ``day`` that of the newest payment. The new
+    version has the same features and goes into service. Earlier versions are kept.
     """
     spark, day = rows.sparkSession, day or latest_event_date(rows)
     if day is None:
         return no_rows(spark, _PSI_HISTORY)
     store = Outputs(spark, output).baselines
+    old = old or store.load().profile
     store.start_from(old)
     new = store.add(day, recent_rows(rows, day), old.features)
     history = compare_profiles(rows, old, new).withColumn("baseline_date", F.lit(day))

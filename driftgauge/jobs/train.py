@@ -1,21 +1,23 @@
 """Training the first model, and retraining it on production data."""
 
-from collections.abc import Mapping
-from dataclasses import asdict
+from collections.abc import Mapping, Sequence
+from dataclasses import asdict, dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from driftgauge.config import FEATURES, Boosting, Thresholds
+from driftgauge.config import NON_FEATURES, Boosting, Thresholds
 from driftgauge.functions.values import label
 from driftgauge.jobs.monitor import monitor_all_batches
 from driftgauge.jobs.outputs import Outputs
 from driftgauge.jobs.payments import read_payments, split_examples
 from driftgauge.models.base import Classifier
 from driftgauge.models.boosting import BoostedClassifier
-from driftgauge.operators.comparison import weigh_candidate
+from driftgauge.operators.columns import feature_columns, require_columns
+from driftgauge.operators.comparison import compare_along_drift, weigh_candidate
 from driftgauge.operators.monitoring import VERDICT_COLUMNS
+from driftgauge.operators.profile import Profile
 from driftgauge.operators.quality import class_balance, classification_report, quality
 from driftgauge.operators.sampling import training_window
 from driftgauge.operators.volume import latest_event_date
@@ -31,18 +33,19 @@ def train_baseline(
 ) -> DataFrame:
     """Train on raw payments, put the model in service and keep its training rows as baseline.
 
-    Returns one row with the sizes of the split and the holdout metrics. Nothing is written
-    until training has succeeded.
+    The features are the extract's own signals, the log amount and the hour. Returns one row with
+    the sizes of the split and the holdout metrics. Nothing is written until training has succeeded.
     """
     raw, outputs = read_payments(spark, payments), Outputs(spark, output)
     examples = split_examples(raw, settings.seed)
     train, test = (examples.where(F.col("split") == part) for part in ("train", "test"))
-    model = BoostedClassifier.fit(train, FEATURES, settings)
+    model = BoostedClassifier.fit(train, feature_columns(train, NON_FEATURES), settings)
     holdout = materialize(holdout_metrics(model, test))
 
     replace_table(raw.where(label("class_label").isNull()), output, "unlabelled_payments")
     version = outputs.models.save(model)
     baseline = store_baseline(examples, output)
+    outputs.baselines.add(date.today(), baseline, model.features, f"model_{version}")
     outputs.models.promote(version)
     export_csv(classification_report(holdout, []), output, "holdout_report", ["label"])
     metrics = [F.col("f1").alias("baseline_f1"), F.col("pr_auc").alias("baseline_pr_auc")]
@@ -66,8 +69,7 @@ def store_baseline(examples: DataFrame, output: str) -> DataFrame:
 
 def holdout_metrics(model: Classifier, examples: DataFrame) -> DataFrame:
     """The quality of a model on each ``split`` of ``examples``."""
-    scored = materialize(model.score(examples).select("split", "target", "model_score"))
-    return quality(scored, ["split"], "model_score")
+    return quality(model.score(examples), ["split"], "model_score")
 
 
 def train_classifier(
@@ -75,7 +77,8 @@ def train_classifier(
 ) -> DataFrame:
     """Fit and save a model, and score every raw payment with the copy loaded from storage."""
     examples = split_examples(read_payments(spark, payments), settings.seed)
-    fitted = BoostedClassifier.fit(examples.where(F.col("split") == "train"), FEATURES, settings)
+    train = examples.where(F.col("split") == "train")
+    fitted = BoostedClassifier.fit(train, feature_columns(train, NON_FEATURES), settings)
     models = Outputs(spark, output).models
     loaded = models.load(models.save(fitted))
 
@@ -89,12 +92,10 @@ def train_classifier(
 def monitor_trained(
     spark: SparkSession, batches: str, output: str, limits: Thresholds = Thresholds()
 ) -> DataFrame:
-    """Monitor all batches with the model and baseline that training left in ``output``."""
-    outputs = Outputs(spark, output)
-    model = outputs.models.path()
-    monitor_all_batches(spark, f"{output}/{BASELINE_TABLE}", batches, model, output, limits)
-    labelled = F.col("n_usable").alias("n_labelled")
-    return outputs.results.read().select("week", "n_rows", labelled, *VERDICT_COLUMNS)
+    """Monitor all batches with the model and baseline that are in service in ``output``."""
+    monitor_all_batches(spark, batches, output, limits=limits)
+    results, labelled = Outputs(spark, output).results.read(), F.col("n_usable").alias("n_labelled")
+    return results.select("week", "n_rows", labelled, *VERDICT_COLUMNS)
 
 
 def train_then_monitor(
@@ -110,18 +111,66 @@ def train_then_monitor(
     return monitor_trained(spark, batches, output, limits)
 
 
-def write_training_window(rows: DataFrame, output: str, as_of: date | None) -> DataFrame:
-    """Store the retraining set that ends with ``as_of``, with one partition per ``split``."""
-    window = training_window(rows.select("txn_id", "event_ts", *FEATURES, "target"), as_of)
+def write_training_window(
+    rows: DataFrame, output: str, as_of: date | None, features: Sequence[str] = ()
+) -> DataFrame:
+    """Store the retraining set that ends with ``as_of``, with one partition per ``split``.
+
+    Without ``features``, it has all that the rows have.
+    """
+    features = features or feature_columns(rows, NON_FEATURES)
+    require_columns(rows.columns, features, "The table to train on")
+    window = training_window(rows.select("txn_id", "event_ts", *features, "target"), as_of)
     path = f"{output}/training_sets/{as_of}"
     window.write.parquet(path, mode="overwrite", partitionBy="split")
     return read_back(window, path)
 
 
+@dataclass(frozen=True)
+class Candidate:
+    """A retrained model that is saved but not in service, and the newest days scored by both."""
+
+    outputs: Outputs
+    version: int
+    train: DataFrame
+    scored: DataFrame
+
+    @classmethod
+    def fit(
+        cls, window: DataFrame, current: Classifier, outputs: Outputs, settings: Boosting
+    ) -> "Candidate":
+        """Train on the ``train`` split of a training window, and score its ``test`` split."""
+        train, test = (window.where(F.col("split") == part) for part in ("train", "test"))
+        model = BoostedClassifier.fit(train, feature_columns(window, NON_FEATURES), settings)
+        both = model.score(current.score(test, "current_score"), "candidate_score")
+        return cls(outputs, outputs.models.save(model), train, materialize(both))
+
+    def review(self, profile: Profile, limits: Thresholds = Thresholds()) -> DataFrame:
+        """Compare both models along every drifted feature, and keep that with this version."""
+        comparison = compare_along_drift(self.scored, profile, limits)
+        return replace_table(comparison, self.outputs.model_reviews, f"version={self.version}")
+
+
+def retrain_drift_review(
+    rows: DataFrame,
+    output: str,
+    current: Classifier | None = None,
+    profile: Profile | None = None,
+    as_of: date | None = None,
+    settings: Boosting = Boosting(),
+) -> DataFrame:
+    """Train a candidate as :func:`retrain_and_promote` does, but only review it."""
+    outputs, as_of = Outputs(rows.sparkSession, output), as_of or latest_event_date(rows)
+    current, profile = current or outputs.models.load(), profile or outputs.baseline().profile
+    window = write_training_window(rows, output, as_of, profile.features)
+    return Candidate.fit(window, current, outputs, settings).review(profile)
+
+
 def retrain_and_promote(
     rows: DataFrame,
-    current: Classifier,
     output: str,
+    current: Classifier | None = None,
+    profile: Profile | None = None,
     as_of: date | None = None,
     settings: Boosting = Boosting(),
 ) -> DataFrame:
@@ -129,23 +178,27 @@ def retrain_and_promote(
 
     Both models are measured on the newest days, which the candidate has not seen. ``as_of`` is
     the last day used, by default that of the newest payment. Returns one row.
+
+    ``current`` and ``profile`` are by default those in service. If there is a baseline, the
+    candidate takes its features and is also reviewed along those that drifted.
     """
     outputs, as_of = Outputs(rows.sparkSession, output), as_of or latest_event_date(rows)
-    window = write_training_window(rows, output, as_of)
-    train, test = (window.where(F.col("split") == part) for part in ("train", "test"))
-    candidate = BoostedClassifier.fit(train, FEATURES, settings)
-    version = outputs.models.save(candidate)
-
-    both = candidate.score(current.score(test, "current_score"), "candidate_score")
-    scored = materialize(both.select("target", "current_score", "candidate_score"))
-    contest = materialize(weigh_candidate(scored, []))
+    current = current or outputs.models.load()
+    if profile is None and (baseline := outputs.baselines.in_service()):
+        profile = outputs.baselines.profile(baseline)
+    window = write_training_window(rows, output, as_of, profile.features if profile else ())
+    candidate = Candidate.fit(window, current, outputs, settings)
+    if profile:
+        candidate.review(profile)
+
+    contest = materialize(weigh_candidate(candidate.scored, []))
     promote = contest.first().promote
-    params = {**_params(settings, version), "as_of": as_of, "promoted": promote}
+    params = {**_params(settings, candidate.version), "as_of": as_of, "promoted": promote}
     outputs.runs.record(f"retraining_{as_of}", params, contest.drop("n_rows", "promote"))
     if promote:
-        outputs.models.promote(version)
+        outputs.models.promote(candidate.version)
 
-    balance = class_balance(train).first()
+    balance = class_balance(candidate.train).first()
     return contest.withColumnRenamed("n_rows", "n_test").select(
         F.lit(as_of).alias("as_of"),
         F.lit(balance.n_rows).cast("long").alias("n_train"),

@@ -69,6 +69,44 @@ def proportion_z(baseline_ones: Column, batch_ones: Column) -> Column:
     return F.when(comparable(), F.zeroifnull(F.try_divide(change, error)))
 
 
+def outcome_columns(rules: DriftTestRules) -> list[Column | str]:
+    """The columns of a test report, ending with whether ``drift_score`` means drift."""
+    score, is_distance = F.col("drift_score"), F.col("test").isin("wasserstein", "jensen_shannon")
+    drifted = F.when(is_distance, score >= rules.distance).otherwise(score < rules.significance)
+    return ["n_baseline", "n_values", "n_distinct", "test", score, holds(drifted).alias("drifted")]
+
+
+def category_drift(
+    baseline: DataFrame,
+    rows: DataFrame,
+    features: Sequence[str] = CATEGORICAL_FEATURES,
+    keys: Sequence[str] = ("week",),
+    rules: DriftTestRules = DriftTestRules(),
+) -> DataFrame:
+    """Per group and categorical feature, the outcome of the test that suits it."""
+    test = F.col("test")
+    choice = (
+        F.when(~comparable(), None)
+        .when(F.col("n_baseline") > rules.small_baseline, "jensen_shannon")
+        .when(F.col("n_distinct") > 2, "chi_square")
+        .otherwise("z")
+    )
+    score = (
+        F.when(test == "jensen_shannon", jensen_shannon())
+        .when(test == "chi_square", chi_square_p_value("chi", F.col("n_known") - 1))
+        .when(test == "z", normal_tails("z"))
+    )
+    # Of two values, either may stand for "yes": the z test is two-sided.
+    z = proportion_z(F.col("commonest_base"), F.col("commonest_n"))
+    return (
+        _category_sums(baseline, rows, features, keys)
+        .withColumn("n_distinct", F.col("n_known") + F.col("n_unseen"))
+        .withColumns({"test": choice, "chi": chi_square(), "z": z})
+        .withColumn("drift_score", score)
+        .select(*keys, feature_name(features), *outcome_columns(rules))
+    )
+
+
 def jensen_shannon_distance(
     baseline: DataFrame,
     rows: DataFrame,
@@ -172,7 +210,11 @@ def _category_sums(
         .fillna(0, ["base", "n_baseline", "n_known"])
         .withColumn("terms", terms(F.col("n"), F.col("base")))
         .groupBy(*group, "n_baseline", "n_values", "n_known")
-        .agg(*(F.sum(f"terms.{name}").alias(name) for name in TERMS))
+        .agg(
+            *(F.sum(f"terms.{name}").alias(name) for name in TERMS),
+            F.max("n").alias("commonest_n"),
+            F.max_by("base", "n").alias("commonest_base"),
+        )
     )
 
 

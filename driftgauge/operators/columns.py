@@ -9,6 +9,7 @@ from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from driftgauge.functions.values import constant, finite
 
@@ -26,8 +27,9 @@ def require_columns(present: Iterable[str], needed: Iterable[str], source: str)
 
 
 def feature_columns(rows: DataFrame, excluded: Iterable[str]) -> list[str]:
-    """Every column that is not excluded, in table order."""
-    return rows.drop(*excluded).columns
+    """Every numeric column that is not excluded, in table order."""
+    fields = rows.drop(*excluded).schema
+    return [field.name for field in fields if isinstance(field.dataType, NumericType)]
 
 
 def common_features(features: Iterable[str], rows: DataFrame) -> list[str]:

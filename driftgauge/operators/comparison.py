@@ -16,7 +16,6 @@ from driftgauge.operators.psi import psi_by_feature
 from driftgauge.operators.quality import confusion, quality
 from driftgauge.operators.skew import collapse_copies
 from driftgauge.operators.volume import latest_event_date
-from driftgauge.session import materialize
 
 # A variant is a score column and a label column under a name.
 Variants = Mapping[str, tuple[str, str]]
@@ -53,7 +52,7 @@ def recent_holdout(rows: DataFrame, days: int = HOLDOUT_DAYS) -> DataFrame:
 
 def compare_models(holdout: DataFrame, shadow_scores: DataFrame, registry: DataFrame) -> DataFrame:
     """Every registered model against the scorer in service, where both gave a score."""
-    weighed = weigh_candidate(materialize(_pair(holdout, shadow_scores)), ["model_id"], "copies")
+    weighed = weigh_candidate(_pair(holdout, shadow_scores), ["model_id"], "copies")
     everyone = registry.select("model_id").join(weighed, "model_id", "left")
     return everyone.fillna({"n_rows": 0, "promote": False})
 
@@ -65,14 +64,12 @@ def compare_models_by_bin(
     limits: Thresholds = Thresholds(),
 ) -> DataFrame:
     """Both scorers' F1 in each bin of each drifted feature. Bin -1 takes values without a bin."""
-    moved = psi_by_feature(holdout, profile, []).where(is_drifted("psi", limits))
-    drifted = moved.agg(F.collect_list("feature")).first()[0]
+    drifted = _drifted_features(holdout, profile, limits)
     watched = profile.only(drifted) if drifted else profile
     paired = _pair(holdout, shadow_scores, watched.features).where(F.lit(bool(drifted)))
 
     carried = ["model_id", "copies", "target", "current_score", "candidate_score"]
-    bin_number = F.greatest(F.col("slot") - 1, F.lit(-1))
-    binned = slotted_values(paired, watched, carried).withColumn("bin", bin_number)
+    binned = _binned(paired, watched, carried)
     keys = ["model_id", "feature_index", "bin"]
     counts = confusion(_stack(binned, keys, CONTEST, "copies"), [*keys, "variant"], weight="copies")
     counts = counts.withColumn("n_rows", F.expr("tp + fp + fn + tn"))
@@ -86,6 +83,41 @@ def compare_models_by_bin(
     )
 
 
+def compare_along_drift(
+    scored: DataFrame, profile: Profile, limits: Thresholds = Thresholds()
+) -> DataFrame:
+    """``current_score`` against ``candidate_score`` in each bin of each feature that drifted.
+
+    Bin -1 takes values without a bin, and feature ``all`` with bin 0 covers every row.
+    """
+    carried, keys = ["target", "current_score", "candidate_score"], ["feature", "bin"]
+    slices = scored.select(F.lit("all").alias("feature"), F.lit(0).alias("bin"), *carried)
+    if drifted := _drifted_features(scored, profile, limits):
+        watched = profile.only(drifted)
+        binned = _binned(scored, watched, carried)
+        slices = slices.union(binned.select(feature_name(watched.features), "bin", *carried))
+
+    measures = ["tp", "fp", "f1", "pr_auc"]
+    measured = quality(_stack(slices, keys, CONTEST, None), [*keys, "variant"])
+    return _unstack(measured, keys, CONTEST, ["n_usable", "n_positive", *measures]).select(
+        *keys,
+        F.col("current_n_usable").alias("n_rows"),
+        F.col("current_n_positive").alias("n_positive"),
+        *(f"{name}_{measure}" for name in CONTEST for measure in measures),
+        holds(F.col("candidate_f1") > F.col("current_f1")).alias("improved"),
+    )
+
+
+def _drifted_features(rows: DataFrame, profile: Profile, limits: Thresholds) -> list[str]:
+    moved = psi_by_feature(rows, profile, []).where(is_drifted("psi", limits))
+    return moved.agg(F.collect_list("feature")).first()[0]
+
+
+def _binned(rows: DataFrame, profile: Profile, carried: Sequence[str]) -> DataFrame:
+    bin_number = F.greatest(F.col("slot") - 1, F.lit(-1))
+    return slotted_values(rows, profile, carried).withColumn("bin", bin_number)
+
+
 def _pair(holdout: DataFrame, shadow_scores: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
     """One row per labelled payment and model, where both scores are finite."""
     usable = holdout.where(is_label("target") & is_finite("score"))

@@ -75,9 +75,6 @@ def column_drift(
         .when(test == "chi_square", categories.chi_square_p_value("chi", "dof"))
         .when(test == "z", normal_tails("z"))
     )
-    drifted = F.when(
-        test.isin("wasserstein", "jensen_shannon"), F.col("drift_score") >= rules.distance
-    ).otherwise(F.col("drift_score") < rules.significance)
     # Of two values, either may stand for "yes": the z test is two-sided.
     yes = F.get("categories", 0)
     return (
@@ -91,8 +88,8 @@ def column_drift(
             categories.chi_square().alias("chi"),
             categories.proportion_z(yes.base, yes.n).alias("z"),
         )
-        .select(*keys, feature_name(features), "n_distinct", "test", score.alias("drift_score"))
-        .withColumn("drifted", holds(drifted))
+        .withColumn("drift_score", score)
+        .select(*keys, feature_name(features), *categories.outcome_columns(rules))
     )
 
 

@@ -48,7 +48,7 @@ def refresh_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Make a dated baseline of the latest 60 days, and show each week's PSI before and after."""
     tables = Tables(spark, data_dir)
     output = new_workspace(spark, "refresh")
-    return refresh.refresh_baseline(tables["batch_rows"], tables.profile(), output)
+    return refresh.refresh_baseline(tables["batch_rows"], output, tables.profile())
 
 
 def baseline_refresh_replay(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -36,7 +36,8 @@ def proportion_z_test(spark: SparkSession, data_dir: str) -> DataFrame:
 def column_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the fitting test for each week and feature, and write one report per week."""
     tests = distributions.column_drift(*_both_sides(spark, data_dir))
-    return Outputs(spark, new_workspace(spark, "reports")).write_test_reports(tests)
+    reports = Outputs(spark, new_workspace(spark, "reports")).write_test_reports(tests)
+    return reports.drop("n_baseline", "n_values")
 
 
 def dataset_drift(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -54,7 +54,14 @@ def train_then_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
 def retrain_and_promote(spark: SparkSession, data_dir: str) -> DataFrame:
     """Retrain on the latest 90 days, and deploy the result only if it beats the stored model."""
     tables, output = Tables(spark, data_dir), new_workspace(spark, "retraining")
-    return train.retrain_and_promote(tables["batch_rows"], tables.model(), output)
+    return train.retrain_and_promote(tables["batch_rows"], output, tables.model())
+
+
+def retrain_drift_review(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A freshly retrained candidate against the stored model, bin by bin of what has drifted."""
+    tables, output = Tables(spark, data_dir), new_workspace(spark, "review")
+    model, profile = tables.model(), tables.profile()
+    return train.retrain_drift_review(tables["batch_rows"], output, model, profile)
 
 
 def closed_loop_retraining(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,19 +2,44 @@
 
 from collections.abc import Sequence
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from driftgauge.config import FEATURES
+from driftgauge.config import FEATURES, NON_FEATURES
+from driftgauge.operators.columns import MissingColumnsError
 from driftgauge.operators.profile import Profile, describe, distinct_counts
+from driftgauge.sources.schemas import doubles
 from driftgauge.sources.storage import Journal, replace_table, single_row
+from driftgauge.sources.tables import Files
 
 INITIAL_VERSION = "initial"
 
 
+class Baseline(NamedTuple):
+    """Baseline rows and their profile, under the name that run records know them by."""
+
+    version: str
+    rows: DataFrame
+    profile: Profile
+
+
+def read_baseline(spark: SparkSession, path: str) -> Baseline:
+    """Profile a baseline table. Its features are its numeric columns, but for ids and labels."""
+    table = Files(spark, path)
+    features = table.numeric_columns(NON_FEATURES)
+    if not features:
+        raise MissingColumnsError(f"{path} has no numeric feature")
+    rows = table.read(doubles(features))
+    return Baseline(path, rows, Profile.fit(rows, features))
+
+
 class BaselineStore:
-    """A version counts once it is in the change log, and is never altered after that."""
+    """A version counts once it is in the change log, and is never altered after that.
+
+    The version added last is the one in service.
+    """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._spark, self._folder = spark, folder
@@ -35,9 +60,11 @@ class BaselineStore:
         if not self._log.commits():
             self._register(INITIAL_VERSION, None, profile)
 
-    def add(self, day: date, rows: DataFrame, features: Sequence[str] = FEATURES) -> Profile:
-        """Store rows and their profile as the version of ``day``, unless that exists already."""
-        version = day.isoformat()
+    def add(
+        self, day: date, rows: DataFrame, features: Sequence[str] = FEATURES, version: str = ""
+    ) -> Profile:
+        """Store rows and their profile, unless the version, by default named ``day``, exists."""
+        version = version or day.isoformat()
         if not self.change_log().where(F.col("version") == version).isEmpty():
             return self.profile(version)
         stored = replace_table(rows.select(*features, "target"), self.folder(version), "rows")
@@ -58,6 +85,18 @@ class BaselineStore:
         )
         return replace_table(table, self.folder(version), "profile")
 
+    def in_service(self) -> str | None:
+        """The version added last; None before the first."""
+        return self.change_log().agg(F.max_by("version", "commit")).first()[0]
+
+    def load(self, version: str | None = None) -> Baseline:
+        """A version's rows and its stored profile, by default of the one in service."""
+        version = version or self.in_service()
+        if version is None:
+            raise FileNotFoundError(f"No baseline is in service under {self._folder}")
+        rows = self._spark.read.parquet(f"{self.folder(version)}/rows")
+        return Baseline(version, rows, self.profile(version))
+
     def profile(self, version: str) -> Profile:
         """Load a stored profile, without reading any baseline row."""
         return Profile.from_table(self._spark.read.parquet(f"{self.folder(version)}/profile"))

@@ -50,12 +50,12 @@ def weekly_metrics(results: DataFrame, report: DataFrame) -> DataFrame:
 
 
 def weekly_params(
-    results: DataFrame, keys: Sequence[str] = (), reports: str | None = None
+    results: DataFrame, keys: Sequence[str] = (), reports: str | None = None, **versions: str
 ) -> DataFrame:
-    """Each weekly run's week and alert status as text, and its place among any ``reports``."""
+    """Each weekly run's week and alert status as text, any ``versions`` it used, and its report."""
     named = results.select(
         *keys, run_name("week").alias("run_name"), F.col("week").cast("string"), "alert_status"
-    )
+    ).withColumns({name: F.lit(version) for name, version in versions.items()})
     if reports:
         named = named.withColumn("report", F.concat(F.lit(f"{reports}/week="), "week"))
     return named.unpivot([*keys, "run_name"], None, "param", "value")

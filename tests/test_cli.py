@@ -25,6 +25,7 @@ TABLES = {
         ("monitor", "baseline batches model", "alert_status"),
         ("backfill", "baseline batches", "backfilled"),
         ("stream", "baseline production model", "alert_status"),
+        ("drift", "baseline batches", "drift_score"),
         ("publish", "payments", "count"),
         ("ingest", "deliveries", "n_rejected"),
         ("label", "production verdicts", "corrected"),
@@ -32,6 +33,7 @@ TABLES = {
         ("refresh --as-of 2024-02-11", "baseline production", "2024-02-11"),
         ("train --n-estimators 1", "payments", "baseline_f1"),
         ("retrain --n-estimators 1", "production model", "promote"),
+        ("review --n-estimators 1", "baseline production model", "improved"),
         ("closed-loop --n-estimators 1", "baseline production verdicts seasons model", "decision"),
     ],
 )

@@ -6,13 +6,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from driftgauge.config import FEATURES
-from driftgauge.jobs import fleet, monitor, payments, refresh
+from driftgauge.jobs import fleet, monitor, payments, refresh, train
 from driftgauge.jobs.labels import LabelledPayments
 from driftgauge.jobs.outputs import Outputs
 from driftgauge.operators.alerts import evaluate_alerts
 from driftgauge.operators.columns import MissingColumnsError
 from driftgauge.plans import drift_sql, drift_tests_sql, monitoring_sql, quality_sql, streams_sql
 from driftgauge.plans.shared_sql import CURRENT_RUNS
+from driftgauge.sources.alert_log import AlertLog
 from driftgauge.sources.tables import MissingBatchError, write_batches
 from tests.compare import assert_matches_sql, assert_rows, run_sql
 
@@ -30,9 +31,10 @@ def assert_same_records(outputs, before):
 
 def test_monitoring_from_csv_resumes_after_a_stop(spark, awkward, tmp_path, monkeypatch):
     baseline, batches, output = (str(tmp_path / name) for name in ("baseline", "batches", "out"))
-    awkward["baseline_rows"].select(*reversed(FEATURES)).write.csv(baseline, header=True)
-    payments.export_batches(awkward["batch_rows"], batches)
-    arguments = (spark, baseline, batches, awkward.path("model_trees"), output)
+    awkward["baseline_rows"].select("channel", *FEATURES).write.csv(baseline, header=True)
+    reordered = awkward["batch_rows"].select("target", *reversed(FEATURES), "week")
+    write_batches(reordered, batches, "csv")
+    arguments = (spark, batches, output, baseline, awkward.path("model_trees"))
 
     def stop(*_):
         raise InterruptedError
@@ -55,6 +57,24 @@ def test_monitoring_from_csv_resumes_after_a_stop(spark, awkward, tmp_path, monk
     assert_matches_sql(in_order, awkward.data_dir, drift_sql.DRIFT_REPORT)
 
 
+def test_monitoring_fewer_weeks_leaves_only_those(spark, awkward, tmp_path):
+    output, few = str(tmp_path / "out"), str(tmp_path / "few")
+    outputs = Outputs(spark, output)
+    outputs.baselines.add(date(2023, 12, 31), awkward["baseline_rows"])
+    outputs.models.promote(outputs.models.save(awkward.model()))
+    assert monitor.monitor_all_batches(spark, awkward.path("batch_rows"), output).count() == 9
+
+    awkward["batch_rows"].where("week IN (2, 5, 9)").write.parquet(few)
+    tables = [
+        train.monitor_trained(spark, few, output),
+        spark.read.csv(f"{output}/results.csv", header=True, inferSchema=True),
+        spark.read.parquet(outputs.drift_reports).where("feature = 'v1'"),
+        spark.read.parquet(outputs.test_reports).where("feature = 'v1'"),
+    ]
+    for table in tables:
+        assert_rows(table.select("week"), [(2,), (5,), (9,)])
+
+
 def test_the_weekly_run_does_one_week_and_can_be_retried(spark, awkward, tmp_path):
     batches, output = str(tmp_path / "batches"), str(tmp_path / "out")
     write_batches(awkward["batch_rows"], batches)
@@ -62,7 +82,7 @@ def test_the_weekly_run_does_one_week_and_can_be_retried(spark, awkward, tmp_pat
 
     def run(day):
         baseline, model = awkward.path("baseline_rows"), awkward.path("model_trees")
-        return monitor.scheduled_weekly_run(spark, day, baseline, batches, model, output).collect()
+        return monitor.scheduled_weekly_run(spark, day, batches, output, baseline, model).collect()
 
     with pytest.raises(MissingBatchError, match="week 4"):
         run(date(2024, 1, 22))
@@ -88,7 +108,7 @@ def test_backfill_adds_only_the_missed_weeks(spark, awkward, tmp_path):
     outputs = Outputs(spark, str(tmp_path))
     on_time = monitor.assess(awkward["batch_rows"].where("week < 7"), awkward.profile()).results
     outputs.results.upsert(on_time.withColumn("backfilled", F.lit(False)))
-    arguments = (spark, awkward.path("baseline_rows"), awkward.path("batch_rows"), str(tmp_path))
+    arguments = (spark, awkward.path("batch_rows"), str(tmp_path), awkward.path("baseline_rows"))
 
     expected = f"SELECT *, week >= 7 AS backfilled FROM ({monitoring_sql.MONITORING_RESULTS})"
     assert_matches_sql(monitor.backfill_missed_weeks(*arguments), awkward.data_dir, expected)
@@ -101,8 +121,8 @@ def test_backfill_adds_only_the_missed_weeks(spark, awkward, tmp_path):
 
 def test_refreshing_twice_adds_one_version_and_keeps_the_old(spark, awkward, tmp_path):
     rows, old = awkward["batch_rows"], awkward.profile()
-    first = refresh.refresh_baseline(rows, old, str(tmp_path)).collect()
-    assert_rows(refresh.refresh_baseline(rows, old, str(tmp_path)), first)
+    first = refresh.refresh_baseline(rows, str(tmp_path), old).collect()
+    assert_rows(refresh.refresh_baseline(rows, str(tmp_path), old), first)
     store, day = Outputs(spark, str(tmp_path)).baselines, first[0].baseline_date
     logged = store.change_log().select("version", "baseline_date")
     assert_rows(logged, [("initial", None), (day.isoformat(), day)])
@@ -128,8 +148,19 @@ def test_an_extract_without_ids_gets_some(spark, awkward, tmp_path):
     assert read.select("txn_id").dropna().distinct().count() == extract.count()
 
 
+def test_an_extract_without_ids_splits_alike_in_any_layout(spark, awkward, tmp_path):
+    extract = awkward["card_txns"].drop("txn_id")
+    extract = extract.union(extract.where("class_label = 1"))
+    splits = []
+    for n_files in (1, 7):
+        path = f"{tmp_path}/{n_files}"
+        extract.repartition(n_files).write.parquet(path)
+        splits.append(payments.split_examples(payments.read_payments(spark, path)))
+    assert_rows(*splits)
+
+
 def test_labels_end_the_same_whichever_side_comes_first(spark, awkward, tmp_path):
-    stored = LabelledPayments(spark, str(tmp_path))
+    stored = LabelledPayments(spark, str(tmp_path), ids_per_block=200)
     rows, events = awkward["batch_rows"], awkward["label_events"]
     stored.merge(rows.where("week < 5"), events.where("label_id >= 100"))
     assert stored.unmatched().count() > 1
@@ -156,3 +187,14 @@ def test_log_upkeep_sets_aside_what_it_cannot_use(spark, awkward, tmp_path):
 
     kept = fleet.compact_alert_log(lines, str(tmp_path)).agg(F.sum("n_lines")).first()[0]
     assert kept + spark.read.parquet(f"{tmp_path}/set_aside_lines").count() == scanned.count()
+
+
+def test_the_compacted_log_can_stand_in_for_the_log(spark, awkward, tmp_path):
+    lines, runs = awkward["alert_lines"], awkward["run_history"]
+    key = ["monitor_id", "week", "alert_type"]
+    compacted = fleet.compact_alert_log(lines, str(tmp_path))
+    log = AlertLog(spark, f"{tmp_path}/compacted_log.jsonl")
+    assert_rows(log.read().select(*key, "raised_at"), compacted.select(*key, "last_raised_at"))
+    assert log.append_missing(compacted).isEmpty()
+    lacking = fleet.append_alert_log(runs, AlertLog(spark, f"{tmp_path}/other", lines))
+    assert_rows(fleet.append_alert_log(runs, log).select(key), lacking.select(key))

@@ -1,17 +1,21 @@
 """Training, storing and promoting models. A few trees are enough to exercise every step."""
 
+import inspect
 from datetime import date
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from driftgauge import cli
 from driftgauge.config import FEATURES, Boosting
 from driftgauge.jobs import train
 from driftgauge.jobs.closed_loop import ClosedLoop
+from driftgauge.jobs.lifecycle import release_cycle
 from driftgauge.jobs.outputs import Outputs
 from driftgauge.jobs.payments import split_examples
 from driftgauge.models.boosting import BoostedClassifier, MissingClassError
+from driftgauge.models.store import load_model
 from driftgauge.models.trees import TreeEnsemble
 from driftgauge.operators.columns import MissingColumnsError
 from driftgauge.operators.profile import Profile
@@ -22,9 +26,7 @@ from tests.awkward import INF, NAN, TREE, frame
 from tests.compare import assert_rows
 
 SEASON = "first_day date, final_day date"
-FEW_TREES = Boosting(
-    n_estimators=3, max_depth=3, learning_rate=0.5, min_leaf_rows=1, feature_subset="all"
-)
+FEW_TREES = Boosting(n_estimators=3, max_depth=3, learning_rate=0.5)
 
 
 def stump(spark, threshold, missing_left=True):
@@ -48,6 +50,20 @@ def production(spark, weeks, jump_week):
 
 def test_default_settings():
     assert Boosting() == Boosting(n_estimators=300, max_depth=6, learning_rate=0.05, seed=42)
+    assert Boosting() == Boosting(min_leaf_rows=1, feature_subset="all")
+
+
+def test_the_closed_loop_trains_as_every_other_job_does():
+    assert inspect.signature(ClosedLoop).parameters["settings"].default == Boosting()
+    command = "closed-loop --production a --verdicts b --seasons c --output d"
+    args = cli.build_parser().parse_args(command.split())
+    assert (args.n_estimators, args.max_depth, args.learning_rate) == (300, 6, 0.05)
+
+
+def test_ninety_separable_rows_are_learned(spark):
+    rows = production(spark, weeks=1, jump_week=99).limit(90)
+    predicted = BoostedClassifier.fit(rows, FEATURES, Boosting(n_estimators=2)).predict(rows)
+    assert_rows(predicted.select("target", "prediction").distinct(), [(0, 0), (1, 1)])
 
 
 @pytest.mark.parametrize("missing_left", [True, False])
@@ -141,7 +157,7 @@ def test_training_then_monitoring_works_from_the_saved_copies(spark, awkward, tm
 def test_a_candidate_that_is_only_as_good_is_saved_but_not_promoted(spark, tmp_path):
     rows = production(spark, weeks=14, jump_week=99)
     contest = train.retrain_and_promote(
-        rows.union(rows), stump(spark, 1.5), str(tmp_path), settings=FEW_TREES
+        rows.union(rows), str(tmp_path), stump(spark, 1.5), settings=FEW_TREES
     )
     assert_rows(contest, [(date(2024, 4, 7), 76 * 20, 14 * 20, 4.0, 1.0, 1.0, 1.0, 1.0, False)])
     outputs = Outputs(spark, str(tmp_path))
@@ -150,6 +166,47 @@ def test_a_candidate_that_is_only_as_good_is_saved_but_not_promoted(spark, tmp_p
     assert outputs.runs.params.read().where("param = 'promoted'").first().value == "False"
 
 
+def test_a_review_shows_where_the_candidate_is_better_and_promotes_nothing(spark, tmp_path):
+    rows, output = production(spark, weeks=5, jump_week=2), str(tmp_path)
+    current, profile = stump(spark, 1.5), Profile.fit(rows.where("week = 1"))
+    review = train.retrain_drift_review(rows, output, current, profile, settings=FEW_TREES)
+    # After the jump all 280 payments lie above the edges, and the old model flags every one.
+    counts = (280, 56, 56, 224, 1 / 6, 0.2, 56, 0, 1.0, 1.0, True)
+    assert_rows(review, [("all", 0, *counts), ("v1", -1, *counts)])
+    assert_rows(spark.read.parquet(f"{output}/models/reviews/version=1"), review)
+    assert Outputs(spark, output).models.in_service() is None
+
+
+def test_a_release_cycle_uses_the_tables_features_and_what_is_in_service(spark, tmp_path):
+    extract, live, output = (str(tmp_path / name) for name in ("extract", "live", "out"))
+    rows = production(spark, weeks=6, jump_week=2).selectExpr(
+        "txn_id", "week", "event_ts", "target", "v1 AS Speed", "0D AS `risk level`"
+    )
+    rows.where("week = 1").selectExpr(
+        "0 AS Time",
+        "Speed",
+        "if(txn_id % 2 = 0, 'NA', '0') AS `risk level`",
+        "0 AS Amount",
+        "target AS Class",
+    ).write.csv(extract, header=True)
+    derived = rows.selectExpr("*", "0D AS amount_log", "0D AS hour_of_day")
+    derived.where("week > 1").write.parquet(live)
+
+    cycle = release_cycle(spark, extract, live, output, FEW_TREES).collect()
+    assert {row.feature for row in cycle} == {"Speed", "risk level", "amount_log", "hour_of_day"}
+    before, after = sorted(row for row in cycle if row.feature == "Speed")
+    assert (before.week, before.version, before.n_baseline, before.n_values) == (5, 0, 112, 140)
+    assert before.psi > 1 and before.f1 == before.current_f1 == pytest.approx(1 / 6)
+    assert (after.week, after.version, after.n_baseline, after.psi, after.f1) == (6, 1, 560, 0, 1)
+
+    outputs = Outputs(spark, output)
+    logged = outputs.baselines.change_log().select("commit", "version")
+    assert_rows(logged, [(1, "model_1"), (2, "2024-02-04")])
+    assert outputs.baselines.load("model_1").rows.count() == 112
+    in_service = load_model(spark, f"{output}/models")
+    assert in_service.fingerprint == outputs.models.load(2).fingerprint
+
+
 def test_the_closed_loop_waits_out_a_season_and_then_recovers(spark, tmp_path):
     rows = production(spark, weeks=8, jump_week=3)
     season = frame(spark, [(date(2024, 1, 15), date(2024, 1, 28))], SEASON)
