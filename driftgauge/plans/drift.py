@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from driftgauge.config import FEATURES
 from driftgauge.functions import status
 from driftgauge.jobs.outputs import Outputs
-from driftgauge.operators import histograms, psi, trends
+from driftgauge.operators import diagnosis, histograms, psi, trends
 from driftgauge.operators.profile import describe
 from driftgauge.operators.segments import segment_drift
 from driftgauge.operators.volume import latest_week
@@ -128,3 +128,10 @@ def merchant_drift(spark: SparkSession, data_dir: str) -> DataFrame:
         for name in ("baseline_rows", "batch_rows")
     )
     return segment_drift(baseline, rows, ["merchant_id"]).where(F.col("n_baseline_rows") > 0)
+
+
+def drift_root_cause(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each drifted feature's PSI comes from each merchant, channel, region, device."""
+    tables = Tables(spark, data_dir)
+    baseline, rows = tables["baseline_rows"], tables["batch_rows"]
+    return diagnosis.drift_root_cause(baseline, rows, tables.profile())

@@ -104,3 +104,31 @@ SELECT merchant_id, n_rows, n_baseline_rows, max_psi, n_drifted
 FROM {summary(psi(keys='merchant_id', segment='merchant_id'), 'merchant_id')}
 JOIN (SELECT merchant_id, count(*) AS n_baseline_rows FROM baseline_rows GROUP BY 1)
 USING (merchant_id)"""
+
+_DIMENSIONS = ("merchant_id", "channel", "issuer_region", "device")
+_SEGMENTS = f"""unnest({list(_DIMENSIONS)}) AS dimension,
+    unnest([coalesce(nullif(s, ''), 'unknown')
+            FOR s IN [{', '.join(f'{name}::VARCHAR' for name in _DIMENSIONS)}]]) AS segment"""
+_SEGMENTED = ", ".join(_DIMENSIONS)
+
+DRIFT_ROOT_CAUSE = f"""
+WITH drifted AS (SELECT * FROM {psi()} WHERE psi > 0.1),
+weights AS (
+    SELECT week, feature, list(low_edge ORDER BY bin) AS lows, max(high_edge) AS top,
+           list(ln(batch_share / baseline_share) ORDER BY bin) AS by_bin
+    FROM {sql.shares(_BINS)} GROUP BY ALL),
+sides AS (
+    SELECT *, true AS own FROM {values('batch_rows', f'week, {_SEGMENTED}')}
+    UNION ALL BY NAME
+    SELECT known.*, week, false AS own
+    FROM {values('baseline_rows', _SEGMENTED)} known JOIN drifted USING (feature)),
+weighed AS (
+    SELECT week, feature, psi, own, {_SEGMENTS},
+           if(x BETWEEN lows[1] AND top, by_bin[len([e FOR e IN lows IF e <= x])], 0)
+               / if(own, n_values, -n_baseline) AS part
+    FROM sides JOIN drifted USING (week, feature) JOIN weights USING (week, feature)
+    WHERE x IS NOT NULL)
+SELECT week, feature, dimension, segment, count(*) FILTER (own) AS n_values,
+       count(*) FILTER (NOT own) AS n_baseline,
+       if(abs(sum(part)) < 1e-12, 0, sum(part)) AS contribution, max(psi) AS psi
+FROM weighed GROUP BY week, feature, dimension, segment"""

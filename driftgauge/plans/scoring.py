@@ -8,7 +8,7 @@ from driftgauge.jobs import train
 from driftgauge.jobs.payments import split_examples
 from driftgauge.models.store import ModelStore
 from driftgauge.models.trees import feature_importance
-from driftgauge.operators import model_drift, stress
+from driftgauge.operators import diagnosis, model_drift, stress
 from driftgauge.plans.tables import Tables
 from driftgauge.session import new_workspace, spread
 
@@ -68,3 +68,10 @@ def shift_stress_test(spark: SparkSession, data_dir: str) -> DataFrame:
 def detectable_shift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per feature, the smallest shift in standard deviations that would warn or turn critical."""
     return stress.detectable_shift(Tables(spark, data_dir)["baseline_rows"])
+
+
+def drift_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each week's F1 breach goes away once its drifted features are moved back."""
+    tables = Tables(spark, data_dir)
+    baseline, rows = tables["baseline_rows"], tables["batch_rows"]
+    return diagnosis.drift_impact(baseline, rows, tables.profile(), tables.model())

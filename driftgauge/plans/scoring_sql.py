@@ -1,5 +1,6 @@
 """The queries on the stored classifier in DuckDB SQL."""
 
+from driftgauge.config import FEATURES
 from driftgauge.operators.stress import MAGNITUDES, STRESSED_FEATURES
 from driftgauge.plans import shared_sql as sql
 from driftgauge.plans.baseline_sql import FEATURE_STDDEV
@@ -60,3 +61,30 @@ SELECT feature, any_value(stddev) AS stddev, min(m) FILTER (psi >= 0.1) AS warni
 FROM {sql.FEATURE_ORDER} LEFT JOIN spread USING (feature)
 LEFT JOIN {sql.psi_of_values(values('baseline_rows'), 'shifted', 'm')} USING (feature)
 GROUP BY feature"""
+
+_RESTORED = ", ".join(f"coalesce(matches['{name}'], {name}) AS {name}" for name in FEATURES)
+
+DRIFT_IMPACT = f"""
+WITH weekly AS {psi()},
+ranked AS (
+    SELECT DISTINCT txn_id, feature, rank() OVER rising - 1 + count(*) OVER rising AS ranks,
+           count(*) OVER (PARTITION BY week, feature) AS m
+    FROM {values('batch_rows', 'txn_id, week')} JOIN weekly USING (week, feature)
+    WHERE psi > 0.1 AND x IS NOT NULL WINDOW rising AS (PARTITION BY week, feature ORDER BY x)),
+known AS (
+    SELECT feature, x, row_number() OVER (PARTITION BY feature ORDER BY x) - 1 AS place
+    FROM {values('baseline_rows')} WHERE x IS NOT NULL),
+matched AS (
+    SELECT txn_id, map(list(feature), list(x)) AS matches
+    FROM (SELECT *, ranks * n // (2 * m) AS place
+          FROM ranked JOIN (SELECT feature, count(*) AS n FROM known GROUP BY 1) USING (feature))
+    JOIN known USING (feature, place) GROUP BY txn_id),
+restored AS (
+    SELECT txn_id, week, target, {_RESTORED} FROM batch_rows LEFT JOIN matched USING (txn_id))
+SELECT week, drifted_features, own.f1, own.pr_auc, back.f1 AS restored_f1,
+       back.pr_auc AS restored_pr_auc,
+       CASE WHEN own.f1 < 0.8 THEN if(back.f1 >= 0.8, 'drift', 'labels_or_data')
+            ELSE 'none' END AS cause
+FROM {sql.summary('weekly')}
+JOIN {quality(scored('batch_rows'), score='model_score')} own USING (week)
+JOIN {quality(scored('restored'), score='model_score')} back USING (week)"""

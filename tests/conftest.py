@@ -28,6 +28,8 @@ def spark():
 @pytest.fixture(scope="session")
 def sample(spark):
     """The realistic sample tables."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("Set TEST_DATA_DIR to the folder that holds sf0.01.")
     return Tables(spark, str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01"))
 
 

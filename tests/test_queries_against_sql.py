@@ -57,6 +57,8 @@ STATEMENTS = {
     drift.rolling_daily_drift: drift_sql.ROLLING_DAILY_DRIFT,
     drift.drift_persistence: drift_sql.DRIFT_PERSISTENCE,
     drift.merchant_drift: drift_sql.MERCHANT_DRIFT,
+    drift.drift_root_cause: drift_sql.DRIFT_ROOT_CAUSE,
+    scoring.drift_impact: scoring_sql.DRIFT_IMPACT,
     drift_tests.ks_test: drift_tests_sql.KS_TEST,
     drift_tests.wasserstein_distance: drift_tests_sql.WASSERSTEIN_DISTANCE,
     drift_tests.jensen_shannon_distance: drift_tests_sql.JENSEN_SHANNON_DISTANCE,
@@ -140,12 +142,14 @@ SPLIT_HEAVY_GROUPS = [
     quality.merchant_quality,
     quality.precision_recall_curve,
     quality.restate_quality,
+    scoring.drift_impact,
     streams.stream_label_join,
 ]
 
 USE_THE_BASELINE = [
     baseline.baseline_profile,
     drift.assign_bins,
+    drift.drift_root_cause,
     drift.feature_health,
     drift.psi_by_feature,
     drift_tests.chi_square_test,
@@ -153,6 +157,7 @@ USE_THE_BASELINE = [
     drift_tests.proportion_z_test,
     monitoring.channel_results,
     scoring.detectable_shift,
+    scoring.drift_impact,
 ]
 
 LOOK_FOR_THE_NEWEST_ROW = [
