@@ -113,8 +113,8 @@ def restore_pages(
     page = F.col("page_id").cast("long").alias("page_id"), F.col("target_uri").alias("url")
 
     def records(kind: str, payload: bool) -> DataFrame:
-        of_kind = F.col("record_type") == kind
-        return read_warc(spark, path, of_kind, headerColumns=PAGE_HEADER, payload=payload, **options)
+        wanted = F.col("record_type") == kind
+        return read_warc(spark, path, wanted, headerColumns=PAGE_HEADER, payload=payload, **options)
 
     figures = (value.alias(name) for name, value in of_payload.items())
     responses = records("response", True).select(*page, "record_type", "record_id", *figures)

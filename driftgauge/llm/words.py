@@ -39,6 +39,13 @@ def raw_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
+def pack(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """A binary array with the bytes of each ``values[bounds[i]:bounds[i + 1]]``."""
+    offsets = (bounds * values.itemsize).astype(np.int32)
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(values.tobytes())]
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
+
+
 def chunks(texts: pa.Array | pa.ChunkedArray, n_bytes: int = CHUNK_BYTES) -> Iterator[pa.Array]:
     """Consecutive slices of whole texts, each of at most ``n_bytes`` or of a single text."""
     texts = as_texts(texts)
@@ -112,10 +119,12 @@ class Words(NamedTuple):
 
     def respelled(self, vocabulary: pa.Array) -> "Words":
         """The same words in another spelling. Words that are spelled as nothing are left out."""
-        present = (pc.binary_length(vocabulary).to_numpy() > 0)[self.codes]
-        if present.all():
+        spelled = pc.binary_length(vocabulary).to_numpy() > 0
+        if spelled.all():
             return self._replace(vocabulary=vocabulary)
-        return self._make((vocabulary, self.codes[present], bounds_of(present)[self.bounds]))
+        present = spelled[self.codes]
+        codes = (np.cumsum(spelled, dtype=np.int32) - 1)[self.codes[present]]
+        return self._make((vocabulary.filter(spelled), codes, bounds_of(present)[self.bounds]))
 
 
 def split_words(texts: pa.Array | pa.ChunkedArray, lower: bool = False) -> Words:

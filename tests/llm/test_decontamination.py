@@ -46,7 +46,7 @@ def test_the_items_found_are_those_with_a_close_window(spark, index_bytes):
         start = chance.randrange(8)
         quote = chance.choice(items)[start : start + chance.randrange(8, 30)]
         quote = ["other" if chance.random() < 0.25 else word for word in quote]
-        texts.append(prose(number, chance.randrange(5)) + quote + prose(-number, chance.randrange(5)))
+        texts.append(prose(number, number % 5) + quote + prose(1000 + number, number % 4))
     texts += texts[:10]
 
     docs = documents(spark, list(enumerate(map(" ".join, texts))))

@@ -33,7 +33,8 @@ def test_chunks_hold_whole_texts_within_their_size():
 
 def test_a_span_hash_depends_on_content_and_order_but_not_on_place():
     values = np.array([7, 8, 9, 7, 8, 8, 7], np.uint64)
-    same, again, swapped, longer = span_hashes(values, np.array([0, 3, 5, 0]), np.array([2, 5, 7, 3]))
+    starts, ends = np.array([0, 3, 5, 0]), np.array([2, 5, 7, 3])
+    same, again, swapped, longer = span_hashes(values, starts, ends)
     assert same == again and len({same, swapped, longer}) == 3
 
 
@@ -42,7 +43,8 @@ def test_partition_sums_add_up_through_several_levels(spark, monkeypatch):
     size = 70_000
 
     def count(batches):
-        return sum(np.bincount(batch["id"].to_numpy() * 69 % size, minlength=size) for batch in batches)
+        ids = np.concatenate([batch["id"] for batch in batches])
+        return np.bincount(ids * 69 % size, minlength=size)
 
     total = sums.sum_over_partitions(spark.range(3000, numPartitions=5), count, size)
     assert (total == np.bincount(np.arange(3000) * 69 % size, minlength=size)).all()
@@ -55,5 +57,5 @@ def test_components_of_a_path_and_a_hub(spark, request, path_nodes, settings):
     path = random.Random(1).sample(range(path_nodes), path_nodes)
     links = [*zip(path, path[1:]), *((999, leaf) for leaf in range(500, 800)), (300, 300)]
     found = connected_components(spark.createDataFrame(links + links, "x long, y long"))
-    expected = {node: 0 for node in range(1, path_nodes)} | {n: 500 for n in [*range(501, 800), 999]}
+    expected = dict.fromkeys(range(1, path_nodes), 0) | dict.fromkeys([*range(501, 800), 999], 500)
     assert sorted(found.collect()) == sorted(expected.items())

@@ -15,8 +15,8 @@ from tests.llm import corpus
 
 def vectors(spark, rows, element):
     ids, values = zip(*rows) if rows else ((), ())
-    columns = {"vec_id": pa.array(ids, pa.int64()), "embedding": pa.array(values, pa.list_(element))}
-    return spark.createDataFrame(pa.table(columns))
+    columns = [pa.array(ids, pa.int64()), pa.array(values, pa.list_(element))]
+    return spark.createDataFrame(pa.table(columns, ["vec_id", "embedding"]))
 
 
 def score_every_pair(rows, queries, k):

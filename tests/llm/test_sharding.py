@@ -29,7 +29,7 @@ def test_shards_are_cut_from_the_global_running_sum(spark, n_shards):
     rows += [(77, "the same row")] * 200 + [(77, "x" * 50_000), (None, "no id"), (None, None)]
     assigned = assign_shards(corpus.with_clashes(documents(spark, rows), "Shard", "n"), n_shards)
     found = assigned.collect()
-    assert_rows([(row.doc_id, *row[-4:]) for row in found], list(running_sum_shards(rows, n_shards)))
+    assert_rows([(row.doc_id, *row[-4:]) for row in found], running_sum_shards(rows, n_shards))
     assert corpus.kept_clashes(found) and "Shard" not in assigned.columns
     assert "Python" not in corpus.final_plan(assigned)
 
@@ -38,7 +38,7 @@ def test_written_shards_are_balanced_and_in_order(spark, tmp_path):
     rows = [(doc_id, "x" * (doc_id % 50)) for doc_id in range(600)]
     write_shards(assign_shards(documents(spark, rows), 4), str(tmp_path / "shards"))
     shards = [
-        [row for file in sorted(folder.glob("*.parquet")) for row in pq.read_table(file).to_pylist()]
+        pq.read_table(sorted(folder.glob("*.parquet"))).to_pylist()
         for folder in sorted(tmp_path.glob("shards/shard=*"))
     ]
     assert [row["doc_id"] for shard in shards for row in shard] == list(range(600))

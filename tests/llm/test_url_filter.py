@@ -40,9 +40,10 @@ def test_the_index_finds_the_rule_that_trying_all_would(spark, request, settings
         return "/".join([host, *chance.choices(segments, k=chance.randrange(3))])
 
     labels, segments = ["ad", "ads", "Bad", "a-d", "test"], ["", "en", "end", "En", "a+b", "(x).js"]
-    urls = ["http://" + address(labels, segments) + chance.choice(["", "?ad", "#/en"]) for _ in range(600)]
+    urls = ["http://" + address(labels, segments) + tail for tail in ["", "?ad", "#/en"] * 200]
     patterns = [address([*labels, "a*", "*d"], [*segments, "*.js", "e*"]) for _ in range(150)]
-    rules = [(p + chance.choice(["", "", "$"]), chance.choice(["allow", "block"])) for p in patterns]
+    patterns = [pattern + chance.choice(["", "", "$"]) for pattern in patterns]
+    rules = [(pattern, chance.choice(["allow", "block"])) for pattern in patterns]
     urls += urls[:1] * 300
     judged = judge_urls(pages(spark, urls), rule_table(spark, rules))
     assert_rows(judged, [try_every_rule(url, rules) for url in urls])

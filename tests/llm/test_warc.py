@@ -53,7 +53,7 @@ def test_pages_come_back_exactly_and_repeats_are_stored_once(spark, tmp_path):
     def stored(url):
         return (url or "about:blank").replace("\r\n", "%0D%0A")
 
-    expected = [(i, stored(url), kind, to, (html or "").encode()) for i, url, html, kind, to in rows]
+    expected = [(i, stored(url), *role, (html or "").encode()) for i, url, html, *role in rows]
     assert_rows(restore_pages(spark, str(tmp_path)), expected)
     unpacked = b"".join(gzip.decompress(file.read_bytes()) for file in tmp_path.iterdir())
     digest = base64.b32encode(hashlib.sha1(b"hot").digest())
@@ -119,11 +119,12 @@ def test_a_file_that_is_cut_short_is_an_error(tmp_path, level, payload):
 
 
 def test_folded_repeated_and_further_headers_are_read(tmp_path):
-    head = b"WARC/1.0\nwarc-type: resource\nX-Note: one\n  two\nX-Note: three\nContent-Length: 2\n\n"
-    (tmp_path / "old.warc").write_bytes(head + b"hi\n\n")
+    head = b"WARC/1.0\nwarc-type: resource\nX-Note: one\n  two\nX-Note: three\n"
+    (tmp_path / "old.warc").write_bytes(head + b"Content-Length: 2\n\nhi\n\n")
     noted = filters.StringContains(("x_note",), "two")
     (row,) = read_locally(tmp_path / "old.warc", noted, headerColumns="X-Note")
-    assert (row["record_type"], row["x_note"], row["payload"]) == ("resource", "one two, three", b"hi")
+    assert (row["record_type"], row["payload"]) == ("resource", b"hi")
+    assert row["x_note"] == "one two, three"
 
 
 def test_only_committed_files_are_read_and_small_ones_share_a_task(tmp_path):
