@@ -1,4 +1,13 @@
-"""Scoring documents with a context-mixing language model, and with a unigram model to compare."""
+"""Scoring documents with a context-mixing language model, and with a unigram model to compare.
+
+Three hashed-context predictors give the odds of every bit. A logistic mixer combines them with
+weights that a gate selects, and a curve over the result's strength refines it; both learn online
+as a text is read (Mahoney, "Adaptive Weighing of Context Models", 2005).
+
+Hash tables that can be broadcast stop growing at some size, and then blur rare words. So a last
+refinement blends each word's probability with its exact share of the corpus. Those counts grow
+with the corpus, and stay spread over the executors.
+"""
 
 import math
 from collections.abc import Iterator
@@ -7,15 +16,16 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from driftgauge.llm import mixing
-from driftgauge.llm.frames import column, unwrap, wrap
+from driftgauge.llm.frames import column
 from driftgauge.llm.lots import Lots, Question
 from driftgauge.llm.sums import sum_over_partitions
-from driftgauge.llm.words import split_words
+from driftgauge.llm.words import Words, bounds_of, split_words
 from driftgauge.session import materialize, spread
 
 MAX_SLOT_BITS = 17
@@ -23,8 +33,13 @@ WARM_UP_TEXTS = 400
 WARM_UP_TEXT_BYTES = 16_384
 
 _MIN_SLOT_BITS = 12
-_UNIGRAM_SUMS = "learned boolean, n_words long, n_known long, log_counts double, novelty double"
-_UNIGRAM_COLUMNS = ("n_tokens", "n_known", "train_tokens", "base_score")
+_BLEND_PRIOR_WORDS = 4
+_SUMS = """learned boolean, n_words long, n_known long, log_counts double, novelty double,
+    nats double, n_bytes long"""
+_ADDED = ("n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte")
+
+# The numbers of all words and of all texts are counted under two keys that no word can equal.
+_TOTALS = [" ", "\n"]
 
 
 class ContextMixingModel(NamedTuple):
@@ -73,55 +88,29 @@ def fit_language_model(
     return ContextMixingModel(slot_bits, predictors, *start)
 
 
-def score_texts(docs: DataFrame, model: ContextMixingModel, text_col: str = "text") -> DataFrame:
-    """Add ``score``, the log10 probability of the whole text, and its ``bits_per_byte``.
-
-    The text is read as its words, A to Z in lower case, with one space between and an end byte.
-    The predictors' logits are mixed by weights that a gate selects, and the result is refined by a
-    curve over its strength. Both adapt online as the text is read, and start anew for each text.
-
-    A null text is scored as an empty one, which is just the end byte. Every row comes back once,
-    without a shuffle, with its other columns unless an added column replaces them. An empty table
-    gives an empty result.
-    """
-    shared = docs.sparkSession.sparkContext.broadcast(tuple(model))
-
-    @F.arrow_udf("score double, bits_per_byte double")
-    def scores(texts: pa.Array) -> pa.Array:
-        slot_bits, *parts = shared.value
-        read = [
-            (mixing.log_probabilities(stream, *parts), np.diff(stream.bounds))
-            for stream in mixing.streams(texts, slot_bits)
-        ]
-        nats, n_bytes = map(np.concatenate, zip(*read, strict=True))
-        figures = nats / math.log(10), -nats / math.log(2) / n_bytes
-        return pa.StructArray.from_arrays(figures, ["score", "bits_per_byte"])
-
-    rows = spread(wrap(docs, text=column(text_col).cast("string")))
-    # Keeps Spark from evaluating it a second time for a filter on its result.
-    scored = rows.withColumn("scores", scores.asNondeterministic()("text"))
-    return unwrap(scored.select("*", "scores.*"), "score", "bits_per_byte")
-
-
-def score_unigrams(
+def score_corpus(
     docs: DataFrame,
     learn_from: Column,
     smoothing: float = 0.1,
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
-    """Replace each text by its figures under exact word counts of the rows in ``learn_from``.
+    """Learn from the rows in ``learn_from``, and replace every row's text by its scores.
 
-    The tokens of a text are its words, A to Z in lower case, and one end token. ``base_score`` is
-    the sum over them of log10((c + s) / (N + s (V + 1))), where s is ``smoothing``, c counts the
-    token, N (``train_tokens``) all tokens, and V the distinct ones. ``n_tokens`` is their number,
-    and ``n_known`` that of those with c > 0. The counts stay spread over the executors.
+    ``score`` is the log10 probability of the whole text under the mixing model, which reads its
+    words, A to Z in lower case, with one space between and an end byte. ``bits_per_byte`` is the
+    same over the number of those bytes. No text's score depends on the texts scored beside it.
+
+    For the unigram model, the tokens are those words and one end token. ``base_score`` is the sum
+    over them of log10((c + s) / (N + s (V + 1))), where s is ``smoothing``, c counts the token,
+    N (``train_tokens``) all tokens, and V the distinct ones. ``n_tokens`` is their number, and
+    ``n_known`` that of those with c > 0.
 
     A null text is an empty one, and a row for which ``learn_from`` is null is not learned from.
     Every row comes back once and counts once, also a repeated one or one without an id. Other
     columns pass through unless an added column replaces them. An empty table gives an empty result.
     """
-    names = [n for n in docs.columns if n.lower() not in (text_col.lower(), *_UNIGRAM_COLUMNS)]
+    names = [name for name in docs.columns if name.lower() not in (text_col.lower(), *_ADDED)]
     aliases = {name: f"carried_{i}" for i, name in enumerate(names)}
     rows = docs.select(
         column(id_col).cast("long").alias("id"),
@@ -129,46 +118,59 @@ def score_unigrams(
         F.coalesce(learn_from, F.lit(False)).alias("learned"),
         *(column(name).alias(alias) for name, alias in aliases.items()),
     )
+    model = fit_language_model(rows.where("learned"))
+    score = partial(_score_lot, docs.sparkSession.sparkContext.broadcast(tuple(model)), smoothing)
     lots = Lots(rows)
     counts = lots.ask(Question(_pose_words, _total_counts, np.uint64, np.uint32, np.int64))
     carried = rows.select(*aliases.values()).schema.toNullable()
-    schema = StructType([*carried, *StructType.fromDDL(_UNIGRAM_SUMS)])
-    sums = materialize(lots.apply(partial(_sum_words, smoothing), schema, [counts]))
+    schema = StructType([*carried, *StructType.fromDDL(_SUMS)])
+    sums = materialize(lots.apply(score, schema, [counts]))
 
     totals = sums.where("learned").agg(F.count("*"), F.sum("n_words"), F.sum("novelty")).first()
     n_ends, n_words, n_distinct_words = (round(total or 0) for total in totals)
     n_all, n_distinct = n_words + n_ends, n_distinct_words + (n_ends > 0)
     n_tokens = F.col("n_words") + 1
     log_total = math.log10(n_all + smoothing * (n_distinct + 1))
-    score = F.col("log_counts") + math.log10(n_ends + smoothing) - n_tokens * log_total
+    base = F.col("log_counts") + math.log10(n_ends + smoothing) - n_tokens * log_total
     return sums.select(
         *(F.col(alias).alias(name) for name, alias in aliases.items()),
         n_tokens.alias("n_tokens"),
         (F.col("n_known") + int(n_ends > 0)).alias("n_known"),
         F.lit(n_all).cast("long").alias("train_tokens"),
-        score.alias("base_score"),
+        base.alias("base_score"),
+        (F.col("nats") / math.log(10)).alias("score"),
+        (F.col("nats") / -math.log(2) / F.col("n_bytes")).alias("bits_per_byte"),
     )
 
 
+def _keys(words: Words, seed: int = 0) -> np.ndarray:
+    listed = pa.concat_arrays([words.vocabulary, pa.array(_TOTALS, words.vocabulary.type)])
+    return words._replace(vocabulary=listed).vocabulary_hashes(seed)
+
+
 def _pose_words(lot: pa.Table):
-    words = split_words(lot["text"], lower=True)
-    learned = np.repeat(lot["learned"].to_numpy(), words.counts)
-    counts = np.bincount(words.codes[learned], minlength=len(words.vocabulary))
-    hashes = words.vocabulary_hashes()
+    words, learned = split_words(lot["text"], lower=True), lot["learned"].to_numpy()
+    counts = np.bincount(words.codes[learned.repeat(words.counts)], minlength=len(words.vocabulary))
+    counts, hashes = np.append(counts, [counts.sum(), learned.sum()]), _keys(words)
     order = np.argsort(hashes)
-    return hashes[order], words.vocabulary_hashes(seed=1)[order], counts[order]
+    return hashes[order], _keys(words, seed=1)[order], counts[order]
 
 
 def _total_counts(groups: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return np.bincount(groups, counts)[groups]
 
 
-def _sum_words(smoothing: float, lot: pa.Table, answers: np.ndarray) -> pa.Table:
+def _score_lot(model: Broadcast, smoothing: float, lot: pa.Table, answers: np.ndarray) -> pa.Table:
     """A word counted c times adds 1 / c of novelty each time, so the total is the vocabulary."""
     words = split_words(lot["text"], lower=True)
-    counts = np.empty_like(answers)
-    counts[np.argsort(words.vocabulary_hashes())] = answers
-    owners = words.owners
+    counts, totals = np.split(answers[np.argsort(np.argsort(_keys(words)))], [-len(_TOTALS)])
+    owners, (slot_bits, *parts) = words.owners, model.value
+
+    mixed, n_bytes = [], []
+    for stream in mixing.streams(lot["text"], slot_bits):
+        by_byte = mixing.log_probabilities(stream, *parts)
+        mixed.append(np.add.reduceat(by_byte, stream.word_starts, dtype=float))
+        n_bytes.append(np.diff(stream.bounds))
 
     def per_text(values: np.ndarray) -> np.ndarray:
         return np.bincount(owners, values[words.codes], len(lot)).astype(float)
@@ -181,5 +183,31 @@ def _sum_words(smoothing: float, lot: pa.Table, answers: np.ndarray) -> pa.Table
             "n_known": per_text(counts > 0).astype(np.int64),
             "log_counts": per_text(np.log10(counts + smoothing)),
             "novelty": per_text(1 / np.maximum(counts, 1)),
+            "nats": _blend_with_counts(np.concatenate(mixed), words, counts, *totals),
+            "n_bytes": np.concatenate(n_bytes),
         }
     )
+
+
+def _blend_with_counts(
+    mixed: np.ndarray, words: Words, counts: np.ndarray, n_words: int, n_texts: int
+) -> np.ndarray:
+    """Each text's log-probability, from the mixer's for each word with the byte that ends it.
+
+    The counts get the weight that they have earned on the text's earlier words.
+    """
+    sizes = np.maximum(words.counts, 1)
+    starts = bounds_of(sizes)[:-1]
+    if n_words == 0:
+        return np.add.reduceat(mixed, starts)
+    counted = np.zeros(len(mixed))
+    counted[(words.counts > 0).repeat(sizes)] = counts[words.codes] / (n_words + n_texts)
+    counted[starts + sizes - 1] *= n_texts / n_words
+    counted = np.log(counted, out=np.full(len(mixed), -np.inf), where=counted > 0)
+
+    earned = np.append(0, np.exp(counted - np.logaddexp(counted, mixed)).cumsum()[:-1])
+    first = starts.repeat(sizes)
+    n_before = np.arange(len(mixed)) - first
+    weight = (earned - earned[first] + _BLEND_PRIOR_WORDS / 2) / (n_before + _BLEND_PRIOR_WORDS)
+    blended = np.logaddexp(counted + np.log(weight), mixed + np.log1p(-weight))
+    return np.add.reduceat(blended, starts)

@@ -15,7 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 
-from driftgauge.llm.words import chunks, raw_bytes
+from driftgauge.llm.words import chunks, ranges, raw_bytes
 
 # The predictors see the last 3 bytes, the word so far, and that together with the word before.
 # One with fewer contexts gets fewer slots, by this many bits.
@@ -106,6 +106,7 @@ class Stream:
         data, bounds = raw_bytes(pc.binary_join(words, pa.scalar(" ", pa.large_string())))
         self.data = np.insert(data, np.append(bounds[1:], bounds[-1:].repeat(BLOCK_BYTES)), _END)
         self.bounds = bounds + np.arange(len(bounds))
+        self._word_ends = np.flatnonzero((self.data == _SPACE) | (self.data == _END)) + 1
         self._bits = [slot_bits - fewer for fewer in _FEWER_BITS]
 
         self.slots = np.empty((N_PREDICTORS, len(self.data)), np.uint32)
@@ -117,6 +118,11 @@ class Stream:
             context *= _BASE
             context >>= 32 - bits
 
+    @property
+    def word_starts(self) -> np.ndarray:
+        """Where each word begins. A text without words counts as one, of just the end byte."""
+        return np.append(0, self._word_ends[: -BLOCK_BYTES - 1])
+
     def cells(self, slots: np.ndarray, data: np.ndarray) -> Iterator[np.ndarray]:
         """For each predictor, the cells of the high and the low half of some bytes."""
         high, whole = (data >> 4).astype(np.intp), data.astype(np.intp)
@@ -138,8 +144,7 @@ class Stream:
 
     def _fill_word_contexts(self, word: np.ndarray, word_pair: np.ndarray) -> np.ndarray:
         """Rolling hashes from the start of the word and of the one before; returns the places."""
-        n = len(self.data)
-        ends = np.flatnonzero((self.data == _SPACE) | (self.data == _END)) + 1
+        n, ends = len(self.data), self._word_ends
         starts = np.append(0, ends[:-1])
         lengths = ends - starts
         previous = np.where(self.data[starts - 1] == _END, starts, np.roll(starts, 1))
@@ -173,12 +178,13 @@ class Mixer:
     def read(
         self, starts: np.ndarray, lengths: np.ndarray, lanes: np.ndarray, pace: float = 1.0
     ) -> np.ndarray:
-        """The natural log-probability of one block per lane. Only then are the weights updated.
+        """The natural log-probability of each byte of one block per lane; then weights learn.
 
         Logits point towards the bit that came, so its probability is always their sigmoid. Axes
         are p for predictor, k for knee, b for bit, l for lane and n for the byte in the block.
         """
-        inputs, gates = self._look_up(starts, lengths)
+        within = np.arange(BLOCK_BYTES) < lengths[:, None]
+        inputs, gates = self._look_up(starts, within)
         gates = gates + lanes[:, None] * N_GATES
         weights = self.weights.take(gates, axis=1) / _LOGIT_STEPS
         mixed = np.einsum("pbln,pln->bln", inputs, weights)
@@ -187,7 +193,7 @@ class Mixer:
             np.clip(mixed, -knee, knee, out=into)
         odds_against = np.exp(np.einsum("kbln,lk->bln", bent, -self.curves[lanes]))
         inverse_probability = odds_against + 1
-        surprise = np.log(inverse_probability).sum(axis=0).sum(axis=1, dtype=float)
+        surprise = np.log(inverse_probability).sum(axis=0)
 
         errors = np.divide(odds_against, inverse_probability, out=odds_against)
         steps = np.einsum("pbln,bln->pln", inputs, errors) * (pace * MIXER_RATE / _LOGIT_STEPS)
@@ -196,13 +202,11 @@ class Mixer:
         steps = np.einsum("kbln,bln->lk", bent, errors) * (pace * REFINER_RATE)
         np.add.at(self.curves, lanes, steps.clip(-0.1, 0.1))
         np.clip(self.curves, -2, 2, out=self.curves)
-        # Past its end a block has no inputs, so each of its bits there came out as even odds.
-        return (BLOCK_BYTES - lengths) * 8 * math.log(2) - surprise
+        return -surprise[within]
 
-    def _look_up(self, starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def _look_up(self, starts: np.ndarray, within: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each predictor's logit for each bit of these blocks, and the gate of each byte."""
         slots, data, gates = (blocks[..., starts, :] for blocks in self._blocks)
-        within = np.arange(BLOCK_BYTES) < lengths[:, None]
         inputs = np.empty((N_PREDICTORS, 4, 2, *data.shape), np.float32)
         all_cells = self._stream.cells(slots, data)
         for (logits, _), cells, into in zip(self._predictors, all_cells, inputs, strict=True):
@@ -216,18 +220,18 @@ class Mixer:
 def log_probabilities(
     stream: Stream, predictors: list[Predictor], weights: np.ndarray, curve: np.ndarray
 ) -> np.ndarray:
-    """The natural log-probability of each text, read online from the given starting weights."""
+    """The natural log-probability of each byte. Every text starts from the given weights."""
     at, ends = stream.bounds[:-1].copy(), stream.bounds[1:]
-    mixer, totals = Mixer(stream, predictors, weights, curve, len(at)), np.zeros(len(at))
+    mixer, nats = Mixer(stream, predictors, weights, curve, len(at)), np.empty(ends[-1], np.float32)
     # The longest texts start first, so that few are left to finish alone.
     unread = np.argsort(at - ends)
     while len(unread):
         lanes = unread[:_LANES_AT_ONCE]
         lengths = np.minimum(ends[lanes] - at[lanes], BLOCK_BYTES)
-        totals[lanes] += mixer.read(at[lanes], lengths, lanes)
+        nats[ranges(at[lanes], lengths)] = mixer.read(at[lanes], lengths, lanes)
         at[lanes] += lengths
         unread = unread[at[unread] < ends[unread]]
-    return totals
+    return nats
 
 
 def warm_up(

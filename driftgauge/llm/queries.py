@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from driftgauge.llm.decontamination import find_contamination
 from driftgauge.llm.jaccard import jaccard_join
-from driftgauge.llm.language_model import fit_language_model, score_texts, score_unigrams
+from driftgauge.llm.language_model import score_corpus
 from driftgauge.llm.packing import pack_pieces
 from driftgauge.llm.quality import fit_quality_model, score_quality
 from driftgauge.llm.search import build_index, top_k
@@ -129,10 +129,7 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's log10 probability under both models, learned from nine tenths of all."""
     docs = read_table(spark, data_dir, "documents")
     docs = docs.select("doc_id", (fold(10) == 0).alias("held_out"), "text")
-    learned = ~F.col("held_out")
-    scored = score_unigrams(score_texts(docs, fit_language_model(docs.where(learned))), learned)
-    counts = "n_tokens", "n_known", "train_tokens"
-    return scored.select("doc_id", "held_out", *counts, "base_score", "score", "bits_per_byte")
+    return score_corpus(docs, learn_from=~F.col("held_out"))
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from driftgauge.llm import mixing
-from driftgauge.llm.language_model import fit_language_model, score_texts, score_unigrams
+from driftgauge.llm.language_model import fit_language_model, score_corpus
 from tests.compare import assert_rows
 from tests.llm import corpus
 from tests.llm.corpus import documents, numbered, prose, words_of
@@ -28,8 +28,9 @@ def sentence(seed, n_words=80):
 
 
 def log_probabilities(model, texts):
-    read = mixing.streams(pa.array(texts, pa.string()), model.slot_bits)
-    return np.concatenate([mixing.log_probabilities(stream, *model[1:]) for stream in read])
+    (stream,) = mixing.streams(pa.array(texts, pa.string()), model.slot_bits)
+    by_byte = mixing.log_probabilities(stream, *model[1:])
+    return np.add.reduceat(by_byte, stream.bounds[:-1], dtype=float)
 
 
 @pytest.fixture(scope="module")
@@ -62,15 +63,17 @@ def test_the_mixer_adapts_within_a_text_but_not_across_texts(model):
     assert log_probabilities(model, [strange]) == pytest.approx([once], rel=1e-6)
 
 
-def test_every_row_is_scored_whole(spark, model):
-    texts = [*corpus.ODD_TEXTS, "two \n WORDS ", " ".join(sentence(1, 20_000))]
-    docs = corpus.with_clashes(documents(spark, [(None, text) for text in texts * 2]), "score")
-    scored = score_texts(docs, model).collect()
+def test_every_row_is_scored_whole(spark):
+    texts = [*corpus.ODD_TEXTS, "two \n WORDS ", "x" * 5000, " ".join(sentence("long", 20_000))]
+    rows = [(seed, " ".join(sentence(seed))) for seed in range(200)]
+    docs = corpus.with_clashes(documents(spark, rows + [(None, t) for t in texts * 2]), "score")
+    docs = docs.withColumn("original", F.col("text"))
+    scored = score_corpus(docs, F.col("doc_id") >= 0).where("doc_id IS NULL").collect()
     assert len(scored) == 2 * len(texts) and corpus.kept_clashes(scored)
     for row in scored:
-        n_bytes = len(" ".join(words_of(row.text)).encode()) + 1
-        assert row.score < 0 and row.bits_per_byte * n_bytes == pytest.approx(-row.score / math.log10(2))
-    scores = {row.text: row.score for row in scored}
+        n_bytes = len(" ".join(words_of(row.original)).encode()) + 1
+        assert 0 < row.bits_per_byte * n_bytes == pytest.approx(-row.score / math.log10(2))
+    scores = {row.original: row.score for row in scored}
     assert scores[None] == pytest.approx(scores[""], rel=1e-6)
     assert scores["two words"] == pytest.approx(scores["two \n WORDS "], rel=1e-6)
     assert scores[texts[-1]] < -0.95 * 20_000 * math.log10(3)
@@ -97,14 +100,13 @@ def test_unigram_figures_equal_plain_counting(spark, small_lots):
         for doc_id, text in rows
     ]
     docs = corpus.with_clashes(documents(spark, rows), "learned", "n_known")
-    found = score_unigrams(docs, F.col("doc_id") % 3 != 0).collect()
-    assert_rows([(row.doc_id, *row[-4:]) for row in found], expected)
+    found = score_corpus(docs, F.col("doc_id") % 3 != 0).collect()
+    assert_rows([(row.doc_id, *row[-6:-2]) for row in found], expected)
     assert corpus.kept_clashes(found)
 
 
 def test_with_nothing_to_learn_from_the_models_are_uniform(spark):
     nothing, one = documents(spark, []), documents(spark, [(1, "a b")])
-    untrained = fit_language_model(nothing)
-    assert score_texts(one, untrained).first().bits_per_byte == pytest.approx(8)
-    assert_rows(score_unigrams(one, F.lit(False)), [(1, 3, 0, 0, 0.0)])
-    assert score_unigrams(score_texts(nothing, untrained), F.lit(True)).collect() == []
+    uniform = -4 * math.log10(256), 8.0
+    assert_rows(score_corpus(one, F.lit(False)), [(1, 3, 0, 0, 0.0, *uniform)], tolerance=1e-6)
+    assert score_corpus(nothing, F.lit(True)).collect() == []

@@ -68,4 +68,6 @@ def test_the_mixing_model_compresses_held_out_documents(spark, sample):
     held_out = queries.language_model_scores(spark, sample.data_dir).where("held_out").toPandas()
     assert all(zlib.crc32(str(doc_id).encode()) % 10 == 0 for doc_id in held_out.doc_id)
     assert held_out.bits_per_byte.median() < 2.8
+    # The unigram model never pays for spelling an unknown word, which flatters it on little text.
+    assert held_out.score.sum() > 1.05 * held_out.base_score.sum()
     assert held_out.score.rank().corr(held_out.base_score.rank()) > 0.9
