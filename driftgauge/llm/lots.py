@@ -22,12 +22,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from driftgauge.llm.words import bounds_of, pack
+
 LOT_BYTES_SETTING = "spark.driftgauge.llm.lotBytes"
 DEFAULT_LOT_BYTES = 8 << 20
 
 # What a row counts for besides its text, so that a lot of empty texts is bounded too.
 _ROW_BYTES = 64
 
+ADDRESS = "owner int, sender int"
+
 
 class Question(NamedTuple):
     """Something that each lot asks about its keys, and that takes the whole corpus to answer.
@@ -82,15 +86,33 @@ class Lots:
 
     def ask(self, question: Question, given: Sequence[Answers] = ()) -> Answers:
         """Put a question to the whole corpus, possibly building on earlier answers."""
-        posed = self.apply(
-            partial(_pose, question, self.count),
-            "owner int, sender int, keys binary, values binary",
-            given,
-        )
-        replies = posed.groupBy("owner").applyInArrow(
-            lambda rows: _reply(question, rows), "asker int, answerer int, answers binary"
-        )
-        return Answers(replies, question.answer_type)
+        send, reply = partial(_pose, question, self.count), partial(_reply, question)
+        posed = self.apply(send, f"{ADDRESS}, keys binary, values binary", given)
+        return answer_at_owners(posed, reply, question.answer_type)
+
+
+def address(lot: pa.Table, hashes: np.ndarray, n_owners: int) -> tuple[dict, np.ndarray]:
+    """The address columns of a lot's messages, and the bounds of each among ascending hashes."""
+    owners = (((hashes >> 32) * n_owners) >> 32).astype(np.int32)
+    starts = np.flatnonzero(np.diff(owners, prepend=-1))
+    columns = {"owner": owners[starts], "sender": pa.repeat(lot["lot"][0], len(starts))}
+    return columns, np.append(starts, len(owners))
+
+
+def answer_at_owners(
+    messages: DataFrame,
+    reply: Callable[[pa.Table], tuple[np.ndarray, np.ndarray]],
+    dtype: DTypeLike,
+) -> Answers:
+    """Have each owner ``reply`` to its messages, with one array and each message's bounds in it."""
+
+    def send_back(rows: pa.Table) -> pa.Table:
+        answers, bounds = reply(rows)
+        packed = pack(answers.astype(dtype), bounds)
+        return pa.table({"asker": rows["sender"], "answerer": rows["owner"], "answers": packed})
+
+    schema = "asker int, answerer int, answers binary"
+    return Answers(messages.groupBy("owner").applyInArrow(send_back, schema), dtype)
 
 
 def group_minimum(groups: np.ndarray, values: np.ndarray) -> np.ndarray:
@@ -102,26 +124,17 @@ def group_minimum(groups: np.ndarray, values: np.ndarray) -> np.ndarray:
 
 def _pose(question: Question, n_owners: int, lot: pa.Table, *given: np.ndarray) -> pa.Table:
     hashes, keys, values = question.pose(lot, *given)
-    owners = (((hashes >> 32) * n_owners) >> 32).astype(np.int32)
-    starts = np.flatnonzero(np.diff(owners, prepend=-1))
-    bounds = np.append(starts, len(owners))
-    return pa.table(
-        {
-            "owner": owners[starts],
-            "sender": pa.repeat(lot["lot"][0], len(starts)),
-            "keys": _pack(keys.astype(question.key_type), bounds),
-            "values": _pack(values.astype(question.value_type), bounds),
-        }
-    )
-
-
-def _reply(question: Question, rows: pa.Table) -> pa.Table:
+    columns, bounds = address(lot, hashes, n_owners)
+    columns["keys"] = pack(keys.astype(question.key_type), bounds)
+    columns["values"] = pack(values.astype(question.value_type), bounds)
+    return pa.table(columns)
+
+
+def _reply(question: Question, rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     keys = _unpack(rows["keys"], question.key_type)
     _, groups = np.unique(keys, return_inverse=True)
     answers = question.answer(groups, _unpack(rows["values"], question.value_type))
-    sizes = pc.binary_length(rows["keys"]).to_numpy() // keys.itemsize
-    packed = _pack(answers.astype(question.answer_type), np.append(0, np.cumsum(sizes)))
-    return pa.table({"asker": rows["sender"], "answerer": rows["owner"], "answers": packed})
+    return answers, bounds_of(pc.binary_length(rows["keys"]).to_numpy() // keys.itemsize)
 
 
 def _open_replies(rows: pa.Table, types: Sequence[DTypeLike]) -> list[np.ndarray]:
@@ -132,11 +145,5 @@ def _open_replies(rows: pa.Table, types: Sequence[DTypeLike]) -> list[np.ndarray
     ]
 
 
-def _pack(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
-    offsets = (bounds * values.itemsize).astype(np.int32)
-    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(values.tobytes())]
-    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
-
-
 def _unpack(packed: pa.ChunkedArray, dtype: DTypeLike) -> np.ndarray:
     return np.frombuffer(b"".join(packed.to_numpy()), dtype)

@@ -1,21 +1,31 @@
-"""Tokenizing whole documents and cutting them into pieces that fit a training sequence."""
+"""Tokenizing whole documents and cutting them into pieces that fit a training sequence.
+
+A tokenizer that drops white space treats every word on its own. Each distinct word of the corpus
+is then tokenized just once, by the task that owns its hash, and documents are put together from
+the answers. Any other tokenizer is given the whole texts.
+"""
 
 import os
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from functools import cached_property, partial
 from itertools import batched
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 from driftgauge.llm.frames import column
-from driftgauge.llm.words import bounds_of, chunks, ranges, raw_bytes, split_words
+from driftgauge.llm.lots import ADDRESS, Lots, address, answer_at_owners
+from driftgauge.llm.words import Words, bounds_of, chunks, pack, ranges, raw_bytes, split_words
 from driftgauge.session import spread
 
 ID_TYPE = np.dtype("<u4")
 
-_CACHED_WORDS = 500_000
+_PIECES = "doc_id long, piece int, start long, length long, ids binary"
+_WORD_END = b"\xff" * ID_TYPE.itemsize
 _WORDS_PER_CALL = 256
 _PROBE = "It's  a probe:\tof\nwhite\r\nspace,\x0b42 \x0cCafé  (x) don't"
 
@@ -46,90 +56,113 @@ def cut_pieces(
     if capacity < 1:
         raise ValueError("capacity must be at least 1.")
     with open(tokenizer_file, encoding="utf-8") as file:
-        definition = docs.sparkSession.sparkContext.broadcast(file.read())
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = None
-        for batch in batches:
-            encoder = encoder or Encoder(definition.value)
-            done = 0
-            for texts in chunks(batch["text"]):
-                doc_ids = batch["doc_id"][done : done + len(texts)]
-                yield _pieces(doc_ids, *encoder.encode(texts), capacity, end_id)
-                done += len(texts)
-
+        encoder = _Encoder(docs.sparkSession.sparkContext.broadcast(file.read()))
     texts = docs.select(
-        column(id_col).cast("long").alias("doc_id"), column(text_col).cast("string").alias("text")
+        column(id_col).cast("long").alias("id"), column(text_col).cast("string").alias("text")
     )
-    schema = "doc_id long, piece int, start long, length long, ids binary"
-    return spread(texts).mapInArrow(cut, schema)
+    if not encoder.is_wordwise():
+        return spread(texts).mapInArrow(partial(_cut_texts, encoder, capacity, end_id), _PIECES)
+    lots = Lots(texts)
+    wanted = lots.apply(partial(_list_words, lots.count), f"{ADDRESS}, words string")
+    spellings = answer_at_owners(wanted, encoder.spell, ID_TYPE)
+    return lots.apply(partial(_cut_lot, capacity, end_id), _PIECES, [spellings])
 
 
-class Encoder:
-    """A tokenizer that meets each distinct word once, if it treats every word on its own.
+class _Encoder:
+    """A tokenizer that is loaded when a task first needs it."""
 
-    That holds for tokenizers that drop white space, and is tried on a probe text. Any other
-    tokenizer is given the whole texts.
-    """
+    def __init__(self, definition: Broadcast):
+        self._definition = definition
+
+    def __getstate__(self) -> dict:
+        return {"_definition": self._definition}
 
-    def __init__(self, definition: str):
+    @cached_property
+    def _tokenizer(self) -> Tokenizer:
         # Spark has one task per core already.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._cache: dict[str, bytes] = {}
-        self._wordwise = self._encode([_PROBE]) == [b"".join(self._encode(_PROBE.split()))]
-        self._marker = min(self._tokenizer.get_added_tokens_decoder().items(), default=None)
-
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all the texts in a row, and the bounds of each text's ids."""
-        if not self._wordwise:
-            data, bounds = raw_bytes(pa.array(self._encode(texts.to_pylist()), pa.large_binary()))
-            return data.view(ID_TYPE), bounds // ID_TYPE.itemsize
-        words = split_words(texts)
-        vocabulary = words.vocabulary.to_numpy(zero_copy_only=False).tolist()
-        if len(self._cache) > _CACHED_WORDS:
-            self._cache.clear()
-        for new in batched([w for w in vocabulary if w not in self._cache], _WORDS_PER_CALL):
-            self._cache.update(zip(new, self._encode_words(new), strict=True))
-        encoded = pa.array(list(map(self._cache.get, vocabulary)), pa.large_binary())
-        data, bounds = raw_bytes(encoded.take(words.codes))
-        return data.view(ID_TYPE), bounds[words.bounds] // ID_TYPE.itemsize
-
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        tokenizer = Tokenizer.from_str(self._definition.value)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        return tokenizer
+
+    def is_wordwise(self) -> bool:
+        """Whether a text's ids are those of its words in turn, as tried on a probe text."""
+        return self.encode([_PROBE]) == [b"".join(self.encode(_PROBE.split()))]
+
+    def encode(self, texts: Sequence[str]) -> list[bytes]:
+        """The ids of each text."""
+        encodings = self._tokenizer.encode_batch_fast(list(texts), add_special_tokens=False)
         return [np.array(encoding.ids, ID_TYPE).tobytes() for encoding in encodings]
 
-    def _encode_words(self, words: tuple[str, ...]) -> list[bytes]:
+    def spell(self, messages: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of each message's words, with an end mark after every word."""
+        words = split_words(messages["words"])
+        calls = batched(words.vocabulary.to_numpy(zero_copy_only=False), _WORDS_PER_CALL)
+        spelled = [ids + _WORD_END for some in calls for ids in self._encode_words(some)]
+        return _in_turn(pa.array(spelled, pa.binary()), words)
+
+    def _encode_words(self, words: Sequence[str]) -> list[bytes]:
         """One text with a special token between the words is much cheaper than a text per word."""
-        if self._marker is not None:
-            marker_id, marker = self._marker
-            (ids,) = self._encode([marker.content.join(words)])
-            step = ID_TYPE.itemsize
+        for marker_id, marker in sorted(self._tokenizer.get_added_tokens_decoder().items())[:1]:
+            (ids,), step = self.encode([marker.content.join(words)]), ID_TYPE.itemsize
             cuts = (np.flatnonzero(np.frombuffer(ids, ID_TYPE) == marker_id) * step).tolist()
             if len(cuts) == len(words) - 1:
                 return [ids[a + step : b] for a, b in zip([-step, *cuts], [*cuts, len(ids)])]
-        return self._encode(list(words))
+        return self.encode(words)
+
+
+def _list_words(n_owners: int, lot: pa.Table) -> pa.Table:
+    """A lot's distinct words, as one text for each owner."""
+    words = split_words(lot["text"])
+    hashes = words.vocabulary_hashes()
+    order = np.argsort(hashes)
+    columns, bounds = address(lot, hashes[order], n_owners)
+    lists = pa.ListArray.from_arrays(bounds, words.vocabulary.take(order).cast(pa.string()))
+    return pa.table({**columns, "words": pc.binary_join(lists, " ")})
+
+
+def _cut_lot(capacity: int, end_id: int, lot: pa.Table, answers: np.ndarray) -> pa.Table:
+    words = split_words(lot["text"])
+    is_end = answers == np.frombuffer(_WORD_END, ID_TYPE)
+    spellings = pack(answers[~is_end], bounds_of(np.diff(np.flatnonzero(is_end), prepend=-1) - 1))
+    in_vocabulary_order = spellings.take(np.argsort(np.argsort(words.vocabulary_hashes())))
+    return _pieces(lot["id"], *_in_turn(in_vocabulary_order, words), capacity, end_id)
+
+
+def _cut_texts(
+    encoder: _Encoder, capacity: int, end_id: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        doc_ids = batch["id"]
+        for texts in chunks(batch["text"]):
+            encoded = encoder.encode(texts.to_pylist())
+            bounds = bounds_of(np.array([len(ids) // ID_TYPE.itemsize for ids in encoded]))
+            ids = np.frombuffer(b"".join(encoded), ID_TYPE)
+            yield from _pieces(doc_ids, ids, bounds, capacity, end_id).to_batches()
+            doc_ids = doc_ids[len(texts) :]
+
+
+def _in_turn(spellings: pa.Array, words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of all words in a row, from those of the vocabulary, and the bounds of each text."""
+    data, bounds = raw_bytes(spellings.cast(pa.large_binary()).take(words.codes))
+    return data.view(ID_TYPE), bounds[words.bounds] // ID_TYPE.itemsize
 
 
 def _pieces(
     doc_ids: pa.Array, ids: np.ndarray, bounds: np.ndarray, capacity: int, end_id: int
-) -> pa.RecordBatch:
-    ids = np.insert(ids, bounds[1:], end_id)
+) -> pa.Table:
     totals = np.diff(bounds) + 1
     n_pieces = -(-totals // capacity)
     owners = np.repeat(np.arange(len(totals)), n_pieces)
     numbers = ranges(np.zeros_like(n_pieces), n_pieces)
     lengths = np.minimum(totals[owners] - numbers * capacity, capacity)
-    offsets = (bounds_of(lengths) * ID_TYPE.itemsize).astype(np.int32)
-    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(ids)]
-    return pa.record_batch(
+    return pa.table(
         {
             "doc_id": doc_ids.take(owners),
             "piece": numbers.astype(np.int32),
             "start": numbers * capacity,
             "length": lengths,
-            "ids": pa.Array.from_buffers(pa.binary(), len(lengths), buffers),
+            "ids": pack(np.insert(ids, bounds[1:], end_id), bounds_of(lengths)),
         }
     )

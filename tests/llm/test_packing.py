@@ -5,20 +5,17 @@ import random
 from collections import defaultdict
 
 import numpy as np
-import pyarrow as pa
 import pytest
-from hypothesis import given, settings
-from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from driftgauge.llm.packing import assemble_sequences, best_fit, pack_pieces
-from driftgauge.llm.tokens import Encoder, cut_pieces, tokenizer_path
+from driftgauge.llm.tokens import cut_pieces, tokenizer_path
 from tests.compare import assert_rows
 from tests.llm import corpus
 from tests.llm.corpus import documents, numbered, prose
 
 WORD_BPE = "word_bpe_49k.json"
-FRAGMENTS = [*" \t\n\x0b\x1c\xa0 '.<|>aZ9ΣİÉ😀́", "'s", "the", "<|endoftext|>", "<|startoftext|>"]
+FRAGMENTS = [*" \t\n\x0b\x1c\xa0 '.<|>aZ9ΣİÉ😀́", "'s", "the", "<|endoftext|>"]
 
 
 def fills(pieces, capacity):
@@ -31,19 +28,14 @@ def fills(pieces, capacity):
     return list(filled.values())
 
 
-@pytest.fixture(scope="module", params=[WORD_BPE, "byte_bpe_50k.json"])
-def encoders(request):
-    tokenizer = Tokenizer.from_file(tokenizer_path(request.param))
-    return tokenizer, Encoder(tokenizer.to_str())
-
-
-@settings(deadline=None, database=None)
-@given(st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=15).map("".join), min_size=1))
-def test_encoding_word_by_word_gives_the_tokenizers_ids(encoders, texts):
-    tokenizer, encoder = encoders
-    ids, bounds = encoder.encode(pa.array(texts))
-    found = [part.tolist() for part in np.split(ids, bounds[1:-1])]
-    assert found == [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+@pytest.mark.parametrize("name", [WORD_BPE, "byte_bpe_50k.json"])
+def test_awkward_texts_get_the_ids_that_the_tokenizer_gives_them_whole(spark, small_lots, name):
+    chance, tokenizer = random.Random(0), Tokenizer.from_file(tokenizer_path(name))
+    texts = ["".join(chance.choices(FRAGMENTS, k=number % 25)) for number in range(3000)]
+    texts += ["<|startoftext|>", "a<|endoftext|>b <|startoftext|>c"]
+    pieces = cut_pieces(documents(spark, list(enumerate(texts))), tokenizer_path(name), 4096, 1)
+    found = [np.frombuffer(piece.ids, "<u4").tolist() for piece in sorted(pieces.collect())]
+    assert found == [[*tokenizer.encode(text, add_special_tokens=False).ids, 1] for text in texts]
 
 
 def test_documents_come_back_whole_from_their_sequences(spark):
@@ -76,7 +68,8 @@ def test_merging_underfull_bins_wins_back_what_small_groups_lose(spark):
     rows = [(doc_id, 0, chance.randrange(1, 30)) for doc_id in range(3000)]
     rows += [(1, 0, 7), (1, 0, 7), (None, None, 5), (2, 1, None), (3, 1, 1000)]
     pieces = spark.createDataFrame(rows, "doc_id long, piece int, length long")
-    placed = pack_pieces(corpus.with_clashes(pieces, "bin", "offset"), 1000, group_items=80).collect()
+    pieces = corpus.with_clashes(pieces, "bin", "offset")
+    placed = pack_pieces(pieces, 1000, group_items=80).collect()
     assert_rows([row[:3] for row in placed], rows)
     assert corpus.kept_clashes(placed)
     # The 38 groups alone would need two bins each.
