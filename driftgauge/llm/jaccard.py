@@ -3,10 +3,16 @@
 1. Documents with the same words collapse into their first copy.
 2. Shingles are ordered from rare to common, by their frequency over all distinct documents.
    Two similar sets must share a shingle among the first few of each, their *prefixes*. Most
-   documents have a prefix of shingles that occur nowhere else, and are settled here.
-3. The sets whose prefixes hold the same shingle are stored in a prefix tree and joined in one
-   walk. A pair counts only under the first shingle that it shares, so it is found once.
+   documents have a prefix of shingles that occur nowhere else, and are settled here. Sets of one
+   size that differ only in such shingles, like a template with a serial number, are *twins*: they
+   have the same links, so one stands for all.
+3. The sets whose prefixes hold the same shingle, an *anchor*, go to one *site*, where they are
+   stored in a prefix tree and joined in one walk. A pair counts only at the site of the first
+   shingle that it shares, so it is found once.
 4. Tasks return link counts and a spanning forest, never the pairs themselves.
+
+Counting the links of a family of near copies that are not twins takes time quadratic in its size.
+That work is cut into trees of bounded size, which spread over the cluster.
 """
 
 from fractions import Fraction
@@ -22,7 +28,7 @@ from pyspark.sql import functions as F
 from driftgauge.llm.components import connected_components
 from driftgauge.llm.frames import Lookup, column, unwrap, wrap
 from driftgauge.llm.lots import Lots, Question, group_minimum
-from driftgauge.llm.prefix_tree import OrderedSets
+from driftgauge.llm.prefix_tree import OrderedSets, similar_enough
 from driftgauge.llm.words import Words, bounds_of, ranges, span_hashes, split_words
 from driftgauge.session import materialize
 
@@ -34,7 +40,7 @@ _LEAST_LOAD = 128
 _COPIES = np.dtype([("first", np.int64), ("count", np.int64)])
 _SETS_SCHEMA = (
     "id long, n_rows long, first long, copies long, size long, "
-    "tokens binary, prefix array<long>, n_leading long"
+    "tokens binary, kind binary, prefix array<long>, n_leading long"
 )
 
 
@@ -67,15 +73,7 @@ def jaccard_join(
         column(id_col).cast("long").alias("id"), column(text_col).cast("string").alias("text")
     )
     sets = materialize(_ordered_sets(Lots(texts.where(F.col("id").isNotNull())), n, level))
-
-    trees = _deal_to_trees(sets.where(F.col("tokens").isNotNull()), tree_tokens)
-    found = materialize(
-        trees.groupBy("anchor", "stored_part", "probe_part").applyInArrow(
-            lambda group: _link_group(level, group), "id long, root long, n_links long"
-        )
-    )
-    components = connected_components(found.select("id", "root")).toDF("id", "component")
-    linked = found.groupBy("id").agg(F.sum("n_links")).join(components, "id", "left")
+    linked = _link_sets(sets.where(F.col("tokens").isNotNull()), level, tree_tokens)
     members = sets.select("id", "n_rows", "first", "copies", "size")
     members = Lookup.of(linked).attach(members, "first", ["links", "component"])
     return members.select(
@@ -120,6 +118,34 @@ def _ordered_sets(lots: Lots, n: int, level: Fraction) -> DataFrame:
     return lots.apply(partial(_describe_sets, n, level), _SETS_SCHEMA, [copies, classes])
 
 
+def _link_sets(sets: DataFrame, level: Fraction, tree_tokens: int) -> DataFrame:
+    """For each set with links: its id, the other documents it is linked with, its component."""
+    twins = sets.groupBy("kind").agg(F.min("id"), F.sum("copies"), F.count("*").alias("n"))
+    sets = Lookup.of(twins.where("n > 1").drop("n")).attach(sets, "kind", ["lead", "weight"])
+    sets = sets.withColumns(
+        {"lead": F.coalesce("lead", "id"), "weight": F.coalesce("weight", "copies")}
+    )
+
+    trees = _deal_to_trees(sets.where(F.col("id") == F.col("lead")), tree_tokens)
+    found = materialize(
+        trees.groupBy("site", "stored_part", "probe_part").applyInArrow(
+            lambda group: _link_group(level, group), "id long, root long, n_links long"
+        )
+    )
+    components = connected_components(found.select("id", "root")).toDF("id", "component")
+    of_leads = found.groupBy("id").agg(F.sum("n_links")).join(components, "id", "left")
+
+    twins_link = similar_enough(level, F.length("tokens") / 8, F.col("size"), F.col("size"))
+    to_twins = F.when(twins_link, F.col("weight") - F.col("copies")).otherwise(0)
+    return (
+        Lookup.of(of_leads)
+        .attach(sets, "lead", ["to_others", "component"])
+        .withColumn("n_links", F.zeroifnull("to_others") + to_twins)
+        .where(F.col("n_links") > 0)
+        .select("id", "n_links", F.coalesce("component", "lead"))
+    )
+
+
 def _deal_to_trees(sets: DataFrame, tree_tokens: int) -> DataFrame:
     """A copy of each set for every tree that stores it or is probed by it."""
     postings = sets.select(
@@ -128,57 +154,60 @@ def _deal_to_trees(sets: DataFrame, tree_tokens: int) -> DataFrame:
         F.greatest(F.length("tokens") / 8, F.lit(_LEAST_LOAD)).alias("load"),
         F.posexplode("prefix").alias("position", "anchor"),
     )
+    places = materialize(
+        Lookup.of(_anchor_sites(postings))
+        .attach(postings, "anchor", ["site"])
+        .where(F.col("site").isNotNull())
+        .groupBy("id", "site", "load")
+        .agg(F.collect_list("anchor").alias("anchors"))
+    )
+    needed = F.least(F.ceil(F.sum("load") / tree_tokens), F.count("*")).cast("int")
+    crowded = places.groupBy("site").agg(needed.alias("n_parts")).where(F.col("n_parts") > 1)
+    places = Lookup.of(crowded).attach(places, "site", ["n_parts"]).fillna({"n_parts": 1})
+    return (
+        sets.select("id", "weight", "size", "tokens")
+        .join(places, "id")
+        .withColumn("part", F.pmod(F.xxhash64("id", "site"), "n_parts").cast("int"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_parts") - 1)))
+        .withColumn("stored_part", F.least("part", "other"))
+        .withColumn("probe_part", F.greatest("part", "other"))
+    )
+
+
+def _anchor_sites(postings: DataFrame) -> DataFrame:
+    """The prefix shingles at which two sets can first meet, each with the site that handles it.
+
+    A site is the least hash among an anchor's sets. The anchors of a family of near copies have
+    mostly the same sets, and so the same site, to which each set then travels only once.
+    """
     groups = postings.groupBy("anchor").agg(
         F.count("*").alias("n_sets"),
-        F.bit_xor(F.xxhash64("id")).alias("members_1"),
-        F.bit_xor(F.xxhash64("id", F.lit(1))).alias("members_2"),
-        F.sum("load").alias("load"),
+        F.min(F.xxhash64("id")).alias("site"),
+        F.bit_xor(F.xxhash64("id", F.lit(1))).alias("members"),
         F.bool_or(F.col("position") < F.col("n_leading")).alias("leads"),
     )
-    # Near copies share most of their prefix. Of shingles with the same members, only the first
-    # can be where two of them first meet.
-    n_parts = F.least(F.ceil(F.max("load") / tree_tokens), F.col("n_sets")).cast("int")
-    anchors = (
-        groups.where((F.col("n_sets") > 1) & F.col("leads"))
-        .groupBy("n_sets", "members_1", "members_2")
-        .agg(F.min("anchor").alias("anchor"), n_parts.alias("n_parts"))
-        .select("anchor", "n_parts")
-    )
-    places = (
-        Lookup.of(anchors)
-        .attach(postings.select("id", "anchor"), "anchor", ["n_parts"])
-        .where(F.col("n_parts").isNotNull())
-        .groupBy("id")
-        .agg(F.collect_list(F.struct("anchor", "n_parts")).alias("places"))
-    )
-    carried = ["id", "copies", "size", "tokens"]
+    # Of shingles with exactly the same sets, only the first can be where two of them first meet.
     return (
-        sets.join(places, "id")
-        .select(*carried, F.inline("places"))
-        .withColumn("part", F.pmod(F.xxhash64("id", "anchor"), "n_parts").cast("int"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_parts") - 1)))
-        .select(
-            *carried,
-            "anchor",
-            "part",
-            F.least("part", "other").alias("stored_part"),
-            F.greatest("part", "other").alias("probe_part"),
-        )
+        groups.where((F.col("n_sets") > 1) & F.col("leads"))
+        .groupBy("site", "n_sets", "members")
+        .agg(F.min("anchor").alias("anchor"))
+        .select("anchor", "site")
     )
 
 
 def _link_group(level: Fraction, group: pa.Table) -> pa.Table:
     """For each set with links in this tree, their number and the smallest id they lead to."""
-    ids, copies, parts = (group[name].to_numpy() for name in ("id", "copies", "part"))
+    ids, weights, parts = (group[name].to_numpy() for name in ("id", "weight", "part"))
     stored_part, probe_part = group["stored_part"][0].as_py(), group["probe_part"][0].as_py()
     tokens = [np.frombuffer(packed, np.int64) for packed in group["tokens"].to_numpy()]
-    sets = OrderedSets(tokens, group["size"].to_numpy(), group["anchor"][0].as_py())
+    anchors = group["anchors"].combine_chunks().flatten().to_numpy()
+    sets = OrderedSets(tokens, group["size"].to_numpy(), anchors)
     probes = None if stored_part == probe_part else np.flatnonzero(parts == probe_part)
 
     roots, n_links = ids.copy(), np.zeros(len(ids), np.int64)
     for row, partners in sets.join(np.flatnonzero(parts == stored_part), probes, level):
-        n_links[row] += copies[partners].sum()
-        n_links[partners] += copies[row]
+        n_links[row] += weights[partners].sum()
+        n_links[partners] += weights[row]
         merged = np.append(roots[partners], roots[row])
         if merged.min() != merged.max():
             roots[np.isin(roots, merged)] = merged.min()
@@ -272,10 +301,11 @@ def _describe_sets(
     top, bottom = level.numerator, level.denominator
     n_prefix = n_shared + 1 + (-top * sizes) // bottom
     n_leading = n_shared + 1 + (-2 * top * sizes) // (top + bottom)
-    packed, prefixes = [None] * len(sizes), [None] * len(sizes)
+    packed, kinds, prefixes = ([None] * len(sizes) for _ in range(3))
     for i in np.flatnonzero((n_prefix > 0) & (n_shared > 0)):
         ordered = np.sort(tokens[bounds[i] : bounds[i + 1]])
         packed[i], prefixes[i] = ordered.tobytes(), ordered[: n_prefix[i]]
+        kinds[i] = xxhash.xxh3_128_digest(ordered, seed=int(sizes[i]))
     return pa.table(
         {
             "id": docs.ids,
@@ -284,6 +314,7 @@ def _describe_sets(
             "copies": copies["count"],
             "size": sizes,
             "tokens": pa.array(packed, pa.binary()),
+            "kind": pa.array(kinds, pa.binary()),
             "prefix": pa.array(prefixes, pa.list_(pa.int64())),
             "n_leading": n_leading,
         }

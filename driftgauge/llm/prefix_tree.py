@@ -15,12 +15,12 @@ def similar_enough(threshold: Fraction, overlap, size, other_size):
 
 
 class OrderedSets:
-    """Sets of tokens in the global order, all of which hold the token ``anchor``.
+    """Sets of tokens in the global order, and the ``anchors`` whose pairs are to be found here.
 
     ``sizes`` are the sets' full sizes; tokens that are in only one set need not be listed.
     """
 
-    def __init__(self, sets: Sequence[np.ndarray], sizes: np.ndarray, anchor: int):
+    def __init__(self, sets: Sequence[np.ndarray], sizes: np.ndarray, anchors: np.ndarray):
         owners = np.repeat(np.arange(len(sets)), [len(tokens) for tokens in sets])
         tokens, codes, counts = np.unique(
             np.concatenate(sets), return_inverse=True, return_counts=True
@@ -30,20 +30,20 @@ class OrderedSets:
         owners, ranks = owners[listed], (np.cumsum(shared) - 1)[codes[listed]]
 
         self.sizes = sizes
-        self._n_before = int(np.searchsorted(tokens[shared], anchor))
         self._width = int(shared.sum()) // 64 + 1
         self._cells = owners * self._width * 64 + ranks
         self._bounds = np.searchsorted(owners, np.arange(len(sets) + 1))
         self._paths = [ranks[start:end] for start, end in pairwise(self._bounds)]
         self._bits = np.zeros((len(sets), self._width), np.uint64)
         np.add.at(self._bits.reshape(-1), self._cells >> 6, 1 << (ranks & 63).astype(np.uint64))
-        before = np.arange(64 * self._width) < self._n_before
-        self._before_anchor = np.packbits(before, bitorder="little").view("<u8")
+        is_anchor = np.zeros(64 * self._width, bool)
+        is_anchor[: shared.sum()] = np.isin(tokens[shared], anchors)
+        self._anchors = np.packbits(is_anchor, bitorder="little").view("<u8")
 
     def join(
         self, stored: np.ndarray, probes: np.ndarray | None, threshold: Fraction
     ) -> Iterator[tuple[int, np.ndarray]]:
-        """Each stored set with the probes that are similar to it and first meet it at the anchor.
+        """Each stored set with the probes that are similar to it and first meet it at an anchor.
 
         Without probes, the stored sets are joined with each other and each pair comes once.
 
@@ -70,10 +70,10 @@ class OrderedSets:
             end = lengths[low] if high - low == 1 else agreed[low : high - 1].min()
             if len(live) and end > depth:
                 first, last = int(paths[low][depth]), int(paths[low][end - 1])
-                matched, met_earlier = self._match_edge(live, order[low], first, last)
+                matched, elsewhere = self._match_edge(live, overlap == 0, order[low], first, last)
                 overlap = overlap + matched
                 ahead = np.minimum(self._tokens_after(live, last), lengths[low:high].max() - end)
-                hopeful = ~met_earlier & similar_enough(
+                hopeful = ~elsewhere & similar_enough(
                     threshold, overlap + ahead, self.sizes[live], sizes[low:high].min()
                 )
                 live, overlap = live[hopeful], overlap[hopeful]
@@ -87,17 +87,19 @@ class OrderedSets:
                 forks = low + 1 + np.flatnonzero(agreed[low : high - 1] == end)
                 nodes += [(a, b, end, live, overlap) for a, b in pairwise([low, *forks, high])]
 
-    def _match_edge(self, probes: np.ndarray, row: int, first: int, last: int):
-        """How many tokens of an edge each probe holds, and whether one precedes the anchor."""
+    def _match_edge(self, probes: np.ndarray, unmet: np.ndarray, row: int, first: int, last: int):
+        """How many tokens of an edge each probe holds, and whether they first meet at no anchor."""
         columns = slice(first >> 6, (last >> 6) + 1)
         label = self._bits[row, columns].copy()
         label[0] &= (1 << 64) - (1 << (first & 63))
         label[-1] &= (2 << (last & 63)) - 1
         common = self._bits[probes, columns] & label
         matched = np.bitwise_count(common).sum(axis=1, dtype=np.int64)
-        if first >= self._n_before:
-            return matched, np.False_
-        return matched, (common & self._before_anchor[columns]).any(axis=1)
+        if not unmet.any():
+            return matched, unmet
+        column = (common != 0).argmax(axis=1)
+        bits = common[np.arange(len(probes)), column]
+        return matched, unmet & (bits & -bits & ~self._anchors[columns][column] != 0)
 
     def _tokens_after(self, probes: np.ndarray, rank: int) -> np.ndarray:
         passed = np.searchsorted(self._cells, probes * self._width * 64 + rank, "right")

@@ -40,6 +40,9 @@ def mixed_corpus():
     for step in range(10):
         texts.append(edited(texts[-1], step, 3))
     texts += [prose("copied", 40)] * 40
+    # Twins that are linked with each other, only through their template, and not at all.
+    texts += [[*prose(n, n), f"serial-{n}-{i % 12}"] for n in (60, 14, 9, 6) for i in range(15)]
+    texts += [prose(14, 14), prose(9, 9)]
     texts += [prose("opening", 14) + prose(100 + i, i % 5) for i in range(20)]
     texts += [prose("long", 20_000), edited(prose("long", 20_000), 0, 50), ["la"] * 3, ["la"] * 400]
     joined = [" ".join(words) for words in texts]
@@ -68,8 +71,8 @@ def test_a_pair_exactly_on_the_threshold_is_linked(spark):
 
 def test_one_row_of_each_group_stays_with_its_columns(spark):
     text = " ".join(prose(0, 100))
-    rows = [(5, text), (3, text + " more"), (3, text + " more"), (None, "no id"), (1, None), (2, "")]
-    rows += [(7, "second by bytes"), (7, "first by bytes"), (7, None)]
+    rows = [(5, text), (3, text + " more"), (3, text + " more"), (None, "no id")]
+    rows += [(1, None), (2, ""), (7, "second by bytes"), (7, "first by bytes"), (7, None)]
     kept = drop_near_duplicates(corpus.with_clashes(documents(spark, rows), "goes")).collect()
     expected = [(1, None), (2, ""), (3, text + " more"), (7, "first by bytes")]
     assert_rows([row[:2] for row in kept], expected)
@@ -85,13 +88,14 @@ def test_an_empty_table_has_no_groups(spark):
 @settings(deadline=None, database=None, max_examples=150)
 @given(
     st.lists(st.sets(st.integers(0, 149), max_size=25), min_size=2, max_size=12),
-    st.integers(0, 2),
+    st.sets(st.integers(0, 3), min_size=1),
     st.sampled_from([Fraction(3, 4), Fraction(9, 10), Fraction(1)]),
     st.booleans(),
 )
-def test_a_tree_finds_the_pairs_that_first_meet_at_its_anchor(gaps, anchor, threshold, two_sided):
-    sets = [set(range(150)) - absent | {anchor} for absent in gaps]
-    group = OrderedSets([np.array(sorted(s)) for s in sets], np.array([*map(len, sets)]), anchor)
+def test_a_tree_finds_the_pairs_that_first_meet_at_its_anchors(gaps, anchors, threshold, two_sided):
+    sets = [set(range(150)) - absent for absent in gaps]
+    ordered, sizes = [np.array(sorted(s)) for s in sets], np.array([*map(len, sets)])
+    group = OrderedSets(ordered, sizes, np.array([*anchors]))
     rows = np.arange(len(sets))
     sides = (rows[::2], rows[1::2]) if two_sided else (rows, None)
     found = [sorted([a, b]) for a, partners in group.join(*sides, threshold) for b in partners]
@@ -99,6 +103,6 @@ def test_a_tree_finds_the_pairs_that_first_meet_at_its_anchor(gaps, anchor, thre
         [a, b]
         for a, b in combinations(rows, 2)
         if (a % 2 != b % 2 or not two_sided)
-        and min(sets[a] & sets[b]) == anchor
+        and min(sets[a] & sets[b]) in anchors
         and len(sets[a] & sets[b]) >= threshold * len(sets[a] | sets[b])
     ]
