@@ -17,7 +17,7 @@ from driftgauge.operators.psi import drift_report, psi_by_feature
 from driftgauge.session import in_parallel, materialize
 from driftgauge.sources.schemas import doubles, strings
 from driftgauge.sources.storage import conform, no_rows, replace_table
-from driftgauge.sources.tables import Files, read_batches
+from driftgauge.sources.tables import TableFiles, read_batches
 
 _RESULT = """week int, feature string, kind string, n_baseline bigint, n_values bigint, psi double,
     test string, drift_score double, drifted boolean"""
@@ -37,7 +37,7 @@ def monitor_any_table(
     categorical: it has no PSI, and its values are compared exactly, line breaks included. The
     results and both kinds of weekly report replace those of earlier runs.
     """
-    table = Files(spark, baseline, multiline=True)
+    table = TableFiles(spark, baseline, multiline=True)
     shares = table.number_shares([*excluded, "week"])
     if not shares:
         raise MissingColumnsError(f"{baseline} has no column left to monitor")

@@ -14,7 +14,7 @@ from driftgauge.operators.sampling import stratified_split
 from driftgauge.session import stage
 from driftgauge.sources.schemas import raw_payment
 from driftgauge.sources.storage import KeyedTable, read_back
-from driftgauge.sources.tables import Files, write_batches
+from driftgauge.sources.tables import TableFiles, write_batches
 
 # Every other numeric column of a raw extract is a signal.
 _RAW_FIELDS = ("txn_id", "time_s", "amount", "class_label")
@@ -27,7 +27,7 @@ def read_payments(spark: SparkSession, path: str) -> DataFrame:
     A row without a ``txn_id`` gets a negative one, made from its values and its number among equal
     rows. So a seeded split holds out the same rows however the extract is laid out in files.
     """
-    extract = Files(spark, path)
+    extract = TableFiles(spark, path)
     signals = extract.numeric_columns([*_RAW_FIELDS, *NON_FEATURES, "amount_log", "hour_of_day"])
     payments = extract.read(raw_payment(signals), optional=["txn_id"])
     unnamed = payments.where(F.col("txn_id").isNull()).drop("txn_id")

@@ -12,7 +12,7 @@ from driftgauge.operators.columns import MissingColumnsError
 from driftgauge.operators.profile import Profile, describe, distinct_counts
 from driftgauge.sources.schemas import doubles
 from driftgauge.sources.storage import Journal, replace_table, single_row
-from driftgauge.sources.tables import Files
+from driftgauge.sources.tables import TableFiles
 
 INITIAL_VERSION = "initial"
 
@@ -27,7 +27,7 @@ class Baseline(NamedTuple):
 
 def read_baseline(spark: SparkSession, path: str) -> Baseline:
     """Profile a baseline table. Its features are its numeric columns, but for ids and labels."""
-    table = Files(spark, path)
+    table = TableFiles(spark, path)
     features = table.numeric_columns(NON_FEATURES)
     if not features:
         raise MissingColumnsError(f"{path} has no numeric feature")

@@ -40,7 +40,7 @@ class MissingBatchError(FileNotFoundError):
     """A folder of weekly batches lacks what was asked for."""
 
 
-class Files:
+class TableFiles:
     """The Parquet or CSV files of one table, which need not all have the same columns.
 
     With ``multiline``, a quoted cell may hold line breaks, but each file is read by a single task.
@@ -119,7 +119,7 @@ def read_table(
     column is an error, unless that column is ``optional`` and so read as null. Cells such as
     ``NA`` or ``null`` are missing values.
     """
-    return Files(spark, path).read(schema, optional)
+    return TableFiles(spark, path).read(schema, optional)
 
 
 def batch_paths(spark: SparkSession, folder: str) -> dict[int, list[str]]:
@@ -145,7 +145,7 @@ def read_batches(
     """
     schema, batches = f"week int, {schema}", batch_paths(spark, folder)
     if not batches:
-        table = Files(spark, folder, multiline=multiline).read(schema)
+        table = TableFiles(spark, folder, multiline=multiline).read(schema)
         if weeks is None:
             return table
         chosen = table.where(F.col("week").isin(list(weeks)))
@@ -154,7 +154,7 @@ def read_batches(
     weeks = list(batches if weeks is None else weeks)
     _require_weeks(weeks, batches, folder)
     paths = [path for week in weeks for path in batches[week]]
-    return Files(spark, folder, paths, multiline).read(schema, week_from_name=True)
+    return TableFiles(spark, folder, paths, multiline).read(schema, week_from_name=True)
 
 
 def write_batches(rows: DataFrame, folder: str, file_format: str = "parquet") -> None:

@@ -119,7 +119,7 @@ def test_a_delivery_opens_no_file_of_a_week_that_it_cannot_reach(spark, payments
     assert len(state) > 2 and sum(day.n_rows for day in days) == len(payments.table)
 
 
-def test_a_stream_refuses_to_resume_with_another_baseline_or_model(spark, awkward, payments, folder):
+def test_a_stream_will_not_resume_with_another_baseline_or_model(spark, awkward, payments, folder):
     profile, model = awkward.profile(), awkward.model()
     LiveMonitor(spark, folder, profile, model).run(payments.stream())
     fewer_trees = TreeEnsemble(awkward["model_trees"].limit(1))
