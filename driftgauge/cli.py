@@ -90,7 +90,7 @@ def _backfill(spark: SparkSession, args: Namespace) -> DataFrame:
 def _stream(spark: SparkSession, args: Namespace) -> DataFrame:
     """Monitor the production files that have landed since the last call."""
     profile, model, limits = _profile(spark, args), _model(spark, args), _settings(Thresholds, args)
-    schema = f"week int, {monitor.batch_schema(profile, model.features)}"
+    schema = f"week int, {monitor.batch_schema(profile.features, model.features)}"
     job = LiveMonitor(spark, args.state or args.output, profile, model, limits)
     return job.run(read_stream(spark, args.production, schema))
 

@@ -111,10 +111,13 @@ def monitor_all_batches(
     known, (model_version, classifier) = in_parallel(
         spark, lambda: outputs.baseline(baseline), lambda: outputs.model(model)
     )
-    rows = read_batches(spark, batches, batch_schema(known.profile, classifier.features))
+    schema = batch_schema(known.features, classifier.features)
+    rows, profile = in_parallel(
+        spark, lambda: read_batches(spark, batches, schema), lambda: known.profile
+    )
     assessment, _ = in_parallel(
         spark,
-        lambda: assess(rows, known.profile, classifier, limits),
+        lambda: assess(rows, profile, classifier, limits),
         lambda: outputs.write_test_reports(_drift_tests(known, rows), only_these=True),
     )
     return assessment.publish(
@@ -134,7 +137,7 @@ def scheduled_weekly_run(
     """Test, score, alert and record the one batch that a run date falls in. Safe to retry."""
     outputs = Outputs(spark, output)
     known, (model_version, classifier) = outputs.baseline(baseline), outputs.model(model)
-    schema = batch_schema(known.profile, classifier.features)
+    schema = batch_schema(known.features, classifier.features)
     rows = read_batches(spark, batches, schema, [week_of(run_date)])
     assessment, tests = in_parallel(
         spark,
@@ -177,18 +180,18 @@ def backfill_missed_weeks(
         known, has_model = outputs.baseline(baseline), model or outputs.models.in_service()
         model_version, classifier = outputs.model(model) if has_model else ("logged scores", None)
         inputs = classifier.features if classifier else ["score"]
-        rows = read_batches(spark, batches, batch_schema(known.profile, inputs), missed)
+        rows = read_batches(spark, batches, batch_schema(known.features, inputs), missed)
         assess(rows, known.profile, classifier, limits).publish(
             outputs, backfilled=True, baseline_version=known.version, model_version=model_version
         )
     return outputs.results.read().select("week", *VERDICT_COLUMNS, "backfilled")
 
 
-def batch_schema(profile: Profile, model_inputs: Sequence[str]) -> str:
+def batch_schema(watched: Sequence[str], model_inputs: Sequence[str]) -> str:
     """The columns that monitoring reads from a batch, besides its week."""
-    distinct = {name.lower(): name for name in (*model_inputs, *profile.features)}
+    distinct = {name.lower(): name for name in (*model_inputs, *watched)}
     return f"{doubles(list(distinct.values()))}, target int"
 
 
 def _drift_tests(known: Baseline, rows: DataFrame) -> DataFrame:
-    return column_drift(known.rows, rows, known.profile.features)
+    return column_drift(known.rows, rows, known.features)

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from driftgauge.models.base import Classifier
 from driftgauge.models.store import ModelStore, load_model
 from driftgauge.sources.alert_log import AlertLog
-from driftgauge.sources.baselines import Baseline, BaselineStore, read_baseline
+from driftgauge.sources.baselines import Baseline, BaselineStore, BaselineTable
 from driftgauge.sources.storage import KeyedTable, read_back
 from driftgauge.sources.tracking import RunTracker
 
@@ -32,7 +32,7 @@ class Outputs:
 
     def baseline(self, path: str | None = None) -> Baseline:
         """The baseline table at ``path``, or else the version in service here."""
-        return read_baseline(self.spark, path) if path else self.baselines.load()
+        return BaselineTable(self.spark, path) if path else self.baselines.load()
 
     def model(self, path: str | None = None) -> tuple[str, Classifier]:
         """The model at ``path``, or else the one in service here, after its name in run records."""

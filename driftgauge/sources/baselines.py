@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import date
+from functools import cached_property
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,22 +18,36 @@ from driftgauge.sources.tables import TableFiles
 INITIAL_VERSION = "initial"
 
 
-class Baseline(NamedTuple):
-    """Baseline rows and their profile, under the name that run records know them by."""
+class StoredBaseline(NamedTuple):
+    """A version in a :class:`BaselineStore`: its rows, and the profile that was fitted then."""
 
     version: str
+    features: list[str]
     rows: DataFrame
     profile: Profile
 
 
-def read_baseline(spark: SparkSession, path: str) -> Baseline:
-    """Profile a baseline table. Its features are its numeric columns, but for ids and labels."""
-    table = TableFiles(spark, path)
-    features = table.numeric_columns(NON_FEATURES)
-    if not features:
-        raise MissingColumnsError(f"{path} has no numeric feature")
-    rows = table.read(doubles(features))
-    return Baseline(path, rows, Profile.fit(rows, features))
+class BaselineTable:
+    """A baseline given as a table. Its features are its numeric columns, but for ids and labels."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.version, self._table = path, TableFiles(spark, path)
+        self.features = self._table.numeric_columns(NON_FEATURES)
+        if not self.features:
+            raise MissingColumnsError(f"{path} has no numeric feature")
+
+    @cached_property
+    def rows(self) -> DataFrame:
+        """The features of every row."""
+        return self._table.read(doubles(self.features))
+
+    @cached_property
+    def profile(self) -> Profile:
+        """The bins of every feature."""
+        return Profile.fit(self.rows, self.features)
+
+
+Baseline = StoredBaseline | BaselineTable
 
 
 class BaselineStore:
@@ -89,13 +104,14 @@ class BaselineStore:
         """The version added last; None before the first."""
         return self.change_log().agg(F.max_by("version", "commit")).first()[0]
 
-    def load(self, version: str | None = None) -> Baseline:
+    def load(self, version: str | None = None) -> StoredBaseline:
         """A version's rows and its stored profile, by default of the one in service."""
         version = version or self.in_service()
         if version is None:
             raise FileNotFoundError(f"No baseline is in service under {self._folder}")
         rows = self._spark.read.parquet(f"{self.folder(version)}/rows")
-        return Baseline(version, rows, self.profile(version))
+        profile = self.profile(version)
+        return StoredBaseline(version, profile.features, rows, profile)
 
     def profile(self, version: str) -> Profile:
         """Load a stored profile, without reading any baseline row."""
