@@ -16,6 +16,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -46,7 +47,7 @@ class ContextMixingModel(NamedTuple):
     """The hashed bit predictors, and the weights from which the mixer starts on each text."""
 
     slot_bits: int
-    predictors: list[mixing.Predictor]
+    predictors: mixing.Predictors
     weights: np.ndarray
     curve: np.ndarray
 
@@ -59,14 +60,14 @@ def fit_language_model(
 ) -> ContextMixingModel:
     """Count every byte of every text under its hashed contexts, and warm up the mixer.
 
-    The tables grow with the corpus, up to ``2 ** max_slot_bits`` slots for a half byte; at the
-    default the model has 43 MB, which bounds what is collected and broadcast. The mixer is a small
+    The tables grow with the corpus, up to ``2 ** max_slot_bits`` slots for a predictor; at the
+    default the model has 21 MB, which bounds what is collected and broadcast. The mixer is a small
     classifier of bits, and its starting weights are fitted on a sample: at most ``warm_up_texts``
     texts of up to 16 KB, and at most a tenth of all. Their own counts are left out meanwhile, so
     that the weights suit unseen text.
 
     A null text counts as an empty one, and a repeated row as often as it comes. An empty table
-    gives a model that starts from 8 bits per byte.
+    gives a model that has even odds on every bit.
     """
     texts = docs.select(F.coalesce(column(text_col).cast("string"), F.lit("")).alias("text"))
     n_texts, n_bytes = texts.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
@@ -162,18 +163,26 @@ def _total_counts(groups: np.ndarray, counts: np.ndarray) -> np.ndarray:
 
 def _score_lot(model: Broadcast, smoothing: float, lot: pa.Table, answers: np.ndarray) -> pa.Table:
     """A word counted c times adds 1 / c of novelty each time, so the total is the vocabulary."""
+    # Texts of like length stay in lockstep longest.
+    lot = lot.take(pc.sort_indices(pc.binary_length(lot["text"])))
     words = split_words(lot["text"], lower=True)
     counts, totals = np.split(answers[np.argsort(np.argsort(_keys(words)))], [-len(_TOTALS)])
-    owners, (slot_bits, *parts) = words.owners, model.value
+    slot_bits, (logits, trust), *start = model.value
+    # NumPy gives its own copy huge pages, which makes random lookups cheaper.
+    predictors = logits.copy(), trust
 
-    mixed, n_bytes = [], []
+    nats, n_bytes, first = [], [], 0
     for stream in mixing.streams(lot["text"], slot_bits):
-        by_byte = mixing.log_probabilities(stream, *parts)
-        mixed.append(np.add.reduceat(by_byte, stream.word_starts, dtype=float))
-        n_bytes.append(np.diff(stream.bounds))
+        by_symbol = mixing.log_probabilities(stream, predictors, *start)
+        by_word = np.add.reduceat(by_symbol, stream.word_starts, dtype=float)
+        bounds = words.bounds[first : first + len(stream.bounds)]
+        word_counts = counts[words.codes[bounds[0] : bounds[-1]]]
+        nats.append(_blend_with_counts(by_word, np.diff(bounds), word_counts, *totals))
+        n_bytes.append(stream.n_bytes)
+        first += len(bounds) - 1
 
     def per_text(values: np.ndarray) -> np.ndarray:
-        return np.bincount(owners, values[words.codes], len(lot)).astype(float)
+        return np.bincount(words.owners, values[words.codes], len(lot)).astype(float)
 
     return pa.table(
         {
@@ -183,25 +192,25 @@ def _score_lot(model: Broadcast, smoothing: float, lot: pa.Table, answers: np.nd
             "n_known": per_text(counts > 0).astype(np.int64),
             "log_counts": per_text(np.log10(counts + smoothing)),
             "novelty": per_text(1 / np.maximum(counts, 1)),
-            "nats": _blend_with_counts(np.concatenate(mixed), words, counts, *totals),
+            "nats": np.concatenate(nats),
             "n_bytes": np.concatenate(n_bytes),
         }
     )
 
 
 def _blend_with_counts(
-    mixed: np.ndarray, words: Words, counts: np.ndarray, n_words: int, n_texts: int
+    mixed: np.ndarray, lengths: np.ndarray, counts: np.ndarray, n_words: int, n_texts: int
 ) -> np.ndarray:
     """Each text's log-probability, from the mixer's for each word with the byte that ends it.
 
     The counts get the weight that they have earned on the text's earlier words.
     """
-    sizes = np.maximum(words.counts, 1)
+    sizes = np.maximum(lengths, 1)
     starts = bounds_of(sizes)[:-1]
     if n_words == 0:
         return np.add.reduceat(mixed, starts)
     counted = np.zeros(len(mixed))
-    counted[(words.counts > 0).repeat(sizes)] = counts[words.codes] / (n_words + n_texts)
+    counted[(lengths > 0).repeat(sizes)] = counts / (n_words + n_texts)
     counted[starts + sizes - 1] *= n_texts / n_words
     counted = np.log(counted, out=np.full(len(mixed), -np.inf), where=counted > 0)
 

@@ -1,14 +1,14 @@
 """The in-task part of language-model scoring: bit predictors, their gated mixer, and refinement.
 
-A text is read as bytes, a byte as two half bytes, and a half byte as four bits. Each predictor
-hashes one context to a slot that counts the 16 half bytes seen after it, which gives the odds of
-all four bits in one lookup. Many texts advance in lockstep, a block of bytes at a time, each with
-weights of its own, so that a text's score never depends on the texts beside it.
+Each byte of a text is spelled as one to three *symbols* of four bits, common bytes as one. Each
+predictor hashes one context to a slot that counts the 16 symbols seen after it, which gives the
+odds of all four bits in one lookup. Many texts advance in lockstep, a block of symbols at a time,
+each with weights of its own, so that a text's score never depends on the texts beside it.
 """
 
 import math
 from collections.abc import Iterable, Iterator
-from itertools import accumulate, pairwise
+from itertools import accumulate, batched, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +17,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 
 from driftgauge.llm.words import chunks, ranges, raw_bytes
 
-# The predictors see the last 3 bytes, the word so far, and that together with the word before.
+# The predictors see the last 4 symbols, the word so far, and that together with the word before.
 # One with fewer contexts gets fewer slots, by this many bits.
 _FEWER_BITS = (1, 0, 0)
 N_PREDICTORS = len(_FEWER_BITS)
@@ -30,45 +30,56 @@ N_GATES = 4 * 4 * 4
 _KNEES = np.array([2, 16], np.float32)
 _IDENTITY = np.array([0, 1], np.float32)
 
-BLOCK_BYTES = 128
+BLOCK = 256
 MIXER_RATE = 0.003
 REFINER_RATE = 0.0002
 
 _LOGIT_STEPS = 12
 _PRIOR_COUNT = 0.3
-_LANES_AT_ONCE = 64
-_SCORED_BYTES, _SCORED_TEXTS = 4 << 20, 2048
+_LANES_AT_ONCE = 48
+_SCORED_BYTES, _SCORED_TEXTS = 2 << 20, 4096
 _COUNTED_BYTES = 1 << 17
 _BASE = 0x9E3779B1
-_SPACE, _END = b" \n"
 
-# Per cell, four 8-bit logits towards its half byte; and per slot, its trust from 0 to 3.
-Predictor = tuple[np.ndarray, np.ndarray]
+# The commonest bytes of text in the Latin script: 14 take one symbol and 16 two. All others take
+# three. Any such code gives true probabilities; a fitting one just leaves fewer bits to predict.
+_COMMON_BYTES = b" etaoinsrhldcu" + b"mfpgwybvkq,.\n\xc3jz"
 
+# Above its four bits, a symbol notes its number within its byte, and what it ends.
+_ENDS_WORD, _ENDS_TEXT = 64, 128
+_UNUSED = b"\0"
 
-def table_bounds(slot_bits: int) -> list[int]:
-    """Where each predictor's cells begin among all counts, followed by their total.
+# For all predictors in a row: each cell's four 8-bit logits towards its symbol, and each
+# slot's trust from 0 to 3.
+Predictors = tuple[np.ndarray, np.ndarray]
 
-    The slots of low halves follow those of high halves, moved on by the high half's value.
-    """
-    sizes = ((32 << (slot_bits - fewer)) + 256 for fewer in _FEWER_BITS)
-    return list(accumulate(sizes, initial=0))
+
+def _spell(byte: int) -> bytes:
+    rank = _COMMON_BYTES.find(byte)
+    code = [15, byte >> 4, byte & 15] if rank < 0 else [rank] if rank < 14 else [14, rank - 14]
+    symbols = [16 * number + bits for number, bits in enumerate(code, 1)]
+    symbols[-1] += {ord(" "): _ENDS_WORD, ord("\n"): _ENDS_TEXT}.get(byte, 0)
+    return bytes(symbols).ljust(4, _UNUSED)
+
+
+_SPELLINGS = np.frombuffer(b"".join(map(_spell, range(256))), np.uint32)
+
+
+def table_bounds(slot_bits: int) -> list[int]:
+    """Where each predictor's cells begin among all counts, followed by their total."""
+    return list(accumulate((16 << (slot_bits - fewer) for fewer in _FEWER_BITS), initial=0))
 
 
 def count_contexts(columns: Iterable[pa.Array], slot_bits: int) -> np.ndarray:
-    """How often each half byte follows each hashed context in these texts."""
-    bounds = table_bounds(slot_bits)
-    counts = np.zeros(bounds[-1], np.int64)
+    """How often each symbol follows each hashed context in these texts."""
+    counts = np.zeros(table_bounds(slot_bits)[-1], np.int64)
     for texts in columns:
         for chunk in chunks(texts, _COUNTED_BYTES):
-            stream = Stream(chunk, slot_bits)
-            n = stream.bounds[-1]
-            for start, cells in zip(bounds, stream.cells(stream.slots[:, :n], stream.data[:n])):
-                np.add.at(counts[start:], cells.ravel(), 1)
+            np.add.at(counts, Stream(chunk, slot_bits).cells[:, :-BLOCK].ravel(), 1)
     return counts
 
 
-def build_predictors(counts: np.ndarray, slot_bits: int) -> list[Predictor]:
+def build_predictors(counts: np.ndarray, slot_bits: int) -> Predictors:
     """Turn counts into logits. A slot is trusted as far as it stands out from hash collisions."""
     predictors = []
     for start, end in pairwise(table_bounds(slot_bits)):
@@ -81,11 +92,11 @@ def build_predictors(counts: np.ndarray, slot_bits: int) -> list[Predictor]:
             signed = np.stack([-steps, steps], axis=2).reshape(len(slots), -1)
             logits[:, :, bit] = np.repeat(signed, 8 >> bit, axis=1)
             slots = zeros + ones
-        totals = slots[: len(slots) // 2, 0]
+        totals = slots[:, 0]
         noise = np.median(totals)
         trust = np.digitize(totals, [noise, 2 * noise + 3, 8 * noise + 24], right=True)
         predictors.append((logits.view(np.int32).ravel(), trust.astype(np.uint8)))
-    return predictors
+    return tuple(map(np.concatenate, zip(*predictors, strict=True)))
 
 
 def streams(texts: pa.Array, slot_bits: int) -> Iterator["Stream"]:
@@ -104,58 +115,55 @@ class Stream:
     def __init__(self, texts: pa.Array, slot_bits: int):
         words = pc.ascii_split_whitespace(pc.ascii_trim_whitespace(pc.ascii_lower(texts)))
         data, bounds = raw_bytes(pc.binary_join(words, pa.scalar(" ", pa.large_string())))
-        self.data = np.insert(data, np.append(bounds[1:], bounds[-1:].repeat(BLOCK_BYTES)), _END)
-        self.bounds = bounds + np.arange(len(bounds))
-        self._word_ends = np.flatnonzero((self.data == _SPACE) | (self.data == _END)) + 1
-        self._bits = [slot_bits - fewer for fewer in _FEWER_BITS]
-
-        self.slots = np.empty((N_PREDICTORS, len(self.data)), np.uint32)
-        self._fill_byte_context(self.slots[0])
-        self.places = self._fill_word_contexts(*self.slots[1:])
-        for context, bits in zip(self.slots, self._bits, strict=True):
-            context *= _BASE
+        text = np.insert(data, bounds[1:], ord("\n"))
+        spelled = _SPELLINGS.take(text).tobytes().translate(None, _UNUSED)
+        self.data = np.frombuffer(spelled + bytes([_ENDS_TEXT]) * BLOCK, np.uint8)
+        self.n_bytes = np.diff(bounds) + 1
+        self._word_ends = np.flatnonzero(self.data >= _ENDS_WORD) + 1
+        text_ends = self._word_ends[self.data[self._word_ends - 1] >= _ENDS_TEXT]
+        self.bounds = np.append(0, text_ends[:-BLOCK])
+
+        self.cells = np.empty((N_PREDICTORS, len(self.data)), np.uint32)
+        self._fill_recent_context(self.cells[0])
+        self._fill_word_contexts(*self.cells[1:])
+        symbols = (self.data & 15).astype(np.uint32)
+        for context, fewer, first_cell in zip(self.cells, _FEWER_BITS, table_bounds(slot_bits)):
             context ^= context >> 15
             context *= _BASE
-            context >>= 32 - bits
+            context >>= 32 - slot_bits + fewer
+            context <<= 4
+            context += symbols + first_cell
 
     @property
     def word_starts(self) -> np.ndarray:
         """Where each word begins. A text without words counts as one, of just the end byte."""
-        return np.append(0, self._word_ends[: -BLOCK_BYTES - 1])
-
-    def cells(self, slots: np.ndarray, data: np.ndarray) -> Iterator[np.ndarray]:
-        """For each predictor, the cells of the high and the low half of some bytes."""
-        high, whole = (data >> 4).astype(np.intp), data.astype(np.intp)
-        for own, bits in zip(slots, self._bits, strict=True):
-            cells = np.empty((2, *data.shape), np.intp)
-            cells[0] = own << 4
-            np.add(cells[0], whole, out=cells[1])
-            cells[1] += 16 << bits
-            cells[0] += high
-            yield cells
-
-    def _fill_byte_context(self, recent: np.ndarray) -> None:
-        """The bytes before each position as one number, with zeros before a text's start."""
+        return np.append(0, self._word_ends[: -BLOCK - 1])
+
+    @property
+    def places(self) -> np.ndarray:
+        """How far into its word each symbol lies, from 0 for the first to 3."""
+        starts = np.append(0, self._word_ends[:-1]).astype(np.int32)
+        place = np.arange(len(self.data), dtype=np.int32) - starts.repeat(self._word_ends - starts)
+        return (place > 0).astype(np.uint8) + (place > 2) + (place > 5)
+
+    def _fill_recent_context(self, recent: np.ndarray) -> None:
+        """The four symbols before each position as one number, with zeros before a text's start."""
         padded = np.concatenate([np.zeros(4, np.uint8), self.data])
         recent[:] = np.ndarray(len(self.data), "<u4", padded, strides=(1,))
         for n_known in range(4):
             recent[self.bounds[:-1] + n_known] &= (1 << 32) - (1 << (32 - 8 * n_known))
-        recent >>= 8
-
-    def _fill_word_contexts(self, word: np.ndarray, word_pair: np.ndarray) -> np.ndarray:
-        """Rolling hashes from the start of the word and of the one before; returns the places."""
-        n, ends = len(self.data), self._word_ends
-        starts = np.append(0, ends[:-1])
-        lengths = ends - starts
-        previous = np.where(self.data[starts - 1] == _END, starts, np.roll(starts, 1))
+
+    def _fill_word_contexts(self, word: np.ndarray, word_pair: np.ndarray) -> None:
+        """Rolling hashes from the start of the word and from that of the one before."""
+        n, starts = len(self.data), np.append(0, self._word_ends[:-1])
+        previous = np.where(self.data[starts - 1] >= _ENDS_TEXT, starts, np.roll(starts, 1))
+        word_of = np.arange(len(starts)).repeat(self._word_ends - starts)
         sums = np.zeros(n + 1, np.uint32)
         np.cumsum(_powers(_BASE, n) * self.data, dtype=np.uint32, out=sums[1:])
         undo = _powers(pow(_BASE, -1, 1 << 32), n)
         for origins, into in ((starts, word), (previous, word_pair)):
-            np.subtract(sums[:-1], sums[origins].repeat(lengths), out=into)
-            into *= undo[origins].repeat(lengths)
-        place = np.arange(n, dtype=np.int32) - starts.astype(np.int32).repeat(lengths)
-        return (place > 0).astype(np.uint8) + (place > 2) + (place > 5)
+            np.subtract(sums[:-1], sums[origins].take(word_of, mode="wrap"), out=into)
+            into *= undo[origins].take(word_of, mode="wrap")
 
 
 class Mixer:
@@ -164,70 +172,79 @@ class Mixer:
     def __init__(
         self,
         stream: Stream,
-        predictors: list[Predictor],
+        predictors: Predictors,
         weights: np.ndarray,
         curve: np.ndarray,
         n_lanes: int,
     ):
-        self._stream, self._predictors = stream, predictors
-        columns = stream.slots, stream.data, stream.places
-        self._blocks = [sliding_window_view(column, BLOCK_BYTES, axis=-1) for column in columns]
+        (logits, trust), gates = predictors, stream.places
+        for cells in stream.cells[1:]:
+            gates = gates * 4 + trust.take(cells >> 4, mode="wrap")
+        columns = gates, *(logits.take(cells, mode="wrap") for cells in stream.cells)
+        self._blocks = [sliding_window_view(column, BLOCK) for column in columns]
+        self._buffers: dict[str, np.ndarray] = {}
         self.weights = np.tile(weights, n_lanes)
         self.curves = np.tile(curve, (n_lanes, 1))
 
     def read(
         self, starts: np.ndarray, lengths: np.ndarray, lanes: np.ndarray, pace: float = 1.0
     ) -> np.ndarray:
-        """The natural log-probability of each byte of one block per lane; then weights learn.
+        """The natural log-probability of each symbol of one block per lane; then weights learn.
 
         Logits point towards the bit that came, so its probability is always their sigmoid. Axes
-        are p for predictor, k for knee, b for bit, l for lane and n for the byte in the block.
+        are p for predictor, b for bit, l for lane and n for the symbol in the block. A short block
+        is read on past its end, which does no harm, as it is the last of its lane.
         """
-        within = np.arange(BLOCK_BYTES) < lengths[:, None]
-        inputs, gates = self._look_up(starts, within)
+        gates, *logits = (blocks[starts] for blocks in self._blocks)
+        inputs = self._buffer("inputs", N_PREDICTORS, 4, len(lanes), BLOCK)
+        for packed, into in zip(logits, inputs, strict=True):
+            into.reshape(4, -1)[...] = packed.view(np.int8).reshape(-1, 4).T
         gates = gates + lanes[:, None] * N_GATES
-        weights = self.weights.take(gates, axis=1) / _LOGIT_STEPS
-        mixed = np.einsum("pbln,pln->bln", inputs, weights)
-        bent = np.empty((len(_KNEES), *mixed.shape), np.float32)
-        for knee, into in zip(_KNEES, bent, strict=True):
-            np.clip(mixed, -knee, knee, out=into)
-        odds_against = np.exp(np.einsum("kbln,lk->bln", bent, -self.curves[lanes]))
-        inverse_probability = odds_against + 1
-        surprise = np.log(inverse_probability).sum(axis=0)
-
-        errors = np.divide(odds_against, inverse_probability, out=odds_against)
-        steps = np.einsum("pbln,bln->pln", inputs, errors) * (pace * MIXER_RATE / _LOGIT_STEPS)
+        weights = self.weights.take(gates, axis=1, mode="wrap")
+        weights /= _LOGIT_STEPS
+        curves = self.curves[lanes]
+
+        bent = self._buffer("bent", len(lanes), len(_KNEES), 4 * BLOCK)
+        mixed = self._buffer("mixed", len(lanes), 4, BLOCK)
+        np.einsum("pbln,pln->lbn", inputs, weights, out=mixed)
+        flat = mixed.reshape(len(lanes), 1, -1)
+        for number, knee in enumerate(_KNEES):
+            flat[:, 0].clip(-knee, knee, out=bent[:, number])
+
+        # One buffer holds in turn the refined logit, the bit's probability, and its error.
+        np.matmul(-curves[:, None], bent, out=flat)
+        np.exp(flat, out=flat)
+        flat += 1
+        np.reciprocal(flat, out=flat)
+        nats = np.log(mixed).sum(axis=1)
+        errors = np.subtract(1, mixed, out=mixed)
+
+        steps = np.einsum("pbln,lbn->pln", inputs, errors, out=weights)
+        steps *= pace * MIXER_RATE / _LOGIT_STEPS
         for own, step in zip(self.weights, steps, strict=True):
             np.add.at(own, gates.ravel(), step.ravel())
-        steps = np.einsum("kbln,bln->lk", bent, errors) * (pace * REFINER_RATE)
-        np.add.at(self.curves, lanes, steps.clip(-0.1, 0.1))
-        np.clip(self.curves, -2, 2, out=self.curves)
-        return -surprise[within]
-
-    def _look_up(self, starts: np.ndarray, within: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each predictor's logit for each bit of these blocks, and the gate of each byte."""
-        slots, data, gates = (blocks[..., starts, :] for blocks in self._blocks)
-        inputs = np.empty((N_PREDICTORS, 4, 2, *data.shape), np.float32)
-        all_cells = self._stream.cells(slots, data)
-        for (logits, _), cells, into in zip(self._predictors, all_cells, inputs, strict=True):
-            packed = logits.take(cells, mode="wrap") * within
-            into.reshape(4, -1)[...] = packed.view(np.int8).reshape(-1, 4).T
-        for (_, trust), own in zip(self._predictors[1:], slots[1:], strict=True):
-            gates = gates * 4 + trust.take(own)
-        return inputs.reshape(N_PREDICTORS, 8, *data.shape), gates
+        steps = (np.vecdot(bent, flat) * (pace * REFINER_RATE)).clip(-0.1, 0.1)
+        np.add.at(self.curves, lanes, (curves + steps).clip(-2, 2) - curves)
+        return nats[np.arange(BLOCK) < lengths[:, None]]
+
+    def _buffer(self, name: str, *shape: int) -> np.ndarray:
+        """Scratch memory that is used again for every block, and so stays in the cache."""
+        if name not in self._buffers or self._buffers[name].shape != shape:
+            self._buffers[name] = np.empty(shape, np.float32)
+        return self._buffers[name]
 
 
 def log_probabilities(
-    stream: Stream, predictors: list[Predictor], weights: np.ndarray, curve: np.ndarray
+    stream: Stream, predictors: Predictors, weights: np.ndarray, curve: np.ndarray
 ) -> np.ndarray:
-    """The natural log-probability of each byte. Every text starts from the given weights."""
+    """The natural log-probability of each symbol. Every text starts from the given weights."""
     at, ends = stream.bounds[:-1].copy(), stream.bounds[1:]
     mixer, nats = Mixer(stream, predictors, weights, curve, len(at)), np.empty(ends[-1], np.float32)
     # The longest texts start first, so that few are left to finish alone.
     unread = np.argsort(at - ends)
     while len(unread):
         lanes = unread[:_LANES_AT_ONCE]
-        lengths = np.minimum(ends[lanes] - at[lanes], BLOCK_BYTES)
+        lengths = np.minimum(ends[lanes] - at[lanes], BLOCK)
         nats[ranges(at[lanes], lengths)] = mixer.read(at[lanes], lengths, lanes)
         at[lanes] += lengths
         unread = unread[at[unread] < ends[unread]]
@@ -235,16 +252,16 @@ def log_probabilities(
 
 
 def warm_up(
-    texts: pa.Array, predictors: list[Predictor], slot_bits: int
+    texts: pa.Array, predictors: Predictors, slot_bits: int
 ) -> tuple[np.ndarray, np.ndarray]:
     """Starting weights and curve, from one mixer that reads these texts' blocks in random order."""
     weights, curve = np.full((N_PREDICTORS, N_GATES), 1 / N_PREDICTORS, np.float32), _IDENTITY
     random, n_steps = np.random.default_rng(0), 0
     for stream in streams(texts, slot_bits):
         mixer, end = Mixer(stream, predictors, weights, curve, 1), stream.bounds[-1]
-        blocks = random.permutation(np.arange(0, end, BLOCK_BYTES))
-        for starts in np.array_split(blocks, -(-len(blocks) // 4)):
-            lengths = np.minimum(end - starts, BLOCK_BYTES)
+        blocks = random.permutation(end // BLOCK) * BLOCK
+        for starts in map(np.array, batched(blocks, 4)):
+            lengths = np.full(len(starts), BLOCK)
             mixer.read(starts, lengths, np.zeros_like(starts), 0.5 / (1 + n_steps / 300))
             n_steps += 1
         weights, curve = mixer.weights, mixer.curves[0]

@@ -29,8 +29,8 @@ def sentence(seed, n_words=80):
 
 def log_probabilities(model, texts):
     (stream,) = mixing.streams(pa.array(texts, pa.string()), model.slot_bits)
-    by_byte = mixing.log_probabilities(stream, *model[1:])
-    return np.add.reduceat(by_byte, stream.bounds[:-1], dtype=float)
+    by_symbol = mixing.log_probabilities(stream, *model[1:])
+    return np.add.reduceat(by_symbol, stream.bounds[:-1], dtype=float)
 
 
 @pytest.fixture(scope="module")
@@ -48,11 +48,11 @@ def test_held_out_text_costs_little_more_than_its_entropy(model):
     assert math.log2(len(VOCABULARY)) < disordered < foreign
 
 
-def test_the_probabilities_of_all_next_bytes_add_up_to_one(model):
-    (stream,) = mixing.streams(pa.array([" ".join(sentence(0, 3))] * 256), model.slot_bits)
+def test_the_probabilities_of_all_next_symbols_add_up_to_one(model):
+    (stream,) = mixing.streams(pa.array([" ".join(sentence(0, 3))] * 16), model.slot_bits)
     last = stream.bounds[1:] - 1
-    stream.data[last] = np.arange(256)
-    nats = mixing.Mixer(stream, *model[1:], 256).read(last, np.ones(256, int), np.arange(256))
+    stream.cells[:, last] = (stream.cells[:, last] >> 4 << 4) + np.arange(16)
+    nats = mixing.Mixer(stream, *model[1:], 16).read(last, np.ones(16, int), np.arange(16))
     assert np.exp(nats).sum() == pytest.approx(1, abs=1e-4)
 
 
@@ -107,6 +107,7 @@ def test_unigram_figures_equal_plain_counting(spark, small_lots):
 
 def test_with_nothing_to_learn_from_the_models_are_uniform(spark):
     nothing, one = documents(spark, []), documents(spark, [(1, "a b")])
-    uniform = -4 * math.log10(256), 8.0
+    # The b and the end byte take two symbols each, so four bytes make six symbols.
+    uniform = -6 * math.log10(16), 6.0
     assert_rows(score_corpus(one, F.lit(False)), [(1, 3, 0, 0, 0.0, *uniform)], tolerance=1e-6)
     assert score_corpus(nothing, F.lit(True)).collect() == []
