@@ -72,7 +72,8 @@ def jaccard_join(
     texts = docs.select(
         column(id_col).cast("long").alias("id"), column(text_col).cast("string").alias("text")
     )
-    sets = materialize(_ordered_sets(Lots(texts.where(F.col("id").isNotNull())), n, level))
+    texts = texts.where(F.col("id").isNotNull()).withColumn("n_rows", F.lit(1).cast("long"))
+    sets = materialize(_ordered_sets(Lots(texts, merge=_one_row_per_id), n, level))
     linked = _link_sets(sets.where(F.col("tokens").isNotNull()), level, tree_tokens)
     members = sets.select("id", "n_rows", "first", "copies", "size")
     members = Lookup.of(linked).attach(members, "first", ["links", "component"])
@@ -110,6 +111,10 @@ def drop_near_duplicates(
     return unwrap(kept.union(repeated.select("row")))
 
 
+def _one_row_per_id(texts: DataFrame) -> DataFrame:
+    return texts.groupBy("id").agg(F.min("text").alias("text"), F.sum("n_rows").alias("n_rows"))
+
+
 def _ordered_sets(lots: Lots, n: int, level: Fraction) -> DataFrame:
     """Each document's first copy and set size, and its ordered set if it can have links."""
     copies = lots.ask(Question(_pose_copies, _merge_copies, np.uint64, _COPIES, _COPIES))
@@ -220,9 +225,8 @@ class _Documents:
 
     def __init__(self, lot: pa.Table):
         lot = lot.sort_by([("id", "ascending"), ("text", "ascending")])
-        self.ids, rows, self.n_rows = np.unique(
-            lot["id"].to_numpy(), return_index=True, return_counts=True
-        )
+        self.ids, rows = np.unique(lot["id"].to_numpy(), return_index=True)
+        self.n_rows = np.add.reduceat(lot["n_rows"].to_numpy(), rows)
         texts = lot["text"] if len(rows) == len(lot) else lot["text"].take(rows)
         self.words: Words = split_words(texts, lower=True)
         self.hashes = self.words.hashes()

@@ -18,11 +18,13 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.typing import DTypeLike
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from driftgauge.llm.frames import Lookup
 from driftgauge.llm.words import bounds_of, pack
+from driftgauge.session import materialize
 
 LOT_BYTES_SETTING = "spark.driftgauge.llm.lotBytes"
 DEFAULT_LOT_BYTES = 8 << 20
@@ -56,16 +58,28 @@ class Answers(NamedTuple):
 
 
 class Lots:
-    """A table with ``id`` and ``text`` columns, dealt by id into lots of about equal bytes."""
+    """A table with ``id`` and ``text`` columns, dealt by id into lots of about equal bytes.
 
-    def __init__(self, docs: DataFrame):
+    An id is *crowded* if its further rows would fill a lot of their own. Such rows are scattered
+    over all lots. A caller that needs each id in one place gives ``merge``, which aggregates them
+    to one row per id instead.
+    """
+
+    def __init__(self, docs: DataFrame, merge: Callable[[DataFrame], DataFrame] | None = None):
         spark = docs.sparkSession
         lot_bytes = int(spark.conf.get(LOT_BYTES_SETTING, str(DEFAULT_LOT_BYTES)))
         size = F.coalesce(F.octet_length("text"), F.lit(0)) + _ROW_BYTES
-        n_bytes = docs.agg(F.sum(size)).first()[0] or 0
+        loads = docs.groupBy(_deal_key().alias("key")).agg(
+            F.sum(size).alias("n_bytes"), (F.sum(size) - F.max(size) > lot_bytes).alias("crowded")
+        )
+        n_bytes, skewed = loads.agg(F.zeroifnull(F.sum("n_bytes")), F.bool_or("crowded")).first()
         self.count = max(spark.sparkContext.defaultParallelism, math.ceil(n_bytes / lot_bytes))
-        lot = F.pmod(F.xxhash64(F.coalesce("id", F.xxhash64("text"))), F.lit(self.count))
-        self._docs = docs.withColumn("lot", lot.cast("int")).repartition("lot")
+
+        keyed = docs.withColumn("key", _deal_key())
+        if skewed:
+            keyed = _thin_out(keyed, loads.where("crowded").select("key", "crowded"), merge)
+        lot = F.pmod(F.xxhash64("key"), F.lit(self.count)).cast("int")
+        self._docs = keyed.withColumn("lot", lot).drop("key").repartition("lot")
 
     def apply(
         self,
@@ -122,6 +136,27 @@ def group_minimum(groups: np.ndarray, values: np.ndarray) -> np.ndarray:
     return least
 
 
+def _deal_key() -> Column:
+    return F.coalesce("id", F.xxhash64("text"))
+
+
+def _thin_out(
+    keyed: DataFrame, crowded: DataFrame, merge: Callable[[DataFrame], DataFrame] | None
+) -> DataFrame:
+    """Merge the rows of crowded keys, or give each a key of its own.
+
+    Those keys are checkpointed, so a task that is run again finds every row in the same lot.
+    """
+    marked = Lookup.of(crowded).attach(keyed, "key", ["crowded"])
+    crowd = marked.where("crowded").drop("key", "crowded")
+    if merge is None:
+        crowd = crowd.withColumn("key", F.monotonically_increasing_id())
+    else:
+        crowd = merge(crowd).withColumn("key", _deal_key())
+    others = marked.where(F.col("crowded").isNull()).drop("crowded")
+    return others.unionByName(materialize(crowd))
+
+
 def _pose(question: Question, n_owners: int, lot: pa.Table, *given: np.ndarray) -> pa.Table:
     hashes, keys, values = question.pose(lot, *given)
     columns, bounds = address(lot, hashes, n_owners)

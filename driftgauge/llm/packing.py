@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from driftgauge.llm.frames import column, unwrap, wrap
+from driftgauge.operators.skew import GROUP_ROWS, HeavyGroups
 from driftgauge.session import materialize
 
 GROUP_ITEMS = 50_000
@@ -37,7 +38,8 @@ def pack_pieces(
 
     A sequence holds at most ``capacity`` tokens, without gaps from offset 0. Pieces are never cut:
     one that is too long is an error. ``keys`` pick a piece's group and break ties between equal
-    lengths, so the packing does not depend on how the input is partitioned.
+    lengths, so the packing does not depend on how the input is partitioned. Only the rows of a key
+    that is too frequent for one task are dealt by their position instead.
 
     Repeated rows are each packed, and null keys are like any other. A null or negative length
     counts as 0. Other columns pass through, unless an added column replaces them, and an empty
@@ -56,7 +58,7 @@ def pack_pieces(
         raise ValueError(f"A piece of {longest} tokens does not fit a sequence of {capacity}.")
 
     n_groups = max(1, math.ceil(n_items / group_items))
-    items = rows.select("item", "length", "rank", F.pmod("rank", F.lit(n_groups)).alias("group"))
+    items = _deal(rows.select("item", "length", "rank"), n_groups)
     placed = _pack_levels(items, n_groups, 0, capacity, group_items)
     placed = placed.withColumnRenamed("bin", "sequence_id")
     return unwrap(rows.join(placed, "item"), "sequence_id", "offset")
@@ -103,6 +105,15 @@ def best_fit(lengths: Sequence[int], capacity: int) -> tuple[np.ndarray, np.ndar
     return tuple(np.array(values, np.int64) for values in (bins, offsets, fills))
 
 
+def _deal(items: DataFrame, n_groups: int) -> DataFrame:
+    """Give each item its first ``group``."""
+    heavy = HeavyGroups.find(items, ["rank"]) if n_groups > 1 else None
+    if heavy is None:
+        return items.withColumn("group", F.pmod("rank", F.lit(n_groups)))
+    draw = F.when(F.col(GROUP_ROWS).isNull(), F.col("rank")).otherwise(F.xxhash64("item"))
+    return heavy.mark(items).withColumn("group", F.pmod(draw, F.lit(n_groups))).drop(GROUP_ROWS)
+
+
 def _pack_levels(
     items: DataFrame, n_groups: int, groups_below: int, capacity: int, group_items: int
 ) -> DataFrame:
