@@ -4,6 +4,9 @@ A *spaced seed* is a mask such as ``1100001011``: it hashes the words at its one
 at its zeros. The masks are chosen so that, wherever the allowed substitutions fall in a window, at
 least one mask avoids them all. So joining the seed hashes of documents and benchmark misses no
 overlap, and each hit is then verified word by word around it.
+
+Only the benchmark's word hashes are broadcast, at four bytes a word. Its seeds would take over ten
+times that, so a task derives them slice by slice as it joins them with a block of documents.
 """
 
 import math
@@ -20,15 +23,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from driftgauge.llm.frames import column, unwrap, wrap
-from driftgauge.llm.words import as_texts, bounds_of, chunks, ranges, scramble, split_words
+from driftgauge.llm.words import bounds_of, chunks, pack, raw_bytes, scramble, split_words
 from driftgauge.operators.skew import salted_join
 from driftgauge.session import materialize, spread
 
-# The most benchmark text that is indexed and broadcast at once. Its index is 15 times as large.
-INDEX_BYTES = 4 << 20
+# The most that is broadcast at once: 16 million words, or about 100 MB of benchmark text.
+INDEX_BYTES = 64 << 20
 
+_WORD_TYPE = np.dtype("<u4")
+_BYTES_PER_ITEM = 16
+_BLOCK_BYTES = 16 << 20
+_SEEDS_AT_ONCE = 1 << 21
 _HITS_AT_ONCE = 1 << 15
-_FILTER_BITS = 20
+_FEWEST_FILTER_BITS = 20
 _NOT_A_LETTER_OR_DIGIT = r"[^\pL\pN\pM]+"
 _FIELDS = ("item_id", "start", "length", "n_substituted")
 _OVERLAPS = "array<struct<item_id: long, start: long, length: long, n_substituted: long>>"
@@ -78,16 +85,16 @@ def find_contamination(
     under their smallest id, and a missing item id as -1. Every document row comes back once, with
     its other columns unless an added column replaces them. Either table may be empty.
 
-    A benchmark of up to ``index_bytes`` is joined during the scan, without any shuffle. A larger
-    one is split into parts of about that size, each of which takes a scan of its own.
+    Words are compared by 32-bit hashes. A benchmark whose hashes take up to ``index_bytes`` is
+    joined during the scan, without any shuffle. A larger one is split into parts of about that
+    size, each of which takes a scan of its own.
     """
     seeds.validate()
-    items = benchmark.where(F.col("text") != "").groupBy("text")
-    items = materialize(items.agg(F.coalesce(F.min("item_id"), F.lit(-1)).alias("item_id")))
-    n_bytes = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    items = materialize(_hashed_items(benchmark))
+    n_bytes = items.agg(F.sum(F.length("words") + _BYTES_PER_ITEM)).first()[0] or 0
     rows = spread(wrap(docs, text=F.coalesce(column(text_col).cast("string"), F.lit(""))))
     if n_bytes <= index_bytes:
-        found = rows.withColumn("overlaps", _overlaps(_broadcast_index(items, seeds), seeds))
+        found = rows.withColumn("overlaps", _overlaps(_broadcast_index(items), seeds))
     else:
         found = _join_in_parts(rows, items, seeds, math.ceil(n_bytes / index_bytes))
     found = found.withColumn("contaminated", F.size("overlaps") > 0)
@@ -98,7 +105,7 @@ def _join_in_parts(rows: DataFrame, items: DataFrame, seeds: Seeds, n_parts: int
     rows = rows.withColumn("digest", F.unhex(F.sha2("text", 256)))
     found = []
     for part in range(n_parts):
-        index = _broadcast_index(items.where(F.pmod(F.xxhash64("text"), n_parts) == part), seeds)
+        index = _broadcast_index(items.where(F.pmod(F.xxhash64("*"), n_parts) == part))
         overlap = F.explode(_overlaps(index, seeds)).alias("overlap")
         found.append(materialize(rows.select("digest", overlap)))
         index.destroy()
@@ -108,38 +115,59 @@ def _join_in_parts(rows: DataFrame, items: DataFrame, seeds: Seeds, n_parts: int
     return joined.withColumn("overlaps", F.coalesce("overlaps", F.array().cast(_OVERLAPS)))
 
 
-def _broadcast_index(items: DataFrame, seeds: Seeds) -> Broadcast:
-    """The items' words and, for each mask, their seed hashes in order with their positions."""
-    table = items.select(F.col("item_id").cast("long"), "text").toArrow()
-    words, bounds = _plain_words(as_texts(table["text"]))
-    tables = []
-    for mask in seeds.masks:
-        positions = ranges(bounds[:-1], np.maximum(np.diff(bounds) - len(mask) + 1, 0))
-        hashes = _seed_hashes(words, mask)[positions]
-        order = np.argsort(hashes)
-        occupied = np.zeros(1 << _FILTER_BITS, bool)
-        occupied[_filter_cells(hashes)] = True
-        tables.append((occupied, hashes[order], positions[order]))
-    index = table["item_id"].to_numpy(), words, bounds, tables
+def _hashed_items(benchmark: DataFrame) -> DataFrame:
+    """Each distinct text as its smallest ``item_id`` and the packed hashes of its ``words``."""
+
+    @F.arrow_udf("binary")
+    def hashed(texts: pa.Array) -> pa.Array:
+        return pack(*_plain_words(texts))
+
+    first_id = F.coalesce(F.min("item_id"), F.lit(-1)).cast("long").alias("item_id")
+    items = benchmark.where(F.col("text") != "").groupBy("text").agg(first_id)
+    return items.select("item_id", hashed("text").alias("words"))
+
+
+def _broadcast_index(items: DataFrame) -> Broadcast:
+    """The items' ids, all their words in a row, and the bounds of each item among those."""
+    table = items.toArrow()
+    data, bounds = raw_bytes(table["words"].cast(pa.large_binary()).combine_chunks())
+    index = table["item_id"].to_numpy(), data.view(_WORD_TYPE), bounds // _WORD_TYPE.itemsize
     return items.sparkSession.sparkContext.broadcast(index)
 
 
 def _overlaps(index: Broadcast, seeds: Seeds) -> Column:
     @F.arrow_udf(_OVERLAPS)
     def overlaps(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([_Alignment(c, index.value, seeds).run() for c in chunks(texts)])
+        blocks = chunks(texts, _BLOCK_BYTES)
+        return pa.concat_arrays([_Alignment(block, index.value, seeds).run() for block in blocks])
 
     # Keeps Spark from evaluating it a second time for a filter on its result.
     return overlaps.asNondeterministic()("text")
 
 
+class _Filter:
+    """A set of hashes that recognises all its members, and about one in ten of all others."""
+
+    def __init__(self, members: np.ndarray):
+        self._bits = max(_FEWEST_FILTER_BITS, (8 * len(members)).bit_length())
+        self._occupied = np.zeros(1 << self._bits, bool)
+        self._occupied[self._cells(members)] = True
+
+    def passing(self, hashes: np.ndarray) -> np.ndarray:
+        """The positions of the hashes that may be members."""
+        return np.flatnonzero(self._occupied[self._cells(hashes)])
+
+    def _cells(self, hashes: np.ndarray) -> np.ndarray:
+        return (hashes >> (64 - self._bits)).view(np.int64)
+
+
 class _Alignment:
-    """The join of a few documents with the benchmark index, and the checks around its hits."""
+    """The join of a block of documents with the benchmark, and the checks around its hits."""
 
     def __init__(self, texts: pa.Array, index: tuple, seeds: Seeds):
         self.seeds = seeds
         self.words, self.bounds = _plain_words(texts)
-        self.item_ids, self.item_words, self.item_bounds, self.tables = index
+        self.item_ids, self.item_words, self.item_bounds = index
 
     def run(self) -> pa.Array:
         """The list of overlaps of each document."""
@@ -158,15 +186,15 @@ class _Alignment:
 
     def _hits(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Document and benchmark positions with the same seed hash, a bounded block at a time."""
-        for mask, (occupied, known, positions) in zip(self.seeds.masks, self.tables, strict=True):
-            hashes = _seed_hashes(self.words, mask)
-            at = np.flatnonzero(occupied[_filter_cells(hashes)])
-            first = np.searchsorted(known, hashes[at])
-            before = bounds_of(np.searchsorted(known, hashes[at], "right") - first)
-            for start in range(0, before[-1], _HITS_AT_ONCE):
-                numbers = np.arange(start, min(start + _HITS_AT_ONCE, before[-1]))
-                seed = np.searchsorted(before, numbers, "right") - 1
-                yield at[seed], positions[first[seed] + numbers - before[seed]]
+        for mask in self.seeds.masks:
+            ours = _seed_hashes(self.words, mask)
+            in_documents = _Filter(ours)
+            for start in range(0, len(self.item_words), _SEEDS_AT_ONCE):
+                end = start + _SEEDS_AT_ONCE + len(mask) - 1
+                theirs = _seed_hashes(self.item_words[start:end], mask)
+                likely = in_documents.passing(theirs)
+                for at, among_likely in _equal_pairs(ours, theirs[likely]):
+                    yield at, start + likely[among_likely]
 
     def _verify(self, at: np.ndarray, item_at: np.ndarray) -> np.ndarray:
         """Rows ``(document, item, shift, start, end)`` for the windows around hits that hold."""
@@ -200,10 +228,13 @@ class _Alignment:
 
 def _plain_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of the words in lower case and without punctuation, and the bounds of each text."""
-    words = split_words(texts)
-    bare = pc.replace_substring_regex(words.vocabulary, _NOT_A_LETTER_OR_DIGIT, "")
-    words = words.respelled(pc.utf8_lower(bare))
-    return words.hashes(), words.bounds
+    hashes, counts = [np.empty(0, _WORD_TYPE)], [np.empty(0, np.int64)]
+    for words in map(split_words, chunks(texts)):
+        bare = pc.replace_substring_regex(words.vocabulary, _NOT_A_LETTER_OR_DIGIT, "")
+        plain = words.respelled(pc.utf8_lower(bare))
+        hashes.append(plain.hashes().astype(_WORD_TYPE))
+        counts.append(plain.counts)
+    return np.concatenate(hashes), bounds_of(np.concatenate(counts))
 
 
 def _seed_hashes(words: np.ndarray, mask: str) -> np.ndarray:
@@ -216,5 +247,15 @@ def _seed_hashes(words: np.ndarray, mask: str) -> np.ndarray:
     return scramble(hashes)
 
 
-def _filter_cells(hashes: np.ndarray) -> np.ndarray:
-    return (hashes >> (64 - _FILTER_BITS)).view(np.int64)
+def _equal_pairs(many: np.ndarray, few: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The positions, on either side, of all pairs of equal hashes, a bounded block at a time."""
+    order = np.argsort(few)
+    ascending, at = few[order], _Filter(few).passing(many)
+    # Searching in ascending order stays in the processor's cache.
+    at = at[np.argsort(many[at])]
+    first = np.searchsorted(ascending, many[at])
+    before = bounds_of(np.searchsorted(ascending, many[at], "right") - first)
+    for start in range(0, before[-1], _HITS_AT_ONCE):
+        numbers = np.arange(start, min(start + _HITS_AT_ONCE, before[-1]))
+        seed = np.searchsorted(before, numbers, "right") - 1
+        yield at[seed], order[first[seed] + numbers - before[seed]]

@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from numpy.lib.stride_tricks import sliding_window_view
 
+from driftgauge.llm import decontamination
 from driftgauge.llm.decontamination import Seeds, find_contamination
 from tests.compare import assert_rows
 from tests.llm import corpus
@@ -60,6 +61,30 @@ def test_the_items_found_are_those_with_a_close_window(spark, index_bytes):
     )
 
 
+def test_no_seed_is_lost_between_slices_of_the_benchmark_or_blocks_of_texts(spark, monkeypatch):
+    monkeypatch.setattr(decontamination, "_SEEDS_AT_ONCE", 3)
+    monkeypatch.setattr(decontamination, "_BLOCK_BYTES", 4000)
+    item = prose("item", 13)
+    texts = [
+        " ".join("other" if i in places else word for i, word in enumerate(item))
+        for places in combinations(range(13), 3)
+    ]
+    known = benchmark(spark, [(0, "?!"), (1, " ".join(item)), (2, " ".join(prose(2, 10)))])
+    found = find_contamination(documents(spark, list(enumerate(texts))), known)
+    assert_rows(found.select("doc_id", "overlaps.item_id"), [(i, [1]) for i in range(len(texts))])
+
+
+def test_a_benchmark_of_a_million_words_is_joined_during_one_scan(spark):
+    items = spark.range(20_000).selectExpr(
+        "id AS item_id",
+        "array_join(transform(sequence(1, 50), i -> hex(hash(id, i))), ' ') AS text",
+    )
+    (quote,) = items.where("item_id = 777").select("text").first()
+    found = find_contamination(documents(spark, [(1, f"see {quote}"), (2, "no quote")]), items)
+    assert "Join" not in corpus.final_plan(found)
+    assert_rows(found.select("doc_id", "overlaps.item_id"), [(1, [777]), (2, [])])
+
+
 def test_overlaps_are_maximal_and_odd_rows_have_none(spark):
     long, short, tiny = (" ".join(prose(n, n)) for n in (40, 9, 7))
     items = [(4, long), (2, long), (None, short), (5, tiny), (6, None), (7, "")]
