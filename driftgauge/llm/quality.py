@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from driftgauge.llm.frames import column, unwrap, wrap
+from driftgauge.llm.frames import Lookup, column, unwrap, wrap
 from driftgauge.llm.sums import sum_over_partitions
 from driftgauge.llm.text_statistics import STATISTICS, text_statistics
 from driftgauge.session import materialize, spread
@@ -130,7 +130,11 @@ def isotonic(values: np.ndarray, weights: np.ndarray) -> np.ndarray:
 def _examples(
     docs: DataFrame, labels: DataFrame, label_col: str, id_col: str, text_col: str
 ) -> DataFrame:
-    """Statistics and label of each labelled document. Only statistics are shuffled, not texts."""
+    """Statistics and label of each labelled document. Only statistics are shuffled, not texts.
+
+    Labels that are few enough to broadcast pick their texts during the scan, so that no others
+    are measured.
+    """
 
     @F.arrow_udf("array<double>")
     def statistics(texts: pa.Array) -> pa.Array:
@@ -138,10 +142,13 @@ def _examples(
         return rows.cast(pa.list_(pa.float64()))
 
     label = column(label_col).cast("double")
-    known = labels.where(label.isin(0, 1)).groupBy(column(id_col).alias("id"))
+    by_id = labels.where(label.isin(0, 1)).groupBy(column(id_col).alias("id"))
+    known = Lookup.of(by_id.agg(F.avg(label)))
     texts = spread(docs.select(column(id_col), column(text_col).cast("string")).toDF("id", "text"))
-    measured = texts.select("id", statistics("text").alias("statistics")).distinct()
-    return measured.join(known.agg(F.avg(label).alias("label")), "id").drop("id")
+    if known.small:
+        texts = texts.join(F.broadcast(known.table), "id", "left_semi")
+    measured = materialize(texts.select("id", statistics("text").alias("statistics")).distinct())
+    return known.attach(measured, "id", ["label"]).where(F.col("label").isNotNull()).drop("id")
 
 
 def _expanded(

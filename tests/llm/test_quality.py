@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from driftgauge.llm import quality
 from driftgauge.llm.quality import FourierFeatures, fit_quality_model, isotonic, score_quality
 from driftgauge.llm.text_statistics import STATISTICS, text_statistics
 from tests.llm import corpus
@@ -52,6 +53,27 @@ def test_without_two_classes_every_text_scores_alike(spark, labels, score):
     assert score_quality(documents(spark, []), model).collect() == []
 
 
+def test_few_labels_spare_the_other_texts_and_many_give_the_same_model(spark, monkeypatch, request):
+    n_measured = spark.sparkContext.accumulator(0)
+
+    def metered(texts):
+        n_measured.add(len(texts))
+        return text_statistics(texts)
+
+    monkeypatch.setattr(quality, "text_statistics", metered)
+    rows = [(doc_id, labelled_text(doc_id)[0]) for doc_id in range(200)]
+    rows += [(3, labelled_text(7 * number + 3)[0]) for number in range(100, 200)]
+    docs = documents(spark, rows)
+    labels = spark.createDataFrame([(i, labelled_text(i)[1]) for i in range(40)], LABELS)
+    broadcast = fit_quality_model(docs, labels)
+    assert n_measured.value == 140
+
+    request.getfixturevalue("no_broadcast")
+    request.getfixturevalue("tiny_groups")
+    assert fit_quality_model(docs, labels).weights == pytest.approx(broadcast.weights, abs=1e-6)
+    assert n_measured.value == 140 + len(rows)
+
+
 def test_the_features_approximate_a_gaussian_kernel():
     random_numbers = np.random.default_rng(0)
     points = random_numbers.normal(size=(20, 3))
