@@ -4,36 +4,30 @@ Three hashed-context predictors give the odds of every bit. A logistic mixer com
 weights that a gate selects, and a curve over the result's strength refines it; both learn online
 as a text is read (Mahoney, "Adaptive Weighing of Context Models", 2005).
 
-Hash tables that can be broadcast stop growing at some size, and then blur rare words. So a last
-refinement blends each word's probability with its exact share of the corpus. Those counts grow
-with the corpus, and stay spread over the executors.
+A last refinement blends each word's probability with its exact share of the corpus. The counts of
+contexts and of words both grow with the corpus, and stay spread over the executors.
 """
 
 import math
-from collections.abc import Iterator
 from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from driftgauge.llm import mixing
+from driftgauge.llm import contexts, mixing
 from driftgauge.llm.frames import column
 from driftgauge.llm.lots import Lots, Question
-from driftgauge.llm.sums import sum_over_partitions
 from driftgauge.llm.words import Words, bounds_of, split_words
 from driftgauge.session import materialize, spread
 
-MAX_SLOT_BITS = 17
 WARM_UP_TEXTS = 400
 WARM_UP_TEXT_BYTES = 16_384
 
-_MIN_SLOT_BITS = 12
 _BLEND_PRIOR_WORDS = 4
 _SUMS = """learned boolean, n_words long, n_known long, log_counts double, novelty double,
     nats double, n_bytes long"""
@@ -55,13 +49,12 @@ class ContextMixingModel(NamedTuple):
 def fit_language_model(
     docs: DataFrame,
     text_col: str = "text",
-    max_slot_bits: int = MAX_SLOT_BITS,
     warm_up_texts: int = WARM_UP_TEXTS,
 ) -> ContextMixingModel:
     """Count every byte of every text under its hashed contexts, and warm up the mixer.
 
-    The tables grow with the corpus, up to ``2 ** max_slot_bits`` slots for a predictor; at the
-    default the model has 21 MB, which bounds what is collected and broadcast. The mixer is a small
+    The table grows with the corpus, and is never collected: each call of the model's predictors
+    scans the corpus for the slots that it needs. The mixer is a small
     classifier of bits, and its starting weights are fitted on a sample: at most ``warm_up_texts``
     texts of up to 16 KB, and at most a tenth of all. Their own counts are left out meanwhile, so
     that the weights suit unseen text.
@@ -71,21 +64,13 @@ def fit_language_model(
     """
     texts = docs.select(F.coalesce(column(text_col).cast("string"), F.lit("")).alias("text"))
     n_texts, n_bytes = texts.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
-    slot_bits = max(_MIN_SLOT_BITS, min(max_slot_bits, ((n_bytes or 0) // 4).bit_length()))
-
-    def count(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-        return mixing.count_contexts((batch["text"] for batch in batches), slot_bits)
-
-    n_cells = mixing.table_bounds(slot_bits)[-1]
-    counts = sum_over_partitions(spread(texts), count, n_cells, np.float32)
-    predictors = mixing.build_predictors(counts, slot_bits)
+    slot_bits = contexts.slot_bits_for(n_bytes or 0)
+    predictors = partial(contexts.fetch_predictions, spread(texts), slot_bits)
 
     short = texts.where(F.octet_length("text") <= WARM_UP_TEXT_BYTES)
     sample = short.withColumn("draw", F.xxhash64("text")).orderBy("draw")
     sample = sample.limit(min(warm_up_texts, n_texts // 10)).toArrow()["text"]
-    counts -= mixing.count_contexts([sample], slot_bits)
-    without_sample = mixing.build_predictors(np.maximum(counts, 0, out=counts), slot_bits)
-    start = mixing.warm_up(sample, without_sample, slot_bits)
+    start = mixing.warm_up(sample, partial(predictors, without=sample), slot_bits)
     return ContextMixingModel(slot_bits, predictors, *start)
 
 
@@ -120,12 +105,13 @@ def score_corpus(
         *(column(name).alias(alias) for name, alias in aliases.items()),
     )
     model = fit_language_model(rows.where("learned"))
-    score = partial(_score_lot, docs.sparkSession.sparkContext.broadcast(tuple(model)), smoothing)
+    score = partial(_score_lot, model.slot_bits, (model.weights, model.curve), smoothing)
     lots = Lots(rows)
+    cells = contexts.ask_counts(lots, model.slot_bits)
     counts = lots.ask(Question(_pose_words, _total_counts, np.uint64, np.uint32, np.int64))
     carried = rows.select(*aliases.values()).schema.toNullable()
     schema = StructType([*carried, *StructType.fromDDL(_SUMS)])
-    sums = materialize(lots.apply(score, schema, [counts]))
+    sums = materialize(lots.apply(score, schema, [counts, cells]))
 
     totals = sums.where("learned").agg(F.count("*"), F.sum("n_words"), F.sum("novelty")).first()
     n_ends, n_words, n_distinct_words = (round(total or 0) for total in totals)
@@ -161,15 +147,20 @@ def _total_counts(groups: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return np.bincount(groups, counts)[groups]
 
 
-def _score_lot(model: Broadcast, smoothing: float, lot: pa.Table, answers: np.ndarray) -> pa.Table:
+def _score_lot(
+    slot_bits: int,
+    start: tuple[np.ndarray, np.ndarray],
+    smoothing: float,
+    lot: pa.Table,
+    answers: np.ndarray,
+    cell_answers: np.ndarray,
+) -> pa.Table:
     """A word counted c times adds 1 / c of novelty each time, so the total is the vocabulary."""
     # Texts of like length stay in lockstep longest.
     lot = lot.take(pc.sort_indices(pc.binary_length(lot["text"])))
     words = split_words(lot["text"], lower=True)
     counts, totals = np.split(answers[np.argsort(np.argsort(_keys(words)))], [-len(_TOTALS)])
-    slot_bits, (logits, trust), *start = model.value
-    # NumPy gives its own copy huge pages, which makes random lookups cheaper.
-    predictors = logits.copy(), trust
+    predictors = contexts.open_counts(lot, cell_answers, slot_bits).predictors()
 
     nats, n_bytes, first = [], [], 0
     for stream in mixing.streams(lot["text"], slot_bits):

@@ -7,20 +7,20 @@ each with weights of its own, so that a text's score never depends on the texts
 """
 
 import math
-from collections.abc import Iterable, Iterator
-from itertools import accumulate, batched, pairwise
+from collections.abc import Callable, Iterator
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 
-from driftgauge.llm.words import chunks, ranges, raw_bytes
+from driftgauge.llm.words import bounds_of, chunks, ranges, raw_bytes, scramble
 
 # The predictors see the last 4 symbols, the word so far, and that together with the word before.
-# One with fewer contexts gets fewer slots, by this many bits.
-_FEWER_BITS = (1, 0, 0)
-N_PREDICTORS = len(_FEWER_BITS)
+# They share one table, in which a salt for each keeps their contexts apart.
+_SALTS = np.array([0x243F6A8885A308D3, 0x13198A2E03707344, 0xA4093822299F31D0], np.uint64)
+N_PREDICTORS = len(_SALTS)
 
 # A gate is the place in the word and the trust in each of the two word predictors, in four steps.
 N_GATES = 4 * 4 * 4
@@ -36,10 +36,10 @@ REFINER_RATE = 0.0002
 
 _LOGIT_STEPS = 12
 _PRIOR_COUNT = 0.3
+_TRUST_COUNTS = (0, 3, 24)
 _LANES_AT_ONCE = 48
-_SCORED_BYTES, _SCORED_TEXTS = 2 << 20, 4096
-_COUNTED_BYTES = 1 << 17
-_BASE = 0x9E3779B1
+_SCORED_BYTES, _SCORED_TEXTS = 1 << 19, 4096
+_BASE = 0x9E3779B97F4A7C15
 
 # The commonest bytes of text in the Latin script: 14 take one symbol and 16 two. All others take
 # three. Any such code gives true probabilities; a fitting one just leaves fewer bits to predict.
@@ -49,9 +49,9 @@ _COMMON_BYTES = b" etaoinsrhldcu" + b"mfpgwybvkq,.\n\xc3jz"
 _ENDS_WORD, _ENDS_TEXT = 64, 128
 _UNUSED = b"\0"
 
-# For all predictors in a row: each cell's four 8-bit logits towards its symbol, and each
-# slot's trust from 0 to 3.
-Predictors = tuple[np.ndarray, np.ndarray]
+# Gives for an array of cells each one's four 8-bit logits towards its symbol, and its slot's
+# trust from 0 to 3.
+Predictors = Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]
 
 
 def _spell(byte: int) -> bytes:
@@ -65,38 +65,39 @@ def _spell(byte: int) -> bytes:
 _SPELLINGS = np.frombuffer(b"".join(map(_spell, range(256))), np.uint32)
 
 
-def table_bounds(slot_bits: int) -> list[int]:
-    """Where each predictor's cells begin among all counts, followed by their total."""
-    return list(accumulate((16 << (slot_bits - fewer) for fewer in _FEWER_BITS), initial=0))
-
-
-def count_contexts(columns: Iterable[pa.Array], slot_bits: int) -> np.ndarray:
-    """How often each symbol follows each hashed context in these texts."""
-    counts = np.zeros(table_bounds(slot_bits)[-1], np.int64)
-    for texts in columns:
-        for chunk in chunks(texts, _COUNTED_BYTES):
-            np.add.at(counts, Stream(chunk, slot_bits).cells[:, :-BLOCK].ravel(), 1)
-    return counts
-
-
-def build_predictors(counts: np.ndarray, slot_bits: int) -> Predictors:
-    """Turn counts into logits. A slot is trusted as far as it stands out from hash collisions."""
-    predictors = []
-    for start, end in pairwise(table_bounds(slot_bits)):
-        slots = counts[start:end].reshape(-1, 16)
-        logits = np.empty((len(slots), 16, 4), np.int8)
-        for bit in reversed(range(4)):
-            zeros, ones = slots[:, 0::2], slots[:, 1::2]
-            odds = np.log((ones + _PRIOR_COUNT) / (zeros + _PRIOR_COUNT))
-            steps = np.clip(np.rint(odds * _LOGIT_STEPS), -127, 127).astype(np.int8)
-            signed = np.stack([-steps, steps], axis=2).reshape(len(slots), -1)
-            logits[:, :, bit] = np.repeat(signed, 8 >> bit, axis=1)
-            slots = zeros + ones
-        totals = slots[:, 0]
-        noise = np.median(totals)
-        trust = np.digitize(totals, [noise, 2 * noise + 3, 8 * noise + 24], right=True)
-        predictors.append((logits.view(np.int32).ravel(), trust.astype(np.uint8)))
-    return tuple(map(np.concatenate, zip(*predictors, strict=True)))
+def count_cells(texts: pa.Array, slot_bits: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For one group of texts after another, its ascending cells and how often each occurs."""
+    for stream in streams(texts, slot_bits):
+        yield np.unique(stream.cells[:, :-BLOCK], return_counts=True)
+
+
+def branch_counts(cells: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Five rows for ascending, distinct cells, which add up to the total of each one's slot.
+
+    Row b counts the slot's symbols that first differ from the cell's in bit b. The last row counts
+    the cell's own symbol.
+    """
+    running, differences = bounds_of(counts), cells[1:] ^ cells[:-1]
+    running = running.astype(np.min_scalar_type(running[-1]))
+    branches = np.empty((5, len(cells)), running.dtype)
+    branches[4] = alike = np.diff(running)
+    for bit in reversed(range(4)):
+        bounds = np.flatnonzero(np.concatenate([[True], differences >= 16 >> bit, [True]]))
+        reached = np.diff(running[bounds]).repeat(np.diff(bounds))
+        branches[bit], alike = reached - alike, reached
+    return branches
+
+
+def predict(branches: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Turn branch counts into logits. A slot is trusted by how often its context was seen."""
+    logits, alike = np.empty((branches.shape[1], 4), np.int8), branches[4].astype(np.float32)
+    for bit in reversed(range(4)):
+        others = branches[bit].astype(np.float32)
+        odds = np.log((alike + _PRIOR_COUNT) / (others + _PRIOR_COUNT))
+        logits[:, bit] = np.clip(np.rint(odds * _LOGIT_STEPS), -127, 127)
+        alike += others
+    trust = sum((alike > count).view(np.uint8) for count in _TRUST_COUNTS)
+    return logits.view(np.int32).ravel(), trust
 
 
 def streams(texts: pa.Array, slot_bits: int) -> Iterator["Stream"]:
@@ -123,16 +124,15 @@ class Stream:
         text_ends = self._word_ends[self.data[self._word_ends - 1] >= _ENDS_TEXT]
         self.bounds = np.append(0, text_ends[:-BLOCK])
 
-        self.cells = np.empty((N_PREDICTORS, len(self.data)), np.uint32)
+        self.cells = np.empty((N_PREDICTORS, len(self.data)), np.uint64)
         self._fill_recent_context(self.cells[0])
         self._fill_word_contexts(*self.cells[1:])
-        symbols = (self.data & 15).astype(np.uint32)
-        for context, fewer, first_cell in zip(self.cells, _FEWER_BITS, table_bounds(slot_bits)):
-            context ^= context >> 15
-            context *= _BASE
-            context >>= 32 - slot_bits + fewer
+        for context, salt in zip(self.cells, _SALTS, strict=True):
+            context ^= salt
+            scramble(context)
+            context >>= 64 - slot_bits
             context <<= 4
-            context += symbols + first_cell
+            context += self.data & 15
 
     @property
     def word_starts(self) -> np.ndarray:
@@ -158,9 +158,9 @@ class Stream:
         n, starts = len(self.data), np.append(0, self._word_ends[:-1])
         previous = np.where(self.data[starts - 1] >= _ENDS_TEXT, starts, np.roll(starts, 1))
         word_of = np.arange(len(starts)).repeat(self._word_ends - starts)
-        sums = np.zeros(n + 1, np.uint32)
-        np.cumsum(_powers(_BASE, n) * self.data, dtype=np.uint32, out=sums[1:])
-        undo = _powers(pow(_BASE, -1, 1 << 32), n)
+        sums = np.zeros(n + 1, np.uint64)
+        np.cumsum(_powers(_BASE, n) * self.data, dtype=np.uint64, out=sums[1:])
+        undo = _powers(pow(_BASE, -1, 1 << 64), n)
         for origins, into in ((starts, word), (previous, word_pair)):
             np.subtract(sums[:-1], sums[origins].take(word_of, mode="wrap"), out=into)
             into *= undo[origins].take(word_of, mode="wrap")
@@ -177,10 +177,8 @@ class Mixer:
         curve: np.ndarray,
         n_lanes: int,
     ):
-        (logits, trust), gates = predictors, stream.places
-        for cells in stream.cells[1:]:
-            gates = gates * 4 + trust.take(cells >> 4, mode="wrap")
-        columns = gates, *(logits.take(cells, mode="wrap") for cells in stream.cells)
+        logits, trust = predictors(stream.cells)
+        columns = _gates(stream, trust), *logits
         self._blocks = [sliding_window_view(column, BLOCK) for column in columns]
         self._buffers: dict[str, np.ndarray] = {}
         self.weights = np.tile(weights, n_lanes)
@@ -268,9 +266,13 @@ def warm_up(
     return weights, curve
 
 
+def _gates(stream: Stream, trust: np.ndarray) -> np.ndarray:
+    return (stream.places * 4 + trust[1]) * 4 + trust[2]
+
+
 def _powers(base: int, n: int) -> np.ndarray:
-    """The first ``n`` powers of ``base`` modulo 2^32, as products of small and large steps."""
+    """The first ``n`` powers of ``base`` modulo 2^64, as products of small and large steps."""
     side = math.isqrt(n) + 1
-    small = np.cumprod(np.full(side, base, np.uint32), dtype=np.uint32)
-    large = np.cumprod(np.append(np.uint32(1), small[-1:].repeat(side - 1)), dtype=np.uint32)
+    small = np.cumprod(np.full(side, base, np.uint64))
+    large = np.cumprod(np.append(np.uint64(1), small[-1:].repeat(side - 1)))
     return np.outer(large, small).ravel()[:n]

@@ -9,8 +9,9 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from driftgauge.llm import mixing
+from driftgauge.llm import contexts, mixing
 from driftgauge.llm.language_model import fit_language_model, score_corpus
+from driftgauge.llm.lots import Lots
 from tests.compare import assert_rows
 from tests.llm import corpus
 from tests.llm.corpus import documents, numbered, prose, words_of
@@ -63,6 +64,49 @@ def test_the_mixer_adapts_within_a_text_but_not_across_texts(model):
     assert log_probabilities(model, [strange]) == pytest.approx([once], rel=1e-6)
 
 
+def test_unseen_word_pairs_get_no_counts_from_a_corpus_of_many_others(spark):
+    # Made-up words of random letters, so that nearly every context is new.
+    chance = random.Random(0)
+    words = ["".join(chance.choices("etaoinsrhldcu", k=8)) for _ in range(60_100)]
+    unseen, *texts = (" ".join(words[at : at + 100]) for at in range(0, len(words), 100))
+    model = fit_language_model(documents(spark, numbered(texts)))
+    (stream,) = mixing.streams(pa.array([unseen, texts[0]]), model.slot_bits)
+    pairs_only = np.zeros_like(model.weights)
+    pairs_only[-1] = 1
+    mixer = mixing.Mixer(stream, model.predictors, pairs_only, np.float32([0, 1]), 2)
+    nats = mixer.read(stream.bounds[:-1] + 9, np.full(2, mixing.BLOCK), np.arange(2))
+    new, known = np.exp(nats).reshape(2, -1)
+    assert np.isclose(new, 1 / 16).mean() > 0.98
+    assert (known > 0.4).mean() > 0.98
+
+
+def test_the_table_keeps_growing_with_the_corpus():
+    for n_bytes in (10**5, 10**9, 10**14):
+        slot_bits = contexts.slot_bits_for(n_bytes)
+        (stream,) = mixing.streams(pa.array([" ".join(sentence(0))]), slot_bits)
+        assert 500 * n_bytes < stream.cells.max() >> 4 < 1 << slot_bits
+
+
+def test_each_lot_gets_the_context_counts_of_the_whole_corpus(spark, small_lots):
+    rows = [(seed, " ".join(prose(seed % 150, 30)), seed % 4 > 0) for seed in range(200)]
+    lots = Lots(spark.createDataFrame(rows, "id long, text string, learned boolean"))
+    (stream,) = mixing.streams(pa.array([text for _, text, learned in rows if learned]), 50)
+    counts = Counter(stream.cells[:, : stream.bounds[-1]].ravel().tolist())
+
+    def listed(lot, answers):
+        cells, branches = contexts.open_counts(lot, answers, 50)
+        return pa.table({"cell": cells.tolist(), "branches": branches.T.tolist()})
+
+    found = lots.apply(listed, "cell long, branches array<long>", [contexts.ask_counts(lots, 50)])
+    found = found.distinct().collect()
+    assert {row.cell for row in found} > set(counts)
+    for cell, branches in found:
+        expected = [0] * 5
+        for difference in range(16):
+            expected[4 - difference.bit_length()] += counts[cell ^ difference]
+        assert branches == expected
+
+
 def test_every_row_is_scored_whole(spark):
     texts = [*corpus.ODD_TEXTS, "two \n WORDS ", "x" * 5000, " ".join(sentence("long", 20_000))]
     rows = [(seed, " ".join(sentence(seed))) for seed in range(200)]
