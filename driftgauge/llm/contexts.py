@@ -77,7 +77,7 @@ def open_counts(lot: pa.Table, answers: np.ndarray, slot_bits: int) -> CellCount
 
 
 def fetch_predictions(
-    texts: DataFrame, slot_bits: int, cells: np.ndarray, without: pa.Array | None = None
+    texts: DataFrame, slot_bits: int, cells: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
     """The predictors for cells outside any lot. One scan of ``texts`` collects just their slots."""
     wanted = np.unique(cells)
@@ -96,8 +96,6 @@ def fetch_predictions(
         (found["cell"].to_numpy().view(np.uint64), found["n"].to_numpy()),
         (wanted, np.zeros(len(wanted), np.int64)),
     ]
-    if without is not None:
-        parts += [(seen, -counts) for seen, counts in mixing.count_cells(without, slot_bits)]
     known, totals = _add_up(parts)
     return CellCounts(known, mixing.branch_counts(known, totals)).predictors()(cells)
 

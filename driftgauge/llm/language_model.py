@@ -19,15 +19,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from driftgauge.llm import contexts, mixing
+from driftgauge.llm import contexts, mixer_training, mixing
 from driftgauge.llm.frames import column
-from driftgauge.llm.lots import Lots, Question
-from driftgauge.llm.words import Words, bounds_of, split_words
+from driftgauge.llm.lots import Answers, Lots, Question
+from driftgauge.llm.words import Words, as_texts, bounds_of, split_words
 from driftgauge.session import materialize, spread
 
-WARM_UP_TEXTS = 400
-WARM_UP_TEXT_BYTES = 16_384
-
 _BLEND_PRIOR_WORDS = 4
 _SUMS = """learned boolean, n_words long, n_known long, log_counts double, novelty double,
     nats double, n_bytes long"""
@@ -46,31 +43,20 @@ class ContextMixingModel(NamedTuple):
     curve: np.ndarray
 
 
-def fit_language_model(
-    docs: DataFrame,
-    text_col: str = "text",
-    warm_up_texts: int = WARM_UP_TEXTS,
-) -> ContextMixingModel:
-    """Count every byte of every text under its hashed contexts, and warm up the mixer.
+def fit_language_model(docs: DataFrame, text_col: str = "text") -> ContextMixingModel:
+    """Count every byte of every text under its hashed contexts, and train the mixer on them all.
 
     The table grows with the corpus, and is never collected: each call of the model's predictors
-    scans the corpus for the slots that it needs. The mixer is a small
-    classifier of bits, and its starting weights are fitted on a sample: at most ``warm_up_texts``
-    texts of up to 16 KB, and at most a tenth of all. Their own counts are left out meanwhile, so
-    that the weights suit unseen text.
+    scans the corpus for the slots that it needs. That suits a few texts; for a table of them, use
+    :func:`score_corpus`.
 
     A null text counts as an empty one, and a repeated row as often as it comes. An empty table
     gives a model that has even odds on every bit.
     """
-    texts = docs.select(F.coalesce(column(text_col).cast("string"), F.lit("")).alias("text"))
-    n_texts, n_bytes = texts.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
-    slot_bits = contexts.slot_bits_for(n_bytes or 0)
+    texts = docs.select(column(text_col).cast("string").alias("text"))
+    rows = texts.withColumns({"id": F.lit(None).cast("long"), "learned": F.lit(True)})
+    slot_bits, _, start = _learn(rows, Lots(rows))
     predictors = partial(contexts.fetch_predictions, spread(texts), slot_bits)
-
-    short = texts.where(F.octet_length("text") <= WARM_UP_TEXT_BYTES)
-    sample = short.withColumn("draw", F.xxhash64("text")).orderBy("draw")
-    sample = sample.limit(min(warm_up_texts, n_texts // 10)).toArrow()["text"]
-    start = mixing.warm_up(sample, partial(predictors, without=sample), slot_bits)
     return ContextMixingModel(slot_bits, predictors, *start)
 
 
@@ -104,10 +90,9 @@ def score_corpus(
         F.coalesce(learn_from, F.lit(False)).alias("learned"),
         *(column(name).alias(alias) for name, alias in aliases.items()),
     )
-    model = fit_language_model(rows.where("learned"))
-    score = partial(_score_lot, model.slot_bits, (model.weights, model.curve), smoothing)
     lots = Lots(rows)
-    cells = contexts.ask_counts(lots, model.slot_bits)
+    slot_bits, cells, start = _learn(rows, lots)
+    score = partial(_score_lot, slot_bits, start, smoothing)
     counts = lots.ask(Question(_pose_words, _total_counts, np.uint64, np.uint32, np.int64))
     carried = rows.select(*aliases.values()).schema.toNullable()
     schema = StructType([*carried, *StructType.fromDDL(_SUMS)])
@@ -130,6 +115,44 @@ def score_corpus(
     )
 
 
+def _learn(rows: DataFrame, lots: Lots) -> tuple[int, Answers, tuple[np.ndarray, np.ndarray]]:
+    """The table's size in bits, each lot's part of it, and the mixer's weights and curve."""
+    (n_bytes,) = rows.where("learned").agg(F.sum(F.zeroifnull(F.octet_length("text")) + 1)).first()
+    slot_bits = contexts.slot_bits_for(n_bytes or 0)
+    cells = contexts.ask_counts(lots, slot_bits)
+    cells = cells._replace(rows=materialize(cells.rows))
+    copies = lots.ask(Question(_pose_texts, _total_counts, np.uint64, np.uint32, np.int64))
+    tallies = lots.apply(partial(_tally_lot, slot_bits), "pattern long, n long", [cells, copies])
+    tally = tallies.groupBy("pattern").agg(F.sum("n").alias("n")).toArrow().sort_by("pattern")
+    start = mixer_training.fit_start(tally["pattern"].to_numpy(), tally["n"].to_numpy())
+    return slot_bits, cells, start
+
+
+def _whole_texts(lot: pa.Table) -> Words:
+    """Each text as a single word, so that those which the model reads alike get one code."""
+    encoded = mixing.as_read(as_texts(lot["text"])).dictionary_encode()
+    return Words(encoded.dictionary, encoded.indices.to_numpy(), np.arange(len(lot) + 1))
+
+
+def _pose_texts(lot: pa.Table):
+    texts = _whole_texts(lot)
+    counts = np.bincount(texts.codes[lot["learned"].to_numpy()], minlength=len(texts.vocabulary))
+    hashes = texts.vocabulary_hashes()
+    order = np.argsort(hashes)
+    return hashes[order], texts.vocabulary_hashes(seed=1)[order], counts[order]
+
+
+def _tally_lot(
+    slot_bits: int, lot: pa.Table, cell_answers: np.ndarray, text_answers: np.ndarray
+) -> pa.Table:
+    texts, learned = _whole_texts(lot), lot["learned"].to_numpy()
+    copies = text_answers[np.argsort(np.argsort(texts.vocabulary_hashes()))][texts.codes[learned]]
+    table = contexts.open_counts(lot, cell_answers, slot_bits)
+    tally = mixer_training.tally_patterns(lot["text"].filter(learned), copies, table, slot_bits)
+    patterns = np.flatnonzero(tally)
+    return pa.table({"pattern": patterns, "n": tally[patterns]})
+
+
 def _keys(words: Words, seed: int = 0) -> np.ndarray:
     listed = pa.concat_arrays([words.vocabulary, pa.array(_TOTALS, words.vocabulary.type)])
     return words._replace(vocabulary=listed).vocabulary_hashes(seed)

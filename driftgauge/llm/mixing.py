@@ -8,7 +8,6 @@ each with weights of its own, so that a text's score never depends on the texts
 
 import math
 from collections.abc import Callable, Iterator
-from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -27,14 +26,14 @@ N_GATES = 4 * 4 * 4
 
 # The refinement curve is odd and piecewise linear: a weighted sum of the mixed logit, clipped at
 # each of these strengths. It starts as the identity.
-_KNEES = np.array([2, 16], np.float32)
-_IDENTITY = np.array([0, 1], np.float32)
+KNEES = np.array([2, 16], np.float32)
+IDENTITY = np.array([0, 1], np.float32)
 
 BLOCK = 256
 MIXER_RATE = 0.003
 REFINER_RATE = 0.0002
+LOGIT_STEPS = 12
 
-_LOGIT_STEPS = 12
 _PRIOR_COUNT = 0.3
 _TRUST_COUNTS = (0, 3, 24)
 _LANES_AT_ONCE = 48
@@ -94,12 +93,18 @@ def predict(branches: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     for bit in reversed(range(4)):
         others = branches[bit].astype(np.float32)
         odds = np.log((alike + _PRIOR_COUNT) / (others + _PRIOR_COUNT))
-        logits[:, bit] = np.clip(np.rint(odds * _LOGIT_STEPS), -127, 127)
+        logits[:, bit] = np.clip(np.rint(odds * LOGIT_STEPS), -127, 127)
         alike += others
     trust = sum((alike > count).view(np.uint8) for count in _TRUST_COUNTS)
     return logits.view(np.int32).ravel(), trust
 
 
+def as_read(texts: pa.Array) -> pa.Array:
+    """Each text's words, A to Z in lower case, with one space between."""
+    words = pc.ascii_split_whitespace(pc.ascii_trim_whitespace(pc.ascii_lower(texts)))
+    return pc.binary_join(words, pa.scalar(" ", pa.large_string()))
+
+
 def streams(texts: pa.Array, slot_bits: int) -> Iterator["Stream"]:
     """Whole texts in groups of bounded size."""
     for chunk in chunks(texts, _SCORED_BYTES):
@@ -114,8 +119,7 @@ class Stream:
     """
 
     def __init__(self, texts: pa.Array, slot_bits: int):
-        words = pc.ascii_split_whitespace(pc.ascii_trim_whitespace(pc.ascii_lower(texts)))
-        data, bounds = raw_bytes(pc.binary_join(words, pa.scalar(" ", pa.large_string())))
+        data, bounds = raw_bytes(as_read(texts))
         text = np.insert(data, bounds[1:], ord("\n"))
         spelled = _SPELLINGS.take(text).tobytes().translate(None, _UNUSED)
         self.data = np.frombuffer(spelled + bytes([_ENDS_TEXT]) * BLOCK, np.uint8)
@@ -178,15 +182,13 @@ class Mixer:
         n_lanes: int,
     ):
         logits, trust = predictors(stream.cells)
-        columns = _gates(stream, trust), *logits
+        columns = gates_of(stream, trust), *logits
         self._blocks = [sliding_window_view(column, BLOCK) for column in columns]
         self._buffers: dict[str, np.ndarray] = {}
         self.weights = np.tile(weights, n_lanes)
         self.curves = np.tile(curve, (n_lanes, 1))
 
-    def read(
-        self, starts: np.ndarray, lengths: np.ndarray, lanes: np.ndarray, pace: float = 1.0
-    ) -> np.ndarray:
+    def read(self, starts: np.ndarray, lengths: np.ndarray, lanes: np.ndarray) -> np.ndarray:
         """The natural log-probability of each symbol of one block per lane; then weights learn.
 
         Logits point towards the bit that came, so its probability is always their sigmoid. Axes
@@ -199,14 +201,14 @@ class Mixer:
             into.reshape(4, -1)[...] = packed.view(np.int8).reshape(-1, 4).T
         gates = gates + lanes[:, None] * N_GATES
         weights = self.weights.take(gates, axis=1, mode="wrap")
-        weights /= _LOGIT_STEPS
+        weights /= LOGIT_STEPS
         curves = self.curves[lanes]
 
-        bent = self._buffer("bent", len(lanes), len(_KNEES), 4 * BLOCK)
+        bent = self._buffer("bent", len(lanes), len(KNEES), 4 * BLOCK)
         mixed = self._buffer("mixed", len(lanes), 4, BLOCK)
         np.einsum("pbln,pln->lbn", inputs, weights, out=mixed)
         flat = mixed.reshape(len(lanes), 1, -1)
-        for number, knee in enumerate(_KNEES):
+        for number, knee in enumerate(KNEES):
             flat[:, 0].clip(-knee, knee, out=bent[:, number])
 
         # One buffer holds in turn the refined logit, the bit's probability, and its error.
@@ -218,10 +220,10 @@ class Mixer:
         errors = np.subtract(1, mixed, out=mixed)
 
         steps = np.einsum("pbln,lbn->pln", inputs, errors, out=weights)
-        steps *= pace * MIXER_RATE / _LOGIT_STEPS
+        steps *= MIXER_RATE / LOGIT_STEPS
         for own, step in zip(self.weights, steps, strict=True):
             np.add.at(own, gates.ravel(), step.ravel())
-        steps = (np.vecdot(bent, flat) * (pace * REFINER_RATE)).clip(-0.1, 0.1)
+        steps = (np.vecdot(bent, flat) * REFINER_RATE).clip(-0.1, 0.1)
         np.add.at(self.curves, lanes, (curves + steps).clip(-2, 2) - curves)
         return nats[np.arange(BLOCK) < lengths[:, None]]
 
@@ -249,24 +251,8 @@ def log_probabilities(
     return nats
 
 
-def warm_up(
-    texts: pa.Array, predictors: Predictors, slot_bits: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """Starting weights and curve, from one mixer that reads these texts' blocks in random order."""
-    weights, curve = np.full((N_PREDICTORS, N_GATES), 1 / N_PREDICTORS, np.float32), _IDENTITY
-    random, n_steps = np.random.default_rng(0), 0
-    for stream in streams(texts, slot_bits):
-        mixer, end = Mixer(stream, predictors, weights, curve, 1), stream.bounds[-1]
-        blocks = random.permutation(end // BLOCK) * BLOCK
-        for starts in map(np.array, batched(blocks, 4)):
-            lengths = np.full(len(starts), BLOCK)
-            mixer.read(starts, lengths, np.zeros_like(starts), 0.5 / (1 + n_steps / 300))
-            n_steps += 1
-        weights, curve = mixer.weights, mixer.curves[0]
-    return weights, curve
-
-
-def _gates(stream: Stream, trust: np.ndarray) -> np.ndarray:
+def gates_of(stream: Stream, trust: np.ndarray) -> np.ndarray:
+    """The gate of each symbol, given the trust in each predictor there."""
     return (stream.places * 4 + trust[1]) * 4 + trust[2]
 
 

@@ -107,6 +107,42 @@ def test_each_lot_gets_the_context_counts_of_the_whole_corpus(spark, small_lots)
         assert branches == expected
 
 
+def test_the_mixer_is_trained_on_long_texts(spark):
+    texts = [" ".join(sentence(seed, 6000)) for seed in range(12)]
+    assert min(map(len, texts)) > 20_000
+    model = fit_language_model(documents(spark, numbered(texts)))
+    # Each fits one block, so only the starting weights mix it.
+    held_out = [" ".join(sentence(seed, 15)) for seed in range(100, 140)]
+    (stream,) = mixing.streams(pa.array(held_out), model.slot_bits)
+    assert np.diff(stream.bounds).max() <= mixing.BLOCK
+    by_word = np.add.reduceat(mixing.log_probabilities(stream, *model[1:]), stream.word_starts)
+    inner_words = by_word.reshape(len(held_out), -1)[:, 1:-1]
+    assert -inner_words.mean() == pytest.approx(math.log(3), rel=0.05)
+
+
+def test_copies_of_one_text_do_not_crowd_the_others_out_of_training(spark):
+    short = spark.createDataFrame([(word,) for word in prose("short", 3000)], "text string")
+    copied = short.orderBy(F.xxhash64("text")).first().text
+    texts = [copied] * 500 + [" ".join(prose(seed, 80)) for seed in range(40)]
+    alone, mixed = (fit_language_model(documents(spark, numbered(t))) for t in (texts[:500], texts))
+    assert not np.allclose(mixed.weights, alone.weights, atol=0.02)
+    # The copied word is too short to reach this many gates.
+    assert (~np.isclose(mixed.weights, 1 / mixing.N_PREDICTORS)).any(axis=0).sum() > 12
+
+
+def test_a_text_and_its_copies_do_not_teach_the_mixer_to_trust_their_own_counts(spark):
+    text = " ".join(sentence(0, 500))
+    copies = [text, text.replace("a", "A"), f" {text}\n"] * 5
+    model = fit_language_model(documents(spark, numbered(copies)))
+    assert np.allclose(model.weights, 1 / mixing.N_PREDICTORS)
+
+
+def test_training_does_not_depend_on_the_lots(spark, model, small_lots):
+    texts = [" ".join(sentence(seed)) for seed in range(400)] + corpus.ODD_TEXTS
+    again = fit_language_model(documents(spark, numbered(texts[::-1])))
+    assert np.allclose(again.weights, model.weights) and np.allclose(again.curve, model.curve)
+
+
 def test_every_row_is_scored_whole(spark):
     texts = [*corpus.ODD_TEXTS, "two \n WORDS ", "x" * 5000, " ".join(sentence("long", 20_000))]
     rows = [(seed, " ".join(sentence(seed))) for seed in range(200)]
