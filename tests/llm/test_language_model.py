@@ -3,6 +3,7 @@
 import math
 import random
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -191,3 +192,16 @@ def test_with_nothing_to_learn_from_the_models_are_uniform(spark):
     uniform = -6 * math.log10(16), 6.0
     assert_rows(score_corpus(one, F.lit(False)), [(1, 3, 0, 0, 0.0, *uniform)], tolerance=1e-6)
     assert score_corpus(nothing, F.lit(True)).collect() == []
+
+
+def test_scoring_leaves_no_shuffled_texts_or_counts_on_disk(spark):
+    disk = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager()
+
+    def shuffle_files():
+        return {path for top in disk.localDirsString() for path in Path(top).rglob("shuffle*.data")}
+
+    texts, earlier = [" ".join(prose(seed, 1000)) for seed in range(40)], shuffle_files()
+    scored = score_corpus(documents(spark, numbered(texts)), F.lit(True))
+    left = sum(path.stat().st_size for path in shuffle_files() - earlier if path.exists())
+    assert left < sum(map(len, texts)) / 10
+    assert scored.where("score < 0").count() == len(texts)
