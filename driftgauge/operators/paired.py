@@ -71,8 +71,7 @@ def compare_distributions(
                 yield pa.RecordBatch.from_pylist(labelled, arrow_schema)
 
     return (
-        runs.unionByName(starts, allowMissingColumns=True)
-        .repartition(*_PLACE)
+        _deal_ranges(runs.unionByName(starts, allowMissingColumns=True), cuts)
         .sortWithinPartitions(*_PLACE, F.get("values", 0))
         .mapInArrow(measure, schema)
         .groupBy(*keys, "feature_index", "n_baseline", "n_values")
@@ -85,6 +84,14 @@ def compare_distributions(
     )
 
 
+def _deal_ranges(runs: DataFrame, cuts: Sequence[Sequence[float]]) -> DataFrame:
+    """Give each task about one slice's worth of ranges, so that its batches stay small too."""
+    n_tasks = sum(map(len, cuts)) // _SLICE_GROUPS
+    if n_tasks <= runs.sparkSession.sparkContext.defaultParallelism:
+        return runs.repartition(*_PLACE)
+    return runs.repartition(n_tasks, *_PLACE)
+
+
 def _starting_counts(
     runs: DataFrame, sides: Sequence[str], cuts: Sequence[Sequence[float]]
 ) -> DataFrame:
