@@ -27,6 +27,10 @@ _WRITE_ID = re.compile(r"/part-\d+-([0-9a-f-]{36})[^/]*$")
 
 _CSV_OPTIONS = {"header": "true", "mode": "FAILFAST", "escape": '"'}
 
+# A line is a whole record if each of its cells is either free of quotes or wholly inside them.
+_CELL = r'(?:(?:"[^"]*+")++|[^",]*+)'
+_WHOLE_RECORD = rf"\A{_CELL}(?:,{_CELL})*+\z"
+
 
 class _Layout(NamedTuple):
     """What files must have in common to be read in one scan."""
@@ -43,7 +47,8 @@ class MissingBatchError(FileNotFoundError):
 class TableFiles:
     """The Parquet or CSV files of one table, which need not all have the same columns.
 
-    With ``multiline``, a quoted cell may hold line breaks, but each file is read by a single task.
+    With ``multiline``, a quoted cell may hold line breaks. Only if one does, files cannot be split,
+    and each is read by a single task.
     """
 
     def __init__(
@@ -54,10 +59,11 @@ class TableFiles:
         multiline: bool = False,
     ) -> None:
         self._spark, self._root, self._paths = spark, root, list(paths or [root])
-        self._csv_options = {**_CSV_OPTIONS, "multiLine": multiline}
         self._layouts = _layouts(spark, self._paths)
         if not self._layouts:
             raise FileNotFoundError(f"There is no data at {root}")
+        texts = [path for layout, some in self._layouts.items() if layout.is_csv for path in some]
+        self._csv_options = {**_CSV_OPTIONS, "multiLine": multiline and _spans_lines(spark, texts)}
 
     def read(
         self, schema: str, optional: Collection[str] = (), week_from_name: bool = False
@@ -202,6 +208,16 @@ def _layout(spark: SparkSession, path: str, first_line: str) -> _Layout:
     return _Layout(is_csv, tuple(name.strip() for name in header), path.count("/"))
 
 
+def _spans_lines(spark: SparkSession, paths: list[str]) -> bool:
+    """Whether some line of these CSV files may be no record of its own. They are read in splits."""
+    if not paths:
+        return False
+    lines, line = spark.read.option("recursiveFileLookup", True).text(paths), F.col("value")
+    # Read line by line, a record of nothing but spaces would be skipped.
+    only_spaces = (line != "") & (F.trim(line) == "")
+    return lines.where(only_spaces | line.contains('"') & ~line.rlike(_WHOLE_RECORD)).count() > 0
+
+
 def _positions(header: Sequence[str]) -> str:
     """A positional schema of text for one header. Of a repeated name, the first counts."""
     names = [name.lower() for name in header]
