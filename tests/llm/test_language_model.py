@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from driftgauge.llm import contexts, mixing
 from driftgauge.llm.language_model import fit_language_model, score_corpus
 from driftgauge.llm.lots import Lots
+from driftgauge.session import materialize
 from tests.compare import assert_rows
 from tests.llm import corpus
 from tests.llm.corpus import documents, numbered, prose, words_of
@@ -200,8 +201,11 @@ def test_scoring_leaves_no_shuffled_texts_or_counts_on_disk(spark):
     def shuffle_files():
         return {path for top in disk.localDirsString() for path in Path(top).rglob("shuffle*.data")}
 
-    texts, earlier = [" ".join(prose(seed, 1000)) for seed in range(40)], shuffle_files()
-    scored = score_corpus(documents(spark, numbered(texts)), F.lit(True))
+    texts = [" ".join(prose(seed, 1000)) for seed in range(40)]
+    # The input is built first, so that its own shuffle is not counted.
+    docs = materialize(documents(spark, numbered(texts)))
+    earlier = shuffle_files()
+    scored = score_corpus(docs, F.lit(True))
     left = sum(path.stat().st_size for path in shuffle_files() - earlier if path.exists())
     assert left < sum(map(len, texts)) / 10
     assert scored.where("score < 0").count() == len(texts)
