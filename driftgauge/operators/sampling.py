@@ -15,6 +15,7 @@ from driftgauge.functions.seeded import lottery_number, uniform
 from driftgauge.functions.values import is_label
 from driftgauge.functions.weeks import within_days
 from driftgauge.operators.ordering import so_far, whole
+from driftgauge.operators.skew import distinct_rows
 from driftgauge.session import materialize
 
 TEST_SHARE = 0.2
@@ -104,8 +105,6 @@ def training_window(
 ) -> DataFrame:
     """The distinct labelled payments of the latest ``days``; the newest have ``split`` test."""
     split = F.when(within_days("event_ts", as_of, test_days), "test").otherwise("train")
-    return (
-        rows.where(within_days("event_ts", as_of, days) & is_label("target"))
-        .distinct()
-        .withColumns({"event_date": F.col("event_ts").cast("date"), "split": split})
-    )
+    recent = rows.where(within_days("event_ts", as_of, days) & is_label("target"))
+    payments = distinct_rows(recent, "txn_id") if "txn_id" in rows.columns else recent.distinct()
+    return payments.withColumns({"event_date": F.col("event_ts").cast("date"), "split": split})
