@@ -20,8 +20,8 @@ from driftgauge.operators.labels import attach_labels
 from driftgauge.operators.monitoring import verdicts
 from driftgauge.operators.profile import Profile
 from driftgauge.operators.psi import drift_summary, psi_by_feature
-from driftgauge.operators.skew import distinct_rows
 from driftgauge.operators.volume import weeks_of
+from driftgauge.session import stage
 from driftgauge.sources.baselines import INITIAL_VERSION
 from driftgauge.sources.storage import conform, no_rows, replace_table
 
@@ -114,10 +114,12 @@ class ClosedLoop:
         day = sunday_of(week)
         delivered = self._rows.where(F.col("week") <= week)
         recent = delivered.where(within_days("event_ts", day, TRAINING_DAYS))
-        payments = recent.select("txn_id", "event_ts", *self._profile.features, "target")
         labelled = attach_labels(
-            distinct_rows(payments, "txn_id"), self._label_events.where(until("labelled_at", day))
+            recent.select("txn_id", "event_ts", *self._profile.features, "target").distinct(),
+            self._label_events.where(until("labelled_at", day)),
         )
+        # Cutting the training window reads these rows several times.
+        labelled = stage(labelled)
         try:
             contest = retrain_and_promote(
                 labelled, self._outputs.folder, self._model, self._profile, day, self._settings
