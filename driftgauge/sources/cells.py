@@ -20,14 +20,17 @@ def parsed(column: str, kind: DataType, label: str) -> str:
     """
     cell = quoted(column)
     if kind == StringType():
-        return f"if({cell} IN {MISSING_SPELLINGS} OR {cell} RLIKE '{_INFINITY}', NULL, {cell})"
+        has_f = f"(contains({cell}, 'f') OR contains({cell}, 'F'))"
+        infinite = _rare_test(cell, f"RLIKE '{_INFINITY}'")
+        return f"if({cell} IN {MISSING_SPELLINGS} OR {has_f} AND {infinite}, NULL, {cell})"
     if kind == IntegerType():
         return whole_number(parsed(column, DoubleType(), label))
     has_nan = kind == DoubleType()
     gaps = tuple(word for word in MISSING_SPELLINGS if not (has_nan and word.lower() == "nan"))
     name = label.replace("\\", "\\\\").replace("'", "\\'")
     fault = f"concat(_metadata.file_path, ' has an unreadable value in column {name}: ', {cell})"
-    padded_gap = f"if(trim({cell}) IN {gaps}, NULL, raise_error({fault}))"
+    is_padded_gap = _rare_test(f"trim({cell})", f"IN {gaps}")
+    padded_gap = f"if({is_padded_gap}, NULL, raise_error({fault}))"
     value = f"coalesce(try_cast({cell} AS {kind.simpleString()}), {padded_gap})"
     return f"if({cell} NOT IN {gaps}, {value}, NULL)"
 
@@ -40,3 +43,12 @@ def whole_number(double: str) -> str:
 def share_of_numbers(column: str) -> str:
     """SQL for the share of a text column's values that are numbers; null if it has none."""
     return f"avg(int({quoted(column)} RLIKE '{_NUMBER}'))"
+
+
+def _rare_test(text: str, condition: str) -> str:
+    """SQL for a test that few cells reach, written as a lambda.
+
+    That keeps the cells out of whole-stage code generation, which reads all columns of a wide
+    table in one method, too long for the JVM to compile.
+    """
+    return f"exists(array({text}), cell -> cell {condition})"
